@@ -12,19 +12,17 @@ def parse_int_date(number: ColumnOrName, strict: bool = False) -> Column:
     """Turn a ``yyyymmdd`` integer into a date.
 
     Anything but eight digits gives null. So do eight digits that name no day, such as 20230230,
-    unless ``strict`` makes them fail the job. Integer arithmetic is several times faster than
-    formatting the number and parsing the text.
+    unless ``strict`` makes them fail the job.
+
+    This runs on every sales line, and Spark copies it into each filter on the date. It is therefore kept
+    short, so that the generated code stays small enough for the JVM to compile, and it parses no text.
     """
     number = as_column(number)
     year = F.call_function("div", number, F.lit(10_000))
     month = F.call_function("div", number % 10_000, F.lit(100))
-    day = number % 100
     eight_digits = number.between(10_000_000, 99_999_999)
-    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    parsed = F.when(
-        eight_digits & month.between(1, 12),
-        F.when(day.between(1, days_in_month), F.make_date(year, month, day)),
-    )
+    # There is no try_make_date. Adding no days with try_add has that effect: an impossible day gives null.
+    parsed = F.when(eight_digits, F.try_add(F.make_date(year, month, number % 100), F.lit(0)))
     if not strict:
         return parsed
     return F.coalesce(parsed, F.when(eight_digits, F.raise_error(F.format_string("No such day: %d", number))))

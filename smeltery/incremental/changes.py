@@ -11,8 +11,7 @@ from smeltery.operators.history import change_periods, join_as_of, latest_per_ke
 from smeltery.plans.cleansing import CUSTOMER_ATTRIBUTES, standardize_customers
 from smeltery.plans.layers import open_layers
 from smeltery.runtime import literal_rows, materialize
-from smeltery.sources.delimited import judge_lines
-from smeltery.sources.deliveries import FORMATS
+from smeltery.sources.deliveries import FORMATS, judge_archived_lines
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import CUSTOMER_DELTA, CUSTOMERS, EXTRACT_LINES, PRODUCTS, SALES
 
@@ -42,9 +41,8 @@ def delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     days = sorted(row.delivery_date for row in lines.select("delivery_date").distinct().collect())
     successions = literal_rows(spark, pairwise(days), "delivery_date date, next_delivery date")
 
-    layout = FORMATS[CUSTOMERS]
-    accepted = judge_lines(lines.where(F.col("line_no") != 1), {CUSTOMERS: layout}).where("accepted")
-    records = drop_null_keys(accepted.select("delivery_date", *layout.values), ["cst_id"])
+    accepted = judge_archived_lines(lines, CUSTOMERS).where("accepted")
+    records = drop_null_keys(accepted.select("delivery_date", *FORMATS[CUSTOMERS].values), ["cst_id"])
     keys = ["delivery_date", "cst_id"]
     snapshots = materialize(standardize_customers(latest_per_key(records, keys, "cst_create_date", CUSTOMER_ATTRIBUTES)))
 

@@ -1,7 +1,10 @@
 """Loading bronze: each delivery of files fully replaces the six raw tables."""
 
+from contextlib import suppress
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from smeltery.plans.loads import LoadReport, TableLoad, load_layer, read_audit
 from smeltery.runtime import literal_rows
 from smeltery.sources.delimited import ERROR_BUDGET, Inspection
 from smeltery.sources.deliveries import FORMATS, Delivery, find_deliveries, landing_of
-from smeltery.sources.schemas import BRONZE
+from smeltery.sources.schemas import BRONZE, REJECTED_LINES
 from smeltery.sources.warehouse import Table, Version, Warehouse
 
 
@@ -20,6 +23,45 @@ def rejected_lines_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine", "bronze_lines")
 
 
+class _DeliveryLoad:
+    """Validates and stages the tables of one delivery."""
+
+    def __init__(self, spark: SparkSession, delivery: Delivery, max_errors: int):
+        self._spark = spark
+        self._delivery = delivery
+        self._max_errors = max_errors
+        self._delivered = [name for name in BRONZE if delivery.has_files(spark, name)]
+        self._inspections: dict[str, Inspection] = {}
+        # One pass serves all tables. If a file cannot be read, ``validate`` finds out whose it is.
+        if self._delivered:
+            with suppress(PySparkException, Py4JJavaError):
+                self._inspections = dict.fromkeys(self._delivered, self._inspect(self._delivered))
+
+    def validate(self, load: TableLoad) -> None:
+        name = load.table_name
+        if name not in self._delivered:
+            raise FileNotFoundError(f"The delivery of {self._delivery.delivery_date} has no file for {name}")
+        if name not in self._inspections:
+            self._inspections[name] = self._inspect([name])
+        tally = self._inspections[name].tally(name)
+        load.rows_read, load.rows_rejected = tally.accepted + tally.rejected, tally.rejected
+        tally.enforce(self._max_errors)
+
+    def stage(self, table: Table, load: TableLoad) -> Version:
+        inspection = self._inspections[load.table_name]
+        load.rows_written = inspection.tally(load.table_name).accepted
+        rows = inspection.accepted_rows(load.table_name).drop("delivery_date")
+        return table.stage(rows, notes={"delivery_date": self._delivery.delivery_date.isoformat()})
+
+    def rejected_lines(self, tables: list[str]) -> DataFrame:
+        inspections = dict.fromkeys(self._inspections[name] for name in tables)
+        found = [inspection.rejected_lines().where(F.col("source_name").isin(tables)) for inspection in inspections]
+        return union_all(found) if found else literal_rows(self._spark, [], REJECTED_LINES)
+
+    def _inspect(self, tables: list[str]) -> Inspection:
+        return Inspection({name: self._delivery.lines(self._spark, name) for name in tables}, FORMATS)
+
+
 def load_delivery(warehouse: Warehouse, delivery: Delivery, max_errors: int = ERROR_BUDGET) -> LoadReport:
     """Replace the bronze tables with one delivery, and return what happened to each.
 
@@ -27,28 +69,11 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery, max_errors: int = ER
     rejected lines. It then keeps its earlier rows, and so do all later tables. The rejected lines of
     loaded and failed tables are quarantined.
     """
-    inspections: dict[str, Inspection] = {}
-
-    def stage(table: Table, load: TableLoad) -> Version:
-        name = load.table_name
-        lines = delivery.lines(warehouse.spark, name) if name in delivery.paths else None
-        if lines is None or not lines.inputFiles():
-            raise FileNotFoundError(f"The delivery of {delivery.delivery_date} has no file for {name}")
-        inspection = inspections[name] = Inspection(lines, {name: FORMATS[name]})
-        tally = inspection.tally(name)
-        load.rows_read, load.rows_rejected = tally.accepted + tally.rejected, tally.rejected
-        tally.enforce(max_errors)
-        return table.stage(
-            inspection.accepted_rows(name).drop("delivery_date"),
-            notes={"delivery_date": delivery.delivery_date.isoformat()},
-        )
-
-    report = load_layer(warehouse, "bronze", BRONZE, stage, delivery.delivery_date)
-    reached = [load.table_name for load in report.tables if load.status != "skipped"]
-    if rejects := [inspections[name].rejected_lines() for name in reached if name in inspections]:
-        rejected_lines_table(warehouse).replace_partitions(
-            union_all(rejects), "delivery_date", emptied=[delivery.delivery_date]
-        )
+    report = LoadReport("bronze", delivery.delivery_date)
+    loader = _DeliveryLoad(warehouse.spark, delivery, max_errors)
+    load_layer(warehouse, report, BRONZE, loader.stage, loader.validate)
+    rejected = loader.rejected_lines([load.table_name for load in report.tables if load.rows_rejected])
+    rejected_lines_table(warehouse).replace_partitions(rejected, "delivery_date", emptied=[delivery.delivery_date])
     return report
 
 

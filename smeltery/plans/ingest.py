@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.cleanse import union_all
 from smeltery.runtime import literal_rows, side_by_side
-from smeltery.sources.delimited import Inspection, csv_ingest, judge_lines
-from smeltery.sources.deliveries import FORMATS, find_deliveries, landing_of
+from smeltery.sources.delimited import Inspection, csv_ingest
+from smeltery.sources.deliveries import FORMATS, find_deliveries, judge_archived_lines, landing_of
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import BRONZE, CUSTOMERS, EXTRACT_LINES, PRODUCTS, SALES
 from smeltery.sources.warehouse import Warehouse, full_refresh
@@ -24,7 +24,7 @@ def ingest_by_delivery(warehouse: Warehouse, landing: str, source: str) -> DataF
     if deliveries:
         days = [delivery.delivery_date for delivery in deliveries]
         lines = union_all(delivery.lines(spark, source) for delivery in deliveries)
-        inspection = Inspection(lines, {source: FORMATS[source]})
+        inspection = Inspection({source: lines}, FORMATS)
         side_by_side(
             spark,
             lambda: table.replace_partitions(inspection.accepted_rows(source), "delivery_date", days),
@@ -56,6 +56,6 @@ def read_product_files(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Validate every archived line against its declared schema, and quarantine those that cannot be loaded."""
     lines = read_raw(spark, folder, EXTRACT_LINES)
-    judged = judge_lines(lines.where(F.col("line_no") != 1), FORMATS)
+    judged = union_all(judge_archived_lines(lines, source) for source in BRONZE)
     rejected = judged.where(F.isnotnull("reason")).select(*lines.columns, "reason")
     return full_refresh(rejected, Warehouse(spark, target).table("quarantine", EXTRACT_LINES))

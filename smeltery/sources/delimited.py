@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType, TimestampNTZType
 
-from smeltery.operators.cleanse import labelled
+from smeltery.operators.cleanse import labelled, union_all
 from smeltery.runtime import materialize
 from smeltery.sources.schemas import MAX_TEXT_LENGTH
 
@@ -102,26 +102,13 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def judge_lines(lines: DataFrame, formats: Mapping[str, LineFormat]) -> DataFrame:
-    """Test each line against the format that its ``source_name`` selects; other sources are dropped.
-
-    Adds ``accepted``, and ``reason`` for rejected lines. A blank line has neither.
-    """
-
-    def by_source(part: str) -> Column:
-        choices = {name: getattr(layout, part) for name, layout in formats.items()}
-        if len(choices) == 1:
-            return next(iter(choices.values()))
-        return F.coalesce(*[F.when(F.col("source_name") == name, choice) for name, choice in choices.items()])
-
+def judge_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
+    """Add ``accepted``, and a ``reason`` for rejected lines. A blank line has neither."""
     filled = F.trim("line_text") != ""
-    return (
-        lines.where(F.col("source_name").isin(list(formats)))
-        # Filters are not pushed through a generator, so a line is split once rather than once per test.
-        .withColumn("_fields", F.explode(F.array(by_source("fields"))))
-        .withColumn("reason", F.when(filled, by_source("reason")))
-        .withColumn("accepted", filled & F.col("reason").isNull())
-    )
+    # Filters are not pushed through a generator, so a line is split once rather than once per test.
+    split = lines.select("*", F.explode(F.array(layout.fields)).alias("_fields"))
+    judged = split.select("*", F.when(filled, layout.reason).alias("reason"))
+    return judged.select("*", (filled & F.isnull("reason")).alias("accepted"))
 
 
 @dataclass(frozen=True)
@@ -143,16 +130,16 @@ class Tally:
 
 
 class Inspection:
-    """One validating pass over lines from ``read_lines`` that carry a ``source_name``.
+    """One validating pass over the lines of one or more sources, as given by ``read_lines``.
 
     Each task sends on only its rejected lines and a count of the others. Columns added to the lines by
     the caller, such as a delivery date, are carried into both the accepted and the rejected rows.
     """
 
-    def __init__(self, lines: DataFrame, formats: Mapping[str, LineFormat]):
+    def __init__(self, lines: Mapping[str, DataFrame], formats: Mapping[str, LineFormat]):
         self._lines = lines
         self._formats = formats
-        self._tags = [name for name in lines.columns if name not in ("source_name", "file", "_split", "line_text")]
+        self._tags = next(iter(lines.values())).drop("file", "_split", "line_text").columns
         self._findings = materialize(self._find())
         self._tallies = self._count()
 
@@ -166,12 +153,11 @@ class Inspection:
         A header normally fails conversion like any other bad line, so this needs no shuffle. Only if one
         would pass as data, as in a file of text columns, are first lines picked out by position.
         """
-        lines = self._lines.where(F.col("source_name") == source)
+        lines = self._lines[source]
         if self.tally(source).header_passes_as_data:
-            placed = lines.withColumn("_place", F.monotonically_increasing_id())
-            lines = _with_place_in_split(placed).where(~_is_first_line())
+            lines = _with_place_in_split(_in_reading_order(lines)).where(~_is_first_line())
         layout = self._formats[source]
-        return judge_lines(lines, {source: layout}).where("accepted").select(*self._tags, *layout.values)
+        return judge_lines(lines, layout).where("accepted").select(*self._tags, *layout.values)
 
     def rejected_lines(self) -> DataFrame:
         """Return each rejected line with its source, file, line number and reason."""
@@ -189,7 +175,10 @@ class Inspection:
 
     def _find(self) -> DataFrame:
         """Per split: one row for each rejected line, one for the accepted lines and one for the blank ones."""
-        judged = judge_lines(self._lines.withColumn("_place", F.monotonically_increasing_id()), self._formats)
+        judged = union_all(
+            labelled(judge_lines(_in_reading_order(lines), self._formats[source]), source_name=source)
+            for source, lines in self._lines.items()
+        )
         rejected = F.col("reason").isNotNull()
         groups = judged.groupBy(
             *self._tags,
@@ -216,6 +205,10 @@ class Inspection:
         return {source: Tally(*counts) for source, *counts in per_source.collect()}
 
 
+def _in_reading_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_place", F.monotonically_increasing_id())
+
+
 def _with_place_in_split(rows: DataFrame) -> DataFrame:
     """Make ``_place`` count from 1 in each split. A split is at most ``maxPartitionBytes`` long."""
     split_start = F.min("_place").over(Window.partitionBy("file", "_split"))
@@ -233,7 +226,6 @@ def csv_ingest(
 
     Raises ``ErrorBudgetExceeded`` if a file has more than ``max_errors`` such lines.
     """
-    lines = labelled(read_lines(spark.read, path), source_name="file")
-    inspection = Inspection(lines, {"file": LineFormat(schema, separator)})
-    inspection.tally("file").enforce(max_errors)
-    return inspection.accepted_rows("file")
+    inspection = Inspection({path: read_lines(spark.read, path)}, {path: LineFormat(schema, separator)})
+    inspection.tally(path).enforce(max_errors)
+    return inspection.accepted_rows(path)

@@ -8,13 +8,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.cleanse import labelled
 from smeltery.runtime import new_folder
 from smeltery.sources import files
-from smeltery.sources.delimited import LineFormat, read_lines
+from smeltery.sources.delimited import LineFormat, judge_lines, read_lines
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import BRONZE, EXTRACT_LINES
 
@@ -30,11 +30,13 @@ class Delivery:
     delivery_date: date
     paths: Mapping[str, str]
 
+    def has_files(self, spark: SparkSession, table: str) -> bool:
+        """Tell whether at least one file, even an empty one, was delivered for a table."""
+        return table in self.paths and files.holds_data(spark, self.paths[table])
+
     def lines(self, spark: SparkSession, table: str) -> DataFrame:
         """Read the lines delivered for one table."""
-        return labelled(
-            read_lines(spark.read, self.paths[table]), delivery_date=self.delivery_date, source_name=table
-        )
+        return labelled(read_lines(spark.read, self.paths[table]), delivery_date=self.delivery_date)
 
 
 def _named_subfolders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
@@ -54,7 +56,7 @@ def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
 def tag_by_path(lines: DataFrame) -> DataFrame:
     """Add ``delivery_date`` and ``source_name`` to lines read from anywhere in a landing folder."""
 
-    def folder_value(column: str):
+    def folder_value(column: str) -> Column:
         return F.substring_index(F.substring_index("file", f"/{column}=", -1), "/", 1)
 
     return lines.withColumns(
@@ -62,6 +64,12 @@ def tag_by_path(lines: DataFrame) -> DataFrame:
     )
 
 
+def judge_archived_lines(archived_lines: DataFrame, source: str) -> DataFrame:
+    """Judge one source's archived lines, headers aside, without laying them out as files."""
+    data_lines = archived_lines.where((F.col("source_name") == source) & (F.col("line_no") != 1))
+    return judge_lines(data_lines, FORMATS[source])
+
+
 def lay_out_files(archived_lines: DataFrame, landing: str, outer_folders: Sequence[str] = ()) -> None:
     """Write archived lines to a new landing folder, as one text file per delivered file.
 

@@ -21,6 +21,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is or contains a file that Spark would read, as opposed to markers and checksums."""
+    system, location = _locate(spark, path)
+    pending = list(system.globStatus(location) or [])
+    while pending:
+        entry = pending.pop()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            if entry.isFile():
+                return True
+            pending.extend(system.listStatus(entry.getPath()))
+    return False
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

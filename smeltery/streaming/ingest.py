@@ -53,7 +53,8 @@ class FileIngest:
         # Every source's write reads the batch, so it is cached. A lost block is simply read again.
         lines.persist()
         try:
-            inspection = Inspection(lines, FORMATS)
+            by_source = {source: lines.where(F.col("source_name") == source).drop("source_name") for source in BRONZE}
+            inspection = Inspection(by_source, FORMATS)
             writes = [
                 partial(sinks.append_batch, table, inspection.accepted_rows(source), batch_id)
                 for source, table in self.tables.items()
