@@ -11,7 +11,7 @@ from smeltery.operators.history import change_periods, join_as_of, latest_per_ke
 from smeltery.plans.cleansing import CUSTOMER_ATTRIBUTES, standardize_customers
 from smeltery.plans.layers import open_layers
 from smeltery.runtime import literal_rows, materialize
-from smeltery.sources.deliveries import FORMATS, judge_archived_lines
+from smeltery.sources.deliveries import FORMATS, data_lines
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import CUSTOMER_DELTA, CUSTOMERS, EXTRACT_LINES, PRODUCTS, SALES
 
@@ -41,10 +41,10 @@ def delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     days = sorted(row.delivery_date for row in lines.select("delivery_date").distinct().collect())
     successions = literal_rows(spark, pairwise(days), "delivery_date date, next_delivery date")
 
-    accepted = judge_archived_lines(lines, CUSTOMERS).where("accepted")
-    records = drop_null_keys(accepted.select("delivery_date", *FORMATS[CUSTOMERS].values), ["cst_id"])
+    records = drop_null_keys(FORMATS[CUSTOMERS].parse(data_lines(lines), keep=["delivery_date"]), ["cst_id"])
     keys = ["delivery_date", "cst_id"]
-    snapshots = materialize(standardize_customers(latest_per_key(records, keys, "cst_create_date", CUSTOMER_ATTRIBUTES)))
+    newest = latest_per_key(records, keys, "cst_create_date", CUSTOMER_ATTRIBUTES)
+    snapshots = materialize(standardize_customers(newest))
 
     previous = snapshots.join(successions, "delivery_date").withColumn("delivery_date", F.col("next_delivery"))
     current = snapshots.where(F.col("delivery_date").isin(days[1:]))

@@ -1,6 +1,7 @@
 """Loading bronze: each delivery of files fully replaces the six raw tables."""
 
-from contextlib import suppress
+import logging
+from collections.abc import Sequence
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -8,15 +9,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.cleanse import union_all
+from smeltery.operators.cleanse import labelled, union_all
 from smeltery.operators.profile import column_profile
-from smeltery.plans.loads import LoadReport, TableLoad, load_layer, read_audit
-from smeltery.runtime import literal_rows
+from smeltery.plans.loads import LayerLoad, LoadReport, TableLoad, read_audit, timed
+from smeltery.runtime import literal_rows, side_by_side
 from smeltery.sources.delimited import ERROR_BUDGET, Inspection
-from smeltery.sources.deliveries import FORMATS, Delivery, find_deliveries, landing_of
+from smeltery.sources.deliveries import FORMATS, Delivery, find_deliveries
 from smeltery.sources.schemas import BRONZE, REJECTED_LINES
 from smeltery.sources.warehouse import Table, Version, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def rejected_lines_table(warehouse: Warehouse) -> Table:
     """Return the quarantine of lines that bronze loads set aside, kept by delivery."""
@@ -24,66 +27,75 @@ def rejected_lines_table(warehouse: Warehouse) -> Table:
 
 
 class _DeliveryLoad:
-    """Validates and stages the tables of one delivery."""
+    """The load of one delivery. ``validate`` only reads; ``run`` then replaces the tables that passed."""
 
-    def __init__(self, spark: SparkSession, delivery: Delivery, max_errors: int):
-        self._spark = spark
+    def __init__(self, warehouse: Warehouse, delivery: Delivery, max_errors: int):
+        self._warehouse = warehouse
+        self._spark = warehouse.spark
         self._delivery = delivery
         self._max_errors = max_errors
-        self._delivered = [name for name in BRONZE if delivery.has_files(spark, name)]
+        self._load = LayerLoad(warehouse, "bronze", BRONZE, delivery.delivery_date)
+        self._delivered = [name for name in BRONZE if delivery.has_files(self._spark, name)]
         self._inspections: dict[str, Inspection] = {}
-        # One pass serves all tables. If a file cannot be read, ``validate`` finds out whose it is.
-        if self._delivered:
-            with suppress(PySparkException, Py4JJavaError):
-                self._inspections = dict.fromkeys(self._delivered, self._inspect(self._delivered))
 
-    def validate(self, load: TableLoad) -> None:
+    def validate(self) -> None:
+        with timed(self._load.report):
+            try:
+                self._inspect(self._delivered)
+            except (PySparkException, Py4JJavaError):
+                log.warning("A file of %s is unreadable; reading table by table", self._delivery.delivery_date)
+            self._load.validate(self._check)
+
+    def run(self) -> LoadReport:
+        with_rejects = [load.table_name for load in self._load.report.tables if load.rows_rejected]
+        return side_by_side(self._spark, lambda: self._load.run(self._stage), lambda: self._quarantine(with_rejects))[0]
+
+    def _inspect(self, tables: Sequence[str]) -> None:
+        if tables:
+            lines = union_all(self._delivery.lines(self._spark, name) for name in tables)
+            self._inspections |= dict.fromkeys(tables, Inspection(lines, FORMATS))
+
+    def _check(self, load: TableLoad) -> None:
         name = load.table_name
         if name not in self._delivered:
             raise FileNotFoundError(f"The delivery of {self._delivery.delivery_date} has no file for {name}")
         if name not in self._inspections:
-            self._inspections[name] = self._inspect([name])
+            self._inspect([name])
         tally = self._inspections[name].tally(name)
         load.rows_read, load.rows_rejected = tally.accepted + tally.rejected, tally.rejected
         tally.enforce(self._max_errors)
 
-    def stage(self, table: Table, load: TableLoad) -> Version:
+    def _stage(self, table: Table, load: TableLoad) -> Version:
         inspection = self._inspections[load.table_name]
         load.rows_written = inspection.tally(load.table_name).accepted
-        rows = inspection.accepted_rows(load.table_name).drop("delivery_date")
-        return table.stage(rows, notes={"delivery_date": self._delivery.delivery_date.isoformat()})
-
-    def rejected_lines(self, tables: list[str]) -> DataFrame:
-        inspections = dict.fromkeys(self._inspections[name] for name in tables)
-        found = [inspection.rejected_lines().where(F.col("source_name").isin(tables)) for inspection in inspections]
-        return union_all(found) if found else literal_rows(self._spark, [], REJECTED_LINES)
-
-    def _inspect(self, tables: list[str]) -> Inspection:
-        return Inspection({name: self._delivery.lines(self._spark, name) for name in tables}, FORMATS)
-
-
-def load_delivery(warehouse: Warehouse, delivery: Delivery, max_errors: int = ERROR_BUDGET) -> LoadReport:
-    """Replace the bronze tables with one delivery, and return what happened to each.
-
-    A table fails if the delivery has no file for it, or if one of its files has more than ``max_errors``
-    rejected lines. It then keeps its earlier rows, and so do all later tables. The rejected lines of
-    loaded and failed tables are quarantined.
+        held = {"delivery_date": self._delivery.delivery_date.isoformat()}
+        return table.stage(inspection.accepted_rows(load.table_name), notes=held)
+
+    def _quarantine(self, tables: Sequence[str]) -> None:
+        day = self._delivery.delivery_date
+        if tables:
+            found = union_all(map(Inspection.rejected_lines, {self._inspections[name] for name in tables}))
+            rejected = labelled(found.where(F.col("source_name").isin(tables)), delivery_date=day)
+        else:
+            rejected = literal_rows(self._spark, [], REJECTED_LINES)
+        rejected_lines_table(self._warehouse).replace_partitions(rejected, "delivery_date", emptied=[day])
+
+
+def load_deliveries(
+    warehouse: Warehouse, deliveries: Sequence[Delivery], max_errors: int = ERROR_BUDGET
+) -> list[LoadReport]:
+    """Replace the bronze tables with each delivery in turn, and return what happened to every table.
+
+    A table fails if a delivery has no file for it, or if one of its files has more than ``max_errors`` rejected
+    lines. It then keeps its earlier rows, and so do that delivery's later tables; the next delivery still runs.
+    The rejected lines of loaded and failed tables are quarantined.
     """
-    report = LoadReport("bronze", delivery.delivery_date)
-    loader = _DeliveryLoad(warehouse.spark, delivery, max_errors)
-    load_layer(warehouse, report, BRONZE, loader.stage, loader.validate)
-    rejected = loader.rejected_lines([load.table_name for load in report.tables if load.rows_rejected])
-    rejected_lines_table(warehouse).replace_partitions(rejected, "delivery_date", emptied=[delivery.delivery_date])
-    return report
-
-
-def load_deliveries(warehouse: Warehouse, landing: str, max_errors: int = ERROR_BUDGET) -> list[LoadReport]:
-    """Load every delivery in a landing folder, oldest first. A failed delivery does not stop the next."""
-    deliveries = find_deliveries(warehouse.spark, landing)
     if not deliveries:
         for name, schema in BRONZE.items():
             warehouse.table("bronze", name).declare(schema)
-    return [load_delivery(warehouse, delivery, max_errors) for delivery in deliveries]
+    loads = [_DeliveryLoad(warehouse, delivery, max_errors) for delivery in deliveries]
+    side_by_side(warehouse.spark, *[load.validate for load in loads])
+    return [load.run() for load in loads]
 
 
 def describe_bronze(warehouse: Warehouse) -> DataFrame:
@@ -102,15 +114,26 @@ def describe_bronze(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_bronze(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Reload the six raw tables from every delivery, and describe what they hold afterwards."""
+def load_bronze(
+    spark: SparkSession, folder: str, target: str | None = None, max_errors: int = ERROR_BUDGET, strict: bool = False
+) -> DataFrame:
+    """Reload the six raw tables from every delivery, and describe what they hold afterwards.
+
+    Every failed load is logged and audited with its error. With ``strict``, a failure in the newest delivery is
+    also raised as ``LoadError``, since bronze is then out of date.
+    """
     warehouse = Warehouse(spark, target)
-    load_deliveries(warehouse, landing_of(spark, folder))
+    reports = load_deliveries(warehouse, find_deliveries(spark, folder), max_errors)
+    if strict and reports:
+        reports[-1].raise_if_failed()
     return describe_bronze(warehouse)
 
 
 def load_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Reload the six raw tables from every delivery, and return the audit rows of those loads."""
+    """Reload the six raw tables from every delivery, and return the audit rows of those loads.
+
+    The stored rows also carry each delivery's total duration, as ``run_duration_ms``.
+    """
     warehouse = Warehouse(spark, target)
-    runs = [report.run_id for report in load_deliveries(warehouse, landing_of(spark, folder))]
+    runs = [report.run_id for report in load_deliveries(warehouse, find_deliveries(spark, folder))]
     return read_audit(warehouse).where(F.col("run_id").isin(runs)).drop("run_id", "run_started_utc", "run_duration_ms")

@@ -1,61 +1,62 @@
 """Reading single sources across all deliveries. Bad lines are set aside, and no error budget applies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.cleanse import union_all
+from smeltery.operators.cleanse import labelled, union_all
 from smeltery.runtime import literal_rows, side_by_side
+from smeltery.sources import files
 from smeltery.sources.delimited import Inspection, csv_ingest
-from smeltery.sources.deliveries import FORMATS, find_deliveries, judge_archived_lines, landing_of
+from smeltery.sources.deliveries import FORMATS, Delivery, data_lines, find_deliveries, restore_landing
+from smeltery.sources.formats import REJECT_REASONS, verdict_by_source
 from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import BRONZE, CUSTOMERS, EXTRACT_LINES, PRODUCTS, SALES
+from smeltery.sources.schemas import BRONZE, CUSTOMERS, DELIVERED, EXTRACT_LINES, PRODUCTS, SALES
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
 
-def ingest_by_delivery(warehouse: Warehouse, landing: str, source: str) -> DataFrame:
+def ingest_by_delivery(warehouse: Warehouse, deliveries: Sequence[Delivery], source: str) -> DataFrame:
     """Store one source's typed rows and its rejected lines by delivery, and return all stored rows.
 
-    Loading a delivery again replaces it; deliveries that are not in ``landing`` stay as they are.
+    Loading a delivery again replaces it; the other stored deliveries stay as they are.
     """
     spark = warehouse.spark
     table = warehouse.table("bronze", f"{source}_by_delivery")
     quarantine = warehouse.table("quarantine", f"{source}_lines")
-    deliveries = [delivery for delivery in find_deliveries(spark, landing) if source in delivery.paths]
-    if deliveries:
-        days = [delivery.delivery_date for delivery in deliveries]
-        lines = union_all(delivery.lines(spark, source) for delivery in deliveries)
-        inspection = Inspection({source: lines}, FORMATS)
+    lines = {each.delivery_date: each.lines(spark, source) for each in deliveries if source in each.paths}
+    if lines:
+        inspection = Inspection(union_all(labelled(rows, delivery_date=day) for day, rows in lines.items()), FORMATS)
         side_by_side(
             spark,
-            lambda: table.replace_partitions(inspection.accepted_rows(source), "delivery_date", days),
-            lambda: quarantine.replace_partitions(inspection.rejected_lines(), "delivery_date", days),
+            lambda: table.replace_partitions(inspection.accepted_rows(source), "delivery_date", emptied=lines),
+            lambda: quarantine.replace_partitions(inspection.rejected_lines(), "delivery_date", emptied=lines),
         )
-    elif not table.exists():
-        table.replace(literal_rows(spark, [], f"delivery_date date, {BRONZE[source].toDDL()}"), "delivery_date")
+    else:
+        table.declare(DELIVERED[source], "delivery_date")
     return table.read()
 
 
 def ingest_customer_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Read the delivered customer files into typed raw rows, keeping padding, quotes and case."""
-    return ingest_by_delivery(Warehouse(spark, target), landing_of(spark, folder, CUSTOMERS), CUSTOMERS)
+    return ingest_by_delivery(Warehouse(spark, target), find_deliveries(spark, folder, CUSTOMERS), CUSTOMERS)
 
 
 def ingest_sales_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Read the delivered sales files into a typed raw table that is kept by delivery."""
-    return ingest_by_delivery(Warehouse(spark, target), landing_of(spark, folder, SALES), SALES)
+    return ingest_by_delivery(Warehouse(spark, target), find_deliveries(spark, folder, SALES), SALES)
 
 
 def read_product_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the product files of all deliveries into typed rows, without storing anything."""
-    landing = landing_of(spark, folder, PRODUCTS)
-    if not any(PRODUCTS in delivery.paths for delivery in find_deliveries(spark, landing)):
+    """Read the archived product files of all deliveries into typed rows, without storing anything."""
+    landing = restore_landing(spark, folder, PRODUCTS)
+    if not files.holds_data(spark, landing):
         return literal_rows(spark, [], BRONZE[PRODUCTS])
-    return csv_ingest(spark, f"{landing}/delivery_date=*/source_name={PRODUCTS}", BRONZE[PRODUCTS], max_errors=None)
+    return csv_ingest(spark, landing, BRONZE[PRODUCTS], max_errors=None)
 
 
 def ingest_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Validate every archived line against its declared schema, and quarantine those that cannot be loaded."""
-    lines = read_raw(spark, folder, EXTRACT_LINES)
-    judged = union_all(judge_archived_lines(lines, source) for source in BRONZE)
-    rejected = judged.where(F.isnotnull("reason")).select(*lines.columns, "reason")
+    judged = data_lines(read_raw(spark, folder, EXTRACT_LINES)).withColumn("reason", verdict_by_source(FORMATS))
+    rejected = judged.where(F.col("reason").isin(*REJECT_REASONS))
     return full_refresh(rejected, Warehouse(spark, target).table("quarantine", EXTRACT_LINES))

@@ -1,5 +1,6 @@
 """The whole warehouse in one run: delivered files to bronze, silver, gold and the quality reports."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,7 +15,7 @@ from smeltery.plans.loads import LoadReport
 from smeltery.plans.silver import reload_silver
 from smeltery.quality.reports import store_report
 from smeltery.runtime import side_by_side
-from smeltery.sources.deliveries import landing_of
+from smeltery.sources.deliveries import Delivery, find_deliveries
 from smeltery.sources.warehouse import Warehouse
 
 
@@ -27,13 +28,13 @@ class Refresh:
     quality: DataFrame
 
 
-def refresh(warehouse: Warehouse, landing: str, as_of: datetime) -> Refresh:
-    """Load every layer from a landing folder.
+def refresh(warehouse: Warehouse, deliveries: Sequence[Delivery], as_of: datetime) -> Refresh:
+    """Load every layer from delivered files.
 
     A failed bronze load is audited and reported but does not stop the later layers, which use whatever
     bronze then holds. Failed assertions do not stop anything either.
     """
-    loads = load_deliveries(warehouse, landing)
+    loads = load_deliveries(warehouse, deliveries)
     bronze, silver = stored(warehouse, "bronze"), stored(warehouse, "silver")
     loads.append(reload_silver(warehouse, bronze, as_of))
     cleaned = Layers(warehouse.spark, as_of, bronze, silver)
@@ -52,7 +53,7 @@ def warehouse_refresh(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Run the whole warehouse from delivered files, and return every sale with its main attributes."""
-    star = refresh(Warehouse(spark, target), landing_of(spark, folder), as_of).star
+    star = refresh(Warehouse(spark, target), find_deliveries(spark, folder), as_of).star
     customer = ["customer_key", "customer_id", "gender", "birthdate", "country"]
     product = ["product_key", "product_number", "category", "cost"]
     sale = ["order_number", "order_date", "sales_amount", "quantity", "price"]

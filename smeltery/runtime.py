@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -19,7 +21,10 @@ from smeltery.sources import files
 HOT_ROWS_SETTING = "spark.smeltery.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
+CONCURRENT_ACTIONS = 8
+
 _checkpoint_setup = threading.Lock()
+_open_scratch_space: ContextVar[files.ScratchFolder | None] = ContextVar("scratch_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
+    configured_folder = spark.conf.get("spark.checkpoint.dir", None)
+    if configured_folder:
+        return configured_folder
     context = spark.sparkContext
     with _checkpoint_setup:
         if context.getCheckpointDir() is None:
@@ -39,28 +44,43 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder inside the shared one."""
-    return files.qualified(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """Name an unused path in the shared folder. It lasts as long as the application or the ``scratch_space``."""
+    scratch = _open_scratch_space.get() or files.ScratchFolder(spark, shared_folder(spark))
+    return f"{scratch.path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free whatever is materialised inside the block when it ends, so that a stream does not fill the disk."""
+    scratch = files.ScratchFolder(spark, shared_folder(spark))
+    token = _open_scratch_space.set(scratch)
+    try:
+        yield
+    finally:
+        _open_scratch_space.reset(token)
+        scratch.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+    """Write ``rows`` to scratch space and read them back.
 
     The copy is computed once, survives the loss of any executor and has a known size, from which
-    Spark chooses join strategies. It is removed when the application ends.
+    Spark chooses join strategies.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return Spark's estimate of the size of ``rows``, which needs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Tell, without running a job, whether ``rows`` is under the session's broadcast threshold."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Tell whether ``rows`` is under the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -73,13 +93,29 @@ def spread_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_most: int = CONCURRENT_ACTIONS) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(at_most) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """Turn a handful of Python tuples into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

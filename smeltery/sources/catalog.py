@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+# The folder of each partition value.
+Partitions = Mapping[str | None, str]
+
 
 def _literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -55,25 +58,25 @@ def register_table(spark: SparkSession, name: str, schema: StructType, folder: s
 
 
 def register_partitions(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    folder: str,
-    column: str,
-    partitions: Mapping[str | None, str],
+    spark: SparkSession, name: str, schema: StructType, folder: str, column: str, partitions: Partitions
 ) -> None:
-    """Define a table partitioned by ``column``, given the folder of each partition value."""
-    _release(spark, name, _kind(spark, name))
+    """Define a table partitioned by ``column``. It takes its name only once it has all its partitions."""
+    draft = f"{name}_draft_{uuid.uuid4().hex[:8]}"
     spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({column}) LOCATION {_literal(folder)}"
+        f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet PARTITIONED BY ({column}) LOCATION {_literal(folder)}"
     )
+    add_partitions(spark, draft, column, partitions)
+    _release(spark, name, _kind(spark, name))
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+
+def add_partitions(spark: SparkSession, name: str, column: str, partitions: Partitions) -> None:
+    """Add partitions to a registered table."""
     clauses = [
-        f"PARTITION ({column} = {_literal(value)}) LOCATION {_literal(path)}"
-        for value, path in partitions.items()
+        f"PARTITION ({column} = {_literal(value)}) LOCATION {_literal(path)}" for value, path in partitions.items()
     ]
     if clauses:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
 def publish_sql_view(spark: SparkSession, name: str, query: str) -> None:

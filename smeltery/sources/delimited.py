@@ -1,116 +1,45 @@
-"""Reading delimited extracts strictly, so that every line is skipped, accepted or rejected with a reason.
+"""Reading delimited files strictly, so that every line is skipped, accepted or rejected with a reason.
 
-The first line of a file and blank lines are skipped. Fields bind by position, quotes are ordinary
-characters, an empty field is null and text keeps its padding. Spark's CSV reader is too forgiving for
-this: it accepts loose dates, drops some faulty lines silently and cannot say where or why a line failed.
-So files are read as text, in parallel splits, and judged with built-in expressions.
+The first line of a file and blank lines are skipped. Files are read as text in parallel splits, however large
+they are. A file may also come as a folder of consecutive pieces, ``<file>/piece=0``, ``<file>/piece=1`` and so on,
+which share one header, one error budget and one line numbering.
 """
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from smeltery.operators.cleanse import labelled, union_all
+from smeltery.operators.cleanse import labelled
 from smeltery.runtime import materialize
-from smeltery.sources.schemas import MAX_TEXT_LENGTH
+from smeltery.sources.formats import ACCEPTED, REJECT_REASONS, LineFormat, verdict_by_source
 
 # The number of rejected lines that one file may have before its load fails.
 ERROR_BUDGET = 10
 
-# How typed fields must be written. Range and calendar are checked by the conversion itself.
-INTEGER_PATTERN = r"[+-]?\d++"
-DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
-TIMESTAMP_PATTERN = DATE_PATTERN + r"(?: \d\d:\d\d:\d\d)?"
+PIECE = "piece"
 
 
 class ErrorBudgetExceeded(ValueError):
     """A file has more rejected lines than a load tolerates."""
 
 
-@dataclass(frozen=True)
-class LineFormat:
-    """The layout of one kind of file, as expressions over ``line_text`` and its ``_fields``."""
-
-    schema: StructType
-    separator: str = ","
-    max_length: int = MAX_TEXT_LENGTH
-
-    def __post_init__(self) -> None:
-        if len(self.separator) != 1:
-            raise ValueError("The separator must be a single character")
-
-    @cached_property
-    def fields(self) -> Column:
-        """The line's fields. Splitting stops as soon as there is one too many."""
-        return F.split("line_text", re.escape(self.separator), len(self.schema) + 1)
-
-    @cached_property
-    def values(self) -> list[Column]:
-        """The declared columns of an accepted line."""
-        return [
-            text.try_cast(field.dataType).alias(field.name)
-            for field, text in zip(self.schema, self._texts, strict=True)
-        ]
-
-    @cached_property
-    def reason(self) -> Column:
-        """The first of ``field_count``, ``bad_value`` and ``too_long`` that applies, or null."""
-        shape = re.escape(self.separator).join(self._pattern(field.dataType) for field in self.schema)
-        bad_value, too_long = ~F.col("line_text").rlike(rf"\A{shape}\z"), F.lit(False)
-        for field, text in zip(self.schema, self._texts, strict=True):
-            if isinstance(field.dataType, StringType):
-                too_long |= F.length(text) > self.max_length
-            else:
-                bad_value |= text.try_cast(field.dataType).isNull() & text.isNotNull()
-        return (
-            F.when(F.size("_fields") != len(self.schema), "field_count")
-            .when(bad_value, "bad_value")
-            .when(too_long, "too_long")
-        )
-
-    @cached_property
-    def _texts(self) -> list[Column]:
-        fields = [F.get("_fields", place) for place in range(len(self.schema))]
-        return [F.when(field != "", field) for field in fields]
-
-    def _pattern(self, kind: DataType) -> str:
-        if isinstance(kind, IntegralType):
-            return f"(?:{INTEGER_PATTERN})?"
-        if isinstance(kind, DateType):
-            return f"(?:{DATE_PATTERN})?"
-        if isinstance(kind, TimestampNTZType):
-            return f"(?:{TIMESTAMP_PATTERN})?"
-        return f"[^{re.escape(self.separator)}]*+"
-
-
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read a file, or all files below a folder, as ``file``, ``_split`` and ``line_text``.
+    """Read a file, or all files below a folder, as ``_path``, ``_offset`` and ``line_text``.
 
-    Lines end in LF or CRLF. ``_split`` is the byte offset of the piece of the file that a task read.
+    Lines end in LF or CRLF. ``_offset`` is the byte at which the split that holds the line starts.
     """
     text = F.col("value")
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_offset"),
+        F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(text).alias("line_text"),
     )
 
 
-def judge_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
-    """Add ``accepted``, and a ``reason`` for rejected lines. A blank line has neither."""
-    filled = F.trim("line_text") != ""
-    # Filters are not pushed through a generator, so a line is split once rather than once per test.
-    split = lines.select("*", F.explode(F.array(layout.fields)).alias("_fields"))
-    judged = split.select("*", F.when(filled, layout.reason).alias("reason"))
-    return judged.select("*", (filled & F.isnull("reason")).alias("accepted"))
-
-
 @dataclass(frozen=True)
 class Tally:
     """What the files of one source hold."""
@@ -130,16 +59,16 @@ class Tally:
 
 
 class Inspection:
-    """One validating pass over the lines of one or more sources, as given by ``read_lines``.
+    """One validating pass over lines from ``read_lines``, each labelled with its ``source_name``.
 
-    Each task sends on only its rejected lines and a count of the others. Columns added to the lines by
-    the caller, such as a delivery date, are carried into both the accepted and the rejected rows.
+    Each task sends on only its rejected lines and a count of the others. Further columns that the caller has
+    added, such as a delivery date, are carried into both the accepted and the rejected rows.
     """
 
-    def __init__(self, lines: Mapping[str, DataFrame], formats: Mapping[str, LineFormat]):
+    def __init__(self, lines: DataFrame, formats: Mapping[str, LineFormat]):
         self._lines = lines
         self._formats = formats
-        self._tags = next(iter(lines.values())).drop("file", "_split", "line_text").columns
+        self._tags = [name for name in lines.columns if name not in ("source_name", "_path", "_offset", "line_text")]
         self._findings = materialize(self._find())
         self._tallies = self._count()
 
@@ -153,54 +82,52 @@ class Inspection:
         A header normally fails conversion like any other bad line, so this needs no shuffle. Only if one
         would pass as data, as in a file of text columns, are first lines picked out by position.
         """
-        lines = self._lines[source]
+        lines = self._lines.where(F.col("source_name") == source)
         if self.tally(source).header_passes_as_data:
-            lines = _with_place_in_split(_in_reading_order(lines)).where(~_is_first_line())
-        layout = self._formats[source]
-        return judge_lines(lines, layout).where("accepted").select(*self._tags, *layout.values)
+            lines = _located(_in_reading_order(lines)).where(~_is_first_line())
+        return self._formats[source].parse(lines, self._tags)
 
     def rejected_lines(self) -> DataFrame:
         """Return each rejected line with its source, file, line number and reason."""
-        earlier_splits = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (
-            self._findings.groupBy("file", "_split")
-            .agg(F.sum("_lines").alias("_lines"))
-            .select("file", "_split", F.zeroifnull(F.sum("_lines").over(earlier_splits)).alias("_offset"))
+        earlier = Window.partitionBy("file").orderBy("_piece", "_offset").rowsBetween(Window.unboundedPreceding, -1)
+        splits = (
+            self._findings.groupBy("file", "_piece", "_offset")
+            .agg(F.sum("_lines").alias("_split_lines"))
+            .withColumn("_lines_before", F.zeroifnull(F.sum("_split_lines").over(earlier)))
         )
-        rejected = self._findings.where(F.col("reason").isNotNull() & ~_is_first_line())
-        line_no = (F.col("_offset") + F.col("_place")).alias("line_no")
-        return rejected.join(offsets, ["file", "_split"]).select(
-            *self._tags, "source_name", "file", line_no, "line_text", "reason"
+        rejected = self._findings.where(F.col("verdict").isin(*REJECT_REASONS) & ~_is_first_line())
+        line_no = (F.col("_lines_before") + F.col("_place")).alias("line_no")
+        return rejected.join(splits, ["file", "_piece", "_offset"]).select(
+            *self._tags, "source_name", "file", line_no, "line_text", F.col("verdict").alias("reason")
         )
 
     def _find(self) -> DataFrame:
         """Per split: one row for each rejected line, one for the accepted lines and one for the blank ones."""
-        judged = union_all(
-            labelled(judge_lines(_in_reading_order(lines), self._formats[source]), source_name=source)
-            for source, lines in self._lines.items()
-        )
-        rejected = F.col("reason").isNotNull()
+        judged = _in_reading_order(self._lines).withColumn("verdict", verdict_by_source(self._formats))
+        rejected = F.col("verdict").isin(*REJECT_REASONS)
         groups = judged.groupBy(
             *self._tags,
             "source_name",
-            "file",
-            "_split",
-            "accepted",
-            "reason",
+            "_path",
+            "_offset",
+            "verdict",
             F.when(rejected, F.col("line_text")).alias("line_text"),
             F.when(rejected, F.col("_place")).alias("_rejected_at"),
         ).agg(F.count("*").alias("_lines"), F.min("_place").alias("_place"))
-        return _with_place_in_split(groups.drop("_rejected_at"))
+        return _located(groups.drop("_rejected_at"))
 
     def _count(self) -> dict[str, Tally]:
+        accepted, rejected = F.col("verdict") == ACCEPTED, F.col("verdict").isin(*REJECT_REASONS)
         data_lines = F.col("_lines") - _is_first_line().cast("int")
         per_file = self._findings.groupBy("source_name", "file").agg(
-            F.sum(F.when(F.col("accepted"), data_lines).otherwise(0)).alias("good"),
-            F.sum(F.when(F.col("reason").isNotNull(), data_lines).otherwise(0)).alias("bad"),
-            F.bool_or(F.col("accepted") & _is_first_line()).alias("header_passes"),
+            F.sum(F.when(accepted, data_lines).otherwise(0)).alias("good"),
+            F.sum(F.when(rejected, data_lines).otherwise(0)).alias("bad"),
+            F.bool_or(accepted & _is_first_line()).alias("header_passes"),
         )
-        per_source = per_file.groupBy("source_name").agg(
-            F.sum("good"), F.sum("bad"), F.max_by("file", "bad"), F.max("bad"), F.bool_or("header_passes")
+        per_source = (
+            per_file.where(F.col("source_name").isin(*self._formats))
+            .groupBy("source_name")
+            .agg(F.sum("good"), F.sum("bad"), F.max_by("file", "bad"), F.max("bad"), F.bool_or("header_passes"))
         )
         return {source: Tally(*counts) for source, *counts in per_source.collect()}
 
@@ -209,14 +136,24 @@ def _in_reading_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_place", F.monotonically_increasing_id())
 
 
-def _with_place_in_split(rows: DataFrame) -> DataFrame:
-    """Make ``_place`` count from 1 in each split. A split is at most ``maxPartitionBytes`` long."""
-    split_start = F.min("_place").over(Window.partitionBy("file", "_split"))
-    return rows.withColumn("_place", F.col("_place") - split_start + 1)
+def _located(rows: DataFrame) -> DataFrame:
+    """Add ``file`` and ``_piece``, and make ``_place`` count from 1 in each split.
+
+    The window is safe for any file, because a split is at most ``spark.sql.files.maxPartitionBytes`` long.
+    """
+    split_start = F.min("_place").over(Window.partitionBy("_path", "_offset"))
+    in_piece = rf"/{PIECE}=(\d+)(/[^/]*)?$"
+    return rows.withColumns(
+        {
+            "file": F.regexp_replace("_path", in_piece, ""),
+            "_piece": F.concat(F.lit("0"), F.regexp_extract("_path", in_piece, 1)).cast("bigint"),
+            "_place": F.col("_place") - split_start + 1,
+        }
+    )
 
 
 def _is_first_line() -> Column:
-    return (F.col("_split") == 0) & (F.col("_place") == 1)
+    return (F.col("_place") == 1) & (F.col("_offset") == 0) & (F.col("_piece") == 0)
 
 
 def csv_ingest(
@@ -226,6 +163,7 @@ def csv_ingest(
 
     Raises ``ErrorBudgetExceeded`` if a file has more than ``max_errors`` such lines.
     """
-    inspection = Inspection({path: read_lines(spark.read, path)}, {path: LineFormat(schema, separator)})
-    inspection.tally(path).enforce(max_errors)
-    return inspection.accepted_rows(path)
+    lines = labelled(read_lines(spark.read, path), source_name="extract")
+    inspection = Inspection(lines, {"extract": LineFormat(schema, separator)})
+    inspection.tally("extract").enforce(max_errors)
+    return inspection.accepted_rows("extract")

@@ -1,20 +1,23 @@
-"""Deliveries of extract files.
+"""Deliveries of extract files, which reach the warehouse in one of three forms.
 
-A landing folder holds them as ``delivery_date=<yyyy-MM-dd>/source_name=<table>/<any files>``. Deliveries
-can also be archived in a table with one row per line, from which their files can be laid out again.
+* A landing folder holds any number of them, as ``delivery_date=<yyyy-MM-dd>/source_name=<table>/<any files>``.
+* An export folder holds a single one, with table ``<system>_<name>`` in the file ``source_<system>/<name>.csv``.
+* A line archive is a table with one row per delivered line, from which the files can be laid out again.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.measures import whole_quotient
 from smeltery.operators.cleanse import labelled
-from smeltery.runtime import new_folder
+from smeltery.runtime import scratch_path
 from smeltery.sources import files
-from smeltery.sources.delimited import LineFormat, judge_lines, read_lines
+from smeltery.sources.delimited import PIECE, read_lines
+from smeltery.sources.formats import LineFormat
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import BRONZE, EXTRACT_LINES
 
@@ -22,6 +25,9 @@ FORMATS = {table: LineFormat(schema) for table, schema in BRONZE.items()}
 
 FILE_IDENTITY = ("delivery_date", "source_name", "file_no")
 
+# An archived file with more lines than this is laid out in pieces, so that no task writes all of it.
+LINES_PER_PIECE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -35,17 +41,17 @@ class Delivery:
         return table in self.paths and files.holds_data(spark, self.paths[table])
 
     def lines(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read the lines delivered for one table."""
-        return labelled(read_lines(spark.read, self.paths[table]), delivery_date=self.delivery_date)
+        """Read the lines delivered for one table, labelled with its name."""
+        return labelled(read_lines(spark.read, self.paths[table]), source_name=table)
 
 
 def _named_subfolders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     prefix = f"{column}="
-    names = files.subfolders(spark, folder)
+    names = files.names_in(spark, folder)
     return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
 
-def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
+def landed_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     """List the deliveries in a landing folder, oldest first."""
     return [
         Delivery(date.fromisoformat(day), _named_subfolders(spark, folder, "source_name"))
@@ -53,44 +59,68 @@ def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     ]
 
 
+def exported_delivery(spark: SparkSession, folder: str, delivery_date: date) -> Delivery:
+    """Describe the files of an export folder, whose names may be in any case."""
+    paths = {
+        f"{system.removeprefix('source_')}_{name.lower().removesuffix('.csv')}": f"{folder}/{system}/{name}"
+        for system in files.names_in(spark, folder)
+        if system.startswith("source_")
+        for name in files.names_in(spark, f"{folder}/{system}")
+    }
+    return Delivery(delivery_date, {table: path for table, path in paths.items() if table in BRONZE})
+
+
+def find_deliveries(spark: SparkSession, folder: str, table: str | None = None) -> list[Delivery]:
+    """List the deliveries in a folder of any of the three forms, oldest first.
+
+    An export counts as delivered today. Of a line archive, only ``table`` is laid out if one is named.
+    """
+    if files.exists(spark, f"{folder}/{EXTRACT_LINES}.parquet"):
+        return landed_deliveries(spark, restore_landing(spark, folder, table))
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    export = exported_delivery(spark, folder, date.today())
+    return [export] if export.paths else landed_deliveries(spark, folder)
+
+
 def tag_by_path(lines: DataFrame) -> DataFrame:
     """Add ``delivery_date`` and ``source_name`` to lines read from anywhere in a landing folder."""
 
     def folder_value(column: str) -> Column:
-        return F.substring_index(F.substring_index("file", f"/{column}=", -1), "/", 1)
+        return F.substring_index(F.substring_index("_path", f"/{column}=", -1), "/", 1)
 
     return lines.withColumns(
         {"delivery_date": folder_value("delivery_date").try_cast("date"), "source_name": folder_value("source_name")}
     )
 
 
-def judge_archived_lines(archived_lines: DataFrame, source: str) -> DataFrame:
-    """Judge one source's archived lines, headers aside, without laying them out as files."""
-    data_lines = archived_lines.where((F.col("source_name") == source) & (F.col("line_no") != 1))
-    return judge_lines(data_lines, FORMATS[source])
+def data_lines(archived_lines: DataFrame) -> DataFrame:
+    """Leave out the header of every archived file."""
+    return archived_lines.where(F.col("line_no") != 1)
 
 
-def lay_out_files(archived_lines: DataFrame, landing: str, outer_folders: Sequence[str] = ()) -> None:
+def lay_out_files(
+    archived_lines: DataFrame, landing: str, outer_folders: Sequence[str] = (), lines_per_piece: int = LINES_PER_PIECE
+) -> None:
     """Write archived lines to a new landing folder, as one text file per delivered file.
 
     ``outer_folders`` names further columns, constant within a file, that become the top folder levels.
     """
-    identity = [*outer_folders, *FILE_IDENTITY]
-    is_header = F.col("line_no") == 1
-    # A file whose first line is missing from the archive gets a blank one, so that no data is skipped.
-    headers = archived_lines.groupBy(*identity).agg(F.bool_or(is_header).alias("_has_header"))
-    stand_ins = headers.where(~F.col("_has_header")).select(
-        *identity, F.lit(1).alias("line_no"), F.lit("").alias("line_text")
+    folders = [*outer_folders, *FILE_IDENTITY, PIECE]
+    line_no, text = F.col("line_no"), F.col("line_text")
+    placed = archived_lines.withColumns(
+        {PIECE: whole_quotient(F.greatest(line_no, F.lit(1)) - 1, F.lit(lines_per_piece)), "_is_data": line_no != 1}
     )
+    place = F.row_number().over(Window.partitionBy(*folders).orderBy("_is_data", line_no))
+    # A file whose header is missing from the archive gets a blank one, so that no data is skipped.
+    missing_header = F.when((place == 1) & (F.col(PIECE) == 0) & F.col("_is_data"), "\n")
     # A text that ends in CR is given a CRLF break, so that reading it back does not lose that character.
-    text = F.col("line_text")
-    written_text = F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
+    break_start = F.when(text.endswith("\r"), "\r")
     (
-        archived_lines.unionByName(stand_ins)
-        .repartition(*identity)
-        .sortWithinPartitions(*identity, ~is_header, "line_no")
-        .select(*identity, written_text)
-        .write.partitionBy(*identity)
+        placed.withColumn("line_text", F.concat_ws("", missing_header, text, break_start))
+        .sortWithinPartitions(*folders, "_is_data", line_no)
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
         .text(landing)
     )
 
@@ -98,13 +128,6 @@ def lay_out_files(archived_lines: DataFrame, landing: str, outer_folders: Sequen
 def restore_landing(spark: SparkSession, folder: str, table: str | None = None) -> str:
     """Lay out the line archive in ``folder``, or one table's part of it, and return the landing folder."""
     lines = read_raw(spark, folder, EXTRACT_LINES)
-    landing = new_folder(spark, "landing")
+    landing = scratch_path(spark, "landing")
     lay_out_files(lines if table is None else lines.where(F.col("source_name") == table), landing)
-    files.remove_at_exit(spark, landing)
     return landing
-
-
-def landing_of(spark: SparkSession, folder: str, table: str | None = None) -> str:
-    """Return ``folder`` if it is a landing folder, or restore one if it holds a line archive instead."""
-    archived = files.exists(spark, f"{folder}/{EXTRACT_LINES}.parquet")
-    return restore_landing(spark, folder, table) if archived else folder

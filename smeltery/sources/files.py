@@ -1,5 +1,7 @@
 """The few folder operations the warehouse needs, on any file system that Spark is configured for."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,13 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is or contains a file that Spark would read, as opposed to markers and checksums."""
     system, location = _locate(spark, path)
-    pending = list(system.globStatus(location) or [])
+    pending = [iter(system.globStatus(location) or [])]
     while pending:
-        entry = pending.pop()
-        if not entry.getPath().getName().startswith(("_", ".")):
+        entry = next(pending[-1], None)
+        if entry is None:
+            pending.pop()
+        elif not entry.getPath().getName().startswith(("_", ".")):
             if entry.isFile():
                 return True
-            pending.extend(system.listStatus(entry.getPath()))
+            pending.append(iter(system.listStatus(entry.getPath())))
     return False
 
 
@@ -40,10 +44,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Return the sorted names of the folders directly inside ``path``."""
-    system, location = _locate(spark, path)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names of the files and folders directly inside a folder, if it exists."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -63,14 +68,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file that must not exist yet."""
-    system, location = _locate(spark, path)
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, which appears whole or not at all. The path must be free."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    move(spark, draft, path)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
@@ -83,7 +90,19 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
-def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
-    system, location = _locate(spark, scratch_folder)
-    system.deleteOnExit(location)
+class ScratchFolder:
+    """A new, uniquely named folder that is removed when the application ends, or earlier by ``remove``.
+
+    This is the only place where the library deletes anything.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._system, self._own_folder = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._own_folder)
+        self._system.deleteOnExit(self._own_folder)
+        self.path = self._system.makeQualified(self._own_folder).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._own_folder, True)
+        self._system.cancelDeleteOnExit(self._own_folder)

@@ -114,9 +114,9 @@ FACT = columns(
     price=BIGINT,
 )
 
-REJECTED_LINES = columns(
-    delivery_date=DATE, source_name=TEXT, file=TEXT, line_no=BIGINT, line_text=TEXT, reason=TEXT
-)
+# Raw rows that are kept for every delivery, and the lines that could not be loaded.
+DELIVERED = {table: StructType([StructField("delivery_date", DATE), *schema]) for table, schema in BRONZE.items()}
+REJECTED_LINES = columns(delivery_date=DATE, source_name=TEXT, file=TEXT, line_no=BIGINT, line_text=TEXT, reason=TEXT)
 
 # Everything a folder of raw Parquet tables may hold.
 RAW = BRONZE | {

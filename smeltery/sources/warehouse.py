@@ -1,9 +1,9 @@
-"""Stored tables that are replaced whole or by partition, and are never seen half-written.
+"""Parquet tables that are replaced whole or by partition, and are never seen half-written.
 
-Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here every write
-goes to a new folder (``stage``), and the table then switches to it by adding one small numbered pointer
-file (``commit``). Nothing is deleted, so a failed load or a running reader is never left without data.
-A table has one writer at a time.
+Overwriting a Parquet folder in place destroys the old rows before the new ones exist. So Spark writes every
+load to a new folder (``stage``), and the table then switches to it by adding one small numbered pointer file
+(``commit``). Nothing is deleted, so a failed load or a running reader is never left without data. A table has
+one writer at a time.
 """
 
 import json
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.cleanse import conform
-from smeltery.runtime import literal_rows, new_folder
+from smeltery.runtime import literal_rows, shared_folder
 from smeltery.sources import catalog, files
 from smeltery.sources.schemas import MAX_TEXT_LENGTH
 
@@ -26,6 +26,8 @@ from smeltery.sources.schemas import MAX_TEXT_LENGTH
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE = ""
 
+Notes = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -41,11 +43,21 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
+    def only_adds_to(self, earlier: "Version") -> bool:
+        """Tell whether this version has the columns and all the partitions of an earlier one."""
+        same_layout = (self.schema_json, self.partition_by) == (earlier.schema_json, earlier.partition_by)
+        return same_layout and earlier.folders.items() <= self.folders.items()
+
 
 def _partition_names(values: Collection[Any]) -> set[str]:
     return {NULL_PARTITION if value is None else str(value) for value in values}
 
 
+def _new_write() -> str:
+    # The name=value form lets one scan combine partitions that come from different writes.
+    return f"write=w{uuid.uuid4().hex}"
+
+
 class Table:
     """A Parquet table in one layer of a warehouse."""
 
@@ -57,6 +69,7 @@ class Table:
         self._layer_folder = layer_folder
         self._data = f"{layer_folder}/{table}/data"
         self._pointers = f"{layer_folder}/{table}/versions"
+        self._registered: Version | None = None
 
     def version(self, number: int | None = None) -> Version | None:
         """Return a committed version, by default the current one, or None if there is none."""
@@ -74,6 +87,11 @@ class Table:
         """Tell whether the table has been declared or loaded."""
         return self.version() is not None
 
+    def has_columns(self, schema: StructType) -> bool:
+        """Tell whether the table exists and has at least these columns, with these types."""
+        current = self.version()
+        return current is not None and set(schema.toNullable()) <= set(current.schema)
+
     def notes(self) -> dict[str, Any]:
         """Return the notes that were committed together with the current rows."""
         current = self.version()
@@ -84,74 +102,63 @@ class Table:
         version = version or self.current()
         wanted = version.folders.keys() if partitions is None else _partition_names(partitions)
         paths = [f"{self._data}/{folder}" for value, folder in version.folders.items() if value in wanted]
+        schema = version.schema
         if not paths:
-            return literal_rows(self.spark, [], version.schema)
-        reader = self.spark.read.schema(version.schema).option("basePath", self._data)
-        return reader.parquet(*paths).select(*version.schema.names)
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths).select(*schema.names)
 
-    def stage(
-        self, rows: DataFrame, partition_by: str | None = None, notes: Mapping[str, Any] | None = None
-    ) -> Version:
+    def stage(self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None) -> Version:
         """Write rows to a new folder. Readers do not see them before ``commit``."""
-        write = self._new_write()
+        write = _new_write()
         rows.write.parquet(f"{self._data}/{write}", partitionBy=partition_by)
         if partition_by is None:
             folders = {WHOLE_TABLE: write}
         else:
-            written = files.subfolders(self.spark, f"{self._data}/{write}")
-            folders = {unquote(name.partition("=")[2]): f"{write}/{name}" for name in written}
+            written = files.names_in(self.spark, f"{self._data}/{write}")
+            folders = {unquote(name.partition("=")[2]): f"{write}/{name}" for name in written if "=" in name}
         return Version(rows.schema.toNullable().json(), partition_by, folders, dict(notes or {}))
 
-    def commit(self, staged: Version) -> Version:
-        """Make a staged version the current one, durably and under the table's catalog name."""
-        current = self.version()
-        version = replace(staged, number=current.number + 1 if current else 1)
-        draft = f"{self._pointers}/{uuid.uuid4().hex}.draft"
-        files.write_text(self.spark, draft, json.dumps(asdict(version)))
-        files.move(self.spark, draft, self._pointer(version.number))
-        self.register(version)
-        return version
-
-    def replace(
-        self, rows: DataFrame, partition_by: str | None = None, notes: Mapping[str, Any] | None = None
+    def stage_partitions(
+        self, rows: DataFrame, partition_by: str, emptied: Collection[Any] = (), notes: Notes | None = None
     ) -> Version:
-        """Replace the whole table. If the write fails, the old rows stay."""
-        return self.commit(self.stage(rows, partition_by, notes))
-
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        partition_by: str,
-        emptied: Collection[Any] = (),
-        notes: Mapping[str, Any] | None = None,
-    ) -> Version:
-        """Replace, in one step, the partitions that ``rows`` has and those listed in ``emptied``.
+        """Stage a version in which the partitions that ``rows`` has, and those in ``emptied``, are replaced.
 
         The files of all other partitions are neither read nor written.
         """
         current = self.version()
         if current is None:
-            return self.replace(rows, partition_by, notes)
+            return self.stage(rows, partition_by, notes)
         if current.partition_by != partition_by:
             raise ValueError(f"{self.name} is partitioned by {current.partition_by}, not by {partition_by}")
         staged = self.stage(conform(rows, current.schema), partition_by, current.notes | dict(notes or {}))
         dropped = _partition_names(emptied)
         kept = {value: folder for value, folder in current.folders.items() if value not in dropped}
-        return self.commit(replace(staged, folders=kept | staged.folders))
+        return replace(staged, folders=kept | staged.folders)
 
-    def has_columns(self, schema: StructType) -> bool:
-        """Tell whether the table exists and has at least these columns, with these types."""
+    def commit(self, staged: Version) -> Version:
+        """Make a staged version the current one, durably and under the table's catalog name."""
         current = self.version()
-        return current is not None and set(schema.toNullable()) <= set(current.schema)
+        version = replace(staged, number=current.number + 1 if current else 1)
+        files.publish_text(self.spark, self._pointer(version.number), json.dumps(asdict(version)))
+        self.register(version)
+        return version
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None) -> Version:
+        """Replace the whole table. If the write fails, the old rows stay."""
+        return self.commit(self.stage(rows, partition_by, notes))
+
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, emptied: Collection[Any] = (), notes: Notes | None = None
+    ) -> Version:
+        """Replace, in one step, the partitions that ``rows`` has and those listed in ``emptied``."""
+        return self.commit(self.stage_partitions(rows, partition_by, emptied, notes))
 
-    def declare(
-        self, schema: StructType, partition_by: str | None = None, notes: Mapping[str, Any] | None = None
-    ) -> None:
+    def declare(self, schema: StructType, partition_by: str | None = None, notes: Notes | None = None) -> None:
         """Make sure the table exists with these columns. One that lacks any of them starts again empty."""
         if self.has_columns(schema):
             self.register()
             return
-        folders = {} if partition_by else {WHOLE_TABLE: self._new_write()}
+        folders = {} if partition_by else {WHOLE_TABLE: _new_write()}
         files.make_folder(self.spark, f"{self._data}/{folders.get(WHOLE_TABLE, '')}")
         self.commit(Version(schema.toNullable().json(), partition_by, folders, dict(notes or {})))
 
@@ -167,27 +174,35 @@ class Table:
 
     def register(self, version: Version | None = None) -> None:
         """Point the table's catalog name at the current version, for instance in a new session."""
-        version = version or self.current()
+        version, known = version or self.current(), self._registered
+        if version == known:
+            return
         catalog.create_namespace(self.spark, self.namespace, self._layer_folder)
-        paths = {
+        column = version.partition_by
+        if column is None:
+            catalog.register_table(self.spark, self.name, version.schema, self._paths(version)[WHOLE_TABLE])
+        elif known and version.only_adds_to(known):
+            catalog.add_partitions(self.spark, self.name, column, self._paths(version, without=known.folders))
+        else:
+            catalog.register_partitions(self.spark, self.name, version.schema, self._data, column, self._paths(version))
+        self._registered = version
+
+    def unused_folders(self, keep: Collection[int] = ()) -> list[str]:
+        """List the folders of superseded and failed loads that neither the current nor a ``keep`` version needs."""
+        needed = [version for version in map(self.version, (None, *keep)) if version]
+        writes = {folder.partition("/")[0] for version in needed for folder in version.folders.values()}
+        return [f"{self._data}/{name}" for name in files.names_in(self.spark, self._data) if name not in writes]
+
+    def _paths(self, version: Version, without: Collection[str] = ()) -> catalog.Partitions:
+        return {
             None if value == NULL_PARTITION else value: f"{self._data}/{folder}"
             for value, folder in version.folders.items()
+            if value not in without
         }
-        if version.partition_by is None:
-            catalog.register_table(self.spark, self.name, version.schema, paths[WHOLE_TABLE])
-        else:
-            catalog.register_partitions(
-                self.spark, self.name, version.schema, self._data, version.partition_by, paths
-            )
 
     def _pointer(self, number: int) -> str:
         return f"{self._pointers}/{number:010d}.json"
 
-    @staticmethod
-    def _new_write() -> str:
-        # The name=value form lets one scan combine partitions that come from different writes.
-        return f"write=w{uuid.uuid4().hex}"
-
 
 class Warehouse:
     """A folder of stored tables, with one subfolder and one catalog namespace per layer.
@@ -196,14 +211,27 @@ class Warehouse:
     goes in front of every namespace, so that several warehouses can share a metastore.
     """
 
+    LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
+
     def __init__(self, spark: SparkSession, folder: str | None = None, prefix: str = ""):
         self.spark = spark
-        self.folder = files.qualified(spark, folder) if folder else new_folder(spark, "warehouse")
+        self.folder = files.qualified(spark, folder or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
         self.prefix = prefix
+        self._handles: dict[tuple[str, str], Table] = {}
 
     def table(self, layer: str, table: str) -> Table:
         """Return a handle on a table, which need not exist yet."""
-        return Table(self.spark, f"{self.prefix}{layer}", f"{self.folder}/{layer}", table)
+        handle = Table(self.spark, f"{self.prefix}{layer}", f"{self.folder}/{layer}", table)
+        return self._handles.setdefault((layer, table), handle)
+
+    def tables(self) -> list[Table]:
+        """Return every table that has been declared or loaded."""
+        found = [
+            self.table(layer, name)
+            for layer in self.LAYERS
+            for name in files.names_in(self.spark, f"{self.folder}/{layer}")
+        ]
+        return [table for table in found if table.exists()]
 
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
@@ -216,7 +244,7 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
 
 def partition_values(rows: DataFrame, column: str) -> list[str | None]:
     """Collect the distinct values of a partition column: one short text per table partition."""
-    return [row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
+    return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
 def full_refresh(rows: DataFrame, table: Table) -> DataFrame:

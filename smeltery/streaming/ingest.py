@@ -11,7 +11,7 @@ from smeltery.runtime import side_by_side
 from smeltery.sources.delimited import Inspection, read_lines
 from smeltery.sources.deliveries import FORMATS, tag_by_path
 from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import BRONZE, DATE, EXTRACT_LINES, REJECTED_LINES, amended
+from smeltery.sources.schemas import BRONZE, DELIVERED, EXTRACT_LINES, REJECTED_LINES
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming import sinks
 from smeltery.streaming.replay import replay_files
@@ -26,7 +26,7 @@ class FileIngest:
         self.tables = {source: warehouse.table("bronze", f"{source}_arrivals") for source in BRONZE}
         self.quarantine = warehouse.table("quarantine", "arrived_lines")
         for source, table in self.tables.items():
-            sinks.declare_batched(table, amended(BRONZE[source], delivery_date=DATE))
+            sinks.declare_batched(table, DELIVERED[source])
         sinks.declare_batched(self.quarantine, REJECTED_LINES)
 
     def start(
@@ -53,8 +53,7 @@ class FileIngest:
         # Every source's write reads the batch, so it is cached. A lost block is simply read again.
         lines.persist()
         try:
-            by_source = {source: lines.where(F.col("source_name") == source).drop("source_name") for source in BRONZE}
-            inspection = Inspection(by_source, FORMATS)
+            inspection = Inspection(lines, FORMATS)
             writes = [
                 partial(sinks.append_batch, table, inspection.accepted_rows(source), batch_id)
                 for source, table in self.tables.items()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from smeltery.runtime import new_folder, side_by_side
+from smeltery.runtime import scratch_path, side_by_side
 from smeltery.sources import files
 from smeltery.sources.deliveries import FILE_IDENTITY, lay_out_files
 
@@ -19,10 +19,9 @@ class Feed:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        folder = new_folder(spark, "feed")
+        folder = scratch_path(spark, "feed")
         self.waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
         files.make_folder(spark, self.inbox)
-        files.remove_at_exit(spark, folder)
 
     def land(self, wave: int) -> None:
         """Move a wave's files into the inbox, all at once."""

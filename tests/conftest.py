@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from smeltery.runtime import HOT_ROWS_SETTING
+from smeltery.runtime import HOT_ROWS_SETTING, configured
 from smeltery.sources.warehouse import Warehouse
-from tests.support import configured
 
 # With these settings a few dozen rows take the paths of a large cluster: nothing counts as small enough to
 # broadcast, a key with four rows is hot, and shuffles keep their partitions.
