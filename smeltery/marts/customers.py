@@ -11,7 +11,7 @@ from smeltery.functions.measures import distinct_sketch, total
 from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.quantiles import rank_scores
 from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
-from smeltery.runtime import materialize
+from smeltery.runtime import materialize, side_by_side
 from smeltery.sources.schemas import SALES
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
@@ -22,15 +22,18 @@ def demographic_cube(spark: SparkSession, folder: str) -> DataFrame:
     ``totalled`` adds 4 where all countries are summed, 2 for all genders and 1 for all marital statuses.
     """
     groups = ["country", "gender", "marital_status"]
-    facts = open_layers(spark, folder).sales_with(customer=["customer_id", *groups])
-    # Reducing to customers first means that the cube multiplies those, not the sales lines.
-    per_customer = facts.groupBy("customer_id", *groups).agg(
-        F.count("*").alias("lines"), F.sum("sales_amount").alias("amount")
+    layers = open_layers(spark, folder)
+    link = layers.customer_link
+    sales, customers = side_by_side(
+        spark, layers.sales_per_customer, lambda: layers.customers(link, "customer_id", *groups)
     )
-    cube = per_customer.cube(*groups).agg(
+    # Reducing to customers first means that the join and the cube handle those, not the sales lines.
+    totals = sales.agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("amount"))
+    described = totals.join(customers.select(link, F.col("customer_id").alias("buyer"), *groups), link, "left")
+    cube = described.cube(*groups).agg(
         F.grouping_id().cast("int").alias("totalled"),
         total("lines").alias("line_count"),
-        F.count_distinct("customer_id").alias("buyers"),
+        F.count_distinct("buyer").alias("buyers"),
         total("amount").alias("revenue"),
     )
     return cube.select("totalled", *groups, "line_count", "buyers", "revenue")
@@ -40,22 +43,23 @@ def customer_report(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store a gold mart with the lifetime orders, revenue and first and last purchase of every customer."""
-    star = open_layers(spark, folder, as_of).star
-    lifetime = (
-        drop_null_keys(star.fact_sales, ["customer_key"])
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct(match_key("order_number")).alias("order_count"),
-            F.count_distinct("product_key").alias("products"),
-            F.sum("quantity").alias("units"),
-            F.sum("sales_amount").alias("revenue"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-        )
+    layers = open_layers(spark, folder, as_of)
+    sales, customers = side_by_side(
+        spark,
+        lambda: layers.sales_per_customer(product=["product_key"]),
+        lambda: layers.customers("customer_key", "customer_id", "country"),
+    )
+    lifetime = sales.agg(
+        F.count_distinct(match_key("order_number")).alias("order_count"),
+        F.count_distinct("product_key").alias("products"),
+        F.sum("quantity").alias("units"),
+        F.sum("sales_amount").alias("revenue"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
     )
     report = (
-        star.dim_customers.select("customer_key", "customer_id", "country")
-        .join(lifetime, "customer_key", "left")
+        customers.join(lifetime, layers.customer_link, "left")
+        .select(*customers.columns, *lifetime.columns[1:])
         .fillna(0, ["order_count", "products", "units", "revenue"])
         .withColumn("average_order", F.try_divide("revenue", "order_count"))
     )
@@ -124,4 +128,6 @@ def buying_behaviour(sales: DataFrame, as_of: datetime) -> DataFrame:
 def rfm_scores(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and money spent; 5 is best."""
     buyers = materialize(buying_behaviour(open_layers(spark, folder).silver(SALES), as_of))
-    return rank_scores(buyers, 5, r_score=-F.col("recency_days"), f_score=F.col("frequency"), m_score=F.col("monetary"))
+    return rank_scores(
+        buyers, levels=5, r_score=-F.col("recency_days"), f_score=F.col("frequency"), m_score=F.col("monetary")
+    )

@@ -1,16 +1,15 @@
-"""How products sell: by category, by rank, and together."""
+"""How products sell: by category, by rank and over their lifetime."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import match_key
 from smeltery.functions.measures import total
-from smeltery.operators.cleanse import drop_null_keys, union_all
-from smeltery.operators.itemsets import frequent_itemsets, frequent_pairs, item_support, with_item_supports
+from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.ordered import running_totals, top_per_group
 from smeltery.plans.layers import open_layers
-from smeltery.runtime import materialize, side_by_side
-from smeltery.sources.schemas import SALES
+from smeltery.runtime import materialize
+from smeltery.sources.warehouse import Warehouse, full_refresh
 
 # A product is in a class while the products before it hold less than this percentage of all revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -34,8 +33,8 @@ def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
         total("revenue").alias("revenue"),
         F.count("product_key").alias("products"),
     )
-    share = F.try_divide("revenue", per_product.agg(F.sum("revenue")).scalar())
-    return totals.select("level", *hierarchy, "line_count", "units", "revenue", "products", share.alias("revenue_share"))
+    share = F.try_divide("revenue", per_product.agg(F.sum("revenue")).scalar()).alias("revenue_share")
+    return totals.select("level", *hierarchy, "line_count", "units", "revenue", "products", share)
 
 
 def top_products(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
@@ -52,6 +51,30 @@ def top_products(spark: SparkSession, folder: str, places: int = 5) -> DataFrame
     )
 
 
+def product_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store a gold mart with the lifetime orders, buyers, revenue and first and last sale of every product."""
+    layers = open_layers(spark, folder)
+    lifetime = (
+        drop_null_keys(layers.sales_with(customer=["customer_id"], product=["product_key"]), ["product_key"])
+        .groupBy("product_key")
+        .agg(
+            F.count_distinct(match_key("order_number")).alias("order_count"),
+            F.count_distinct("customer_id").alias("buyers"),
+            F.sum("quantity").alias("units"),
+            F.sum("sales_amount").alias("revenue"),
+            F.min("order_date").alias("first_sale"),
+            F.max("order_date").alias("last_sale"),
+        )
+    )
+    report = (
+        layers.products("product_key", "product_number", "product_name", "category")
+        .join(lifetime, "product_key", "left")
+        .fillna(0, ["order_count", "buyers", "units", "revenue"])
+        .withColumn("average_price", F.try_divide("revenue", "units"))
+    )
+    return full_refresh(report, Warehouse(spark, target).table("gold", "product_report"))
+
+
 def _abc_class() -> Column:
     earlier = (F.col("running_revenue") - F.col("revenue")).cast("decimal(20, 0)")
     everything = F.col("all_revenue").cast("decimal(20, 0)")
@@ -73,38 +96,3 @@ def product_abc(spark: SparkSession, folder: str) -> DataFrame:
         overall={"all_revenue": "revenue"},
     )
     return ranked.withColumn("abc_class", _abc_class()).drop("all_revenue")
-
-
-def order_baskets(sales: DataFrame) -> DataFrame:
-    """Store the distinct products of each order, as ``basket`` and ``item``."""
-    lines = drop_null_keys(sales, ["sls_ord_num", "sls_prd_key"])
-    entries = lines.select(match_key("sls_ord_num").alias("basket"), match_key("sls_prd_key").alias("item"))
-    return materialize(entries.distinct())
-
-
-def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 5) -> DataFrame:
-    """Find pairs of products that are ordered together, with confidence and lift."""
-    entries = order_baskets(open_layers(spark, folder).bronze(SALES))
-    pairs, supports, all_baskets = side_by_side(
-        spark,
-        lambda: frequent_pairs(entries, min_baskets),
-        lambda: materialize(item_support(entries)),
-        entries.select("basket").distinct().count,
-    )
-    confidence = F.col("support") / F.col("support_a")
-    return with_item_supports(pairs, supports).select(
-        F.col("item_a").alias("product_a"),
-        F.col("item_b").alias("product_b"),
-        F.col("support").alias("together"),
-        F.col("support_a").alias("baskets_a"),
-        F.col("support_b").alias("baskets_b"),
-        confidence.alias("confidence"),
-        (confidence * all_baskets / F.col("support_b")).alias("lift"),
-    )
-
-
-def frequent_baskets(spark: SparkSession, folder: str, min_baskets: int = 10, max_size: int = 4) -> DataFrame:
-    """Find sets of three or more products that are often ordered together, as candidates for bundles."""
-    entries = order_baskets(open_layers(spark, folder).bronze(SALES))
-    members = [F.get("items", place).alias(f"product_{place + 1}") for place in range(max_size)]
-    return union_all(frequent_itemsets(entries, min_baskets, max_size)).select(*members, F.col("support").alias("baskets"))

@@ -19,12 +19,12 @@ from smeltery.functions.keys import match_key
 from smeltery.operators.cleanse import labelled, union_all
 from smeltery.operators.graph import connected_components, link_by_shared_key
 from smeltery.operators.joins import balanced_join
-from smeltery.operators.similarity import sorted_neighbours, within_one_edit
+from smeltery.operators.similarity import within_one_edit
 from smeltery.plans.cleansing import clean_customers, clean_demographics, clean_locations
 from smeltery.plans.dimensional import customer_rows
 from smeltery.plans.layers import DEFAULT_AS_OF
 from smeltery.quality.identity import shared_number_links
-from smeltery.runtime import materialize, side_by_side
+from smeltery.runtime import materialize
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import CUSTOMER_DELTA, CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 
@@ -36,7 +36,6 @@ MISSING, DIFFERENT, TWO_EDITS, ONE_EDIT, EQUAL = LEVELS = range(5)
 
 # Birth dates up to this day are placeholders.
 PLACEHOLDER_BIRTHDATE = "1900-01-01"
-NEIGHBOUR_REACH = 2
 MATCH_THRESHOLD = 0.9
 
 # The level of each field, for one pair of records.
@@ -101,34 +100,39 @@ def describe_people(records: DataFrame, demographics: DataFrame, locations: Data
 
 
 def _candidate_pairs(people: DataFrame) -> DataFrame:
-    """Pair the ids worth comparing as ``candidate``, and ids chosen by chance as ``strangers``.
+    """Pair the ids that are alike in one of three ways, without comparing all members of any group.
 
-    Everyone with the same birth date and at most one typo in the name is found exactly; of identical
-    records only the first takes part, and the others are paired with it. Sorted neighbourhoods add
-    records with more typos or with a missing field.
+    * Identical records are each paired with the first of them, which alone takes part in the other two.
+    * Records with the same birth date and at most one typo in the name are paired.
+    * A record without a birth date is paired with its namesake in the same country, unless that name goes with
+      several birth dates there and so identifies nobody.
     """
-    records = people.select("customer_id", F.struct(*FIELDS).alias("record"))
-    copies = link_by_shared_key(records, "customer_id", "record").toDF("id_a", "id_b")
+    copies = link_by_shared_key(people.select("customer_id", F.struct(*FIELDS).alias("all")), "customer_id", "all")
     distinct = people.groupBy(*FIELDS).agg(F.min("customer_id").alias("customer_id"))
-
-    def sort_key(*names: str) -> Column:
-        return F.concat_ws("\t", *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names])
-
-    typos, neighbours = side_by_side(
-        people.sparkSession,
-        lambda: within_one_edit(distinct, "customer_id", "birthdate", NAMES).drop("distance"),
-        lambda: sorted_neighbours(
-            people,
-            "customer_id",
-            NEIGHBOUR_REACH,
-            by_first_name=sort_key("birthdate", "first_name", "last_name"),
-            by_last_name=sort_key("birthdate", "last_name", "first_name"),
-            by_name_alone=sort_key("last_name", "first_name", "country"),
-            strangers=F.hex(F.xxhash64("customer_id")),
-        ),
+    typos = within_one_edit(distinct, "customer_id", "birthdate", NAMES).drop("distance")
+
+    # Distinct undated records of one name and country differ in gender alone, so there are three at most.
+    undated = F.when(F.isnull("birthdate"), F.col("customer_id"))
+    namesakes = (
+        distinct.dropna(subset=NAMES)
+        .groupBy(*NAMES, "country")
+        .agg(
+            (F.min("birthdate") == F.max("birthdate")).alias("has_one_date"),
+            F.min(F.when(F.isnotnull("birthdate"), F.col("customer_id"))).alias("dated"),
+            F.collect_list(undated).alias("undated"),
+        )
+        .where("has_one_date")
+        .select("dated", F.explode("undated").alias("other"))
+        .select(F.least("dated", "other"), F.greatest("dated", "other"))
     )
-    kind = F.when(F.col("found_by") == "strangers", "strangers").otherwise("candidate").alias("kind")
-    return union_all([labelled(copies.unionByName(typos), kind="candidate"), neighbours.select(kind, "id_a", "id_b")])
+    return typos.union(copies).union(namesakes)
+
+
+def _stranger_pairs(people: DataFrame, population: int) -> DataFrame:
+    """Pair ids by chance, as examples of how different people agree."""
+    groups = people.groupBy(F.pmod(F.xxhash64("customer_id"), max(population // 2, 1)))
+    ends = groups.agg(F.min("customer_id").alias("id_a"), F.max("customer_id").alias("id_b"))
+    return ends.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b")
 
 
 def _with_patterns(pairs: DataFrame, people: DataFrame) -> DataFrame:
@@ -151,13 +155,18 @@ def _with_patterns(pairs: DataFrame, people: DataFrame) -> DataFrame:
 def score_pairs(people: DataFrame, known_links: DataFrame) -> DataFrame:
     """Learn a model from ``known_links``, and give ``id_a``, ``id_b`` and ``probability`` of each candidate."""
     folded = people.withColumns({name: F.lower(name) for name in (*NAMES, "country")})
-    known = known_links.toDF("id_a", "id_b")
-    pairs = union_all([_candidate_pairs(folded), labelled(known, kind="known"), labelled(known, kind="candidate")])
+    known, population = known_links.toDF("id_a", "id_b"), people.count()
+    kinds = {
+        "known": known,
+        "strangers": _stranger_pairs(people, population),
+        "candidate": _candidate_pairs(folded).union(known),
+    }
+    pairs = union_all(labelled(ids, kind=kind) for kind, ids in kinds.items())
     compared = materialize(_with_patterns(materialize(pairs.distinct()), folded))
-    counts: dict[str, dict[Pattern, int]] = {"known": {}, "strangers": {}, "candidate": {}}
+    counts: dict[str, dict[Pattern, int]] = {kind: {} for kind in kinds}
     for kind, pattern, count in compared.groupBy("kind", "pattern").count().collect():
         counts[kind][tuple(pattern)] = count
-    model = fit_match_model(counts["known"], counts["strangers"], counts["candidate"], people.count())
+    model = fit_match_model(counts["known"], counts["strangers"], counts["candidate"], population)
     candidates = compared.where(F.col("kind") == "candidate")
     return candidates.select("id_a", "id_b", model.probability(F.col("pattern")).alias("probability"))
 

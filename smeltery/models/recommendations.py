@@ -1,7 +1,8 @@
 """Recommending products that a customer has not bought yet, by an item-to-item neighbourhood model.
 
 A product scores by how often it is ordered together with what the customer already has, plus its general
-popularity. Candidates come from those two sources, so customers are never crossed with the catalogue.
+popularity (Deshpande and Karypis, 2004). Every product that can reach a customer's list under that score is
+considered, yet customers are never crossed with the catalogue.
 """
 
 from datetime import date
@@ -10,22 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import match_key
-from smeltery.marts.products import order_baskets
+from smeltery.marts.baskets import order_baskets
 from smeltery.operators.cleanse import drop_null_keys, union_all
-from smeltery.operators.itemsets import frequent_pairs
-from smeltery.operators.joins import balanced_join
-from smeltery.operators.ordered import number_rows, top_per_group
+from smeltery.operators.joins import balanced_join, computed_once
+from smeltery.operators.ordered import count_up, number_rows, top_per_group
 from smeltery.plans.layers import open_layers
-from smeltery.runtime import materialize, side_by_side, spread_width
+from smeltery.runtime import materialize, side_by_side
 from smeltery.sources.schemas import SALES
 
 TRAINED_BEFORE = date(2024, 7, 1)
 
-# The size of each product's neighbourhood, and the orders that two products must share to be neighbours.
+# The model keeps each product's closest companions, if they share enough orders to be more than chance.
 NEIGHBOURS = 8
 MIN_SHARED_ORDERS = 3
-# A long run of popular products for one customer is generated in pieces of this length.
-RUN_LENGTH = 1000
 
 
 def _catalogue(owned: DataFrame) -> DataFrame:
@@ -40,47 +38,39 @@ def _neighbours(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
     closest = top_per_group(directed, "place", ["item"], [F.desc("support"), "companion"], NEIGHBOURS)
     companions = catalogue.select(F.col("item").alias("companion"), F.col("rank").alias("suggested"))
     ranked = balanced_join(closest, companions, ["companion"]).join(catalogue, "item")
-    return materialize(ranked.select("rank", "suggested", (F.col("support") / F.col("buyers")).alias("score")))
+    return materialize(ranked.select("item", "suggested", (F.col("support") / F.col("buyers")).alias("score")))
 
 
-def _popular(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+def _popular(owned_ranks: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
     """Offer each customer so many best sellers that ``count`` remain whatever they already have."""
-    reach = materialize(owned.groupBy("customer_id").agg((F.count("*") + count).alias("reach")))
-    runs = reach.withColumn("first", F.explode(F.sequence(F.lit(1), "reach", F.lit(RUN_LENGTH))))
-    ranks = F.sequence("first", F.least(F.col("first") + RUN_LENGTH - 1, "reach"))
-    spread = runs.repartition(spread_width(owned.sparkSession), "customer_id", "first")
-    offers = spread.select("customer_id", F.explode(ranks).alias("rank"))
+    among_best = F.count_if(F.col("rank") <= 2 * count)
+    in_the_way = F.when(among_best <= count, among_best).otherwise(F.count("*"))
+    reach = materialize(owned_ranks.groupBy("customer_id").agg((in_the_way + count).alias("reach")))
     shares = catalogue.select("rank", F.try_divide("buyers", F.lit(reach.count())).alias("score"))
-    return balanced_join(offers, shares, ["rank"])
+    return balanced_join(count_up(reach, "rank", "reach").drop("reach"), shares, ["rank"])
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """Give every customer in some cleaned sales lines their ``count`` best new products, or all there are."""
-    spark = purchases.sparkSession
     bought = purchases.select(F.col("sls_cust_id").alias("customer_id"), match_key("sls_prd_key").alias("item"))
 
     def holdings() -> tuple[DataFrame, DataFrame, DataFrame]:
         owned = materialize(bought.distinct())
         catalogue = _catalogue(owned)
-        ranked = balanced_join(owned, catalogue.select("item", "rank"), ["item"]).drop("item")
-        return catalogue, materialize(ranked), _popular(owned, catalogue, count)
+        owned_ranks = balanced_join(owned, catalogue.select("item", "rank"), ["item"]).drop("item")
+        # A veto that outweighs every vote removes owned products without one more join.
+        vetoes = owned_ranks.withColumn("score", F.lit(float("-inf")))
+        return owned, catalogue, _popular(owned_ranks, catalogue, count).unionByName(vetoes)
 
-    (catalogue, owned, popular), pairs = side_by_side(
-        spark, holdings, lambda: materialize(frequent_pairs(order_baskets(purchases), MIN_SHARED_ORDERS))
-    )
-    related = balanced_join(owned, _neighbours(pairs, catalogue), ["rank"])
-    votes = union_all(
-        [
-            related.select("customer_id", F.col("suggested").alias("rank"), "score"),
-            popular,
-            # Outweighing every other vote removes owned products without one more join.
-            owned.withColumn("score", F.lit(float("-inf"))),
-        ]
+    (owned, catalogue, general_votes), pairs = side_by_side(
+        purchases.sparkSession, holdings, lambda: order_baskets(purchases).frequent_sets(MIN_SHARED_ORDERS, 2)[2]
     )
+    related = balanced_join(owned, _neighbours(pairs, catalogue), ["item"])
+    votes = union_all([related.select("customer_id", F.col("suggested").alias("rank"), "score"), general_votes])
     scores = votes.groupBy("customer_id", "rank").agg(F.sum("score").alias("score")).where(F.col("score") > 0)
-    best = materialize(top_per_group(scores, "place", ["customer_id"], [F.desc("score"), "rank"], count))
-    named = balanced_join(best, catalogue.select("rank", F.col("item").alias("product_number")), ["rank"])
-    return named.select("customer_id", "place", "product_number")
+    best = top_per_group(scores, "place", ["customer_id"], [F.desc("score"), "rank"], count)
+    names = catalogue.select("rank", F.col("item").alias("product_number"))
+    return balanced_join(computed_once(best, names), names, ["rank"]).select("customer_id", "place", "product_number")
 
 
 def product_recommendations(

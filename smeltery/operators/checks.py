@@ -106,29 +106,31 @@ def duplicate_rows(
     return ranked.where(_repeats_or_is_null("_rows", keys)).drop("_rows")
 
 
-def orphan_rows(
-    child: DataFrame, key: str, parent: DataFrame, parent_key: str, null_aware: bool = True, exact: bool = False
+def flag_orphans(
+    child: DataFrame, flag: str, parent: Lookup, null_aware: bool = True, exact: bool = False
 ) -> DataFrame:
-    """List the child rows whose key the parent lacks.
+    """Add a column ``flag`` that is true on the child rows whose key the parent lacks.
 
-    With ``null_aware`` this is SQL's ``NOT IN``: null means unknown, so a null child key is not reported
+    With ``null_aware`` this is SQL's ``NOT IN``: null means unknown, so a null child key is no orphan
     and one null parent key hides every orphan, while an empty parent makes every row an orphan. Unlike
     ``NOT IN``, it does not force the parent to be broadcast. Otherwise null simply matches nothing.
     """
-    orphans = flag_unmatched(child, "_orphan", Lookup(parent, key, parent_key), exact).where("_orphan")
-    if null_aware:
-        parent_has_null = parent.agg(F.bool_or(F.isnull(parent_key))).scalar()
-        parent_is_empty = parent_has_null.isNull()
-        orphans = orphans.where(parent_is_empty | (~parent_has_null & F.isnotnull(key)))
-    return orphans.drop("_orphan")
+    flagged = flag_unmatched(child, flag, parent, exact)
+    if not null_aware:
+        return flagged
+    parent_has_null = parent.table.agg(F.bool_or(F.isnull(parent.table_key))).scalar()
+    parent_is_empty = parent_has_null.isNull()
+    return flagged.withColumn(flag, F.col(flag) & (parent_is_empty | (~parent_has_null & F.isnotnull(parent.key))))
 
 
-def orphan_normalized_keys(
-    child: DataFrame, cleaned_key: Column, parent: DataFrame, parent_key: str, null_aware: bool = True
-) -> DataFrame:
-    """List the values of a named key expression that the parent lacks, to see whether a cleaning is enough."""
-    cleaned = child.select(cleaned_key)
-    return orphan_rows(cleaned, cleaned.columns[0], parent, parent_key, null_aware)
+def orphan_rows(child: DataFrame, parent: Lookup, null_aware: bool = True, exact: bool = False) -> DataFrame:
+    """List the child rows whose key the parent lacks, by the rules of ``flag_orphans``."""
+    return flag_orphans(child, "_orphan", parent, null_aware, exact).where("_orphan").drop("_orphan")
+
+
+def orphan_normalized_keys(child: DataFrame, cleaned_key: Column, parent: Lookup, null_aware: bool = True) -> DataFrame:
+    """List the values of a key expression that the parent lacks, to see whether a cleaning is enough."""
+    return orphan_rows(child.select(cleaned_key.alias(parent.key)), parent, null_aware)
 
 
 def star_integrity(fact: DataFrame, **dimensions: Lookup) -> DataFrame:
@@ -145,31 +147,27 @@ def reconcile_sources(rows: DataFrame, columns: Sequence[str], resolved: ColumnO
 
 
 class Rule(NamedTuple):
-    """An assertion. ``offenders`` is a test on the table's rows, or a DataFrame of whatever offends."""
+    """An assertion that none of ``rows`` passes the test ``offends``, or without a test, that there are none."""
 
     table_name: str
     rule: str
     column_name: str
-    offenders: Column | DataFrame
+    rows: DataFrame
+    offends: Column | None = None
 
 
-def quality_report(read_table: Callable[[str], DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Count the violations of every rule. All row tests of one table share a single scan."""
-    row_rules: dict[str, list[Rule]] = {}
-    counts = []
+def quality_report(rules: Sequence[Rule]) -> DataFrame:
+    """Count the violations of every rule. Rules on the same DataFrame share a single scan."""
+    by_rows: dict[int, list[Rule]] = {}
     for rule in rules:
-        if isinstance(rule.offenders, Column):
-            row_rules.setdefault(rule.table_name, []).append(rule)
-        else:
-            counts.append(rule.offenders.agg(F.array(_finding(rule, F.count("*"))).alias("findings")))
-    for table, tests in row_rules.items():
-        findings = [_finding(rule, F.count_if(rule.offenders)) for rule in tests]
-        counts.append(read_table(table).agg(F.array(*findings).alias("findings")))
+        by_rows.setdefault(id(rule.rows), []).append(rule)
+    counts = [shared[0].rows.agg(F.array(*map(_finding, shared)).alias("findings")) for shared in by_rows.values()]
     return union_all(counts).select(F.inline("findings")).withColumn("passed", F.col("violations") == 0)
 
 
-def _finding(rule: Rule, violations: Column) -> Column:
+def _finding(rule: Rule) -> Column:
     names = [F.lit(getattr(rule, name)).alias(name) for name in ("table_name", "rule", "column_name")]
+    violations = F.count("*") if rule.offends is None else F.count_if(rule.offends)
     return F.struct(*names, violations.alias("violations"))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -80,6 +80,6 @@ def labelled(rows: DataFrame, **labels: Any) -> DataFrame:
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack DataFrames by column name, keeping repeated rows. With ``fill_missing``, absent columns are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), parts)

@@ -25,7 +25,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, root: st
     ends = ("node_a", "node_b")
     links = _stored_links(edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent")))
     while not _forms_stars(links):
-        links = _stored_links(_small_star(_stored_links(_large_star(links))))
+        links = _stored_links(_small_star(materialize(_large_star(links))))
     rooted = nodes.join(links.withColumnRenamed("child", node), node, "left")
     rooted = rooted.withColumn(root, F.coalesce("parent", node)).drop("parent")
     sizes = links.groupBy(F.col("parent").alias(root)).agg((F.count("*") + 1).alias(size))
@@ -58,5 +58,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """Tell whether every child has a single link, which then leads straight to its component's root."""
     ends = links.unpivot([], ["child", "parent"], "role", "node")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.bool_or(F.col("role") == "child").alias("is_child"))
-    return degrees.where(F.col("is_child") & (F.col("links") > 1)).isEmpty()
+    unsettled = F.bool_or(F.col("role") == "child") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

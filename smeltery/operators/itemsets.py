@@ -1,139 +1,128 @@
-"""Exact frequent pairs and item sets, for baskets of any size.
+"""Exact frequent item sets, for baskets of any size.
 
-``entries`` has one distinct row per ``basket`` and ``item``. It is read several times, so store it first.
+Sets grow one item at a time, and only where a frequent set occurs (Agrawal and Srikant, 1994). That is cheap in
+ordinary baskets, but listing even the pairs of a huge one would take quadratic work. A frequent set, however, must
+also occur outside the ``min_support - 1`` largest baskets of each of its items. So each item is set aside in those
+baskets (the prefix filter of Chaudhuri et al., 2006), candidates come from what remains, and their counts are
+completed by looking into the few baskets that were set aside. Nothing is missed or estimated.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import balanced_join
+from smeltery.operators.cleanse import union_all
+from smeltery.operators.joins import balanced_join, computed_once, hot_keys
 from smeltery.operators.ordered import top_per_group
-from smeltery.runtime import materialize, spread_width
+from smeltery.runtime import is_small, materialize, spread_width
 
 # A basket with more items than this is large, and is handled in blocks of about this size.
 BLOCK_ITEMS = 32
 
-PAIR = ["item_a", "item_b"]
-
-
-def item_support(entries: DataFrame) -> DataFrame:
-    """Count the baskets that hold each item, as ``support``."""
-    return entries.groupBy("item").agg(F.count("*").alias("support"))
-
-
-def frequent_pairs(entries: DataFrame, min_support: int) -> DataFrame:
-    """Find every pair ``item_a`` < ``item_b`` in at least ``min_support`` baskets, with that ``support``.
-
-    Listing the pairs of a huge basket would take quadratic work. But a frequent pair must also meet outside
-    the ``min_support - 1`` largest baskets of either item, so each item is set aside in those baskets (the
-    prefix filter of Chaudhuri et al., 2006). Candidates come from what remains, and their counts are
-    completed by looking up the few baskets that were set aside. Nothing is missed or estimated.
-    """
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = materialize(sizes.where(F.col("size") > BLOCK_ITEMS))
-    in_small = balanced_join(entries, large_baskets, ["basket"], "anti")
-    in_large = materialize(balanced_join(entries, large_baskets, ["basket"]))
-    largest_first = [F.desc("size"), "basket"]
-    set_aside = top_per_group(in_large, "place", ["item"], largest_first, min_support - 1).select("basket", "item")
-    remaining = in_large.join(set_aside, ["basket", "item"], "anti")
-
-    meetings = _pairs_in_small_baskets(in_small).unionByName(_pairs_in_blocks(remaining))
-    candidates = meetings.groupBy(*PAIR).agg(F.count("*").alias("support"))
-    return _complete_counts(materialize(candidates), set_aside, in_large, min_support)
-
-
-def _pairs_in_small_baskets(entries: DataFrame) -> DataFrame:
-    baskets = entries.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return _ordered_pairs(baskets.withColumn("partners", F.col("items")))
-
-
-def _pairs_in_blocks(entries: DataFrame) -> DataFrame:
-    """Pair the items of large baskets block by block, so that no task holds a whole basket."""
-    blocks = (
-        entries.withColumn("blocks", F.ceil(F.col("size") / BLOCK_ITEMS))
-        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    visits = blocks.select("basket", "items", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    spread = visits.repartition(spread_width(entries.sparkSession), "basket", "block")
-    return _ordered_pairs(spread.join(blocks.select("basket", "block", F.col("items").alias("partners")), ["basket", "block"]))
-
-
-def _ordered_pairs(blocks: DataFrame) -> DataFrame:
-    firsts = blocks.select(F.explode("items").alias("item_a"), "partners")
-    return firsts.select("item_a", F.explode("partners").alias("item_b")).where(F.col("item_a") < F.col("item_b"))
-
-
-def _complete_counts(candidates: DataFrame, set_aside: DataFrame, in_large: DataFrame, min_support: int) -> DataFrame:
-    """Add the baskets in which one item of a pair was set aside and the other one is present."""
-    aside = set_aside.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
-    pairs = candidates
-    for item, baskets in (("item_a", "aside_a"), ("item_b", "aside_b")):
-        pairs = balanced_join(pairs, aside.toDF(item, baskets), [item], "left", key_source=candidates)
-        pairs = pairs.withColumn(baskets, F.coalesce(baskets, F.array()))
-    unchecked = F.array_union("aside_a", "aside_b")
-    other_item = F.when(F.array_contains("aside_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
-    lookups = (
-        pairs.where(F.col("support") + F.size(unchecked) >= min_support)
-        .withColumn("basket", F.explode_outer(unchecked))
-        .select(*PAIR, "support", "basket", other_item.alias("item"))
-    )
-    return (
-        balanced_join(lookups, in_large, ["basket", "item"], "left")
-        .groupBy(*PAIR)
-        .agg((F.max("support") + F.count("size")).alias("support"))
-        .where(F.col("support") >= min_support)
-    )
-
-
-def with_item_supports(pairs: DataFrame, supports: DataFrame) -> DataFrame:
-    """Add ``support_a`` and ``support_b``, the number of baskets that hold each item of a pair."""
-    with_first = balanced_join(pairs, supports.toDF("item_a", "support_a"), ["item_a"])
-    return balanced_join(with_first, supports.toDF("item_b", "support_b"), ["item_b"], key_source=pairs)
-
-
-def frequent_itemsets(entries: DataFrame, min_support: int, max_size: int) -> Iterator[DataFrame]:
-    """Yield the frequent sets of 3, 4, ... ``max_size`` items, as a sorted array ``items`` and its ``support``.
-
-    Sets grow one item at a time (Agrawal and Srikant, 1994). A candidate is only looked for in the baskets
-    that hold its prefix, so the subsets of a basket are never listed. Sets start with their rarest item,
-    which keeps a best seller from being the prefix of anything but other best sellers.
-    """
-    pairs = with_item_supports(frequent_pairs(entries, min_support), item_support(entries))
-    a_is_rarer = F.col("support_a") <= F.col("support_b")
-    rarest_first = F.when(a_is_rarer, F.array(*PAIR)).otherwise(F.array(*reversed(PAIR)))
-    edges = frequent = materialize(pairs.select(rarest_first.alias("items")))
-
-    found = None
-    for size in range(3, max_size + 1):
-        candidates = materialize(_candidates(frequent, edges, size))
-        if found is None:
-            prefixes = candidates.select(F.slice("items", 1, 2).alias("items")).distinct()
-            found = _occurrences(prefixes, entries.select("basket", F.array("item").alias("items")), entries)
-        found = _occurrences(candidates, found, entries)
-        counts = found.groupBy("items").agg(F.count("*").alias("support"))
-        frequent = counts.where(F.col("support") >= min_support)
-        yield frequent.withColumn("items", F.sort_array("items"))
-
-
-def _candidates(frequent: DataFrame, edges: DataFrame, size: int) -> DataFrame:
-    """Extend frequent sets along frequent pairs, keeping a set only if all its subsets are frequent."""
-    ends = frequent.select("items", F.element_at("items", -1).alias("last"))
-    steps = edges.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("next"))
-    candidates = balanced_join(ends, steps, ["last"]).select(F.array_append("items", F.col("next")).alias("items"))
-    subsets = frequent.select(F.col("items").alias("subset"))
-    for left_out in range(size - 1):
-        subset = F.array(*[F.col("items")[place] for place in range(size) if place != left_out])
-        candidates = candidates.join(subsets, subset == F.col("subset"), "semi")
-    return candidates
-
-
-def _occurrences(sets: DataFrame, prefix_occurrences: DataFrame, entries: DataFrame) -> DataFrame:
-    """Store the baskets of each set: those that hold its prefix and also its last item."""
-    wanted = sets.select(
-        F.slice("items", 1, F.size("items") - 1).alias("items"), F.element_at("items", -1).alias("item")
-    )
-    present = balanced_join(prefix_occurrences, wanted, ["items"]).join(entries, ["basket", "item"], "semi")
-    return materialize(present.select("basket", F.array_append("items", F.col("item")).alias("items")))
+
+def members(size: int) -> list[str]:
+    """Name the columns that hold a set's items, in ascending order."""
+    return [f"item_{place}" for place in range(1, size + 1)]
+
+
+class Baskets:
+    """The distinct items of every basket, stored once. ``lines`` has the non-null columns ``basket`` and ``item``."""
+
+    def __init__(self, lines: DataFrame):
+        # The items of a hot basket stay one to a row, so that no array outgrows a task.
+        apart = F.when(F.col("is_hot"), F.col("item")).alias("apart")
+        pieces = materialize(
+            _with_hot_flag(lines).groupBy("basket", apart).agg(F.sort_array(F.collect_set("item")).alias("items"))
+        )
+        is_ordinary = F.isnull("apart") & (F.size("items") <= BLOCK_ITEMS)
+        large_pieces = pieces.where(~is_ordinary)
+        sizes = large_pieces.groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
+        entries = large_pieces.select("basket", F.explode("items").alias("item"))
+        self._ordinary = pieces.where(is_ordinary).select("items")
+        self._large = materialize(balanced_join(entries, materialize(sizes), ["basket"]))
+
+    def count(self) -> int:
+        """Count the baskets."""
+        return self._ordinary.select().union(self._large.select("basket").distinct().select()).count()
+
+    def item_support(self) -> DataFrame:
+        """Count the baskets that hold each ``item``, as ``support``."""
+        items = self._ordinary.select(F.explode("items").alias("item")).union(self._large.select("item"))
+        return items.groupBy("item").agg(F.count("*").alias("support"))
+
+    def frequent_sets(self, min_support: int, max_size: int) -> dict[int, DataFrame]:
+        """Find, for each size from 2 up, the ``members`` and ``support`` of all sets in enough baskets."""
+        set_aside = self._set_aside(min_support - 1)
+        remaining = (
+            balanced_join(self._large, set_aside, ["item"], "anti", F.array_contains("aside_in", F.col("basket")))
+            .withColumn("blocks", F.ceil(F.col("size") / BLOCK_ITEMS))
+            .drop("size")
+        )
+        block = F.pmod(F.xxhash64("item"), "blocks").alias("block")
+        blocks = remaining.groupBy("basket", block).agg(F.collect_list("item").alias("items"))
+
+        # An occurrence in an ordinary basket carries that basket's items; one in a large basket names it.
+        in_ordinary = self._ordinary.withColumn("item_1", F.explode("items"))
+        in_large = remaining.withColumnRenamed("item", "item_1")
+        found = {}
+        for size in range(2, max_size + 1):
+            occurrences = _extended(union_all([in_ordinary, _beside_blocks(in_large, blocks)], fill_missing=True), size)
+            counts = occurrences.groupBy(*members(size)).agg(F.count("*").alias("support"))
+            found[size] = materialize(self._completed(counts, members(size), set_aside, min_support))
+            if size < max_size:
+                can_grow = F.isnotnull("basket") | (F.col(f"item_{size}") < F.array_max("items"))
+                frequent = balanced_join(occurrences.where(can_grow), found[size], members(size), "semi")
+                stored = materialize(frequent.withColumn("items", F.when(F.isnull("basket"), F.col("items"))))
+                in_ordinary = stored.where(F.isnull("basket"))
+                in_large = stored.where(F.isnotnull("basket")).drop("items")
+        return found
+
+    def _set_aside(self, baskets: int) -> DataFrame:
+        """List each item's largest ``baskets`` as ``aside_in``, and count all its ``large_baskets``."""
+        largest = top_per_group(self._large, "place", ["item"], [F.desc("size"), "basket"], baskets)
+        counts = self._large.groupBy("item").agg(F.count("*").alias("large_baskets"))
+        return materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("aside_in")).join(counts, "item"))
+
+    def _completed(self, counts: DataFrame, items: Sequence[str], set_aside: DataFrame, min_support: int) -> DataFrame:
+        """Add the baskets that hold a whole set although one of its items was set aside, and keep frequent sets."""
+        candidates = counts = computed_once(counts, set_aside)
+        for item in items:
+            lookup = set_aside.toDF(item, f"{item}_aside_in", f"{item}_large")
+            candidates = balanced_join(candidates, lookup, [item], "left", key_source=counts)
+        unseen = reduce(F.array_union, [f"{item}_aside_in" for item in items])
+        most_to_gain = F.least(F.array_size(unseen), *[F.zeroifnull(f"{item}_large") for item in items])
+        lookups = candidates.where(F.col("support") + most_to_gain >= min_support).select(
+            *items, "support", F.explode_outer(unseen).alias("basket")
+        )
+        checked = lookups = computed_once(lookups, self._large)
+        for item in items:
+            present = self._large.select("basket", F.col("item").alias(item), F.lit(True).alias(f"{item}_is_there"))
+            checked = balanced_join(checked, present, ["basket", item], "left", key_source=lookups)
+        all_there = reduce(and_, [F.col(f"{item}_is_there") for item in items])
+        return (
+            checked.groupBy(*items)
+            .agg((F.max("support") + F.count_if(all_there)).alias("support"))
+            .where(F.col("support") >= min_support)
+        )
+
+
+def _with_hot_flag(lines: DataFrame) -> DataFrame:
+    if is_small(lines):
+        return lines.withColumn("is_hot", F.lit(False))
+    hot = materialize(hot_keys(lines, ["basket"]).select("basket", F.lit(True).alias("is_hot")))
+    return balanced_join(lines, hot, ["basket"], "left")
+
+
+def _beside_blocks(occurrences: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Bring each occurrence to the ``items`` of every block of its basket, in tasks that share the blocks out."""
+    visits = occurrences.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return visits.repartition(spread_width(blocks.sparkSession), "basket", "block").join(blocks, ["basket", "block"])
+
+
+def _extended(occurrences: DataFrame, size: int) -> DataFrame:
+    """Grow each set by every one of ``items`` that sorts after its members."""
+    last, added = members(size)[-2:]
+    return occurrences.withColumn(added, F.explode("items")).where(F.col(added) > F.col(last))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.keys import comparable
 from smeltery.operators.cleanse import drop_null_keys
-from smeltery.runtime import hot_rows, is_small, materialize, spread_width
+from smeltery.runtime import hot_rows, is_small, materialize, side_by_side, spread_width
 
-# At most this many keys are salted; any other key then holds less than 1/500 of the rows.
+# At most this many keys are salted. Any other holds under 1/500 of the rows and is left to adaptive execution.
 MAX_HOT_KEYS = 500
 # The sample is drawn so that a key on the verge of being hot appears in it about this often.
 SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -24,22 +24,26 @@ class Lookup(NamedTuple):
     table_key: str
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each hot key to its count in a sample. Only balance depends on this, never results."""
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """List the keys that a sample shows to be hot, with their ``count`` in it. Use this for balance only."""
     threshold = hot_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
-    hottest = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return {key_hash: count for key_hash, count in hottest.collect()}
+    return rows.select(*on).sample(fraction, seed=0).groupBy(*on).count().where(F.col("count") > threshold * fraction)
 
 
-def _salted(rows: DataFrame, on: Sequence[str], scattered: list[int], repeated: list[int], width: int) -> DataFrame:
+def _hottest(rows: DataFrame, on: Sequence[str], key_hash: Column) -> dict[int, int]:
+    """Map the hashes of the hottest keys to their sampled counts. A small table has none."""
+    if is_small(rows):
+        return {}
+    return dict(hot_keys(rows, on).select(key_hash, "count").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+
+
+def _salted(rows: DataFrame, key_hash: Column, scattered: list[int], repeated: list[int], width: int) -> DataFrame:
     """Add ``_salt``: one of ``width`` values for scattered keys, all of them for repeated keys, else 0.
 
     A scattered row's salt is its input partition, which is the same when a lost task runs again and
     tells identical rows apart.
     """
-    key_hash = F.xxhash64(*on)
     own_salt = F.when(key_hash.isin(scattered), F.spark_partition_id() % width).otherwise(0)
     salted = rows.withColumn("_salt", own_salt if scattered else F.lit(0))
     if not repeated:
@@ -71,21 +75,27 @@ def balanced_join(
     if is_small(right):
         return _join(left, right, on, how, condition)
 
-    left_hot = _hot_keys(left if key_source is None else key_source, on)
+    # Equal keys must hash alike even if one side has them as int and the other as bigint.
+    common_types = left.select(*on).union(right.select(*on)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common_types])
     may_repeat_left = how == "inner" or (how == "left" and condition is None)
-    right_hot = _hot_keys(right, on) if may_repeat_left else {}
+    left_hot, right_hot = side_by_side(
+        left.sparkSession,
+        lambda: _hottest(left if key_source is None else key_source, on, key_hash),
+        lambda: _hottest(right, on, key_hash) if may_repeat_left else {},
+    )
     split_right = [key for key, count in right_hot.items() if count > left_hot.get(key, 0)]
     split_left = [key for key in left_hot if key not in split_right]
     if not split_left and not split_right:
         return _join(left, right, on, how, condition)
 
     width = spread_width(left.sparkSession)
-    salted_left = _salted(left, on, split_left, split_right, width)
-    salted_right = _salted(right, on, split_right, split_left, width).withColumn("_matched", F.lit(True))
+    salted_left = _salted(left, key_hash, split_left, split_right, width)
+    salted_right = _salted(right, key_hash, split_right, split_left, width).withColumn("_matched", F.lit(True))
     joined = _join(salted_left, salted_right, [*on, "_salt"], how, condition)
     if how == "left" and split_right:
         # These keys were seen on the right, so a copy that found nothing is not an unmatched row.
-        joined = joined.where(F.col("_matched") | ~F.xxhash64(*on).isin(split_right))
+        joined = joined.where(F.col("_matched") | ~key_hash.isin(split_right))
     return joined.drop("_salt", "_matched")
 
 
@@ -98,6 +108,11 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condit
     return left.join(right.withColumnsRenamed(renamed), tests, how).drop(*renamed.values())
 
 
+def computed_once(rows: DataFrame, *partners: DataFrame) -> DataFrame:
+    """Store costly rows if joining them to any of ``partners`` would sample them first."""
+    return rows if all(map(is_small, partners)) else materialize(rows)
+
+
 def enrich_master(master: DataFrame, sources: Sequence[Lookup], exact: bool = False) -> DataFrame:
     """Add the columns of several sources to every master row.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.functions import ColumnOrName, as_column
-from smeltery.runtime import hot_rows, is_small, materialize
+from smeltery.runtime import hot_rows, is_small, materialize, spread_width
 
 _HELPERS = ("_group", "_slice", "_place", "_carried")
 
@@ -143,3 +143,12 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= limit)
+
+
+def count_up(rows: DataFrame, name: str, last: str) -> DataFrame:
+    """Repeat each row with ``name`` counting from 1 to its positive ``last``, sharing long runs between tasks."""
+    run = hot_rows(rows.sparkSession)
+    starts = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(run))))
+    spread = starts.repartition(spread_width(rows.sparkSession), *starts.columns)
+    numbers = F.sequence("_first", F.least(F.col("_first") + run - 1, last))
+    return spread.withColumn(name, F.explode(numbers)).drop("_first")

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import balanced_join
-from smeltery.operators.ordered import number_rows
 from smeltery.runtime import materialize
 
 
@@ -17,52 +16,45 @@ def within_one_edit(rows: DataFrame, identifier: str, block: str, texts: Sequenc
 
     Identical spellings are merged first. Two spellings one edit apart then become equal when one character
     is masked in both, or masked in one and a mask inserted in the other. Spellings that share such a
-    pattern are matches, so the work follows the size of the result however large a block is.
+    pattern are matches, so the work follows the size of the result however large a block is. Only hashes
+    are shuffled to find them, and every match is confirmed on the texts themselves.
     """
-    spelling = F.struct(F.col(block).alias("block"), F.array(*texts).alias("texts")).alias("_spelling")
-    complete = rows.dropna(subset=[identifier, block, *texts])
-    members = materialize(complete.select(F.col(identifier).alias("_id"), spelling).distinct())
-    patterns = materialize(_patterns(_editable_texts(members.select("_spelling").distinct(), len(texts))))
+    complete = rows.select(identifier, block, *texts).dropna().distinct()
+    records = materialize(complete.withColumn("_spelling", F.xxhash64(block, *texts)))
+    patterns = materialize(_patterns(_editable_texts(records.drop(identifier).distinct(), block, texts)))
 
     masked = patterns.where("_replaces").select("_pattern", F.col("_spelling").alias("_other"))
-    distance = sum(F.levenshtein(_text("_spelling", place), _text("_other", place)) for place in range(len(texts)))
-    # Patterns are hashes, so each match is confirmed on the texts themselves.
-    neighbours = (
-        balanced_join(patterns, masked, ["_pattern"], condition=F.col("_spelling") != F.col("_other"))
-        .select(F.least("_spelling", "_other").alias("_spelling"), F.greatest("_spelling", "_other").alias("_other"))
-        .distinct()
-        .where((F.col("_spelling.block") == F.col("_other.block")) & (distance == 1))
+    neighbours = balanced_join(patterns, masked, ["_pattern"], condition=F.col("_spelling") != F.col("_other")).select(
+        F.least("_spelling", "_other").alias("_spelling"), F.greatest("_spelling", "_other").alias("_other")
     )
-    shared = members.groupBy("_spelling").count().where(F.col("count") > 1)
-    matches = materialize(neighbours.unionByName(shared.select("_spelling", F.col("_spelling").alias("_other"))))
+    shared = records.groupBy("_spelling").count().where(F.col("count") > 1).select("_spelling", "_spelling")
+    matches = materialize(neighbours.union(shared).distinct())
 
-    one_side = materialize(balanced_join(members, matches, ["_spelling"]))
-    pairs = balanced_join(members.toDF("_other_id", "_other"), one_side, ["_other"])
+    sides = records.select("_spelling", F.struct(identifier, block, *texts))
+    one_side = materialize(balanced_join(sides.toDF("_spelling", "_a"), matches, ["_spelling"]))
+    a, b = F.col("_a"), F.col("_b")
+    ids = (a[identifier], b[identifier])
     return (
-        pairs.where(F.col("_id") != F.col("_other_id"))
-        .groupBy(F.least("_id", "_other_id").alias("id_a"), F.greatest("_id", "_other_id").alias("id_b"))
-        .agg(F.min((F.col("_spelling") != F.col("_other")).cast("int")).alias("distance"))
+        balanced_join(sides.toDF("_other", "_b"), one_side, ["_other"])
+        .where((a[identifier] != b[identifier]) & (a[block] == b[block]))
+        .groupBy(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b"))
+        .agg(F.min(sum(F.levenshtein(a[text], b[text]) for text in texts)).alias("distance"))
+        .where(F.col("distance") <= 1)
     )
 
 
-def _text(spelling: str, place: int) -> Column:
-    return F.col(f"{spelling}.texts")[place]
-
-
-def _editable_texts(spellings: DataFrame, count: int) -> DataFrame:
+def _editable_texts(spellings: DataFrame, block: str, texts: Sequence[str]) -> DataFrame:
     """List each ``_text`` whose ``_context``, the block and all other texts, another spelling has too."""
     choices = [
         F.struct(
-            F.xxhash64(
-                F.lit(place), "_spelling.block", *[_text("_spelling", other) for other in range(count) if other != place]
-            ).alias("_context"),
-            _text("_spelling", place).alias("_text"),
+            F.xxhash64(F.lit(text), block, *[other for other in texts if other != text]).alias("_context"),
+            F.col(text).alias("_text"),
         )
-        for place in range(count)
+        for text in texts
     ]
-    texts = spellings.select("_spelling", F.inline(F.array(*choices)))
-    contested = texts.groupBy("_context").count().where(F.col("count") > 1).select("_context")
-    return balanced_join(texts, contested, ["_context"], "semi")
+    editable = spellings.select("_spelling", F.inline(F.array(*choices)))
+    contested = editable.groupBy("_context").count().where(F.col("count") > 1).select("_context")
+    return balanced_join(editable, contested, ["_context"], "semi")
 
 
 def _patterns(texts: DataFrame) -> DataFrame:
@@ -75,19 +67,3 @@ def _patterns(texts: DataFrame) -> DataFrame:
         .where(~replaces | (kept < F.length("_text")))
         .select("_spelling", "_replaces", F.xxhash64("_context", kept, before, after).alias("_pattern"))
     )
-
-
-def sorted_neighbours(rows: DataFrame, identifier: str, reach: int, **sort_keys: Column) -> DataFrame:
-    """Pair each id with the ``reach`` ids that follow it under each text sort key.
-
-    Returns ``id_a`` < ``id_b`` and the keyword of the sort key as ``found_by``. This is the sorted
-    neighbourhood method of Hernández and Stolfo (1995); its cost is linear whatever the data.
-    """
-    keyed = rows.select(identifier, *[key.alias(name) for name, key in sort_keys.items()])
-    entries = keyed.unpivot(identifier, list(sort_keys), "found_by", "_sort_key").dropna()
-    placed = number_rows(entries, "_rank", ["found_by", "_sort_key", identifier]).drop("_sort_key")
-    rank = F.col("_rank")
-    reaching = placed.select("found_by", F.col(identifier).alias("_from"), F.explode(F.sequence(rank + 1, rank + reach)).alias("_rank"))
-    return reaching.join(placed, ["found_by", "_rank"]).select(
-        F.least("_from", identifier).alias("id_a"), F.greatest("_from", identifier).alias("id_b"), "found_by"
-    )

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.codes import source_precedence
+from smeltery.functions.dates import format_int_date, month_of
 from smeltery.operators.history import current_rows
 from smeltery.operators.joins import Lookup, enrich_master, lookup_join
 from smeltery.operators.star import Dimension, resolve_surrogate_keys, surrogate_key
-from smeltery.sources.schemas import FACT
+from smeltery.sources.schemas import FACT, SALES_DATES
 
 # The business names of the silver sales columns.
 SALES_NAMES = {
@@ -93,6 +94,27 @@ def fact_rows(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFram
     return resolve_surrogate_keys(sales, dimensions).withColumnsRenamed(SALES_NAMES).select(*FACT.names)
 
 
+def calendar_rows(sales: DataFrame) -> DataFrame:
+    """Give every day of each month in which cleaned sales were ordered, shipped or due.
+
+    One unbroken range would run for millennia, because a few dates are as odd as 1899 or 9999.
+    """
+    months = sales.select(F.explode(F.array(*map(month_of, SALES_DATES))).alias("first_day")).dropna().distinct()
+    days = months.select(F.explode(F.sequence("first_day", F.last_day("first_day"))).alias("calendar_date"))
+    day = F.col("calendar_date")
+    return days.select(
+        format_int_date(day).alias("date_key"),
+        day,
+        F.year(day).alias("year"),
+        F.quarter(day).alias("quarter"),
+        F.month(day).alias("month"),
+        F.dayofmonth(day).alias("day"),
+        F.weekofyear(day).alias("iso_week"),
+        (F.weekday(day) + 1).alias("iso_weekday"),
+        (F.weekday(day) >= 5).alias("is_weekend"),
+    )
+
+
 def attribute_lookup(dimension: DataFrame, key: str, dimension_key: str, attributes: Sequence[str]) -> Lookup:
     """Describe a join that brings in just ``attributes``, which may include the key itself."""
     return Lookup(dimension.select(F.col(dimension_key).alias("_found_by"), *attributes), key, "_found_by")

@@ -5,12 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans.dimensional import Star, fact_rows, read_through
+from smeltery.plans.dimensional import Star, calendar_rows, fact_rows, read_through
 from smeltery.plans.layers import DEFAULT_AS_OF, Layers, open_layers
 from smeltery.plans.publishing import gold_table, publish_gold_view
 from smeltery.runtime import side_by_side
 from smeltery.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SALES
-from smeltery.sources.warehouse import Version, Warehouse
+from smeltery.sources.warehouse import Version, Warehouse, full_refresh
 
 STAR_CUSTOMER_COLUMNS = ("customer_id", "gender", "birthdate", "country", "marital_status")
 STAR_PRODUCT_COLUMNS = ("product_number", "product_name", "category", "subcategory", "product_line", "cost")
@@ -66,6 +66,12 @@ def dim_products(spark: SparkSession, folder: str, target: str | None = None) ->
     return publish_dimension(Warehouse(spark, target), DIM_PRODUCTS, layers.dim_products)
 
 
+def dim_dates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store a calendar dimension that covers all three dates of the fact, for reports by week or quarter."""
+    sales = open_layers(spark, folder, up_to="silver").silver(SALES)
+    return full_refresh(calendar_rows(sales), Warehouse(spark, target).table("gold", "dim_dates"))
+
+
 def fact_sales(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -9,8 +9,7 @@ from smeltery.operators.cleanse import labelled, union_all
 from smeltery.runtime import literal_rows, side_by_side
 from smeltery.sources import files
 from smeltery.sources.delimited import Inspection, csv_ingest
-from smeltery.sources.deliveries import FORMATS, Delivery, data_lines, find_deliveries, restore_landing
-from smeltery.sources.formats import REJECT_REASONS, verdict_by_source
+from smeltery.sources.deliveries import FORMATS, Delivery, find_deliveries, rejected_lines, restore_landing
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import BRONZE, CUSTOMERS, DELIVERED, EXTRACT_LINES, PRODUCTS, SALES
 from smeltery.sources.warehouse import Warehouse, full_refresh
@@ -57,6 +56,5 @@ def read_product_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Validate every archived line against its declared schema, and quarantine those that cannot be loaded."""
-    judged = data_lines(read_raw(spark, folder, EXTRACT_LINES)).withColumn("reason", verdict_by_source(FORMATS))
-    rejected = judged.where(F.col("reason").isin(*REJECT_REASONS))
+    rejected = rejected_lines(read_raw(spark, folder, EXTRACT_LINES))
     return full_refresh(rejected, Warehouse(spark, target).table("quarantine", EXTRACT_LINES))

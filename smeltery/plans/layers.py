@@ -8,14 +8,18 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
-from smeltery.operators.joins import enrich_master
+from smeltery.operators.checks import join_fanout
+from smeltery.operators.cleanse import drop_null_keys
+from smeltery.operators.joins import Lookup, enrich_master, lookup_join
+from smeltery.operators.ordered import count_up
 from smeltery.plans import dimensional
 from smeltery.plans.cleansing import to_silver
 from smeltery.plans.dimensional import SALES_NAMES, Star, attribute_lookup
 from smeltery.plans.publishing import read_star
-from smeltery.runtime import materialize, side_by_side
+from smeltery.runtime import is_small, materialize, side_by_side
 from smeltery.sources import files
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
@@ -28,86 +32,112 @@ TableReader = Callable[[str], DataFrame]
 
 
 class Layers:
-    """The tables of all three layers. ``bronze`` and ``silver`` are called with a source table's name."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        as_of: datetime,
-        bronze: TableReader,
-        silver: TableReader | None = None,
-        stored_star: Star | None = None,
-    ):
+    """The three layers, with gold derived on demand. ``bronze`` and ``silver`` take a source table's name."""
+
+    # The column on which ``sales_per_customer`` is joined to the customer dimension.
+    customer_link = "customer_id"
+
+    def __init__(self, spark: SparkSession, as_of: datetime, bronze: TableReader, silver: TableReader | None = None):
         self.spark = spark
         self.as_of = as_of
         self.bronze: TableReader = cache(bronze)
         self.silver: TableReader = cache(silver or (lambda table: to_silver(table, self.bronze(table), as_of)))
-        self._stored_star = stored_star
+        self._silver_is_stored = silver is not None
+
+    @cached_property
+    def customer_ids(self) -> DataFrame:
+        """The ``cst_id`` of every cleaned customer, possibly repeated. No winning record is chosen for this."""
+        customers = self.silver(CUSTOMERS) if self._silver_is_stored else self.bronze(CUSTOMERS)
+        return drop_null_keys(customers, ["cst_id"]).select("cst_id")
 
     @cached_property
     def customer_rows(self) -> DataFrame:
         """The customer dimension without its surrogate key, which spares a sort."""
-        if self._stored_star:
-            return self._stored_star.dim_customers.drop("customer_key")
         return dimensional.customer_rows(*map(self.silver, (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)))
 
     @cached_property
     def product_rows(self) -> DataFrame:
         """The product dimension without its surrogate key."""
-        if self._stored_star:
-            return self._stored_star.dim_products.drop("product_key")
         return dimensional.product_rows(self.silver(PRODUCTS), self.silver(CATEGORIES))
 
     @cached_property
     def dim_customers(self) -> DataFrame:
         """The customer dimension."""
-        if self._stored_star:
-            return self._stored_star.dim_customers
         return dimensional.number_customers(self.customer_rows)
 
     @cached_property
     def dim_products(self) -> DataFrame:
         """The product dimension."""
-        if self._stored_star:
-            return self._stored_star.dim_products
         return dimensional.number_products(self.product_rows)
 
     @cached_property
     def star(self) -> Star:
         """Both dimensions and the fact, with keys that agree."""
-        if self._stored_star:
-            return self._stored_star
         customers, products, sales = side_by_side(
             self.spark, lambda: self.dim_customers, lambda: self.dim_products, lambda: self.silver(SALES)
         )
         return Star(customers, products, dimensional.fact_rows(sales, products, customers))
 
+    def customers(self, *columns: str) -> DataFrame:
+        """Give columns of the customer dimension, which is numbered only if its surrogate key is among them."""
+        wanted = list(dict.fromkeys(columns))
+        if "customer_key" in wanted:
+            return self.dim_customers.select(*wanted)
+        return materialize(self.customer_rows.select(*wanted))
+
+    def products(self, *columns: str) -> DataFrame:
+        """Give columns of the product dimension, which is numbered only if its surrogate key is among them."""
+        wanted = list(dict.fromkeys(columns))
+        if "product_key" in wanted:
+            return self.dim_products.select(*wanted)
+        return materialize(self.product_rows.select(*wanted))
+
     def sales_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
-        """Give one row per fact row: its order number, dates and measures, and chosen dimension columns.
+        """Give one row per fact row: its order number, dates and measures, and chosen dimension columns."""
+        sales, *lookups = side_by_side(
+            self.spark,
+            lambda: self.silver(SALES),
+            lambda: _lookup(self.products, "sls_prd_key", "product_number", product),
+            lambda: _lookup(self.customers, "sls_cust_id", "customer_id", customer),
+        )
+        facts = enrich_master(sales, lookups).withColumnsRenamed(SALES_NAMES)
+        return facts.select(*SALES_NAMES.values(), *customer, *product)
+
+    def sales_per_customer(self, product: Sequence[str] = ()) -> GroupedData:
+        """Group the sales by ``customer_link``, so that they are totalled before they meet the large dimension."""
+        sales = lookup_join(self.silver(SALES), _lookup(self.products, "sls_prd_key", "product_number", product))
+        return sales.withColumnsRenamed(SALES_NAMES).groupBy(F.col("sls_cust_id").alias(self.customer_link))
 
-        When the star is not stored, sales are joined to each dimension once, by business key, and a
-        dimension is numbered only if its surrogate key is asked for.
-        """
-        columns = [*SALES_NAMES.values(), *customer, *product]
-        if self._stored_star:
-            return dimensional.read_through(self._stored_star, customer, product).select(*columns)
 
-        def customers() -> DataFrame:
-            if "customer_key" in customer:
-                return self.dim_customers
-            return materialize(self.customer_rows.select(*dict.fromkeys(["customer_id", *customer])))
+def _lookup(dimension: Callable[..., DataFrame], key: str, business_key: str, attributes: Sequence[str]) -> Lookup:
+    """Describe the join of sales lines to a dimension by business key.
 
-        def products() -> DataFrame:
-            if "product_key" in product:
-                return self.dim_products
-            return materialize(self.product_rows.select(*dict.fromkeys(["product_number", *product])))
+    A dimension that adds no column matters only where a repeated key multiplies lines. A large one is cut down
+    to those keys, which usually spares the sales a shuffle.
+    """
+    rows = dimension(business_key, *attributes)
+    if not attributes and not is_small(rows):
+        rows = materialize(count_up(join_fanout(rows, [business_key]), "_copy", "duplicates").select(business_key))
+    return attribute_lookup(rows, key, business_key, attributes)
+
+
+class StoredLayers(Layers):
+    """The three layers of a warehouse whose star has been published."""
+
+    customer_link = "customer_key"
+
+    def __init__(self, warehouse: Warehouse, as_of: datetime, star: Star):
+        super().__init__(warehouse.spark, as_of, stored(warehouse, "bronze"), stored(warehouse, "silver"))
+        self.star = star
+        self.dim_customers, self.dim_products = star.dim_customers, star.dim_products
+        self.customer_rows = star.dim_customers.drop("customer_key")
+        self.product_rows = star.dim_products.drop("product_key")
+
+    def sales_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
+        return dimensional.read_through(self.star, customer, product).select(*SALES_NAMES.values(), *customer, *product)
 
-        customer_table, product_table, sales = side_by_side(self.spark, customers, products, lambda: self.silver(SALES))
-        lookups = [
-            attribute_lookup(product_table, "sls_prd_key", "product_number", product),
-            attribute_lookup(customer_table, "sls_cust_id", "customer_id", customer),
-        ]
-        return enrich_master(sales, lookups).withColumnsRenamed(SALES_NAMES).select(*columns)
+    def sales_per_customer(self, product: Sequence[str] = ()) -> GroupedData:
+        return self.sales_with([self.customer_link], product).groupBy(self.customer_link)
 
 
 def stored(warehouse: Warehouse, layer: str) -> TableReader:
@@ -121,14 +151,11 @@ def open_layers(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
 
     Of a warehouse, the stored layers ``up_to`` the named one are read and later ones are derived afresh.
     """
-    has_bronze, has_silver = (files.exists(spark, f"{folder}/{layer}") for layer in ("bronze", "silver"))
-    if not has_bronze and not has_silver:
+    present = [layer for layer in ("bronze", "silver", "gold") if files.exists(spark, f"{folder}/{layer}")]
+    if not present:
         return Layers(spark, as_of, lambda table: read_raw(spark, folder, table))
     warehouse = Warehouse(spark, folder)
-    return Layers(
-        spark,
-        as_of,
-        stored(warehouse, "bronze"),
-        stored(warehouse, "silver") if has_silver and up_to != "bronze" else None,
-        read_star(warehouse) if up_to == "gold" else None,
-    )
+    if up_to == "gold" and (star := read_star(warehouse)):
+        return StoredLayers(warehouse, as_of, star)
+    use_silver = "silver" in present and up_to != "bronze"
+    return Layers(spark, as_of, stored(warehouse, "bronze"), stored(warehouse, "silver") if use_silver else None)

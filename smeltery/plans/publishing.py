@@ -35,3 +35,19 @@ def read_star(warehouse: Warehouse) -> Star | None:
         products.read(products.version(fact.notes[DIM_PRODUCTS])),
         fact_table.read(fact).select(*FACT.names),
     )
+
+
+def attach(warehouse: Warehouse) -> None:
+    """Give all stored tables and gold views their catalog names, as a session without a metastore needs."""
+    for table in warehouse.tables():
+        table.register()
+    for name in (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES):
+        if version := gold_table(warehouse, name).version():
+            publish_gold_view(warehouse, name, FACT.names if name == FACT_SALES else version.schema.names)
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """List the folders that no current table needs, for deletion at a time when nothing reads or loads."""
+    built_from = gold_table(warehouse, FACT_SALES).notes()
+    pinned = {gold_table(warehouse, name): [number] for name, number in built_from.items()}
+    return [folder for table in warehouse.tables() for folder in table.unused_folders(pinned.get(table, ()))]

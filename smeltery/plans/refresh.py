@@ -10,7 +10,7 @@ from smeltery.operators.cleanse import union_all
 from smeltery.plans.bronze import load_deliveries
 from smeltery.plans.dimensional import Star, read_through
 from smeltery.plans.gold import publish_star
-from smeltery.plans.layers import DEFAULT_AS_OF, Layers, stored
+from smeltery.plans.layers import DEFAULT_AS_OF, Layers, StoredLayers, stored
 from smeltery.plans.loads import LoadReport
 from smeltery.plans.silver import reload_silver
 from smeltery.quality.reports import store_report
@@ -45,7 +45,7 @@ def refresh(warehouse: Warehouse, deliveries: Sequence[Delivery], as_of: datetim
         lambda: store_report(warehouse, cleaned, "bronze"),
         lambda: store_report(warehouse, cleaned, "silver"),
     )
-    reports.append(store_report(warehouse, Layers(warehouse.spark, as_of, bronze, silver, star), "gold"))
+    reports.append(store_report(warehouse, StoredLayers(warehouse, as_of, star), "gold"))
     return Refresh(loads, star, union_all(reports))
 
 

@@ -16,11 +16,16 @@ OUTLIER_FACTOR = 10
 
 
 def repeated_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Find order and product combinations booked more than once. One variant means plain copies."""
+    """Find order and product combinations booked more than once. One variant means plain copies.
+
+    Repeats are rare, so only hashes are shuffled to find the suspects, and only those are compared in full.
+    """
     keys = {"sls_ord_num": "order_number", "sls_prd_key": "product_number"}
-    lines = drop_null_keys(open_layers(spark, folder).bronze(SALES), list(keys))
-    details = [name for name in lines.columns if name not in keys]
-    variants = lines.groupBy(*[match_key(raw).alias(name) for raw, name in keys.items()], *details).count()
+    sales = drop_null_keys(open_layers(spark, folder).bronze(SALES), list(keys))
+    lines = sales.withColumns({raw: match_key(raw) for raw in keys}).withColumnsRenamed(keys)
+    hashed = lines.withColumn("key_hash", F.xxhash64(*keys.values()))
+    repeated = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
+    variants = balanced_join(hashed, repeated, ["key_hash"], "semi").groupBy(*lines.columns).count()
     return (
         variants.groupBy(*keys.values())
         .agg(

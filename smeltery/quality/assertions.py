@@ -7,6 +7,7 @@ from smeltery.functions import faults
 from smeltery.functions.keys import remove_key_separator
 from smeltery.operators import checks
 from smeltery.operators.checks import Rule
+from smeltery.operators.joins import Lookup
 from smeltery.plans.layers import Layers, TableReader
 from smeltery.sources.schemas import (
     CATEGORIES,
@@ -35,63 +36,77 @@ UNPADDED_IN_BRONZE = UNPADDED_IN_SILVER | {CATEGORIES: ("cat", "subcat", "mainte
 ORDER_DATE, *LATER_DATES = SALES_DATES
 
 
-def sales_of_unknown_products(sales: DataFrame, layers: Layers) -> DataFrame:
-    """Give the sales lines whose product number no cleaned version has, current or closed."""
-    return checks.orphan_rows(sales, "sls_prd_key", layers.silver(PRODUCTS), "prd_key")
+def known_products(layers: Layers) -> Lookup:
+    """Where a sales line must find its product: among the cleaned versions, current or closed."""
+    return Lookup(layers.silver(PRODUCTS), "sls_prd_key", "prd_key")
 
 
-def sales_of_unknown_customers(sales: DataFrame, layers: Layers) -> DataFrame:
-    """Give the sales lines whose customer id is not among the cleaned customers."""
-    return checks.orphan_rows(sales, "sls_cust_id", layers.silver(CUSTOMERS), "cst_id")
+def known_customers(layers: Layers) -> Lookup:
+    """Where a sales line must find its customer: among the cleaned customers."""
+    return Lookup(layers.customer_ids, "sls_cust_id", "cst_id")
 
 
 def locations_of_unknown_customers(layers: Layers) -> DataFrame:
     """Give the raw location ids that match no cleaned customer even without their hyphens."""
-    cleaned_id = remove_key_separator("cid").alias("cid")
-    return checks.orphan_normalized_keys(layers.bronze(LOCATIONS), cleaned_id, layers.silver(CUSTOMERS), "cst_key")
+    customers = Lookup(layers.silver(CUSTOMERS), "cid", "cst_key")
+    return checks.orphan_normalized_keys(layers.bronze(LOCATIONS), remove_key_separator("cid"), customers)
 
 
-def _shared_rules(layers: Layers, read: TableReader, unpadded: dict[str, tuple[str, ...]]) -> list[Rule]:
+def _shared_rules(
+    layers: Layers, read: TableReader, sales: DataFrame, unpadded: dict[str, tuple[str, ...]]
+) -> list[Rule]:
+    products = read(PRODUCTS)
+    ends_early = faults.comes_after_any("prd_start_dt", ["prd_end_dt"])
     return [
         *(
             Rule(table, "key_violations", key, checks.key_violations(read(table), [key]))
             for table, key in PRIMARY_KEYS.items()
         ),
         *(
-            Rule(table, "check_whitespace", name, faults.is_padded(name))
+            Rule(table, "check_whitespace", name, sales if table == SALES else read(table), faults.is_padded(name))
             for table, names in unpadded.items()
             for name in names
         ),
-        Rule(PRODUCTS, "check_costs", "prd_cost", faults.is_missing_or_negative("prd_cost")),
-        Rule(PRODUCTS, "check_period_order", "prd_end_dt", faults.comes_after_any("prd_start_dt", ["prd_end_dt"])),
-        Rule(SALES, "check_date_sequence", ORDER_DATE, faults.comes_after_any(ORDER_DATE, LATER_DATES)),
-        Rule(SALES, "check_measures", "sls_sales", faults.measures_disagree(*SALES_MEASURES)),
-        Rule(DEMOGRAPHICS, "check_future_dates", "bdate", faults.is_future("bdate", layers.as_of)),
-        Rule(SALES, "orphan_sales_products", "sls_prd_key", sales_of_unknown_products(read(SALES), layers)),
-        Rule(SALES, "orphan_sales_customers", "sls_cust_id", sales_of_unknown_customers(read(SALES), layers)),
+        Rule(PRODUCTS, "check_costs", "prd_cost", products, faults.is_missing_or_negative("prd_cost")),
+        Rule(PRODUCTS, "check_period_order", "prd_end_dt", products, ends_early),
+        Rule(SALES, "check_date_sequence", ORDER_DATE, sales, faults.comes_after_any(ORDER_DATE, LATER_DATES)),
+        Rule(SALES, "check_measures", "sls_sales", sales, faults.measures_disagree(*SALES_MEASURES)),
+        Rule(SALES, "orphan_sales_products", "sls_prd_key", sales, F.col("unknown_product")),
+        Rule(SALES, "orphan_sales_customers", "sls_cust_id", sales, F.col("unknown_customer")),
+        Rule(DEMOGRAPHICS, "check_future_dates", "bdate", read(DEMOGRAPHICS), faults.is_future("bdate", layers.as_of)),
     ]
 
 
+def _with_orphan_flags(sales: DataFrame, layers: Layers) -> DataFrame:
+    """Look both keys up beside the lines, so that all rules on the largest table share one scan."""
+    flagged = checks.flag_orphans(sales, "unknown_product", known_products(layers))
+    return checks.flag_orphans(flagged, "unknown_customer", known_customers(layers))
+
+
 def bronze_rules(layers: Layers) -> list[Rule]:
     """List the assertions on the raw tables. The three on unknown keys look those up in silver."""
+    sales = _with_orphan_flags(layers.bronze(SALES), layers)
     return [
-        *_shared_rules(layers, layers.bronze, UNPADDED_IN_BRONZE),
-        *(Rule(SALES, "check_int_dates", name, faults.is_out_of_bounds(name)) for name in SALES_DATES),
+        *_shared_rules(layers, layers.bronze, sales, UNPADDED_IN_BRONZE),
+        *(Rule(SALES, "check_int_dates", name, sales, faults.is_out_of_bounds(name)) for name in SALES_DATES),
         Rule(LOCATIONS, "orphan_locations", "cid", locations_of_unknown_customers(layers)),
     ]
 
 
 def silver_rules(layers: Layers) -> list[Rule]:
     """List the assertions on the cleaned tables. Cleansing does not repair everything, so some may fail."""
-    return _shared_rules(layers, layers.silver, UNPADDED_IN_SILVER)
+    return _shared_rules(layers, layers.silver, _with_orphan_flags(layers.silver(SALES), layers), UNPADDED_IN_SILVER)
 
 
 def gold_rules(layers: Layers) -> list[Rule]:
     """List the assertions on the star: no multiplied customers or products, and no sale without a product."""
-    # A product is found by its number, so a sale has a number exactly when it has a product key.
-    unmatched = layers.sales_with(product=["product_number"]).where(F.isnull("product_number"))
+    dimensions = {
+        DIM_CUSTOMERS: (layers.customer_rows, "customer_id"),
+        DIM_PRODUCTS: (layers.product_rows, "product_number"),
+    }
+    # A product is found by its number, so a sale has a number exactly when it reaches a product.
+    facts = layers.sales_with(product=["product_number"])
     return [
-        Rule(DIM_CUSTOMERS, "join_fanout", "customer_id", checks.join_fanout(layers.customer_rows, ["customer_id"])),
-        Rule(DIM_PRODUCTS, "join_fanout", "product_number", checks.join_fanout(layers.product_rows, ["product_number"])),
-        Rule(FACT_SALES, "star_integrity", "product_key", unmatched),
+        *(Rule(name, "join_fanout", key, checks.join_fanout(rows, [key])) for name, (rows, key) in dimensions.items()),
+        Rule(FACT_SALES, "star_integrity", "product_key", facts, F.isnull("product_number")),
     ]

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions import faults
-from smeltery.operators.joins import Lookup, flag_unmatched
+from smeltery.operators.joins import flag_unmatched
 from smeltery.operators.sampling import sample_per_group
 from smeltery.plans.layers import Layers, open_layers
-from smeltery.quality.assertions import LATER_DATES, ORDER_DATE
-from smeltery.runtime import side_by_side
-from smeltery.sources.schemas import CLEANED, CUSTOMERS, PRODUCTS, SALES, SALES_MEASURES
+from smeltery.quality.assertions import LATER_DATES, ORDER_DATE, known_customers, known_products
+from smeltery.sources.schemas import CLEANED, SALES, SALES_MEASURES
 from smeltery.sources.warehouse import Warehouse
 
 SAMPLE_SIZE = 50
@@ -19,8 +18,8 @@ def with_reasons(layers: Layers) -> DataFrame:
     """Give every cleaned sales line its faults as comma-separated ``reasons``, empty if it has none."""
     columns = CLEANED[SALES].names
     lines = layers.silver(SALES).select(*columns)
-    lines = flag_unmatched(lines, "no_product", Lookup(layers.silver(PRODUCTS), "sls_prd_key", "prd_key"))
-    lines = flag_unmatched(lines, "no_customer", Lookup(layers.silver(CUSTOMERS), "sls_cust_id", "cst_id"))
+    lines = flag_unmatched(lines, "no_product", known_products(layers))
+    lines = flag_unmatched(lines, "no_customer", known_customers(layers))
     tests = {
         "spaces": faults.is_padded("sls_ord_num") | faults.is_padded("sls_prd_key"),
         "product": F.col("no_product"),
@@ -33,18 +32,14 @@ def with_reasons(layers: Layers) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Replace the tables of accepted and of quarantined sales lines, and return the quarantined ones."""
+    """Replace the tables of accepted and of quarantined sales lines in one pass, and return the quarantined ones."""
     warehouse = Warehouse(spark, target)
     accepted, quarantine = warehouse.table("silver", "accepted_sales"), warehouse.table("quarantine", "sales")
     lines = with_reasons(open_layers(spark, folder))
-    faultless = F.col("reasons") == ""
-    passed, held = side_by_side(
-        spark,
-        lambda: accepted.stage(lines.where(faultless).drop("reasons")),
-        lambda: quarantine.stage(lines.where(~faultless)),
-    )
-    accepted.commit(passed)
-    return quarantine.read(quarantine.commit(held))
+    verdict = F.when(F.col("reasons") == "", "passed").otherwise("held")
+    both = accepted.stage(lines.withColumn("verdict", verdict), partition_by="verdict")
+    accepted.commit(accepted.stage_share(accepted, both, "passed", CLEANED[SALES]))
+    return quarantine.read(quarantine.commit(quarantine.stage_share(accepted, both, "held", lines.schema)))
 
 
 def violation_sample(spark: SparkSession, folder: str, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -135,13 +135,13 @@ def duplicate_demographic_rows(spark: SparkSession, folder: str, as_of: datetime
 def orphan_sales_products(spark: SparkSession, folder: str) -> DataFrame:
     """List raw sales lines whose product number matches no product version."""
     layers = open_layers(spark, folder)
-    return assertions.sales_of_unknown_products(layers.bronze(SALES), layers)
+    return checks.orphan_rows(layers.bronze(SALES), assertions.known_products(layers))
 
 
 def orphan_sales_customers(spark: SparkSession, folder: str) -> DataFrame:
     """List raw sales lines whose customer id is not among the cleaned customers."""
     layers = open_layers(spark, folder)
-    return assertions.sales_of_unknown_customers(layers.bronze(SALES), layers)
+    return checks.orphan_rows(layers.bronze(SALES), assertions.known_customers(layers))
 
 
 def orphan_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,17 +155,16 @@ def orphan_demographics(spark: SparkSession, folder: str) -> DataFrame:
     Null matches nothing here, so a customer without a number does not hide the findings.
     """
     layers = open_layers(spark, folder)
-    cleaned_id = strip_key_prefix("cid", ERP_CUSTOMER_PREFIX).alias("cid")
-    return checks.orphan_normalized_keys(
-        layers.bronze(DEMOGRAPHICS), cleaned_id, layers.silver(CUSTOMERS), "cst_key", null_aware=False
-    )
+    cleaned_id = strip_key_prefix("cid", ERP_CUSTOMER_PREFIX)
+    customers = Lookup(layers.silver(CUSTOMERS), "cid", "cst_key")
+    return checks.orphan_normalized_keys(layers.bronze(DEMOGRAPHICS), cleaned_id, customers, null_aware=False)
 
 
 def customers_without_location(spark: SparkSession, folder: str) -> DataFrame:
     """List the customers for whom the ERP has no location, and who therefore have no country in gold."""
     layers = open_layers(spark, folder)
     customers = layers.silver(CUSTOMERS).select("cst_id", "cst_key")
-    return checks.orphan_rows(customers, "cst_key", layers.silver(LOCATIONS), "cid", null_aware=False)
+    return checks.orphan_rows(customers, Lookup(layers.silver(LOCATIONS), "cst_key", "cid"), null_aware=False)
 
 
 def orphan_categories(spark: SparkSession, folder: str) -> DataFrame:

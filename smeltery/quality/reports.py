@@ -17,7 +17,7 @@ RULES = {"bronze": bronze_rules, "silver": silver_rules, "gold": gold_rules}
 
 def store_report(warehouse: Warehouse, layers: Layers, layer: str) -> DataFrame:
     """Run one layer's assertions, store the outcome as ``audit.quality_<layer>`` and return it."""
-    report = checks.quality_report(layers.bronze if layer == "bronze" else layers.silver, RULES[layer](layers))
+    report = checks.quality_report(RULES[layer](layers))
     return full_refresh(labelled(report, layer=layer), warehouse.table("audit", f"quality_{layer}"))
 
 

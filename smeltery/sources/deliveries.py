@@ -17,7 +17,7 @@ from smeltery.operators.cleanse import labelled
 from smeltery.runtime import scratch_path
 from smeltery.sources import files
 from smeltery.sources.delimited import PIECE, read_lines
-from smeltery.sources.formats import LineFormat
+from smeltery.sources.formats import REJECT_REASONS, LineFormat, verdict_by_source
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import BRONZE, EXTRACT_LINES
 
@@ -99,6 +99,12 @@ def data_lines(archived_lines: DataFrame) -> DataFrame:
     return archived_lines.where(F.col("line_no") != 1)
 
 
+def rejected_lines(archived_lines: DataFrame) -> DataFrame:
+    """Give the archived lines that do not fit their source's format, each with its ``reason``."""
+    judged = data_lines(archived_lines).withColumn("reason", verdict_by_source(FORMATS))
+    return judged.where(F.col("reason").isin(*REJECT_REASONS))
+
+
 def lay_out_files(
     archived_lines: DataFrame, landing: str, outer_folders: Sequence[str] = (), lines_per_piece: int = LINES_PER_PIECE
 ) -> None:

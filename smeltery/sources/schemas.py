@@ -101,6 +101,19 @@ CLEANED = BRONZE | {
 
 SILVER = {table: amended(schema, **{LOAD_TIME: TIMESTAMP}) for table, schema in CLEANED.items()}
 
+# A customer as gold shows it, less the surrogate key.
+GOLD_CUSTOMER = columns(
+    customer_id=BIGINT,
+    customer_number=TEXT,
+    first_name=TEXT,
+    last_name=TEXT,
+    gender=TEXT,
+    birthdate=DATE,
+    country=TEXT,
+    marital_status=TEXT,
+    create_date=DATE,
+)
+
 # Existing reports rely on the spelling "shippin_date".
 FACT = columns(
     order_number=TEXT,

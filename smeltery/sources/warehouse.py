@@ -135,6 +135,15 @@ class Table:
         kept = {value: folder for value, folder in current.folders.items() if value not in dropped}
         return replace(staged, folders=kept | staged.folders)
 
+    def stage_share(self, writer: "Table", staged: Version, value: str, schema: StructType) -> Version:
+        """Stage, as the whole table, one partition of an uncommitted write. One job can so fill several tables."""
+        write = _new_write()
+        if value in staged.folders:
+            files.move(self.spark, f"{writer._data}/{staged.folders[value]}", f"{self._data}/{write}")
+        else:
+            files.make_folder(self.spark, f"{self._data}/{write}")
+        return Version(schema.toNullable().json(), None, {WHOLE_TABLE: write}, staged.notes)
+
     def commit(self, staged: Version) -> Version:
         """Make a staged version the current one, durably and under the table's catalog name."""
         current = self.version()

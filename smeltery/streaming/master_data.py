@@ -1,33 +1,18 @@
 """Streams of customer records and product versions, which revise rows that are already stored."""
 
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.functions.keys import match_key
 from smeltery.incremental.keyed import KeyedTable
-from smeltery.incremental.merges import PRODUCT_HISTORY, add_product_versions, product_history
-from smeltery.operators.cleanse import audit_stamp, drop_null_keys, labelled, union_all
-from smeltery.operators.joins import balanced_join
-from smeltery.plans.cleansing import clean_customers, to_silver
-from smeltery.plans.dimensional import customer_rows
+from smeltery.incremental.merges import PRODUCT_HISTORY, add_product_versions, keyed_customers, product_history
+from smeltery.operators.cleanse import audit_stamp, drop_null_keys
+from smeltery.plans.cleansing import clean_customers
 from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
-from smeltery.runtime import literal_rows, materialize, side_by_side
 from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import (
-    BRONZE,
-    CLEANED,
-    CUSTOMER_DELTA,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SILVER,
-    amended,
-)
+from smeltery.sources.schemas import BRONZE, CLEANED, CUSTOMER_DELTA, CUSTOMERS, PRODUCTS, SILVER, amended
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming import sinks
 from smeltery.streaming.replay import replay_tables
@@ -37,20 +22,12 @@ from smeltery.streaming.sinks import UNTIL_CAUGHT_UP, Trigger
 STREAMED_CUSTOMERS = amended(SILVER[CUSTOMERS], raw=BRONZE[CUSTOMERS])
 
 
-def newest_customers(warehouse: Warehouse) -> KeyedTable:
-    """Return the silver customers, keyed by id."""
-    return KeyedTable(warehouse.table("silver", CUSTOMERS), "cst_id")
-
-
 def keep_newest(customers: KeyedTable, raw_records: DataFrame, as_of: datetime) -> None:
     """Let arriving records compete with the stored ones. Neither their order nor repeats matter."""
     records = drop_null_keys(raw_records, ["cst_id"])
-
-    def winners(stored: DataFrame) -> DataFrame:
-        rivals = stored.select("raw.*").unionByName(records)
-        return audit_stamp(clean_customers(rivals.withColumn("raw", F.struct("*"))), as_of)
-
-    customers.rewrite(records, winners)
+    stored = customers.locate(records)
+    rivals = stored.rows().select("raw.*").unionByName(records)
+    stored.replace(audit_stamp(clean_customers(rivals.withColumn("raw", F.struct("*"))), as_of))
 
 
 def start_customer_upsert(
@@ -75,63 +52,9 @@ def start_product_history(
     return sinks.apply_batches(raw_versions, history.table, add, trigger)
 
 
-def _with_number_in(rows: DataFrame, key: str, numbers: DataFrame, number: str) -> DataFrame:
-    wanted = numbers.select(match_key(number).alias("_number")).distinct()
-    return balanced_join(rows.withColumn("_number", match_key(key)), wanted, ["_number"], "semi").drop("_number")
-
-
-class CustomerMatcher:
-    """Keeps the combined CRM and ERP rows of every customer, whichever of the three sources arrives first.
-
-    A stream-to-stream join could not take back an unmatched row or a superseded record. So each source is
-    kept in silver, and after each batch only the customers that it concerns are matched again.
-    """
-
-    def __init__(self, warehouse: Warehouse, as_of: datetime):
-        self._spark = warehouse.spark
-        self._as_of = as_of
-        self._customers = newest_customers(warehouse)
-        self._erp = {name: warehouse.table("silver", name) for name in (DEMOGRAPHICS, LOCATIONS)}
-        self.combined = KeyedTable(warehouse.table("gold", "current_customers"), "customer_id")
-
-        self._customers.prepare(STREAMED_CUSTOMERS)
-        for name, table in self._erp.items():
-            sinks.declare_batched(table, SILVER[name])
-        no_rows = [literal_rows(self._spark, [], SILVER[name]) for name in (CUSTOMERS, *self._erp)]
-        self.combined.prepare(customer_rows(*no_rows).schema)
-
-    def start(
-        self, customers: DataFrame, demographics: DataFrame, locations: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
-    ) -> StreamingQuery:
-        """Read the three raw streams in one query, so that they share one checkpoint."""
-        sources = {CUSTOMERS: customers, DEMOGRAPHICS: demographics, LOCATIONS: locations}
-        tagged = [labelled(stream, source_name=name) for name, stream in sources.items()]
-        arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        return sinks.apply_batches(arrivals, self.combined.table, self._apply, trigger)
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        def arrived(name: str) -> DataFrame:
-            return batch.where(F.col("source_name") == name).select(*BRONZE[name].names)
-
-        def append(name: str) -> None:
-            sinks.append_batch(self._erp[name], to_silver(name, arrived(name), self._as_of), batch_id)
-
-        upsert = partial(keep_newest, self._customers, arrived(CUSTOMERS), self._as_of)
-        side_by_side(self._spark, upsert, *[partial(append, name) for name in self._erp])
-
-        with_new_records = self._customers.rows_for(arrived(CUSTOMERS))
-        new_erp_ids = union_all(table.read(partitions=[batch_id]).select("cid") for table in self._erp.values())
-        with_new_matches = _with_number_in(self._customers.read(), "cst_key", new_erp_ids, "cid")
-        concerned = materialize(with_new_records.unionByName(with_new_matches).drop("raw").distinct())
-        erp_rows = [_with_number_in(table.read(), "cid", concerned, "cst_key") for table in self._erp.values()]
-        self.combined.rewrite(
-            concerned.select(F.col("cst_id").alias("customer_id")), lambda replaced: customer_rows(concerned, *erp_rows)
-        )
-
-
 def stream_customer_upsert(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Replay all CRM records as a stream of upserts, and return the newest cleaned record of each customer."""
-    customers = newest_customers(Warehouse(spark))
+    customers = keyed_customers(Warehouse(spark))
     records = read_raw(spark, folder, CUSTOMERS, CUSTOMER_DELTA)
     replay_tables([records], lambda stream: start_customer_upsert(stream, customers, as_of))
     return customers.read().select(*CLEANED[CUSTOMERS].names)
@@ -143,11 +66,3 @@ def stream_product_history(spark: SparkSession, folder: str, as_of: datetime = D
     versions = open_layers(spark, folder, up_to="bronze").bronze(PRODUCTS)
     replay_tables([versions], lambda stream: start_product_history(stream, history, as_of))
     return history.read().select(*CLEANED[PRODUCTS].names)
-
-
-def stream_customer_match(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Replay CRM customers, ERP demographics and ERP locations as streams, and return the combined rows."""
-    matcher = CustomerMatcher(Warehouse(spark), as_of)
-    layers = open_layers(spark, folder, up_to="bronze")
-    replay_tables([layers.bronze(name) for name in (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)], matcher.start)
-    return matcher.combined.read()

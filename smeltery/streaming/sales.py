@@ -17,7 +17,16 @@ from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
 from smeltery.plans.publishing import gold_table, publish_gold_view, read_star
 from smeltery.quality.assertions import LATER_DATES, ORDER_DATE, UNPADDED_IN_BRONZE
 from smeltery.runtime import side_by_side
-from smeltery.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, FACT_SALES, LOAD_TIME, SALES, SALES_DATES, SALES_MEASURES
+from smeltery.sources.schemas import (
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    FACT,
+    FACT_SALES,
+    LOAD_TIME,
+    SALES,
+    SALES_DATES,
+    SALES_MEASURES,
+)
 from smeltery.sources.warehouse import Table, Warehouse
 from smeltery.streaming import sinks
 from smeltery.streaming.replay import replay_tables
@@ -92,14 +101,14 @@ def stream_silver_sales(spark: SparkSession, folder: str, as_of: datetime = DEFA
     """Replay the sales as a stream that cleans them into silver, and return the stored lines."""
     table = Warehouse(spark).table("silver", SALES)
     replay_tables(_raw_sales(spark, folder), lambda lines: start_silver_sales(lines, table, as_of))
-    return table.read().drop(LOAD_TIME)
+    return table.read().drop(LOAD_TIME, sinks.BATCH)
 
 
 def stream_distinct_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the sales as a stream that drops lines sent again, and return the stored lines."""
     table = Warehouse(spark).table("bronze", "distinct_sales")
     replay_tables(_raw_sales(spark, folder), lambda lines: start_distinct_sales(lines, table))
-    return table.read()
+    return table.read().drop(sinks.BATCH)
 
 
 def stream_fact_sales(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from smeltery.runtime import configured, scratch_space
 from smeltery.sources.schemas import BIGINT, amended
-from smeltery.sources.warehouse import Table
+from smeltery.sources.warehouse import Notes, Table
 
 # The arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, Any]
@@ -27,24 +28,18 @@ STATE_ON_DISK = {
     f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Totals per day or month are a few thousand rows, which need no state store on every core of a cluster.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# A stream copies the session's settings when it starts, so none may start while they are changed for another.
 _starting = threading.RLock()
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have streams started in this block keep their state in RocksDB, where it can outgrow memory."""
-    with _starting:
-        before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
-        for key, value in STATE_ON_DISK.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    with _starting, configured(spark, STATE_ON_DISK):
+        yield
 
 
 def _start(writer: DataStreamWriter, table: Table, trigger: Trigger) -> StreamingQuery:
@@ -52,9 +47,14 @@ def _start(writer: DataStreamWriter, table: Table, trigger: Trigger) -> Streamin
         return writer.option("checkpointLocation", table.checkpoint_folder).trigger(**trigger).start()
 
 
-def append_rows(stream: DataFrame, table: Table, trigger: Trigger) -> StreamingQuery:
-    """Append through Spark's file sink, whose log hides the files of unfinished and repeated batches."""
-    return _start(stream.writeStream.format("parquet").option("path", table.append_folder(stream.schema)), table, trigger)
+def append_rows(stream: DataFrame, table: Table, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Append a stream's rows to a table, batch by batch."""
+    declare_batched(table, stream.schema)
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        append_batch(table, rows, batch_id)
+
+    return _start(stream.writeStream.foreachBatch(append), table, trigger)
 
 
 def keep_totals(totals: DataFrame, table: Table, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -64,29 +64,47 @@ def keep_totals(totals: DataFrame, table: Table, trigger: Trigger = UNTIL_CAUGHT
     def store(current_totals: DataFrame, batch_id: int) -> None:
         table.replace(current_totals, notes={BATCH: batch_id})
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(store), table, trigger)
+    with _starting, configured(table.spark, SMALL_STATE):
+        return _start(totals.writeStream.outputMode("complete").foreachBatch(store), table, trigger)
+
+
+def has_applied(table: Table, batch_id: int) -> bool:
+    """Tell whether a table's last commit noted this batch, as after a stop between commit and checkpoint."""
+    return table.notes().get(BATCH) == batch_id
 
 
 def apply_batches(
-    stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None], trigger: Trigger
+    stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None], trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch and its id, except for a batch whose id ``table`` has already noted.
+    """Call ``apply`` with each batch of a stateless stream and its id, unless ``table`` has already applied it.
 
     A change that is not safe to repeat must commit that id under ``BATCH`` together with its rows.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if table.notes().get(BATCH) != batch_id:
-            apply(batch, batch_id)
+        if not has_applied(table, batch_id):
+            with scratch_space(table.spark):
+                apply(batch, batch_id)
 
     return _start(stream.writeStream.foreachBatch(apply_once), table, trigger)
 
 
-def declare_batched(table: Table, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
-    """Declare a table to which ``append_batch`` adds rows."""
-    table.declare(amended(schema, **{BATCH: BIGINT}), BATCH, notes)
+def declare_batched(table: Table, schema: StructType, notes: Notes | None = None) -> None:
+    """Declare a table to which ``append_batch`` adds rows. One that was loaded in another way is refused."""
+    batched = amended(schema, **{BATCH: BIGINT})
+    if table.exists() and not table.has_columns(batched):
+        raise ValueError(f"{table.name} was not written by this stream; appending would discard its rows")
+    table.declare(batched, BATCH, notes)
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append rows as the partition of their batch, which a repeat of that batch simply replaces."""
     table.replace_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast(BIGINT)), BATCH)
+
+
+def compact_batches(table: Table, since: int = 0) -> None:
+    """Merge the partitions of a stopped stream from batch ``since`` on. The last stays, as it may be repeated."""
+    settled = sorted(batch for batch in map(int, table.current().folders) if batch >= since)[:-1]
+    if len(settled) > 1:
+        merged = table.read(partitions=settled).withColumn(BATCH, F.lit(settled[0]).cast(BIGINT))
+        table.replace_partitions(merged.hint("rebalance"), BATCH, emptied=settled)

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from smeltery.runtime import HOT_ROWS_SETTING, configured
 from smeltery.sources.warehouse import Warehouse
+from tests.odd_rows import odd_tables
+from tests.support import write_raw
 
 # With these settings a few dozen rows take the paths of a large cluster: nothing counts as small enough to
 # broadcast, a key with four rows is hot, and shuffles keep their partitions.
@@ -53,3 +55,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_raw(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_raw(tmp_path_factory.mktemp("empty"))
