@@ -2,7 +2,8 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -10,12 +11,23 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from smeltery.sources.schemas import RAW
+from smeltery.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, RAW, SALES
 
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+# One faultless line for each source, made up for the tests.
+SOUND_LINES = {
+    CUSTOMERS: ["1,K1,Ana,Bo,S,,2020-01-01"],
+    PRODUCTS: ["1,AA-BB-P1,Tent,5,M,2020-01-01,"],
+    SALES: ["W1,P1,1,20240101,20240105,20240110,20,2,10"],
+    DEMOGRAPHICS: ["NASK1,1980-05-05,female"],
+    LOCATIONS: ["K-1,DE"],
+    CATEGORIES: ["AA_BB,Camp,Tents,Yes"],
+}
+
 
 def data_folder(scale: str) -> str:
     """Return the folder of the supplied tables at one scale, such as ``sf0.01``."""
@@ -31,6 +43,21 @@ def write_raw(folder: Path, **tables: Iterable[Sequence[Any]]) -> str:
     return str(folder)
 
 
+def deliver(landing: Path, day: date, lines: Mapping[str, Sequence[str]]) -> None:
+    """Write one file for each named source, with a header, into a landing folder."""
+    for table, texts in lines.items():
+        folder = landing / f"delivery_date={day}" / f"source_name={table}"
+        folder.mkdir(parents=True)
+        (folder / "extract.csv").write_text("\n".join([",".join(RAW[table].names), *texts]))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Add a task that raises, so that a write of the rows fails after other tasks have written theirs."""
+    first = rows.schema[0]
+    error = F.raise_error("This task fails for the test").cast(first.dataType).alias(first.name)
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(error), allowMissingColumns=True)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a folder's raw tables as views."""
     connection = duckdb.connect()
