@@ -48,8 +48,3 @@ def repair_price(amount: ColumnOrName, quantity: ColumnOrName, price: ColumnOrNa
 def total(measure: ColumnOrName) -> Column:
     """Sum a measure, giving 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(measure), F.lit(0))
-
-
-def distinct_sketch(column: ColumnOrName) -> Column:
-    """Summarise the distinct non-null values in a mergeable sketch of at most 16 KB, with about 1% error."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), 14)

@@ -82,11 +82,11 @@ def product_key_drift(spark: SparkSession, folder: str) -> DataFrame:
 
     def least_keys(name: str, *tables: str) -> DataFrame:
         dimension = number_products(product_rows(clean_products(read_raw(spark, folder, *tables)), categories))
-        numbered = drop_null_keys(dimension, ["product_number"])
-        return numbered.groupBy(match_key("product_number").alias("product_number")).agg(F.min("product_key").alias(name))
+        numbers = dimension.withColumn("product_number", match_key("product_number")).dropna(subset="product_number")
+        return numbers.groupBy("product_number").agg(F.min("product_key").alias(name))
 
     old, new = side_by_side(
         spark, lambda: least_keys("old_key", PRODUCTS), lambda: least_keys("new_key", PRODUCTS, PRODUCT_DELTA)
     )
     status = F.when(F.isnull("old_key"), "new").when(F.col("old_key") == F.col("new_key"), "same").otherwise("moved")
-    return new.join(old, "product_number", "left").select("product_number", "old_key", "new_key", status.alias("status"))
+    return old.join(new, "product_number", "right").withColumn("status", status)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import month_of
 from smeltery.functions.keys import match_key
-from smeltery.functions.measures import distinct_sketch, total
+from smeltery.functions.measures import total
 from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.quantiles import rank_scores
+from smeltery.operators.sketches import distinct_sketches, merged_distinct_count
 from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
 from smeltery.runtime import materialize, side_by_side
 from smeltery.sources.schemas import SALES
@@ -93,20 +94,13 @@ def buyers_by_period(monthly_summaries: DataFrame) -> DataFrame:
     return (
         monthly_summaries.select("*", periods)
         .groupBy("level", "period_start")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyer_sketch")).alias("buyers"),
-        )
+        .agg(F.sum("row_count").alias("line_count"), merged_distinct_count("sketch").alias("buyers"))
     )
 
 
 def approx_period_buyers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a small sketch of each month's buyers, and estimate distinct buyers per period from those."""
-    summaries = (
-        _customer_months(spark, folder)
-        .groupBy("order_month")
-        .agg(F.count("*").alias("line_count"), distinct_sketch("sls_cust_id").alias("buyer_sketch"))
-    )
+    summaries = distinct_sketches(_customer_months(spark, folder), ["order_month"], "sls_cust_id")
     return buyers_by_period(full_refresh(summaries, Warehouse(spark, target).table("gold", "monthly_buyers")))
 
 

@@ -35,19 +35,19 @@ def monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
     layers = open_layers(spark, folder)
     sales = layers.silver(SALES).select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
     measured = sales.dropna(subset=["sls_sales", "sls_quantity"])
+    revenue, cost = F.sum("sls_sales"), F.sum(F.col("sls_quantity") * F.col("prd_cost"))
     return (
         with_version_in_force(measured, layers.silver(PRODUCTS))
         .where(F.isnotnull("prd_start_dt"))
         .groupBy(month_of("sls_order_dt").alias("order_month"), "prd_line")
         .agg(
             F.count("*").alias("line_count"),
-            F.sum("sls_sales").alias("revenue"),
-            F.sum(F.col("sls_quantity") * F.col("prd_cost")).alias("total_cost"),
+            revenue.alias("revenue"),
+            cost.alias("total_cost"),
+            (revenue - cost).alias("margin"),
+            F.try_divide(revenue - cost, revenue).alias("margin_rate"),
             F.count_if(F.col("prd_cost") <= 0).alias("uncosted_lines"),
         )
-        .withColumn("margin", F.col("revenue") - F.col("total_cost"))
-        .withColumn("margin_rate", F.try_divide("margin", "revenue"))
-        .select("order_month", "prd_line", "line_count", "revenue", "total_cost", "margin", "margin_rate", "uncosted_lines")
     )
 
 

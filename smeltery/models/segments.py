@@ -22,7 +22,10 @@ def segment_buyers(buyers: DataFrame, segments: int, seed: int = 0) -> DataFrame
         return buyers.withColumn("segment", F.lit(0))
     logged = buyers.select("*", feature_vector([F.log1p(name) for name in MEASURES]))
     points = StandardScaler(inputCol="features", outputCol="point", withMean=True).fit(logged).transform(logged)
-    k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=40, tol=0.01)
+    # The default block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(
+        featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=40, tol=0.01, solver="row"
+    )
     return k_means.fit(points).transform(points).select(*buyers.columns, "segment")
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.operators.cleanse import labelled, union_all
 from smeltery.runtime import literal_rows, side_by_side

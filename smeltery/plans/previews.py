@@ -172,14 +172,16 @@ def preview_customer_matches(spark: SparkSession, folder: str, as_of: datetime =
 def preview_genders(spark: SparkSession, folder: str) -> DataFrame:
     """Show each customer's CRM and ERP gender with the value that wins."""
     sources = ["cst_gndr", "gen"]
-    return preview_customer_matches(spark, folder).select("cst_id", *sources, codes.source_precedence(sources).alias("gender"))
+    winner = codes.source_precedence(sources).alias("gender")
+    return preview_customer_matches(spark, folder).select("cst_id", *sources, winner)
 
 
 def preview_product_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Show the product key that each sales line's product number resolves to."""
     layers = open_layers(spark, folder)
     lines = layers.silver(SALES).select("sls_ord_num", "sls_prd_key", F.col("sls_prd_key").alias("product_number"))
-    return resolve_surrogate_keys(lines, [Dimension(layers.dim_products, "sls_prd_key", "product_number", "product_key")])
+    products = Dimension(layers.dim_products, "sls_prd_key", "product_number", "product_key")
+    return resolve_surrogate_keys(lines, [products])
 
 
 def preview_line_keys(spark: SparkSession, folder: str) -> DataFrame:

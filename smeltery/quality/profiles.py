@@ -1,11 +1,10 @@
 """Profiles of the source data, exact and estimated, for deciding what cleansing has to do."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import match_key
-from smeltery.functions.measures import distinct_sketch
-from smeltery.operators import profile
+from smeltery.operators import profile, sketches
 from smeltery.operators.checks import in_layers
 from smeltery.operators.cleanse import labelled, union_all
 from smeltery.operators.profile import per_table
@@ -30,11 +29,7 @@ TEXT_KEYS = {
 }
 
 AMOUNT_PERCENTS = (1, 25, 50, 75, 99)
-# A quantile's place is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
 
-# With this many counters, the frequent-items sketch is off by less than 0.1% of all rows.
-TRACKED_KEYS = 4096
 # Halfway between the 1% that must be reported and the 0.5% that must not, so that error cannot cross either.
 HOT_SHARE = 0.0075
 
@@ -73,44 +68,23 @@ def key_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the distinct values of every raw column. Only small sketches leave the scanning tasks."""
-    layers = open_layers(spark, folder)
-
-    def estimate(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("filled_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
-        )
-
-    def estimates(rows: DataFrame, names: list[str]) -> DataFrame:
-        return rows.agg(F.array(*map(estimate, names)).alias("estimates")).select(F.inline("estimates"))
-
-    return per_table(estimates, layers.bronze, {table: schema.names for table, schema in BRONZE.items()})
+    """Estimate the distinct values of every raw column, to spot keys and coded columns cheaply."""
+    columns = {table: schema.names for table, schema in BRONZE.items()}
+    return per_table(sketches.distinct_estimates, open_layers(spark, folder).bronze, columns)
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the distribution of repaired line amounts per order year."""
-    sales = open_layers(spark, folder).silver(SALES).where(F.isnotnull("sls_sales"))
-    shares = [percent / 100 for percent in AMOUNT_PERCENTS]
-    per_year = sales.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
-        F.count("*").alias("line_count"),
-        F.percentile_approx("sls_sales", shares, QUANTILE_ACCURACY).alias("amounts"),
-    )
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(AMOUNT_PERCENTS)), "amounts")).alias("percent", "amount")
-    return per_year.select("*", quantiles).select("order_year", "percent", "line_count", "amount")
+    """Estimate the distribution of repaired line amounts per order year, to set plausibility limits."""
+    sales = open_layers(spark, folder).silver(SALES)
+    amounts = sales.select(F.year("sls_order_dt").alias("order_year"), F.col("sls_sales").alias("amount"))
+    quantiles = sketches.quantile_estimates(amounts, ["order_year"], "amount", AMOUNT_PERCENTS)
+    return quantiles.withColumnRenamed("row_count", "line_count")
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the customers and products with about 1% of the sales lines or more, in one pass of fixed memory."""
-    sales = open_layers(spark, folder).bronze(SALES)
+    """Find the customers and products with about 1% of the sales lines or more, such as catch-all accounts."""
     keys = {"sls_cust_id": F.col("sls_cust_id").cast("string"), "sls_prd_key": match_key("sls_prd_key")}
-    values = sales.withColumns(keys).unpivot([], list(keys), "column_name", "key_value").dropna()
-    most_frequent = F.call_function("approx_top_k", "key_value", F.lit(int(2 / HOT_SHARE)), F.lit(TRACKED_KEYS))
-    return (
-        values.groupBy("column_name")
-        .agg(F.count("*").alias("filled_count"), most_frequent.alias("top"))
-        .select("column_name", "filled_count", F.inline("top").alias("key_value", "line_estimate"))
-        .where(F.col("line_estimate") >= F.col("filled_count") * HOT_SHARE)
-        .select("column_name", "key_value", "filled_count", "line_estimate")
-    )
+    sales = open_layers(spark, folder).bronze(SALES)
+    values = sales.withColumns(keys).unpivot([], list(keys), "column_name", "key_value")
+    hot = sketches.frequent_values(values, ["column_name"], "key_value", HOT_SHARE)
+    return hot.withColumnRenamed("row_estimate", "line_estimate")

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.cleanse import conform
-from smeltery.runtime import literal_rows, shared_folder
+from smeltery.runtime import estimated_bytes, literal_rows, shared_folder
 from smeltery.sources import catalog, files
 from smeltery.sources.schemas import MAX_TEXT_LENGTH
 
@@ -39,7 +40,7 @@ class Version:
     notes: dict[str, Any]
     number: int = 0
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
@@ -101,11 +102,12 @@ class Table:
         """Read the current or a given version. With ``partitions``, no other folder is opened."""
         version = version or self.current()
         wanted = version.folders.keys() if partitions is None else _partition_names(partitions)
-        paths = [f"{self._data}/{folder}" for value, folder in version.folders.items() if value in wanted]
-        schema = version.schema
-        if not paths:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths).select(*schema.names)
+        return self._scan(version, wanted).select(*version.schema.names)
+
+    def stored_bytes(self) -> int:
+        """Return the size of the current version's files."""
+        current = self.current()
+        return estimated_bytes(self._scan(current, current.folders))
 
     def stage(self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None) -> Version:
         """Write rows to a new folder. Readers do not see them before ``commit``."""
@@ -202,6 +204,13 @@ class Table:
         writes = {folder.partition("/")[0] for version in needed for folder in version.folders.values()}
         return [f"{self._data}/{name}" for name in files.names_in(self.spark, self._data) if name not in writes]
 
+    def _scan(self, version: Version, partitions: Collection[str]) -> DataFrame:
+        paths = [f"{self._data}/{folder}" for value, folder in version.folders.items() if value in partitions]
+        if not paths:
+            return literal_rows(self.spark, [], version.schema)
+        reader = self.spark.read.schema(version.schema)
+        return (reader.option("basePath", self._data) if version.partition_by else reader).parquet(*paths)
+
     def _paths(self, version: Version, without: Collection[str] = ()) -> catalog.Partitions:
         return {
             None if value == NULL_PARTITION else value: f"{self._data}/{folder}"

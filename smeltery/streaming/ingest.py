@@ -14,7 +14,7 @@ from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import BRONZE, DELIVERED, EXTRACT_LINES, REJECTED_LINES
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming import sinks
-from smeltery.streaming.replay import replay_files
+from smeltery.streaming.replay import catch_up, replay_files
 from smeltery.streaming.sinks import UNTIL_CAUGHT_UP, Trigger
 
 
@@ -66,6 +66,13 @@ class FileIngest:
             lines.unpersist()
 
 
+def ingest_new_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Ingest the files that have reached a landing folder since the last run, and count all that is stored."""
+    ingest = FileIngest(Warehouse(spark, target))
+    catch_up(lambda: ingest.start(folder))
+    return ingest.line_counts()
+
+
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Let the archived files land over time, ingest them as a stream, and count what was stored."""
     ingest = FileIngest(Warehouse(spark))

@@ -34,16 +34,21 @@ def watch_parquet(spark: SparkSession, inbox: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
+def catch_up(start: Callable[[], StreamingQuery]) -> None:
+    """Start a stream that ends once it has read all available input, and wait for it."""
+    query = start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def _run_waves(feeds: Sequence[Feed], start: Callable[[], StreamingQuery], waves: int) -> None:
     """Start the stream afresh for each wave, so that it resumes from its checkpoint as a scheduled job would."""
     for wave in range(waves):
         for feed in feeds:
             feed.land(wave)
-        query = start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        catch_up(start)
 
 
 def replay_tables(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], waves: int = WAVES) -> None:

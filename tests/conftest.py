@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from smeltery.runtime import HOT_ROWS_SETTING, configured
 from smeltery.sources.warehouse import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import write_raw
+from tests.support import data_folder, write_raw
 
 # With these settings a few dozen rows take the paths of a large cluster: nothing counts as small enough to
 # broadcast, a key with four rows is hot, and shuffles keep their partitions.
@@ -65,3 +65,13 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_raw(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["odd_folder", "empty_folder"])
+def small_folder(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sf0.01", "odd_folder", "empty_folder"])
+def any_folder(request: pytest.FixtureRequest) -> str:
+    return data_folder(request.param) if request.param.startswith("sf") else request.getfixturevalue(request.param)

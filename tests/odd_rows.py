@@ -27,7 +27,7 @@ Row = tuple[Any, ...]
 IDS = [None, -1, 7, 7, 7, 2**40, *range(10, 24)]
 NUMBERS = [None, "", " ", "K1", "K1", "k1 ", " K1", *(f"K{number}" for number in range(2, 12))]
 FIRST_NAMES = [None, "", "Ana", "Ana", " ana ", "Anna", "Än𝒶", "Äna", "\tAna"]
-LAST_NAMES = [None, "Bo", "Bo", "BO", "Bok", 'O"B ']
+LAST_NAMES = [None, "Bo", "Bo", "BO", "Bok", 'O"B\u00a0']
 DAYS = [None, date(1500, 3, 1), date(2020, 2, 29), date(2020, 2, 29), date(2020, 3, 1), date(2024, 12, 31)]
 PRODUCT_KEYS = [
     "KI-FU-FU-70001-230",
@@ -77,7 +77,12 @@ RECIPES = {
     ),
     LOCATIONS: ([[*NUMBERS, "K-1", "-K-2-", "K–3", "K99"], [None, " ", "de", " USA", "US", "chile", "Chile "]], 20),
     CATEGORIES: (
-        [[None, "AA_BB", "aa_bb ", "CC_DD", "KI_FU", "UN_US"], [None, "Camp", " Camp"], [None, "Tents"], ["Yes", "no "]],
+        [
+            [None, "AA_BB", "aa_bb ", "CC_DD", "KI_FU", "UN_US"],
+            [None, "Camp", " Camp"],
+            [None, "Tents"],
+            ["Yes", "no "],
+        ],
         7,
     ),
     CUSTOMER_DELTA: ([[*IDS, 30, 31], *CUSTOMER_VALUES[1:]], 25),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from smeltery.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, RAW, SALES
+from smeltery.specs import sql_for
 
 DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -67,6 +68,18 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, statement: str, columns: str = "*") -> list[tuple]:
+    """Return columns, or expressions over them, of one of the library's SQL statements."""
+    with connect(folder) as connection:
+        return connection.sql(f"SELECT {columns} FROM ({sql_for(statement)})").fetchall()
+
+
+def sql_columns(relation: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """Return the names and types of a DuckDB result in the form of ``DataFrame.dtypes``."""
+    types = [DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+    return list(zip(relation.columns, types, strict=True))
+
+
 def bag(rows: DataFrame | Iterable[Sequence[Any]]) -> Counter:
     """Count rows, so that they compare without regard to order."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -77,9 +90,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     with connect(folder) as connection:
         connection.sql(sql).create("expected")
         connection.from_arrow(result.toArrow()).create("actual")
-        expected = connection.table("expected")
-        types = [DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True))
+        assert result.dtypes == sql_columns(connection.table("expected"))
 
         order = ", ".join(f'"{name}"' for name, kind in sorted(result.dtypes, key=lambda pair: pair[1] == "double"))
         equal = " AND ".join(

@@ -57,7 +57,8 @@ def test_line_numbers_run_on_through_the_splits_of_a_file(spark, tmp_path):
         assert {row.line_no for row in inspection.rejected_lines().collect()} == faulty
         expected = [(int(line.partition(",")[0]), "n") for line in lines[1:] if "," in line]
         assert bag(inspection.accepted_rows("source")) == bag(expected)
-        assert (inspection.tally("source").accepted, inspection.tally("source").rejected) == (len(expected), len(faulty))
+        tally = inspection.tally("source")
+        assert (tally.accepted, tally.rejected) == (len(expected), len(faulty))
 
 
 @pytest.mark.parametrize("lines_per_piece, text_files", [(1000, 1), (10, 4)])
@@ -71,7 +72,8 @@ def test_a_file_in_pieces_still_counts_as_one(spark, tmp_path, lines_per_piece,
     inspection = Inspection(delivery.lines(spark, LOCATIONS), FORMATS)
     assert inspection.tally(LOCATIONS).worst_file_rejected == 13
     assert {row.line_no for row in inspection.rejected_lines().collect()} == set(range(3, 40, 3))
-    assert bag(inspection.accepted_rows(LOCATIONS)) == bag((f"K{number}", "DE") for number in range(2, 40) if number % 3)
+    expected = [(f"K{number}", "DE") for number in range(2, 40) if number % 3]
+    assert bag(inspection.accepted_rows(LOCATIONS)) == bag(expected)
 
 
 def test_an_export_folder_is_one_delivery(spark, tmp_path):

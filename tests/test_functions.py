@@ -128,7 +128,8 @@ def test_the_load_time_ignores_the_session_time_zone(spark):
 
 
 def test_each_repair_reads_the_raw_row(spark, any_ansi_mode):
-    repairs = [repair(*MEASURES) for repair in (measures.repair_amount, measures.repair_quantity, measures.repair_price)]
+    rules = (measures.repair_amount, measures.repair_quantity, measures.repair_price)
+    repairs = [rule(*MEASURES) for rule in rules]
     assert {row[:3]: row[3:] for row in measure_rows(spark, REPAIRS).select("*", *repairs).collect()} == REPAIRS
 
 
@@ -143,7 +144,7 @@ def test_measures_disagree_unless_all_are_positive_and_consistent(spark, any_ans
 
 
 def test_padding_means_spaces_at_either_end(spark):
-    expected = {" a": True, "a ": True, " ": True, "a b": False, "": False, "\ta ": False, None: None}
+    expected = {" a": True, "a ": True, " ": True, "a b": False, "": False, "\ta\u00a0": False, None: None}
     assert_maps(spark, "string", faults.is_padded("value"), expected)
     assert_maps(spark, "string", faults.is_padded("value", leading_only=True), {" a": True, "a ": False})
 

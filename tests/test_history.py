@@ -15,8 +15,8 @@ def day(number):
 def test_the_newest_record_wins_and_null_dates_lose(spark):
     records = [("k1", day(1), "old"), ("K1 ", day(2), "b"), ("k1", day(2), "a"), ("k1", None, "x"), ("k2", None, "y")]
     rows = literal_rows(spark, records, "key string, made date, name string")
-    assert bag(latest_per_key(rows, ["key"], "made", ["name"]).select("name")) == bag(["a", "y"])
-    assert bag(latest_per_key(rows, ["key"], "made", ["name"], exact=True).select("name")) == bag(["a", "b", "y"])
+    for exact, winners in ((False, ["a", "y"]), (True, ["a", "b", "y"])):
+        assert sorted(row.name for row in latest_per_key(rows, ["key"], "made", ["name"], exact).collect()) == winners
 
 
 def test_a_version_ends_the_day_before_the_next_starts(spark, any_size):
@@ -30,7 +30,8 @@ def test_a_version_ends_the_day_before_the_next_starts(spark, any_size):
 
 def test_only_real_changes_start_a_period(spark):
     names = [None, None, "a", "a", None]
-    rows = literal_rows(spark, [(1, day(10 * n), name) for n, name in enumerate(names)], "id int, made date, name string")
+    records = [(1, day(10 * place), name) for place, name in enumerate(names)]
+    rows = literal_rows(spark, records, "id int, made date, name string")
     assert bag(change_periods(rows, "id", "made", ["name"])) == bag(
         [(1, 1, None, day(0), day(19)), (1, 2, "a", day(20), day(39)), (1, 3, None, day(40), None)]
     )
@@ -38,7 +39,8 @@ def test_only_real_changes_start_a_period(spark):
 
 def test_the_version_in_force_is_found_in_a_long_history(spark, any_size):
     chance = random.Random(2)
-    starts = [("long", start) for start in range(0, 13_000, 3)] + [("short", 5), ("short", 5), ("short", None), (None, 1)]
+    starts = [("long", start) for start in range(0, 13_000, 3)]
+    starts += [("short", 5), ("short", 5), ("short", None), (None, 1)]
     versions = [(key, day(start), cost) for cost, (key, start) in enumerate(starts)]
     probes = [-1, 0, 191, 192, 12_287, 12_288, 99_999, None, *chance.sample(range(13_000), 40)]
     sales = [(key, day(number)) for key in ("long", "short", "unknown", None) for number in probes]

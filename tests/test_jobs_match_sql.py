@@ -1,18 +1,40 @@
 """Every job with a fixed result returns exactly the columns, types and rows of its SQL statement."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter, Window
+from pyspark.sql import functions as F
 
 from smeltery.jobs import all_jobs
 from smeltery.specs import sql_for, statements
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, plan_of
 
 STATED_JOBS = [name for name in all_jobs() if name in statements()]
 
+# All pairs of rows, Python in the data path, or a window over a whole table in one task.
+DOES_NOT_SCALE = re.compile(r"Cartesian|NestedLoopJoin|EvalPython|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Record the plan of everything that a job writes along the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_supplied_tables(spark, name):
+def test_supplied_tables_and_the_plans_that_ran(spark, written_plans, name):
     folder = data_folder("sf0.001")
-    assert_matches_sql(all_jobs()[name](spark, folder), sql_for(name), folder)
+    result = all_jobs()[name](spark, folder)
+    assert not [plan for plan in (plan_of(result), *written_plans) if DOES_NOT_SCALE.search(plan)]
+    assert_matches_sql(result, sql_for(name), folder)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
@@ -23,3 +45,11 @@ def test_odd_rows_on_the_paths_for_large_tables(spark, as_if_large, odd_folder,
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_empty_tables(spark, empty_folder, name):
     assert_matches_sql(all_jobs()[name](spark, empty_folder), sql_for(name), empty_folder)
+
+
+def test_the_comparisons_notice_faults(spark, empty_folder):
+    numbers = "SELECT unnest([0, 1, 1])::BIGINT AS id"
+    for wrong in (spark.range(2), spark.range(3), spark.sql("SELECT explode(array(0, 1, 1)) AS id")):
+        with pytest.raises(AssertionError):
+            assert_matches_sql(wrong, numbers, empty_folder)
+    assert DOES_NOT_SCALE.search(plan_of(spark.range(9, numPartitions=2).select(F.rank().over(Window.orderBy("id")))))

@@ -76,7 +76,8 @@ def test_text_length_counts_characters_not_bytes(spark):
     assert_judged_like_python(spark, [*texts, " ", "\t", '"NULL"'], columns(name=TEXT))
 
 
-FIELDS = st.sampled_from(["", "", "7", "-3000000000", "2024-02-29", "2023-02-29", "x" * 51]) | st.text(' "a1-\r;', max_size=3)
+BORDERLINE_FIELDS = ["", "", "7", "-3000000000", "2024-02-29", "2023-02-29", "x" * 51]
+FIELDS = st.sampled_from(BORDERLINE_FIELDS) | st.text(' "a1-\r;', max_size=3)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)

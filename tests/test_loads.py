@@ -18,7 +18,7 @@ from smeltery.sources.deliveries import find_deliveries
 from smeltery.sources.schemas import BRONZE, CATEGORIES, DIM_PRODUCTS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES, SILVER
 from smeltery.sources.warehouse import Warehouse
 from smeltery.specs import sql_for
-from tests.support import SOUND_LINES, assert_matches_sql, bag, data_folder, deliver, failing
+from tests.support import SOUND_LINES, assert_matches_sql, bag, deliver, failing
 
 FIRST, SECOND = date(2024, 10, 31), date(2024, 11, 30)
 
@@ -63,11 +63,9 @@ def test_an_unreadable_file_fails_its_own_table_only(spark, warehouse, tmp_path)
     assert statuses(report) == ["loaded", "failed", "skipped", "skipped", "skipped", "skipped"]
 
 
-@pytest.mark.parametrize("tables", ["supplied", "odd", "empty"])
-def test_the_audit_trail_matches_its_statement(spark, odd_folder, empty_folder, tables):
-    folder = {"supplied": data_folder("sf0.001"), "odd": odd_folder, "empty": empty_folder}[tables]
-    audit = load_audit(spark, folder)
-    assert_matches_sql(audit.drop("error", "duration_ms"), sql_for("bronze_load_outcomes"), folder)
+def test_the_audit_trail_matches_its_statement(spark, any_folder):
+    audit = load_audit(spark, any_folder)
+    assert_matches_sql(audit.drop("error", "duration_ms"), sql_for("bronze_load_outcomes"), any_folder)
     assert all(row.duration_ms >= 0 and (row.error is not None) == (row.status == "failed") for row in audit.collect())
 
 

@@ -64,7 +64,8 @@ def test_counting_up_covers_each_number_once(spark, any_size):
 def test_quantiles_are_exact(any_size, rows):
     counts = rows.groupBy("key", (F.col("place") % 11).alias("days")).count()
     percents = (1, 50, 95, 100)
-    found = cumulative_counts(counts, ["key"], "days").groupBy("key").agg(*[value_at_percent("days", p) for p in percents])
+    values = [value_at_percent("days", percent) for percent in percents]
+    found = cumulative_counts(counts, ["key"], "days").groupBy("key").agg(*values)
     for key, *quantiles in found.collect():
         days = sorted(place % 11 for group, place, _ in ROWS if group == key)
         assert quantiles == [days[math.ceil(len(days) * percent / 100) - 1] for percent in percents]
