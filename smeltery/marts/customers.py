@@ -11,8 +11,8 @@ from smeltery.functions.measures import total
 from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.quantiles import rank_scores
 from smeltery.operators.sketches import distinct_sketches, merged_distinct_count
-from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
-from smeltery.runtime import materialize, side_by_side
+from smeltery.plans.layers import CUSTOMER, DEFAULT_AS_OF, open_layers
+from smeltery.runtime import materialize
 from smeltery.sources.schemas import SALES
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
@@ -23,18 +23,13 @@ def demographic_cube(spark: SparkSession, folder: str) -> DataFrame:
     ``totalled`` adds 4 where all countries are summed, 2 for all genders and 1 for all marital statuses.
     """
     groups = ["country", "gender", "marital_status"]
-    layers = open_layers(spark, folder)
-    link = layers.customer_link
-    sales, customers = side_by_side(
-        spark, layers.sales_per_customer, lambda: layers.customers(link, "customer_id", *groups)
-    )
-    # Reducing to customers first means that the join and the cube handle those, not the sales lines.
-    totals = sales.agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("amount"))
-    described = totals.join(customers.select(link, F.col("customer_id").alias("buyer"), *groups), link, "left")
-    cube = described.cube(*groups).agg(
+    # Reducing to customers first means that the cube multiplies those, not the sales lines.
+    measures = [F.count("*").alias("lines"), F.sum("sales_amount").alias("amount")]
+    per_customer = open_layers(spark, folder).totals_per(CUSTOMER, ["customer_id", *groups], measures)
+    cube = per_customer.cube(*groups).agg(
         F.grouping_id().cast("int").alias("totalled"),
         total("lines").alias("line_count"),
-        F.count_distinct("buyer").alias("buyers"),
+        F.count_distinct("customer_id").alias("buyers"),
         total("amount").alias("revenue"),
     )
     return cube.select("totalled", *groups, "line_count", "buyers", "revenue")
@@ -44,26 +39,22 @@ def customer_report(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store a gold mart with the lifetime orders, revenue and first and last purchase of every customer."""
-    layers = open_layers(spark, folder, as_of)
-    sales, customers = side_by_side(
-        spark,
-        lambda: layers.sales_per_customer(product=["product_key"]),
-        lambda: layers.customers("customer_key", "customer_id", "country"),
-    )
-    lifetime = sales.agg(
-        F.count_distinct(match_key("order_number")).alias("order_count"),
-        F.count_distinct("product_key").alias("products"),
-        F.sum("quantity").alias("units"),
-        F.sum("sales_amount").alias("revenue"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-    )
-    report = (
-        customers.join(lifetime, layers.customer_link, "left")
-        .select(*customers.columns, *lifetime.columns[1:])
-        .fillna(0, ["order_count", "products", "units", "revenue"])
-        .withColumn("average_order", F.try_divide("revenue", "order_count"))
+    lifetime = open_layers(spark, folder, as_of).totals_per(
+        CUSTOMER,
+        ["customer_key", "customer_id", "country"],
+        [
+            F.count_distinct(match_key("order_number")).alias("order_count"),
+            F.count_distinct("product_key").alias("products"),
+            F.sum("quantity").alias("units"),
+            F.sum("sales_amount").alias("revenue"),
+            F.min("order_date").alias("first_order"),
+            F.max("order_date").alias("last_order"),
+        ],
+        from_other_side=["product_key"],
+        whole_dimension=True,
     )
+    counted = lifetime.fillna(0, ["order_count", "products", "units", "revenue"])
+    report = counted.withColumn("average_order", F.try_divide("revenue", "order_count"))
     return full_refresh(report, Warehouse(spark, target).table("gold", "customer_report"))
 
 

@@ -7,30 +7,30 @@ from smeltery.functions.keys import match_key
 from smeltery.functions.measures import total
 from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.ordered import running_totals, top_per_group
-from smeltery.plans.layers import open_layers
-from smeltery.runtime import materialize
+from smeltery.plans.layers import PRODUCT, open_layers
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
 # A product is in a class while the products before it hold less than this percentage of all revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
+def _units_and_revenue() -> list[Column]:
+    return [total("quantity").alias("units"), total("sales_amount").alias("revenue")]
+
+
 def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Total the sales from subcategory up to the grand total, with each row's share of all revenue."""
+    """Total the sales from subcategory up to the grand total, with each row's share of all revenue.
+
+    ``level`` tells a subtotal from the sales whose category or subcategory is really null.
+    """
     hierarchy = ["category", "subcategory"]
-    facts = open_layers(spark, folder).sales_with(product=["product_key", *hierarchy])
-    # A product has one place in the hierarchy, so counting products needs no distinct count above this.
-    per_product = materialize(
-        facts.groupBy("product_key", *hierarchy).agg(
-            F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue")
-        )
-    )
+    measures = [F.count("*").alias("line_count"), *_units_and_revenue()]
+    per_product = open_layers(spark, folder).totals_per(PRODUCT, ["product_key", *hierarchy], measures)
     level = F.when(F.grouping("category") == 1, "total").when(F.grouping("subcategory") == 1, "category")
     totals = per_product.rollup(*hierarchy).agg(
         level.otherwise("subcategory").alias("level"),
-        total("lines").alias("line_count"),
-        total("units").alias("units"),
-        total("revenue").alias("revenue"),
+        *[total(name).alias(name) for name in ("line_count", "units", "revenue")],
+        # A product has one place in the hierarchy, so it needs no distinct count.
         F.count("product_key").alias("products"),
     )
     share = F.try_divide("revenue", per_product.agg(F.sum("revenue")).scalar()).alias("revenue_share")
@@ -38,40 +38,34 @@ def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
-    """List the best-selling products of each category and year."""
-    layers = open_layers(spark, folder)
-    facts = drop_null_keys(layers.sales_with(product=["product_key"]), ["product_key", "order_date"])
-    yearly = facts.groupBy(F.year("order_date").alias("order_year"), "product_key").agg(
-        total("sales_amount").alias("revenue"), total("quantity").alias("units")
-    )
-    described = yearly.join(layers.dim_products, "product_key")
-    best = top_per_group(described, "place", ["order_year", "category"], [F.desc("revenue"), "product_key"], places)
-    return best.select(
-        "order_year", "category", "place", "product_key", "product_number", "product_name", "revenue", "units"
+    """List the products with the most revenue in each category and year."""
+    described = ["product_key", "product_number", "product_name"]
+    yearly = open_layers(spark, folder).totals_per(
+        PRODUCT, [*described, "category"], _units_and_revenue(), by=[F.year("order_date").alias("order_year")]
     )
+    groups = ["order_year", "category"]
+    known = drop_null_keys(yearly, ["product_key", "order_year"])
+    best = top_per_group(known, "place", groups, [F.desc("revenue"), "product_key"], places)
+    return best.select(*groups, "place", *described, "revenue", "units")
 
 
 def product_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a gold mart with the lifetime orders, buyers, revenue and first and last sale of every product."""
-    layers = open_layers(spark, folder)
-    lifetime = (
-        drop_null_keys(layers.sales_with(customer=["customer_id"], product=["product_key"]), ["product_key"])
-        .groupBy("product_key")
-        .agg(
+    lifetime = open_layers(spark, folder).totals_per(
+        PRODUCT,
+        ["product_key", "product_number", "product_name", "category"],
+        [
             F.count_distinct(match_key("order_number")).alias("order_count"),
             F.count_distinct("customer_id").alias("buyers"),
-            F.sum("quantity").alias("units"),
-            F.sum("sales_amount").alias("revenue"),
+            *_units_and_revenue(),
             F.min("order_date").alias("first_sale"),
             F.max("order_date").alias("last_sale"),
-        )
-    )
-    report = (
-        layers.products("product_key", "product_number", "product_name", "category")
-        .join(lifetime, "product_key", "left")
-        .fillna(0, ["order_count", "buyers", "units", "revenue"])
-        .withColumn("average_price", F.try_divide("revenue", "units"))
+        ],
+        from_other_side=["customer_id"],
+        whole_dimension=True,
     )
+    counted = lifetime.fillna(0, ["order_count", "buyers", "units", "revenue"])
+    report = counted.withColumn("average_price", F.try_divide("revenue", "units"))
     return full_refresh(report, Warehouse(spark, target).table("gold", "product_report"))
 
 
@@ -83,13 +77,13 @@ def _abc_class() -> Column:
 
 
 def product_abc(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank all current products by revenue, and class them by their share of the cumulative total."""
-    layers = open_layers(spark, folder)
-    facts = layers.sales_with(product=["product_key"]).where(F.col("sales_amount") > 0)
-    sold = facts.groupBy("product_key").agg(F.sum("sales_amount").alias("revenue"))
-    products = layers.dim_products.select("product_key", "product_number")
+    """Rank all current products by their positive amounts, and class them by their share of the running total."""
+    revenue = F.sum(F.when(F.col("sales_amount") > 0, F.col("sales_amount"))).alias("revenue")
+    products = open_layers(spark, folder).totals_per(
+        PRODUCT, ["product_key", "product_number"], [revenue], whole_dimension=True
+    )
     ranked = running_totals(
-        products.join(sold, "product_key", "left").fillna(0, "revenue"),
+        products.fillna(0, "revenue"),
         keys=[],
         order=[F.desc("revenue"), "product_key"],
         running={"place": F.lit(1), "running_revenue": "revenue"},

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import ColumnOrName, as_column, faults
 from smeltery.functions.keys import comparable
+from smeltery.functions.measures import total
 from smeltery.operators.cleanse import labelled, union_all
 from smeltery.operators.history import newest_first
 from smeltery.operators.joins import Lookup, flag_unmatched
@@ -106,26 +107,29 @@ def duplicate_rows(
     return ranked.where(_repeats_or_is_null("_rows", keys)).drop("_rows")
 
 
-def flag_orphans(
-    child: DataFrame, flag: str, parent: Lookup, null_aware: bool = True, exact: bool = False
-) -> DataFrame:
-    """Add a column ``flag`` that is true on the child rows whose key the parent lacks.
+def _is_surely_absent(parent: Lookup) -> Column:
+    """Test whether SQL's ``NOT IN`` holds for a key that matched nothing."""
+    parent_has_null = parent.table.agg(F.bool_or(F.isnull(parent.table_key))).scalar()
+    parent_is_empty = parent_has_null.isNull()
+    return parent_is_empty | (~parent_has_null & F.isnotnull(parent.key))
 
-    With ``null_aware`` this is SQL's ``NOT IN``: null means unknown, so a null child key is no orphan
+
+def orphan_rows(child: DataFrame, parent: Lookup, null_aware: bool = True, exact: bool = False) -> DataFrame:
+    """List the child rows whose key the parent lacks.
+
+    With ``null_aware`` this is SQL's ``NOT IN``: null means unknown, so a null child key is not reported
     and one null parent key hides every orphan, while an empty parent makes every row an orphan. Unlike
     ``NOT IN``, it does not force the parent to be broadcast. Otherwise null simply matches nothing.
     """
-    flagged = flag_unmatched(child, flag, parent, exact)
-    if not null_aware:
-        return flagged
-    parent_has_null = parent.table.agg(F.bool_or(F.isnull(parent.table_key))).scalar()
-    parent_is_empty = parent_has_null.isNull()
-    return flagged.withColumn(flag, F.col(flag) & (parent_is_empty | (~parent_has_null & F.isnotnull(parent.key))))
+    unmatched = flag_unmatched(child, "_orphan", parent, exact).where("_orphan").drop("_orphan")
+    return unmatched.where(_is_surely_absent(parent)) if null_aware else unmatched
 
 
-def orphan_rows(child: DataFrame, parent: Lookup, null_aware: bool = True, exact: bool = False) -> DataFrame:
-    """List the child rows whose key the parent lacks, by the rules of ``flag_orphans``."""
-    return flag_orphans(child, "_orphan", parent, null_aware, exact).where("_orphan").drop("_orphan")
+def orphan_keys(child: DataFrame, parent: Lookup, exact: bool = False) -> DataFrame:
+    """List the keys of the ``orphan_rows`` with their ``row_count``, shuffling only counts and never the rows."""
+    known = parent.table.select(comparable(parent.table, parent.table_key, exact).alias(parent.key)).distinct()
+    counts = _key_counts(child, [parent.key], "row_count", exact)
+    return counts.join(known, parent.key, "anti").where(_is_surely_absent(parent))
 
 
 def orphan_normalized_keys(child: DataFrame, cleaned_key: Column, parent: Lookup, null_aware: bool = True) -> DataFrame:
@@ -147,13 +151,13 @@ def reconcile_sources(rows: DataFrame, columns: Sequence[str], resolved: ColumnO
 
 
 class Rule(NamedTuple):
-    """An assertion that none of ``rows`` passes the test ``offends``, or without a test, that there are none."""
+    """An assertion. Each of ``rows`` is one violation, unless ``violations`` gives a test or a count for it."""
 
     table_name: str
     rule: str
     column_name: str
     rows: DataFrame
-    offends: Column | None = None
+    violations: Column | None = None
 
 
 def quality_report(rules: Sequence[Rule]) -> DataFrame:
@@ -167,7 +171,7 @@ def quality_report(rules: Sequence[Rule]) -> DataFrame:
 
 def _finding(rule: Rule) -> Column:
     names = [F.lit(getattr(rule, name)).alias(name) for name in ("table_name", "rule", "column_name")]
-    violations = F.count("*") if rule.offends is None else F.count_if(rule.offends)
+    violations = F.count("*") if rule.violations is None else total(rule.violations.cast("bigint"))
     return F.struct(*names, violations.alias("violations"))
 
 

@@ -82,7 +82,8 @@ def join_as_of(
     same start date, the greatest by the other columns wins.
 
     A long history is searched like a tree: one join picks a page of periods and the next looks inside
-    that page, so the work per row grows with the logarithm of the number of versions.
+    that page, so the work per row grows with the logarithm of the number of versions. A row stays on the
+    first page unless a later one covers it, so only the few long histories take part in the upper joins.
     """
     attributes = [name for name in versions.columns if name not in (version_key, start)]
     keyed_versions = versions.select(comparable(versions, version_key, exact).alias("_key"), start, *attributes)
@@ -94,10 +95,12 @@ def join_as_of(
 
     keyed = rows.withColumns({"_key": comparable(rows, key, exact), "_parent": F.lit(0)})
     for shift in reversed(range(PAGE_BITS, last_place.bit_length(), PAGE_BITS)):
-        pages = periods.groupBy("_key", F.shiftright("_page", shift).alias("_page")).agg(
-            F.min(start).alias("_from"), F.max_by("_until", start).alias("_until")
+        later_pages = (
+            periods.where(F.col("_page") >= 2**shift)
+            .groupBy("_key", F.shiftright("_page", shift).alias("_page"))
+            .agg(F.min(start).alias("_from"), F.max_by("_until", start).alias("_until"))
         )
-        keyed = _descend(keyed, pages, covers("_from")).drop("_from")
+        keyed = _descend(keyed, materialize(later_pages), covers("_from")).drop("_from")
     return _descend(keyed, periods, covers(start)).drop("_key", "_parent")
 
 
@@ -113,4 +116,4 @@ def _descend(rows: DataFrame, pages: DataFrame, covers: Column) -> DataFrame:
     """Move each row from its ``_parent`` page to the child page that covers its date."""
     children = pages.withColumn("_parent", F.shiftright("_page", PAGE_BITS))
     found = balanced_join(rows, children, ["_key", "_parent"], "left", covers)
-    return found.withColumn("_parent", F.col("_page")).drop("_page", "_until")
+    return found.withColumn("_parent", F.zeroifnull("_page")).drop("_page", "_until")

@@ -7,6 +7,7 @@ range slices, calculate inside each slice, and pass one summary row per slice on
 ``keys`` are columns or expressions; null is a key like any other. ``order`` lists sort expressions.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -52,7 +53,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[ColumnOrName], start
     size = {number: count for number, _, count in extents}
     starts = accumulate((size.get(number, 0) for number in range(max(size, default=0))), initial=start)
     shifts = [first_number - first_place.get(number, 0) for number, first_number in enumerate(starts)]
-    shift = F.get(F.lit(shifts).cast("array<bigint>"), "_slice")
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_slice")
     return slices.select((F.col("_place") + shift).alias(name), *rows.columns)
 
 

@@ -6,14 +6,15 @@ on demand, and only as far as a job needs them.
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from smeltery.functions.keys import comparable
 from smeltery.operators.checks import join_fanout
 from smeltery.operators.cleanse import drop_null_keys
-from smeltery.operators.joins import Lookup, enrich_master, lookup_join
+from smeltery.operators.joins import Lookup, balanced_join, enrich_master
 from smeltery.operators.ordered import count_up
 from smeltery.plans import dimensional
 from smeltery.plans.cleansing import to_silver
@@ -31,12 +32,21 @@ DEFAULT_AS_OF = datetime(2025, 1, 1)
 TableReader = Callable[[str], DataFrame]
 
 
+class Side(NamedTuple):
+    """One side of the star, named by the keys that lead from a cleaned sales line to its dimension."""
+
+    sales_key: str
+    business_key: str
+    surrogate_key: str
+
+
+CUSTOMER = Side("sls_cust_id", "customer_id", "customer_key")
+PRODUCT = Side("sls_prd_key", "product_number", "product_key")
+
+
 class Layers:
     """The three layers, with gold derived on demand. ``bronze`` and ``silver`` take a source table's name."""
 
-    # The column on which ``sales_per_customer`` is joined to the customer dimension.
-    customer_link = "customer_id"
-
     def __init__(self, spark: SparkSession, as_of: datetime, bronze: TableReader, silver: TableReader | None = None):
         self.spark = spark
         self.as_of = as_of
@@ -78,66 +88,86 @@ class Layers:
         )
         return Star(customers, products, dimensional.fact_rows(sales, products, customers))
 
-    def customers(self, *columns: str) -> DataFrame:
-        """Give columns of the customer dimension, which is numbered only if its surrogate key is among them."""
-        wanted = list(dict.fromkeys(columns))
-        if "customer_key" in wanted:
-            return self.dim_customers.select(*wanted)
-        return materialize(self.customer_rows.select(*wanted))
-
-    def products(self, *columns: str) -> DataFrame:
-        """Give columns of the product dimension, which is numbered only if its surrogate key is among them."""
-        wanted = list(dict.fromkeys(columns))
-        if "product_key" in wanted:
-            return self.dim_products.select(*wanted)
-        return materialize(self.product_rows.select(*wanted))
-
     def sales_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
         """Give one row per fact row: its order number, dates and measures, and chosen dimension columns."""
-        sales, *lookups = side_by_side(
-            self.spark,
-            lambda: self.silver(SALES),
-            lambda: _lookup(self.products, "sls_prd_key", "product_number", product),
-            lambda: _lookup(self.customers, "sls_cust_id", "customer_id", customer),
-        )
-        facts = enrich_master(sales, lookups).withColumnsRenamed(SALES_NAMES)
+        facts = self._sales_joined_to({CUSTOMER: customer, PRODUCT: product})
         return facts.select(*SALES_NAMES.values(), *customer, *product)
 
-    def sales_per_customer(self, product: Sequence[str] = ()) -> GroupedData:
-        """Group the sales by ``customer_link``, so that they are totalled before they meet the large dimension."""
-        sales = lookup_join(self.silver(SALES), _lookup(self.products, "sls_prd_key", "product_number", product))
-        return sales.withColumnsRenamed(SALES_NAMES).groupBy(F.col("sls_cust_id").alias(self.customer_link))
-
-
-def _lookup(dimension: Callable[..., DataFrame], key: str, business_key: str, attributes: Sequence[str]) -> Lookup:
-    """Describe the join of sales lines to a dimension by business key.
-
-    A dimension that adds no column matters only where a repeated key multiplies lines. A large one is cut down
-    to those keys, which usually spares the sales a shuffle.
-    """
-    rows = dimension(business_key, *attributes)
-    if not attributes and not is_small(rows):
-        rows = materialize(count_up(join_fanout(rows, [business_key]), "_copy", "duplicates").select(business_key))
-    return attribute_lookup(rows, key, business_key, attributes)
+    def totals_per(
+        self,
+        side: Side,
+        attributes: Sequence[str],
+        measures: Sequence[Column],
+        by: Sequence[Column] = (),
+        from_other_side: Sequence[str] = (),
+        whole_dimension: bool = False,
+    ) -> DataFrame:
+        """Aggregate the fact per row of one dimension, and per ``by``, and put that row's ``attributes`` in front.
+
+        The sales are totalled first, so that only the totals are joined to the dimension. Besides the sales
+        columns, ``measures`` may use the other dimension's columns named in ``from_other_side``. Sales that reach
+        no dimension row are kept, with null attributes. With ``whole_dimension``, the dimension rows without
+        sales are kept instead, with null measures.
+        """
+
+        def totals() -> DataFrame:
+            sales = self._sales_joined_to({PRODUCT if side == CUSTOMER else CUSTOMER: from_other_side})
+            link = comparable(sales, self._link(side)[0]).alias("_link")
+            return materialize(sales.groupBy(link, *by).agg(*measures))
+
+        def dimension() -> DataFrame:
+            key = self._link(side)[1]
+            rows = self._dimension(side, [key, *attributes])
+            return rows.select(comparable(rows, key).alias("_link"), *attributes)
+
+        sold, described = side_by_side(self.spark, totals, dimension)
+        kept, added = (described, sold) if whole_dimension else (sold, described)
+        return balanced_join(kept, added, ["_link"], "left").select(*attributes, *sold.columns[1:])
+
+    def _link(self, side: Side) -> tuple[str, str]:
+        """Name the columns of the sales and of a dimension on which the two are joined."""
+        return side.sales_key, side.business_key
+
+    def _dimension(self, side: Side, columns: Sequence[str]) -> DataFrame:
+        """Give columns of a dimension, which is numbered only if its surrogate key is among them."""
+        if side.surrogate_key in columns:
+            return self.dim_customers if side == CUSTOMER else self.dim_products
+        rows = self.customer_rows if side == CUSTOMER else self.product_rows
+        return materialize(rows.select(*dict.fromkeys(columns)))
+
+    def _lookup(self, side: Side, attributes: Sequence[str]) -> Lookup:
+        """Describe the join of sales lines to a dimension by business key.
+
+        A dimension that adds no column matters only where a repeated key multiplies lines. A large one is cut down
+        to those keys, which usually spares the sales a shuffle.
+        """
+        key = side.business_key
+        rows = self._dimension(side, [key, *attributes])
+        if not attributes and not is_small(rows):
+            rows = materialize(count_up(join_fanout(rows, [key]), "_copy", "duplicates").select(key))
+        return attribute_lookup(rows, side.sales_key, key, attributes)
+
+    def _sales_joined_to(self, wanted: dict[Side, Sequence[str]]) -> DataFrame:
+        preparations = [partial(self._lookup, side, attributes) for side, attributes in wanted.items()]
+        sales, *lookups = side_by_side(self.spark, partial(self.silver, SALES), *preparations)
+        return enrich_master(sales, lookups).withColumnsRenamed(SALES_NAMES)
 
 
 class StoredLayers(Layers):
     """The three layers of a warehouse whose star has been published."""
 
-    customer_link = "customer_key"
-
     def __init__(self, warehouse: Warehouse, as_of: datetime, star: Star):
         super().__init__(warehouse.spark, as_of, stored(warehouse, "bronze"), stored(warehouse, "silver"))
         self.star = star
         self.dim_customers, self.dim_products = star.dim_customers, star.dim_products
-        self.customer_rows = star.dim_customers.drop("customer_key")
-        self.product_rows = star.dim_products.drop("product_key")
+        self.customer_rows = star.dim_customers.drop(CUSTOMER.surrogate_key)
+        self.product_rows = star.dim_products.drop(PRODUCT.surrogate_key)
 
-    def sales_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
-        return dimensional.read_through(self.star, customer, product).select(*SALES_NAMES.values(), *customer, *product)
+    def _link(self, side: Side) -> tuple[str, str]:
+        return side.surrogate_key, side.surrogate_key
 
-    def sales_per_customer(self, product: Sequence[str] = ()) -> GroupedData:
-        return self.sales_with([self.customer_link], product).groupBy(self.customer_link)
+    def _sales_joined_to(self, wanted: dict[Side, Sequence[str]]) -> DataFrame:
+        return dimensional.read_through(self.star, wanted.get(CUSTOMER, ()), wanted.get(PRODUCT, ()))
 
 
 def stored(warehouse: Warehouse, layer: str) -> TableReader:

@@ -52,18 +52,17 @@ def locations_of_unknown_customers(layers: Layers) -> DataFrame:
     return checks.orphan_normalized_keys(layers.bronze(LOCATIONS), remove_key_separator("cid"), customers)
 
 
-def _shared_rules(
-    layers: Layers, read: TableReader, sales: DataFrame, unpadded: dict[str, tuple[str, ...]]
-) -> list[Rule]:
-    products = read(PRODUCTS)
+def _shared_rules(layers: Layers, read: TableReader, unpadded: dict[str, tuple[str, ...]]) -> list[Rule]:
+    products, sales = read(PRODUCTS), read(SALES)
     ends_early = faults.comes_after_any("prd_start_dt", ["prd_end_dt"])
+    parents = {"orphan_sales_products": known_products(layers), "orphan_sales_customers": known_customers(layers)}
     return [
         *(
             Rule(table, "key_violations", key, checks.key_violations(read(table), [key]))
             for table, key in PRIMARY_KEYS.items()
         ),
         *(
-            Rule(table, "check_whitespace", name, sales if table == SALES else read(table), faults.is_padded(name))
+            Rule(table, "check_whitespace", name, read(table), faults.is_padded(name))
             for table, names in unpadded.items()
             for name in names
         ),
@@ -71,23 +70,19 @@ def _shared_rules(
         Rule(PRODUCTS, "check_period_order", "prd_end_dt", products, ends_early),
         Rule(SALES, "check_date_sequence", ORDER_DATE, sales, faults.comes_after_any(ORDER_DATE, LATER_DATES)),
         Rule(SALES, "check_measures", "sls_sales", sales, faults.measures_disagree(*SALES_MEASURES)),
-        Rule(SALES, "orphan_sales_products", "sls_prd_key", sales, F.col("unknown_product")),
-        Rule(SALES, "orphan_sales_customers", "sls_cust_id", sales, F.col("unknown_customer")),
         Rule(DEMOGRAPHICS, "check_future_dates", "bdate", read(DEMOGRAPHICS), faults.is_future("bdate", layers.as_of)),
+        *(
+            Rule(SALES, name, parent.key, checks.orphan_keys(sales, parent), F.col("row_count"))
+            for name, parent in parents.items()
+        ),
     ]
 
 
-def _with_orphan_flags(sales: DataFrame, layers: Layers) -> DataFrame:
-    """Look both keys up beside the lines, so that all rules on the largest table share one scan."""
-    flagged = checks.flag_orphans(sales, "unknown_product", known_products(layers))
-    return checks.flag_orphans(flagged, "unknown_customer", known_customers(layers))
-
-
 def bronze_rules(layers: Layers) -> list[Rule]:
     """List the assertions on the raw tables. The three on unknown keys look those up in silver."""
-    sales = _with_orphan_flags(layers.bronze(SALES), layers)
+    sales = layers.bronze(SALES)
     return [
-        *_shared_rules(layers, layers.bronze, sales, UNPADDED_IN_BRONZE),
+        *_shared_rules(layers, layers.bronze, UNPADDED_IN_BRONZE),
         *(Rule(SALES, "check_int_dates", name, sales, faults.is_out_of_bounds(name)) for name in SALES_DATES),
         Rule(LOCATIONS, "orphan_locations", "cid", locations_of_unknown_customers(layers)),
     ]
@@ -95,7 +90,7 @@ def bronze_rules(layers: Layers) -> list[Rule]:
 
 def silver_rules(layers: Layers) -> list[Rule]:
     """List the assertions on the cleaned tables. Cleansing does not repair everything, so some may fail."""
-    return _shared_rules(layers, layers.silver, _with_orphan_flags(layers.silver(SALES), layers), UNPADDED_IN_SILVER)
+    return _shared_rules(layers, layers.silver, UNPADDED_IN_SILVER)
 
 
 def gold_rules(layers: Layers) -> list[Rule]:

@@ -24,6 +24,7 @@ def keys(spark, values, kind="int"):
 def test_orphans_follow_not_in(spark, any_size, parent, orphans, plain_orphans):
     child, lookup = keys(spark, [1, 2, None]), Lookup(keys(spark, parent), "key", "key")
     assert {row.key for row in checks.orphan_rows(child, lookup).collect()} == orphans
+    assert dict(checks.orphan_keys(child.union(child), lookup).collect()) == dict.fromkeys(orphans, 2)
     assert {row.key for row in checks.orphan_rows(child, lookup, null_aware=False).collect()} == plain_orphans
 
 
