@@ -51,12 +51,17 @@ def register_table(spark: SparkSession, name: str, schema: StructType, folder: s
     """Point a name at a Parquet folder. An older definition with other columns is replaced."""
     kind = _kind(spark, name)
     if kind == "EXTERNAL" and _is_defined_as(spark, name, schema):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+        relocate_table(spark, name, folder)
         return
     _release(spark, name, kind)
     spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {_literal(folder)}")
 
 
+def relocate_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Point a registered table at another folder with the same columns."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+
+
 def register_partitions(
     spark: SparkSession, name: str, schema: StructType, folder: str, column: str, partitions: Partitions
 ) -> None:

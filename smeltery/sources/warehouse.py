@@ -44,10 +44,9 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
-    def only_adds_to(self, earlier: "Version") -> bool:
-        """Tell whether this version has the columns and all the partitions of an earlier one."""
-        same_layout = (self.schema_json, self.partition_by) == (earlier.schema_json, earlier.partition_by)
-        return same_layout and earlier.folders.items() <= self.folders.items()
+    def has_layout_of(self, other: "Version") -> bool:
+        """Tell whether two versions have the same columns and partitioning."""
+        return (self.schema_json, self.partition_by) == (other.schema_json, other.partition_by)
 
 
 def _partition_names(values: Collection[Any]) -> set[str]:
@@ -189,13 +188,16 @@ class Table:
         if version == known:
             return
         catalog.create_namespace(self.spark, self.namespace, self._layer_folder)
-        column = version.partition_by
-        if column is None:
-            catalog.register_table(self.spark, self.name, version.schema, self._paths(version)[WHOLE_TABLE])
-        elif known and version.only_adds_to(known):
+        column, paths = version.partition_by, self._paths(version)
+        is_defined = known is not None and version.has_layout_of(known)
+        if column is None and is_defined:
+            catalog.relocate_table(self.spark, self.name, paths[WHOLE_TABLE])
+        elif column is None:
+            catalog.register_table(self.spark, self.name, version.schema, paths[WHOLE_TABLE])
+        elif is_defined and known.folders.items() <= version.folders.items():
             catalog.add_partitions(self.spark, self.name, column, self._paths(version, without=known.folders))
         else:
-            catalog.register_partitions(self.spark, self.name, version.schema, self._data, column, self._paths(version))
+            catalog.register_partitions(self.spark, self.name, version.schema, self._data, column, paths)
         self._registered = version
 
     def unused_folders(self, keep: Collection[int] = ()) -> list[str]:

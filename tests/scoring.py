@@ -3,16 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from smeltery.specs import with_dependencies
-from tests.support import connect
-
-PURCHASES = with_dependencies("""
--- uses: silver_sales
-SELECT DISTINCT sls_cust_id AS customer_id, upper(rtrim(sls_prd_key, ' ')) AS product_number,
-    sls_order_dt < DATE '2024-07-01' AS is_past
-FROM silver_sales
-WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL AND sls_prd_key IS NOT NULL
-""")
+from tests.support import fetch
 
 
 def segment_scores(buyers: pd.DataFrame) -> tuple[float, float]:
@@ -40,16 +31,9 @@ def line_accuracies(products: pd.DataFrame) -> tuple[float, float]:
 
 def forecast_errors(days: pd.DataFrame, folder: str) -> tuple[float, float]:
     """Return the mean absolute error of the forecast, and of each line's daily mean over the training span."""
-    with connect(folder) as connection:
-        daily_means = connection.sql(with_dependencies("""
--- uses: sales_star
-SELECT product_line,
-    count(DISTINCT (order_date, upper(rtrim(order_number, ' ')))) / (DATE '2024-10-01' - DATE '2021-01-01')
-FROM sales_star
-WHERE order_date BETWEEN DATE '2021-01-01' AND DATE '2024-09-30' AND order_number IS NOT NULL
-GROUP BY ALL
-""")).fetchall()
-    forecasts = (days["forecast_orders"], days["product_line"].map(dict(daily_means)))
+    history = pd.DataFrame(fetch(folder, "daily_orders"), columns=["line", "day", "orders"])
+    daily_means = history[history["day"] < days["order_date"].min()].groupby("line")["orders"].mean()
+    forecasts = (days["forecast_orders"], days["product_line"].map(daily_means))
     return tuple((forecast - days["actual_orders"]).abs().mean() for forecast in forecasts)
 
 
@@ -57,9 +41,8 @@ def purchase_history(folder: str) -> tuple[dict[int, set[str]], dict[int, set[st
     """Return each customer's products before the cut-off, and the ones new to them that they bought after it."""
     past: dict[int, set[str]] = {}
     later: dict[int, set[str]] = {}
-    with connect(folder) as connection:
-        for customer, product, is_past in connection.sql(PURCHASES).fetchall():
-            (past if is_past else later).setdefault(customer, set()).add(product)
+    for customer, product, is_past in fetch(folder, "purchases"):
+        (past if is_past else later).setdefault(customer, set()).add(product)
     new = {customer: later[customer] - past[customer] for customer in past.keys() & later.keys()}
     return past, {customer: products for customer, products in new.items() if products}
 

@@ -1,9 +1,9 @@
 """The models beat their baselines on held-out data, never learn from it, and cope with odd and empty tables."""
 
+import math
 import random
 from datetime import date, timedelta
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,13 +59,7 @@ def test_every_buyer_gets_a_segment(spark, small_folder):
 
 
 def test_every_later_order_gets_a_probability(spark, small_folder):
-    lines = {}
-    for order, *days in fetch(small_folder, "silver_sales", "upper(rtrim(sls_ord_num, ' ')), COLUMNS('_dt$')"):
-        if order is not None and all(days):
-            lines.setdefault(order, []).append(days)
-    cut_off = date(2021, 1, 1)
-    dated = {order: tuple(zip(*days, strict=True)) for order, days in lines.items()}
-    expected = [(order, min(placed), max(shipped) > min(due)) for order, (placed, shipped, due) in dated.items()]
+    cut_off, expected = date(2021, 1, 1), fetch(small_folder, "order_outcomes")
     scored = late_shipments.late_shipment_model(spark, small_folder, scored_from=cut_off).collect()
     assert bag(row[:3] for row in scored) == bag(order for order in expected if order[1] >= cut_off)
     assert all(0 <= row.late_probability <= 1 for row in scored)
@@ -79,9 +73,10 @@ def test_every_product_gets_a_known_line(spark, small_folder):
 
 
 def test_every_day_gets_a_finite_forecast(spark, small_folder):
-    days = as_pandas(forecast.order_forecast(spark, small_folder))
-    assert (days.groupby("product_line").size() == 92).all()
-    assert np.isfinite(days["forecast_orders"]).all() and (days["forecast_orders"] >= 0).all()
+    days = forecast.order_forecast(spark, small_folder).collect()
+    expected = [day for day in fetch(small_folder, "daily_orders") if day[1] >= forecast.FORECAST_FROM]
+    assert bag(row[:3] for row in days) == bag(expected)
+    assert all(0 <= row.forecast_orders < math.inf for row in days)
 
 
 @pytest.mark.parametrize("count", [1, 10])
