@@ -1,4 +1,4 @@
-"""Recommending products that a customer has not bought yet, by an item-to-item neighbourhood model.
+"""Recommending products that a customer has not bought yet, by an item-to-item model.
 
 A product scores by how often it is ordered together with what the customer already has, plus its general
 popularity (Deshpande and Karypis, 2004). Every product that can reach a customer's list under that score is
@@ -21,9 +21,9 @@ from smeltery.sources.schemas import SALES
 
 TRAINED_BEFORE = date(2024, 7, 1)
 
-# The model keeps each product's closest companions, if they share enough orders to be more than chance.
-NEIGHBOURS = 8
+# One product suggests another if they share enough orders, in all and per buyer of the first, to be more than chance.
 MIN_SHARED_ORDERS = 3
+MIN_ORDERS_PER_BUYER = 0.05
 
 
 def _catalogue(owned: DataFrame) -> DataFrame:
@@ -32,13 +32,14 @@ def _catalogue(owned: DataFrame) -> DataFrame:
     return number_rows(buyers, "rank", [F.desc("buyers"), "item"])
 
 
-def _neighbours(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Give each product its closest companions, scored by shared orders per buyer of the product."""
+def _rules(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Give each product all companions that are strong enough, scored by shared orders per buyer of the product."""
     directed = pairs.toDF("item", "companion", "support").unionByName(pairs.toDF("companion", "item", "support"))
-    closest = top_per_group(directed, "place", ["item"], [F.desc("support"), "companion"], NEIGHBOURS)
+    score = F.col("support") / F.col("buyers")
+    strong = balanced_join(directed, catalogue.drop("rank"), ["item"], condition=score >= MIN_ORDERS_PER_BUYER)
     companions = catalogue.select(F.col("item").alias("companion"), F.col("rank").alias("suggested"))
-    ranked = balanced_join(closest, companions, ["companion"]).join(catalogue, "item")
-    return materialize(ranked.select("item", "suggested", (F.col("support") / F.col("buyers")).alias("score")))
+    ranked = balanced_join(strong, companions, ["companion"], key_source=directed)
+    return materialize(ranked.select("item", "suggested", score.alias("score")))
 
 
 def _popular(owned_ranks: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
@@ -65,7 +66,7 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     (owned, catalogue, general_votes), pairs = side_by_side(
         purchases.sparkSession, holdings, lambda: order_baskets(purchases).frequent_sets(MIN_SHARED_ORDERS, 2)[2]
     )
-    related = balanced_join(owned, _neighbours(pairs, catalogue), ["item"])
+    related = balanced_join(owned, _rules(pairs, catalogue), ["item"])
     votes = union_all([related.select("customer_id", F.col("suggested").alias("rank"), "score"), general_votes])
     scores = votes.groupBy("customer_id", "rank").agg(F.sum("score").alias("score")).where(F.col("score") > 0)
     best = top_per_group(scores, "place", ["customer_id"], [F.desc("score"), "rank"], count)

@@ -98,17 +98,24 @@ def load_deliveries(
     return [load.run() for load in loads]
 
 
+def held_deliveries(warehouse: Warehouse) -> dict[str, date | None]:
+    """Return the date of the delivery that each bronze table holds."""
+    noted = {name: warehouse.table("bronze", name).notes().get("delivery_date") for name in BRONZE}
+    return {name: date.fromisoformat(day) if day else None for name, day in noted.items()}
+
+
+def not_superseded(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Delivery]:
+    """Leave out the deliveries that are older than what every bronze table already holds."""
+    oldest_held = min(day or date.min for day in held_deliveries(warehouse).values())
+    return [delivery for delivery in deliveries if delivery.delivery_date >= oldest_held]
+
+
 def describe_bronze(warehouse: Warehouse) -> DataFrame:
     """Describe every stored bronze column: the delivery it holds, and its rows, nulls and distinct values."""
-    tables = {name: warehouse.table("bronze", name) for name in BRONZE}
-    held = {name: table.notes().get("delivery_date") for name, table in tables.items()}
-    deliveries = literal_rows(
-        warehouse.spark,
-        [(name, day and date.fromisoformat(day)) for name, day in held.items()],
-        "table_name string, held_delivery date",
-    )
+    held = held_deliveries(warehouse).items()
+    deliveries = literal_rows(warehouse.spark, held, "table_name string, held_delivery date")
     return (
-        column_profile({name: table.read() for name, table in tables.items()})
+        column_profile({name: warehouse.table("bronze", name).read() for name in BRONZE})
         .join(deliveries, "table_name")
         .select("table_name", "column_name", "held_delivery", "row_count", "null_count", "distinct_count")
     )

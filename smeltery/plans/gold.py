@@ -10,7 +10,7 @@ from smeltery.plans.layers import DEFAULT_AS_OF, Layers, open_layers
 from smeltery.plans.publishing import gold_table, publish_gold_view
 from smeltery.runtime import side_by_side
 from smeltery.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SALES
-from smeltery.sources.warehouse import Version, Warehouse, full_refresh
+from smeltery.sources.warehouse import Version, Warehouse, clustered, full_refresh
 
 STAR_CUSTOMER_COLUMNS = ("customer_id", "gender", "birthdate", "country", "marital_status")
 STAR_PRODUCT_COLUMNS = ("product_number", "product_name", "category", "subcategory", "product_line", "cost")
@@ -31,8 +31,11 @@ def publish_dimension(warehouse: Warehouse, name: str, rows: DataFrame) -> DataF
     return table.read(_publish(warehouse, name, table.stage(rows)))
 
 
-def publish_star(warehouse: Warehouse, layers: Layers) -> Star:
-    """Rebuild both dimensions and the fact. Nothing is published until all three are written."""
+def publish_star(warehouse: Warehouse, layers: Layers, by_day: bool = False) -> Star:
+    """Rebuild both dimensions and the fact. Nothing is published until all three are written.
+
+    ``by_day`` partitions the fact by order date. That costs a shuffle, and lets queries on a period skip the rest.
+    """
     customer_table, product_table, fact_table = (
         gold_table(warehouse, name) for name in (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
     )
@@ -43,7 +46,8 @@ def publish_star(warehouse: Warehouse, layers: Layers) -> Star:
         lambda: layers.silver(SALES),
     )
     customers, products = customer_table.read(staged_customers), product_table.read(staged_products)
-    staged_fact = fact_table.stage(fact_rows(sales, products, customers))
+    facts = fact_rows(sales, products, customers)
+    staged_fact = fact_table.stage(clustered(facts, "order_date"), "order_date") if by_day else fact_table.stage(facts)
     built_from = {
         DIM_CUSTOMERS: _publish(warehouse, DIM_CUSTOMERS, staged_customers).number,
         DIM_PRODUCTS: _publish(warehouse, DIM_PRODUCTS, staged_products).number,
@@ -73,15 +77,17 @@ def dim_dates(spark: SparkSession, folder: str, target: str | None = None) -> Da
 
 
 def fact_sales(
-    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF, by_day: bool = False
 ) -> DataFrame:
     """Publish the sales fact, together with the dimensions that its surrogate keys point to."""
-    return publish_star(Warehouse(spark, target), open_layers(spark, folder, as_of, up_to="silver")).fact_sales
+    layers = open_layers(spark, folder, as_of, up_to="silver")
+    return publish_star(Warehouse(spark, target), layers, by_day).fact_sales
 
 
 def sales_star(
-    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF, by_day: bool = False
 ) -> DataFrame:
     """Store the star and read it back: every sale with its customer and product attributes."""
-    star = publish_star(Warehouse(spark, target), open_layers(spark, folder, as_of, up_to="silver"))
+    layers = open_layers(spark, folder, as_of, up_to="silver")
+    star = publish_star(Warehouse(spark, target), layers, by_day)
     return read_through(star, STAR_CUSTOMER_COLUMNS, STAR_PRODUCT_COLUMNS)

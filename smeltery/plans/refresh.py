@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.cleanse import union_all
-from smeltery.plans.bronze import load_deliveries
+from smeltery.plans.bronze import load_deliveries, not_superseded
 from smeltery.plans.dimensional import Star, read_through
 from smeltery.plans.gold import publish_star
 from smeltery.plans.layers import DEFAULT_AS_OF, Layers, StoredLayers, stored
@@ -28,20 +28,20 @@ class Refresh:
     quality: DataFrame
 
 
-def refresh(warehouse: Warehouse, deliveries: Sequence[Delivery], as_of: datetime) -> Refresh:
-    """Load every layer from delivered files.
+def refresh(warehouse: Warehouse, deliveries: Sequence[Delivery], as_of: datetime, by_day: bool = False) -> Refresh:
+    """Load every layer from delivered files. Deliveries that an earlier refresh has superseded are not read again.
 
     A failed bronze load is audited and reported but does not stop the later layers, which use whatever
     bronze then holds. Failed assertions do not stop anything either.
     """
-    loads = load_deliveries(warehouse, deliveries)
+    loads = load_deliveries(warehouse, not_superseded(warehouse, deliveries))
     bronze, silver = stored(warehouse, "bronze"), stored(warehouse, "silver")
     loads.append(reload_silver(warehouse, bronze, as_of))
     cleaned = Layers(warehouse.spark, as_of, bronze, silver)
     # Some bronze assertions look keys up in silver, so even those wait until silver is loaded.
     star, *reports = side_by_side(
         warehouse.spark,
-        lambda: publish_star(warehouse, cleaned),
+        lambda: publish_star(warehouse, cleaned, by_day),
         lambda: store_report(warehouse, cleaned, "bronze"),
         lambda: store_report(warehouse, cleaned, "silver"),
     )
@@ -50,10 +50,10 @@ def refresh(warehouse: Warehouse, deliveries: Sequence[Delivery], as_of: datetim
 
 
 def warehouse_refresh(
-    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF, by_day: bool = False
 ) -> DataFrame:
     """Run the whole warehouse from delivered files, and return every sale with its main attributes."""
-    star = refresh(Warehouse(spark, target), find_deliveries(spark, folder), as_of).star
+    star = refresh(Warehouse(spark, target), find_deliveries(spark, folder), as_of, by_day).star
     customer = ["customer_key", "customer_id", "gender", "birthdate", "country"]
     product = ["product_key", "product_number", "category", "cost"]
     sale = ["order_number", "order_date", "sales_amount", "quantity", "price"]

@@ -32,7 +32,10 @@ Notes = Mapping[str, Any]
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each partition, and notes on how that state came about."""
+    """One state of a table: the folder of each partition, and notes on how that state came about.
+
+    A staged version has no ``number`` yet, unless it builds on the current version and must directly follow it.
+    """
 
     schema_json: str
     partition_by: str | None
@@ -134,7 +137,7 @@ class Table:
         staged = self.stage(conform(rows, current.schema), partition_by, current.notes | dict(notes or {}))
         dropped = _partition_names(emptied)
         kept = {value: folder for value, folder in current.folders.items() if value not in dropped}
-        return replace(staged, folders=kept | staged.folders)
+        return replace(staged, folders=kept | staged.folders, number=current.number + 1)
 
     def stage_share(self, writer: "Table", staged: Version, value: str, schema: StructType) -> Version:
         """Stage, as the whole table, one partition of an uncommitted write. One job can so fill several tables."""
@@ -149,6 +152,8 @@ class Table:
         """Make a staged version the current one, durably and under the table's catalog name."""
         current = self.version()
         version = replace(staged, number=current.number + 1 if current else 1)
+        if staged.number not in (0, version.number):
+            raise RuntimeError(f"{self.name} was changed by another writer while some of its partitions were staged")
         files.publish_text(self.spark, self._pointer(version.number), json.dumps(asdict(version)))
         self.register(version)
         return version

@@ -119,10 +119,10 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, warehouse):
     table, rows = warehouse.table("silver", "keyed"), spark.range(20_000)
     KeyedTable(table, "id").prepare(rows.schema, lambda: rows)
     assert table.notes()["buckets"] == FEWEST_BUCKETS
-    grown = KeyedTable(table, "id", bucket_bytes=3000)
-    grown.prepare(rows.schema)
+    outgrown = KeyedTable(table, "id", bucket_bytes=3000)
+    assert outgrown.locate(spark.range(7, 8)).rows().collect() == [(7,)]
     assert len(table.current().folders) == table.notes()["buckets"] >= 2 * FEWEST_BUCKETS
-    assert grown.locate(spark.range(7, 8)).rows().collect() == [(7,)]
+    assert outgrown.read().count() == 20_000
 
 
 def test_a_fingerprint_depends_on_rows_but_not_on_their_order(spark):

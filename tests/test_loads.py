@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from smeltery.plans.bronze import load_audit, load_bronze, load_deliveries, rejected_lines_table
+from smeltery.plans.bronze import load_audit, load_bronze, load_deliveries, not_superseded, rejected_lines_table
 from smeltery.plans.gold import publish_dimension, publish_star
 from smeltery.plans.layers import DEFAULT_AS_OF, Layers, open_layers
 from smeltery.plans.loads import LoadError, read_audit
@@ -18,7 +18,7 @@ from smeltery.sources.deliveries import find_deliveries
 from smeltery.sources.schemas import BRONZE, CATEGORIES, DIM_PRODUCTS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES, SILVER
 from smeltery.sources.warehouse import Warehouse
 from smeltery.specs import sql_for
-from tests.support import SOUND_LINES, assert_matches_sql, bag, deliver, failing
+from tests.support import SOUND_LINES, assert_matches_sql, bag, deliver, failing, plan_of
 
 FIRST, SECOND = date(2024, 10, 31), date(2024, 11, 30)
 
@@ -108,6 +108,22 @@ def test_a_refresh_publishes_every_layer_and_can_be_repeated(spark, warehouse, t
     assert read_audit(warehouse).count() == 24
 
 
+def test_superseded_deliveries_are_not_read_again(spark, warehouse, tmp_path):
+    for day in (FIRST, SECOND):
+        deliver(tmp_path / "landing", day, SOUND_LINES)
+    deliveries = find_deliveries(spark, str(tmp_path / "landing"))
+    assert not_superseded(warehouse, deliveries) == deliveries
+    load_deliveries(warehouse, deliveries)
+    assert not_superseded(warehouse, deliveries) == deliveries[1:]
+
+
+def test_a_fact_stored_by_day_has_the_same_rows_and_prunes_dates(spark, warehouse, odd_folder):
+    star = publish_star(warehouse, open_layers(spark, odd_folder), by_day=True)
+    for fact in (star.fact_sales, spark.table("gold.fact_sales")):
+        assert_matches_sql(fact, sql_for("fact_sales"), odd_folder)
+    assert "PartitionFilters: [isnotnull(order_date" in plan_of(fact.where("order_date = DATE '2024-02-29'"))
+
+
 def test_a_failed_fact_publishes_no_new_dimension(spark, warehouse, odd_folder):
     layers = open_layers(spark, odd_folder)
     publish_star(warehouse, layers)

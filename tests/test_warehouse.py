@@ -56,6 +56,16 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
     assert table.read(partitions=[None]).collect() == [(4, None)]
 
 
+def test_a_change_staged_on_an_outdated_version_is_refused(spark, warehouse):
+    table = warehouse.table("silver", "months")
+    table.replace(monthly(spark, (1, JANUARY)), "month")
+    outdated = table.stage_partitions(monthly(spark, (2, FEBRUARY)), "month")
+    table.replace_partitions(monthly(spark, (3, MARCH)), "month")
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.commit(outdated)
+    assert bag(table.read()) == bag([(1, JANUARY), (3, MARCH)])
+
+
 def test_partitions_of_another_column_are_refused(spark, warehouse):
     table = warehouse.table("silver", "months")
     table.replace(monthly(spark, (1, JANUARY)))
