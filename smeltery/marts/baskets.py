@@ -18,15 +18,14 @@ def order_baskets(sales: DataFrame) -> Baskets:
     return Baskets(lines.select(match_key("sls_ord_num").alias("basket"), match_key("sls_prd_key").alias("item")))
 
 
-def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 5) -> DataFrame:
-    """Find pairs of products that are ordered together, with confidence and lift.
+def associations(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Give every pair of products that enough baskets hold together, with its confidence and lift.
 
-    ``confidence`` is the share of the first product's orders that hold the second too, and ``lift`` compares that
-    with the second product's share of all orders.
+    ``confidence`` is the share of the first product's baskets that hold the second too, and ``lift`` compares that
+    with the second product's share of all baskets.
     """
-    baskets = order_baskets(open_layers(spark, folder).bronze(SALES))
     pairs, supports, all_baskets = side_by_side(
-        spark,
+        baskets.spark,
         lambda: baskets.frequent_sets(min_baskets, 2)[2].toDF("product_a", "product_b", "together"),
         lambda: materialize(baskets.item_support()),
         baskets.count,
@@ -37,6 +36,11 @@ def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 5) -> Data
     return with_both.withColumns({"confidence": confidence, "lift": confidence * all_baskets / F.col("baskets_b")})
 
 
+def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 5) -> DataFrame:
+    """Find pairs of products that are ordered together, with confidence and lift."""
+    return associations(order_baskets(open_layers(spark, folder).bronze(SALES)), min_baskets)
+
+
 def frequent_baskets(spark: SparkSession, folder: str, min_baskets: int = 10, max_size: int = 4) -> DataFrame:
     """Find sets of three or more products that are often ordered together, as candidates for bundles."""
     if max_size < 3:

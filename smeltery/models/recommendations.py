@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import match_key
-from smeltery.marts.baskets import order_baskets
-from smeltery.operators.cleanse import drop_null_keys, union_all
+from smeltery.marts.baskets import associations, order_baskets
+from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.joins import balanced_join, computed_once
 from smeltery.operators.ordered import count_up, number_rows, top_per_group
 from smeltery.plans.layers import open_layers
@@ -21,9 +21,10 @@ from smeltery.sources.schemas import SALES
 
 TRAINED_BEFORE = date(2024, 7, 1)
 
-# One product suggests another if they share enough orders, in all and per buyer of the first, to be more than chance.
+# One product suggests another if they are ordered together often enough to be more than chance.
 MIN_SHARED_ORDERS = 3
-MIN_ORDERS_PER_BUYER = 0.05
+MIN_CONFIDENCE = 0.05
+MIN_LIFT = 2
 
 
 def _catalogue(owned: DataFrame) -> DataFrame:
@@ -32,14 +33,13 @@ def _catalogue(owned: DataFrame) -> DataFrame:
     return number_rows(buyers, "rank", [F.desc("buyers"), "item"])
 
 
-def _rules(pairs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Give each product all companions that are strong enough, scored by shared orders per buyer of the product."""
-    directed = pairs.toDF("item", "companion", "support").unionByName(pairs.toDF("companion", "item", "support"))
-    score = F.col("support") / F.col("buyers")
-    strong = balanced_join(directed, catalogue.drop("rank"), ["item"], condition=score >= MIN_ORDERS_PER_BUYER)
-    companions = catalogue.select(F.col("item").alias("companion"), F.col("rank").alias("suggested"))
-    ranked = balanced_join(strong, companions, ["companion"], key_source=directed)
-    return materialize(ranked.select("item", "suggested", score.alias("score")))
+def _rules(purchases: DataFrame) -> DataFrame:
+    """List each ``product`` with every ``item`` that it suggests, scored by the confidence of that rule."""
+    pairs = associations(order_baskets(purchases), MIN_SHARED_ORDERS).where(F.col("lift") >= MIN_LIFT)
+    both_ways = F.stack(F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b")
+    rules = pairs.select("together", both_ways.alias("product", "item", "baskets"))
+    scored = rules.select("product", "item", (F.col("together") / F.col("baskets")).alias("score"))
+    return materialize(scored.where(F.col("score") >= MIN_CONFIDENCE))
 
 
 def _popular(owned_ranks: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
@@ -63,11 +63,10 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
         vetoes = owned_ranks.withColumn("score", F.lit(float("-inf")))
         return owned, catalogue, _popular(owned_ranks, catalogue, count).unionByName(vetoes)
 
-    (owned, catalogue, general_votes), pairs = side_by_side(
-        purchases.sparkSession, holdings, lambda: order_baskets(purchases).frequent_sets(MIN_SHARED_ORDERS, 2)[2]
-    )
-    related = balanced_join(owned, _rules(pairs, catalogue), ["item"])
-    votes = union_all([related.select("customer_id", F.col("suggested").alias("rank"), "score"), general_votes])
+    (owned, catalogue, general_votes), rules = side_by_side(purchases.sparkSession, holdings, lambda: _rules(purchases))
+    suggestions = materialize(balanced_join(rules, catalogue, ["item"]).select("product", "rank", "score"))
+    related = balanced_join(owned.withColumnRenamed("item", "product"), suggestions, ["product"]).drop("product")
+    votes = related.unionByName(general_votes)
     scores = votes.groupBy("customer_id", "rank").agg(F.sum("score").alias("score")).where(F.col("score") > 0)
     best = top_per_group(scores, "place", ["customer_id"], [F.desc("score"), "rank"], count)
     names = catalogue.select("rank", F.col("item").alias("product_number"))

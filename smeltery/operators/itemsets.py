@@ -32,6 +32,7 @@ class Baskets:
     """The distinct items of every basket, stored once. ``lines`` has the non-null columns ``basket`` and ``item``."""
 
     def __init__(self, lines: DataFrame):
+        self.spark = lines.sparkSession
         # The items of a hot basket stay one to a row, so that no array outgrows a task.
         apart = F.when(F.col("is_hot"), F.col("item")).alias("apart")
         pieces = materialize(

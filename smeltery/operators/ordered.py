@@ -15,17 +15,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.functions import ColumnOrName, as_column
+from smeltery.operators.joins import hot_keys
 from smeltery.runtime import hot_rows, is_small, materialize, spread_width
 
 _HELPERS = ("_group", "_slice", "_place", "_carried")
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
-    """Tell whether any group is too large for one task. A small table needs no job to find out."""
-    if is_small(rows):
-        return False
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return not sizes.where(F.col("_rows") > hot_rows(rows.sparkSession)).isEmpty()
+    """Tell from a sample whether any group is too large for one task. A small table needs no job to find out."""
+    return not is_small(rows) and not hot_keys(rows.select(_group_of(keys)), ["_group"]).isEmpty()
+
+
+def _group_of(keys: Sequence[ColumnOrName]) -> Column:
+    fields = [as_column(key).alias(f"key_{place}") for place, key in enumerate(keys or [F.lit(0)])]
+    return F.struct(*fields).alias("_group")
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -40,8 +43,7 @@ def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def _grouped_slices(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
-    fields = [as_column(key).alias(f"key_{place}") for place, key in enumerate(keys or [F.lit(0)])]
-    return _sorted_slices(rows.withColumn("_group", F.struct(*fields)), [*keys, *order])
+    return _sorted_slices(rows.select("*", _group_of(keys)), [*keys, *order])
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[ColumnOrName], start: int = 1) -> DataFrame:

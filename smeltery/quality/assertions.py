@@ -8,7 +8,7 @@ from smeltery.functions.keys import remove_key_separator
 from smeltery.operators import checks
 from smeltery.operators.checks import Rule
 from smeltery.operators.joins import Lookup
-from smeltery.plans.layers import Layers, TableReader
+from smeltery.plans.layers import PRODUCT, Layers, TableReader
 from smeltery.sources.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -99,9 +99,9 @@ def gold_rules(layers: Layers) -> list[Rule]:
         DIM_CUSTOMERS: (layers.customer_rows, "customer_id"),
         DIM_PRODUCTS: (layers.product_rows, "product_number"),
     }
-    # A product is found by its number, so a sale has a number exactly when it reaches a product.
-    facts = layers.sales_with(product=["product_number"])
+    # A product is found by its number, so sales have a number exactly when they reach a product.
+    sold = layers.totals_per(PRODUCT, ["product_number"], [F.count("*").alias("lines")])
     return [
         *(Rule(name, "join_fanout", key, checks.join_fanout(rows, [key])) for name, (rows, key) in dimensions.items()),
-        Rule(FACT_SALES, "star_integrity", "product_key", facts, F.isnull("product_number")),
+        Rule(FACT_SALES, "star_integrity", "product_key", sold, F.when(F.isnull("product_number"), F.col("lines"))),
     ]
