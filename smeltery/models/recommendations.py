@@ -1,13 +1,13 @@
 """Recommending products that a customer has not bought yet, by an item-to-item model.
 
-A product scores by how often it is ordered together with what the customer already has, plus its general
-popularity (Deshpande and Karypis, 2004). Every product that can reach a customer's list under that score is
-considered, yet customers are never crossed with the catalogue.
+A product scores by how often it is ordered together with what the customer already has (Deshpande and Karypis,
+2004). The best sellers that the customer lacks also score by their share of all buyers, which fills every list.
+Customers are therefore never crossed with the catalogue.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import match_key
@@ -26,6 +26,15 @@ MIN_SHARED_ORDERS = 3
 MIN_CONFIDENCE = 0.05
 MIN_LIFT = 2
 
+# Scores are whole millionths, so that their sums, and with them ties, do not depend on the order of addition.
+POINTS = 1_000_000
+# A veto outweighs all votes together, which removes owned products without one more join.
+VETO = -(2**62)
+
+
+def _score(share: Column) -> Column:
+    return F.ceil(share * POINTS).alias("score")
+
 
 def _catalogue(owned: DataFrame) -> DataFrame:
     """Number the products from the most bought down; that ``rank`` serves as their id from here on."""
@@ -38,8 +47,8 @@ def _rules(purchases: DataFrame) -> DataFrame:
     pairs = associations(order_baskets(purchases), MIN_SHARED_ORDERS).where(F.col("lift") >= MIN_LIFT)
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b")
     rules = pairs.select("together", both_ways.alias("product", "item", "baskets"))
-    scored = rules.select("product", "item", (F.col("together") / F.col("baskets")).alias("score"))
-    return materialize(scored.where(F.col("score") >= MIN_CONFIDENCE))
+    confidence = F.col("together") / F.col("baskets")
+    return materialize(rules.where(confidence >= MIN_CONFIDENCE).select("product", "item", _score(confidence)))
 
 
 def _popular(owned_ranks: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
@@ -47,7 +56,7 @@ def _popular(owned_ranks: DataFrame, catalogue: DataFrame, count: int) -> DataFr
     among_best = F.count_if(F.col("rank") <= 2 * count)
     in_the_way = F.when(among_best <= count, among_best).otherwise(F.count("*"))
     reach = materialize(owned_ranks.groupBy("customer_id").agg((in_the_way + count).alias("reach")))
-    shares = catalogue.select("rank", F.try_divide("buyers", F.lit(reach.count())).alias("score"))
+    shares = catalogue.select("rank", _score(F.try_divide("buyers", F.lit(reach.count()))))
     return balanced_join(count_up(reach, "rank", "reach").drop("reach"), shares, ["rank"])
 
 
@@ -59,8 +68,7 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
         owned = materialize(bought.distinct())
         catalogue = _catalogue(owned)
         owned_ranks = balanced_join(owned, catalogue.select("item", "rank"), ["item"]).drop("item")
-        # A veto that outweighs every vote removes owned products without one more join.
-        vetoes = owned_ranks.withColumn("score", F.lit(float("-inf")))
+        vetoes = owned_ranks.withColumn("score", F.lit(VETO))
         return owned, catalogue, _popular(owned_ranks, catalogue, count).unionByName(vetoes)
 
     (owned, catalogue, general_votes), rules = side_by_side(purchases.sparkSession, holdings, lambda: _rules(purchases))

@@ -57,28 +57,18 @@ class Baskets:
     def frequent_sets(self, min_support: int, max_size: int) -> dict[int, DataFrame]:
         """Find, for each size from 2 up, the ``members`` and ``support`` of all sets in enough baskets."""
         set_aside = self._set_aside(min_support - 1)
-        remaining = (
-            balanced_join(self._large, set_aside, ["item"], "anti", F.array_contains("aside_in", F.col("basket")))
-            .withColumn("blocks", F.ceil(F.col("size") / BLOCK_ITEMS))
-            .drop("size")
-        )
-        block = F.pmod(F.xxhash64("item"), "blocks").alias("block")
-        blocks = remaining.groupBy("basket", block).agg(F.collect_list("item").alias("items"))
-
-        # An occurrence in an ordinary basket carries that basket's items; one in a large basket names it.
-        in_ordinary = self._ordinary.withColumn("item_1", F.explode("items"))
-        in_large = remaining.withColumnRenamed("item", "item_1")
+        remaining = self._remaining(set_aside)
+        blocks = _blocks_of(remaining)
+        # An occurrence in an ordinary basket carries that basket's ``items``; one in a large ``basket`` names it.
+        singles = [self._ordinary.withColumn("item", F.explode("items")), remaining]
+        growing = union_all(singles, fill_missing=True).withColumnRenamed("item", *members(1))
         found = {}
         for size in range(2, max_size + 1):
-            occurrences = _extended(union_all([in_ordinary, _beside_blocks(in_large, blocks)], fill_missing=True), size)
+            occurrences = _extended(growing, blocks, size)
             counts = occurrences.groupBy(*members(size)).agg(F.count("*").alias("support"))
             found[size] = materialize(self._completed(counts, members(size), set_aside, min_support))
             if size < max_size:
-                can_grow = F.isnotnull("basket") | (F.col(f"item_{size}") < F.array_max("items"))
-                frequent = balanced_join(occurrences.where(can_grow), found[size], members(size), "semi")
-                stored = materialize(frequent.withColumn("items", F.when(F.isnull("basket"), F.col("items"))))
-                in_ordinary = stored.where(F.isnull("basket"))
-                in_large = stored.where(F.isnotnull("basket")).drop("items")
+                growing = materialize(_worth_growing(occurrences, found[size], size))
         return found
 
     def _set_aside(self, baskets: int) -> DataFrame:
@@ -87,6 +77,11 @@ class Baskets:
         counts = self._large.groupBy("item").agg(F.count("*").alias("large_baskets"))
         return materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("aside_in")).join(counts, "item"))
 
+    def _remaining(self, set_aside: DataFrame) -> DataFrame:
+        """Give the items of large baskets that were not set aside, with the number of ``blocks`` in their basket."""
+        kept = balanced_join(self._large, set_aside, ["item"], "anti", F.array_contains("aside_in", F.col("basket")))
+        return kept.select("basket", "item", F.ceil(F.col("size") / BLOCK_ITEMS).alias("blocks"))
+
     def _completed(self, counts: DataFrame, items: Sequence[str], set_aside: DataFrame, min_support: int) -> DataFrame:
         """Add the baskets that hold a whole set although one of its items was set aside, and keep frequent sets."""
         candidates = counts = computed_once(counts, set_aside)
@@ -117,13 +112,27 @@ def _with_hot_flag(lines: DataFrame) -> DataFrame:
     return balanced_join(lines, hot, ["basket"], "left")
 
 
-def _beside_blocks(occurrences: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Bring each occurrence to the ``items`` of every block of its basket, in tasks that share the blocks out."""
-    visits = occurrences.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return visits.repartition(spread_width(blocks.sparkSession), "basket", "block").join(blocks, ["basket", "block"])
+def _blocks_of(remaining: DataFrame) -> DataFrame:
+    block = F.pmod(F.xxhash64("item"), "blocks").alias("block")
+    return remaining.groupBy("basket", block).agg(F.collect_list("item").alias("partners"))
 
 
-def _extended(occurrences: DataFrame, size: int) -> DataFrame:
-    """Grow each set by every one of ``items`` that sorts after its members."""
+def _extended(occurrences: DataFrame, blocks: DataFrame, size: int) -> DataFrame:
+    """Grow each occurrence by every item of its basket that sorts after its members.
+
+    In a large basket it visits one block after the other, and the blocks are shared out between tasks.
+    """
+    in_ordinary = occurrences.where(F.isnotnull("items")).withColumn("partners", F.col("items"))
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    visits = occurrences.where(F.isnotnull("basket")).withColumn("block", each_block)
+    spread = visits.repartition(spread_width(blocks.sparkSession), "basket", "block")
+    in_large = spread.join(blocks, ["basket", "block"]).drop("block")
     last, added = members(size)[-2:]
-    return occurrences.withColumn(added, F.explode("items")).where(F.col(added) > F.col(last))
+    grown = in_ordinary.unionByName(in_large).withColumn(added, F.explode("partners")).drop("partners")
+    return grown.where(F.col(added) > F.col(last))
+
+
+def _worth_growing(occurrences: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """Keep the occurrences of frequent sets, unless their basket is known to hold no later item."""
+    may_grow = F.isnull("items") | (F.col(members(size)[-1]) < F.array_max("items"))
+    return balanced_join(occurrences.where(may_grow), frequent, members(size), "semi")

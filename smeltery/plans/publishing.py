@@ -11,6 +11,8 @@ from smeltery.sources.catalog import publish_sql_view
 from smeltery.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, FACT_SALES
 from smeltery.sources.warehouse import Table, Warehouse
 
+DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS)
+
 
 def gold_table(warehouse: Warehouse, name: str) -> Table:
     """Return the stored table behind a gold view."""
@@ -41,7 +43,7 @@ def attach(warehouse: Warehouse) -> None:
     """Give all stored tables and gold views their catalog names, as a session without a metastore needs."""
     for table in warehouse.tables():
         table.register()
-    for name in (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES):
+    for name in (*DIMENSIONS, FACT_SALES):
         if version := gold_table(warehouse, name).version():
             publish_gold_view(warehouse, name, FACT.names if name == FACT_SALES else version.schema.names)
 
@@ -49,5 +51,5 @@ def attach(warehouse: Warehouse) -> None:
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """List the folders that no current table needs, for deletion at a time when nothing reads or loads."""
     built_from = gold_table(warehouse, FACT_SALES).notes()
-    pinned = {gold_table(warehouse, name): [number] for name, number in built_from.items()}
+    pinned = {gold_table(warehouse, name): [number] for name, number in built_from.items() if name in DIMENSIONS}
     return [folder for table in warehouse.tables() for folder in table.unused_folders(pinned.get(table, ()))]

@@ -14,7 +14,7 @@ from smeltery.plans.cleansing import clean_sales, to_silver
 from smeltery.plans.dimensional import fact_rows
 from smeltery.plans.gold import publish_dimension
 from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
-from smeltery.plans.publishing import gold_table, publish_gold_view, read_star
+from smeltery.plans.publishing import DIMENSIONS, gold_table, publish_gold_view, read_star
 from smeltery.quality.assertions import LATER_DATES, ORDER_DATE, UNPADDED_IN_BRONZE
 from smeltery.runtime import side_by_side
 from smeltery.sources.schemas import (
@@ -49,7 +49,7 @@ def start_distinct_sales(raw_lines: DataFrame, table: Table, trigger: Trigger =
 def start_fact_sales(raw_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append arriving lines to the fact, with the keys of the dimensions published when it was first started."""
     fact = gold_table(warehouse, FACT_SALES)
-    built_from = {name: gold_table(warehouse, name).current().number for name in (DIM_CUSTOMERS, DIM_PRODUCTS)}
+    built_from = {name: gold_table(warehouse, name).current().number for name in DIMENSIONS}
     sinks.declare_batched(fact, FACT, built_from)
     publish_gold_view(warehouse, FACT_SALES, FACT.names)
     star = read_star(warehouse)

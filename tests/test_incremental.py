@@ -6,16 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from smeltery.incremental import keys, merges
+from smeltery.incremental import deltas, keys, merges, orders
 from smeltery.incremental.keyed import FEWEST_BUCKETS, KeyedTable
-from smeltery.plans.cleansing import to_silver
+from smeltery.plans.gold import fact_sales
 from smeltery.plans.ingest import ingest_sales_files
 from smeltery.plans.layers import DEFAULT_AS_OF
 from smeltery.plans.silver import load_silver
 from smeltery.quality.gate import sales_quarantine
 from smeltery.runtime import literal_rows
 from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import BRONZE, CLEANED, CUSTOMER_DELTA, PRODUCT_DELTA, PRODUCTS, SALES, SALES_DELTA
+from smeltery.sources.schemas import CLEANED, CUSTOMER_DELTA, PRODUCT_DELTA, PRODUCTS, SALES, SALES_DELTA
 from smeltery.specs import sql_for
 from tests.support import SOUND_LINES, assert_matches_sql, bag, deliver, failing
 
@@ -24,9 +24,9 @@ def changed_partitions(before, after):
     return {value for value, _ in before.folders.items() ^ after.folders.items()}
 
 
-def sales(spark, *orders):
-    lines = [(order, "P1", 1, day, day, day, 20, 2, 10) for order, day in orders]
-    return to_silver(SALES, literal_rows(spark, lines, BRONZE[SALES]), DEFAULT_AS_OF)
+def sales(spark, origin, *placed):
+    lines = [(order, month and date(2024, month, 5), origin) for order, month in placed]
+    return literal_rows(spark, lines, "number string, day date, origin string")
 
 
 @pytest.mark.parametrize(
@@ -34,7 +34,8 @@ def sales(spark, *orders):
     [
         merges.merge_customers,
         merges.merge_product_versions,
-        merges.merge_sales_orders,
+        orders.merge_sales_orders,
+        orders.merge_fact_sales,
         keys.stable_customer_keys,
         keys.late_customer_repair,
         sales_quarantine,
@@ -49,7 +50,7 @@ def test_a_rerun_changes_no_stored_value(spark, warehouse, odd_folder, job):
 
 def test_deltas_merge_into_a_fully_loaded_silver(spark, warehouse, odd_folder):
     load_silver(spark, odd_folder, warehouse.folder)
-    for job in (merges.merge_customers, merges.merge_product_versions, merges.merge_sales_orders):
+    for job in (merges.merge_customers, merges.merge_product_versions, orders.merge_sales_orders):
         assert_matches_sql(job(spark, odd_folder, warehouse.folder), sql_for(job.__name__), odd_folder)
 
 
@@ -75,15 +76,22 @@ def test_product_versions_may_be_merged_in_any_pieces(spark, warehouse, odd_fold
 
 def test_only_months_that_lose_or_gain_lines_are_rewritten(spark, warehouse):
     table = warehouse.table("silver", SALES)
-    merges.store_sales_by_month(table, sales(spark, ("W1", 20240105), ("W2", 20240205), ("w2 ", 0), (None, 20240305)))
+    orders.store_by_month(table, sales(spark, "base", ("W1", 1), ("W2", 2), ("w2 ", None), (None, 3)), "day")
     before = table.current()
-    merges.replace_orders(table, sales(spark, ("W2", 20240405), (None, 20240105)))
+    orders.replace_orders(table, sales(spark, "delta", ("W2", 4), (None, 1)), "number", "day", delta_id="first")
     assert changed_partitions(before, table.current()) == {"2024-02-01", "2024-04-01", "__HIVE_DEFAULT_PARTITION__"}
-    assert bag(table.read().select("sls_ord_num", "origin")) == bag([("W1", "base"), (None, "base"), ("W2", "delta")])
+    assert bag(table.read().select("number", "origin")) == bag([("W1", "base"), (None, "base"), ("W2", "delta")])
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_orders_merge_into_a_published_fact(spark, warehouse, odd_folder, by_day):
+    fact_sales(spark, odd_folder, warehouse.folder, by_day=by_day)
+    orders.merge_fact_sales(spark, odd_folder, warehouse.folder)
+    assert_matches_sql(spark.table("gold.fact_sales"), sql_for("merge_fact_sales"), odd_folder)
 
 
 def test_delta_lines_without_an_order_are_quarantined(spark, warehouse, odd_folder):
-    merges.merge_sales_orders(spark, odd_folder, warehouse.folder)
+    orders.merge_sales_orders(spark, odd_folder, warehouse.folder)
     unnumbered = read_raw(spark, odd_folder, SALES_DELTA).where(F.isnull("sls_ord_num")).count()
     assert warehouse.table("quarantine", SALES_DELTA).read().count() == unnumbered > 0
 
@@ -127,7 +135,7 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, warehouse):
 
 def test_a_fingerprint_depends_on_rows_but_not_on_their_order(spark):
     def of(*rows):
-        return merges.fingerprint(literal_rows(spark, rows, "a int, b int"))
+        return deltas.fingerprint(literal_rows(spark, rows, "a int, b int"))
 
     assert of((1, None), (2, 3)) == of((2, 3), (1, None))
     assert len({of((1, None)), of((None, 1)), of((1, None), (1, None)), of()}) == 4
