@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.jobs import Job, all_jobs
+from smeltery.plans.layers import stored_layers
 from smeltery.plans.loads import LoadError
 from smeltery.plans.publishing import attach, unused_folders
 from smeltery.sources.warehouse import Warehouse
@@ -25,6 +26,14 @@ OPTION_READERS = {
     Sequence[str]: {"nargs": "+"},
 }
 
+OPTION_HELP = {
+    "target": "the warehouse to write to; by default the one that is read, or else a new one",
+    "as_of": "the load time; by default now",
+    "by_day": "partition the fact by order date",
+    "resume": "continue the last load instead of starting a new one",
+    "strict": "exit with status 1 if the newest delivery failed",
+}
+
 
 def _settings(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
@@ -54,7 +63,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
             command.add_argument(
                 "--" + setting.name.replace("_", "-"),
                 default=now if setting.name == "as_of" else setting.default,
-                help="default: %(default)s",
+                help=OPTION_HELP.get(setting.name, "default: %(default)s"),
                 **OPTION_READERS.get(setting.annotation, {}),
             )
     return parser
@@ -65,7 +74,10 @@ def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         attach(Warehouse(spark, arguments.warehouse))
         return spark.sql(arguments.statement)
     job = all_jobs()[arguments.command]
-    return job(spark, arguments.folder, **{each.name: getattr(arguments, each.name) for each in _settings(job)})
+    settings = {setting.name: getattr(arguments, setting.name) for setting in _settings(job)}
+    if "target" in settings and not settings["target"] and stored_layers(spark, arguments.folder):
+        settings["target"] = arguments.folder
+    return job(spark, arguments.folder, **settings)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

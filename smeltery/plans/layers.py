@@ -176,12 +176,17 @@ def stored(warehouse: Warehouse, layer: str) -> TableReader:
     return lambda table: warehouse.table(layer, table).read().select(*schemas[table].names)
 
 
+def stored_layers(spark: SparkSession, folder: str) -> list[str]:
+    """Name the layers that a folder holds. Only a warehouse has any."""
+    return [layer for layer in ("bronze", "silver", "gold") if files.exists(spark, f"{folder}/{layer}")]
+
+
 def open_layers(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, up_to: str = "gold") -> Layers:
     """Open a warehouse folder or a folder of raw Parquet tables.
 
     Of a warehouse, the stored layers ``up_to`` the named one are read and later ones are derived afresh.
     """
-    present = [layer for layer in ("bronze", "silver", "gold") if files.exists(spark, f"{folder}/{layer}")]
+    present = stored_layers(spark, folder)
     if not present:
         return Layers(spark, as_of, lambda table: read_raw(spark, folder, table))
     warehouse = Warehouse(spark, folder)

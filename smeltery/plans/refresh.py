@@ -23,7 +23,8 @@ from smeltery.sources.warehouse import Warehouse
 class Refresh:
     """The outcome of a refresh: one report per delivery and one for silver, the star, and all assertions."""
 
-    loads: list[LoadReport]
+    bronze: list[LoadReport]
+    silver: LoadReport
     star: Star
     quality: DataFrame
 
@@ -34,9 +35,9 @@ def refresh(warehouse: Warehouse, deliveries: Sequence[Delivery], as_of: datetim
     A failed bronze load is audited and reported but does not stop the later layers, which use whatever
     bronze then holds. Failed assertions do not stop anything either.
     """
-    loads = load_deliveries(warehouse, not_superseded(warehouse, deliveries))
+    bronze_loads = load_deliveries(warehouse, not_superseded(warehouse, deliveries))
     bronze, silver = stored(warehouse, "bronze"), stored(warehouse, "silver")
-    loads.append(reload_silver(warehouse, bronze, as_of))
+    silver_load = reload_silver(warehouse, bronze, as_of)
     cleaned = Layers(warehouse.spark, as_of, bronze, silver)
     # Some bronze assertions look keys up in silver, so even those wait until silver is loaded.
     star, *reports = side_by_side(
@@ -46,15 +47,25 @@ def refresh(warehouse: Warehouse, deliveries: Sequence[Delivery], as_of: datetim
         lambda: store_report(warehouse, cleaned, "silver"),
     )
     reports.append(store_report(warehouse, StoredLayers(warehouse, as_of, star), "gold"))
-    return Refresh(loads, star, union_all(reports))
+    return Refresh(bronze_loads, silver_load, star, union_all(reports))
 
 
 def warehouse_refresh(
-    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF, by_day: bool = False
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    by_day: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Run the whole warehouse from delivered files, and return every sale with its main attributes."""
-    star = refresh(Warehouse(spark, target), find_deliveries(spark, folder), as_of, by_day).star
+    """Run the whole warehouse from delivered files, and return every sale with its main attributes.
+
+    With ``strict``, a failure in the newest delivery is raised as ``LoadError`` once all layers are built.
+    """
+    outcome = refresh(Warehouse(spark, target), find_deliveries(spark, folder), as_of, by_day)
+    if strict and outcome.bronze:
+        outcome.bronze[-1].raise_if_failed()
     customer = ["customer_key", "customer_id", "gender", "birthdate", "country"]
     product = ["product_key", "product_number", "category", "cost"]
     sale = ["order_number", "order_date", "sales_amount", "quantity", "price"]
-    return read_through(star, customer, product).select(*sale, *customer, *product)
+    return read_through(outcome.star, customer, product).select(*sale, *customer, *product)

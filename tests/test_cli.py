@@ -29,15 +29,19 @@ def test_exported_files_are_loaded_and_then_queried(spark, tmp_path, capsys):
     assert main(["sql", warehouse, "SELECT first_name FROM gold.dim_customers"]) == 0
     assert "Ana" in capsys.readouterr().out
 
+    assert main(["customer_report", warehouse, "--output", str(tmp_path / "report")]) == 0
+    assert (tmp_path / "warehouse" / "gold" / "customer_report").is_dir()
+
     assert main(["unused", warehouse]) == 0
     # After a first load, only the empty folders with which the tables were declared are unused.
     unused = capsys.readouterr().out.splitlines()
     assert len(unused) >= 12 and not any(files.holds_data(spark, folder) for folder in unused)
 
 
-def test_a_failed_load_sets_the_exit_status(spark, tmp_path):
+@pytest.mark.parametrize("job", ["load_bronze", "warehouse_refresh"])
+def test_a_failed_load_sets_the_exit_status(spark, tmp_path, job):
     deliver(tmp_path, date(2024, 10, 31), {SALES: SOUND_LINES[SALES]})
-    assert main(["load_bronze", str(tmp_path), "--strict"]) == 1
+    assert main([job, str(tmp_path), "--strict"]) == 1
 
 
 @pytest.mark.parametrize(
