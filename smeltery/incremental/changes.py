@@ -38,6 +38,7 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str], compared
 def delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Derive customer inserts, updates and deletes by comparing each full delivery with the one before."""
     lines = read_raw(spark, folder, EXTRACT_LINES).where(F.col("source_name") == CUSTOMERS)
+    # One date per delivery is collected, however many lines the deliveries have.
     days = sorted(row.delivery_date for row in lines.select("delivery_date").distinct().collect())
     successions = literal_rows(spark, pairwise(days), "delivery_date date, next_delivery date")
 

@@ -24,8 +24,12 @@ def any_of(tests: Sequence[Column]) -> Column:
 
 
 def sorted_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort a listing for reading: ascending, nulls first."""
-    return rows.orderBy(*map(F.asc_nulls_first, columns))
+    """Sort a listing for reading: ascending, nulls first.
+
+    The partition a row came from is the last sort key, so that a long run of equal rows is shared between tasks.
+    """
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*map(F.asc_nulls_first, columns), "_origin").drop("_origin")
 
 
 def _offending_values(

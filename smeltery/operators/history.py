@@ -105,7 +105,10 @@ def join_as_of(
 
 
 def _disjoint_periods(versions: DataFrame, start: str, attributes: Sequence[str]) -> DataFrame:
-    """Keep one version per key and day, numbered from 0 in ``_page`` and valid before ``_until``."""
+    """Keep one version per key and day, numbered from 0 in ``_page`` and valid before ``_until``.
+
+    The calendar then bounds a key's rows, so a plain window is safe for any key.
+    """
     greatest_first = [F.desc_nulls_last(name) for name in (start, *attributes)]
     daily = top_per_group(drop_null_keys(versions, ["_key", start]), "_page", ["_key", start], greatest_first, 1)
     by_start = Window.partitionBy("_key").orderBy(start)

@@ -62,16 +62,19 @@ def balanced_join(
 ) -> DataFrame:
     """Join on columns that both sides have; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
-    A right side under the broadcast threshold is left to Spark, which broadcasts it. Otherwise both sides
-    are sampled for hot keys, null included. A hot key's rows are scattered over many tasks on the side
-    that has most of them, and repeated for each of those tasks on the other side.
+    A right side under the broadcast threshold is left to Spark, which broadcasts it. If instead the left side
+    is that small, as a batch of a stream may be, the right side is first cut down to its keys without a shuffle.
+    Otherwise both sides are sampled for hot keys, null included. A hot key's rows are scattered over many tasks
+    on the side that has most of them, and repeated for each of those tasks on the other side.
 
-    ``condition`` is a further test on each pair of rows. ``key_source`` is a cheaper DataFrame with the
-    same keys as ``left``, to be sampled in its place.
+    ``condition`` is a further test on each pair of rows. ``key_source`` is a cheaper DataFrame to read in place
+    of ``left``; it must have every key of ``left`` that can match.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
-    right = drop_null_keys(right, on)
+    right, left_keys = drop_null_keys(right, on), left if key_source is None else key_source
+    if not is_small(right) and is_small(left_keys):
+        right = materialize(_join(right, left_keys.select(*on).distinct(), on, "semi", None))
     if is_small(right):
         return _join(left, right, on, how, condition)
 
@@ -81,7 +84,7 @@ def balanced_join(
     may_repeat_left = how == "inner" or (how == "left" and condition is None)
     left_hot, right_hot = side_by_side(
         left.sparkSession,
-        lambda: _hottest(left if key_source is None else key_source, on, key_hash),
+        lambda: _hottest(left_keys, on, key_hash),
         lambda: _hottest(right, on, key_hash) if may_repeat_left else {},
     )
     split_right = [key for key, count in right_hot.items() if count > left_hot.get(key, 0)]

@@ -41,9 +41,15 @@ def start_silver_sales(
 
 
 def start_distinct_sales(raw_lines: DataFrame, table: Table, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append only the first copy of each line. Copies may come at any time, so every line is remembered."""
+    """Append only the first copy of each line. Copies may come at any time, so every line is remembered.
+
+    On a stream, ``dropDuplicates`` would send all copies of a line to one task, whereas an aggregate merges them
+    before the shuffle. The current time is fixed per batch, so a line is new while it has been seen at only one.
+    """
+    sightings = raw_lines.withColumn("seen_at", F.current_timestamp()).groupBy(*raw_lines.columns)
+    updated = sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     with sinks.state_on_disk(raw_lines.sparkSession):
-        return sinks.append_rows(raw_lines.dropDuplicates(), table, trigger)
+        return sinks.append_rows(updated.where("is_new").drop("is_new"), table, trigger, output_mode="update")
 
 
 def start_fact_sales(raw_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

@@ -47,14 +47,16 @@ def _start(writer: DataStreamWriter, table: Table, trigger: Trigger) -> Streamin
         return writer.option("checkpointLocation", table.checkpoint_folder).trigger(**trigger).start()
 
 
-def append_rows(stream: DataFrame, table: Table, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append a stream's rows to a table, batch by batch."""
+def append_rows(
+    stream: DataFrame, table: Table, trigger: Trigger = UNTIL_CAUGHT_UP, output_mode: str = "append"
+) -> StreamingQuery:
+    """Append the rows that a stream emits to a table, batch by batch."""
     declare_batched(table, stream.schema)
 
     def append(rows: DataFrame, batch_id: int) -> None:
         append_batch(table, rows, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(append), table, trigger)
+    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(append), table, trigger)
 
 
 def keep_totals(totals: DataFrame, table: Table, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

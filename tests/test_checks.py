@@ -55,6 +55,12 @@ def test_sorted_listings_put_nulls_first(spark, any_size, odd_folder, job):
     assert len(rows) > 5 and rows == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def test_equal_rows_are_sorted_by_several_tasks(spark, as_if_large):
+    copies = spark.range(600, numPartitions=12).select(F.floor(F.col("id") / 1000).alias("key"))
+    tasks = checks.sorted_report(copies, ["key"]).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 600 and len(set(tasks)) > 1
+
+
 def test_overlap_counts_each_key_once(spark):
     left, right = keys(spark, ["a", "a", "b", None], "string"), keys(spark, ["A ", "c", "d", None], "string")
     assert profile.key_overlap(left, "key", right, "key").collect() == [(1, 2, 1)]

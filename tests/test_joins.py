@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, balanced_join, enrich_master, flag_unmatched
-from smeltery.runtime import literal_rows
+from smeltery.runtime import is_small, literal_rows
 from tests.support import bag, plan_of
 
 
@@ -37,6 +37,13 @@ def test_a_table_is_broadcast_only_while_it_is_small(spark, any_size):
     assert ("BroadcastHashJoin" in plan_of(joined)) == may_broadcast
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(spark):
+    batch, large = keyed(spark, [5, 5, -1, None], "a"), spark.range(3_000_000).select(F.col("id").alias("key"), "id")
+    joined = balanced_join(batch, large, ["key"], "left")
+    assert not is_small(large) and "SortMergeJoin" not in plan_of(joined)
+    assert bag(joined) == bag([(5, 0, 5), (5, 1, 5), (-1, 2, None), (None, 3, None)])
+
+
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         balanced_join(spark.range(1), spark.range(1), ["id"], "full")
