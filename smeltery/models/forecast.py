@@ -68,5 +68,5 @@ def order_forecast(
     forecast_to: date = FORECAST_TO,
 ) -> DataFrame:
     """Forecast daily orders per product line for a held-out span, beside the orders that really came."""
-    facts = open_layers(spark, folder).sales_with(product=["product_line"])
+    facts = open_layers(spark, folder).sales_with(customer=None, product=["product_line"])
     return forecast_orders(materialize(daily_orders(facts, trained_from, forecast_from, forecast_to)), forecast_from)

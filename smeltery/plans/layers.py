@@ -7,6 +7,7 @@ on demand, and only as far as a job needs them.
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cache, cached_property, partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,7 @@ class Layers:
         self.bronze: TableReader = cache(bronze)
         self.silver: TableReader = cache(silver or (lambda table: to_silver(table, self.bronze(table), as_of)))
         self._silver_is_stored = silver is not None
+        self._stored_columns: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
     def customer_ids(self) -> DataFrame:
@@ -88,10 +90,23 @@ class Layers:
         )
         return Star(customers, products, dimensional.fact_rows(sales, products, customers))
 
-    def sales_with(self, customer: Sequence[str] = (), product: Sequence[str] = ()) -> DataFrame:
-        """Give one row per fact row: its order number, dates and measures, and chosen dimension columns."""
-        facts = self._sales_joined_to({CUSTOMER: customer, PRODUCT: product})
-        return facts.select(*SALES_NAMES.values(), *customer, *product)
+    def dimension(self, side: Side, columns: Sequence[str]) -> DataFrame:
+        """Give columns of a dimension, computed once. It is numbered only if its surrogate key is among them."""
+        wanted = tuple(dict.fromkeys(columns))
+        if side.surrogate_key in wanted:
+            return (self.dim_customers if side == CUSTOMER else self.dim_products).select(*wanted)
+        if wanted not in self._stored_columns:
+            rows = self.customer_rows if side == CUSTOMER else self.product_rows
+            self._stored_columns[wanted] = materialize(rows.select(*wanted))
+        return self._stored_columns[wanted]
+
+    def sales_with(self, customer: Sequence[str] | None = (), product: Sequence[str] | None = ()) -> DataFrame:
+        """Give one row per fact row: its order number, dates and measures, and chosen dimension columns.
+
+        None leaves a dimension out altogether, for a job to which the repeats that it causes make no difference.
+        """
+        wanted = {side: names for side, names in ((CUSTOMER, customer), (PRODUCT, product)) if names is not None}
+        return self._sales_joined_to(wanted).select(*SALES_NAMES.values(), *chain(*wanted.values()))
 
     def totals_per(
         self,
@@ -117,7 +132,7 @@ class Layers:
 
         def dimension() -> DataFrame:
             key = self._link(side)[1]
-            rows = self._dimension(side, [key, *attributes])
+            rows = self.dimension(side, [key, *attributes])
             return rows.select(comparable(rows, key).alias("_link"), *attributes)
 
         sold, described = side_by_side(self.spark, totals, dimension)
@@ -128,13 +143,6 @@ class Layers:
         """Name the columns of the sales and of a dimension on which the two are joined."""
         return side.sales_key, side.business_key
 
-    def _dimension(self, side: Side, columns: Sequence[str]) -> DataFrame:
-        """Give columns of a dimension, which is numbered only if its surrogate key is among them."""
-        if side.surrogate_key in columns:
-            return self.dim_customers if side == CUSTOMER else self.dim_products
-        rows = self.customer_rows if side == CUSTOMER else self.product_rows
-        return materialize(rows.select(*dict.fromkeys(columns)))
-
     def _lookup(self, side: Side, attributes: Sequence[str]) -> Lookup:
         """Describe the join of sales lines to a dimension by business key.
 
@@ -142,7 +150,7 @@ class Layers:
         to those keys, which usually spares the sales a shuffle.
         """
         key = side.business_key
-        rows = self._dimension(side, [key, *attributes])
+        rows = self.dimension(side, [key, *attributes])
         if not attributes and not is_small(rows):
             rows = materialize(count_up(join_fanout(rows, [key]), "_copy", "duplicates").select(key))
         return attribute_lookup(rows, side.sales_key, key, attributes)

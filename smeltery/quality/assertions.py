@@ -8,7 +8,7 @@ from smeltery.functions.keys import remove_key_separator
 from smeltery.operators import checks
 from smeltery.operators.checks import Rule
 from smeltery.operators.joins import Lookup
-from smeltery.plans.layers import PRODUCT, Layers, TableReader
+from smeltery.plans.layers import CUSTOMER, PRODUCT, Layers, Side, TableReader
 from smeltery.sources.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -95,13 +95,16 @@ def silver_rules(layers: Layers) -> list[Rule]:
 
 def gold_rules(layers: Layers) -> list[Rule]:
     """List the assertions on the star: no multiplied customers or products, and no sale without a product."""
-    dimensions = {
-        DIM_CUSTOMERS: (layers.customer_rows, "customer_id"),
-        DIM_PRODUCTS: (layers.product_rows, "product_number"),
-    }
     # A product is found by its number, so sales have a number exactly when they reach a product.
     sold = layers.totals_per(PRODUCT, ["product_number"], [F.count("*").alias("lines")])
+    without_product = F.when(F.isnull("product_number"), F.col("lines"))
+
+    def no_fanout(name: str, side: Side) -> Rule:
+        key = side.business_key
+        return Rule(name, "join_fanout", key, checks.join_fanout(layers.dimension(side, [key]), [key]))
+
     return [
-        *(Rule(name, "join_fanout", key, checks.join_fanout(rows, [key])) for name, (rows, key) in dimensions.items()),
-        Rule(FACT_SALES, "star_integrity", "product_key", sold, F.when(F.isnull("product_number"), F.col("lines"))),
+        no_fanout(DIM_CUSTOMERS, CUSTOMER),
+        no_fanout(DIM_PRODUCTS, PRODUCT),
+        Rule(FACT_SALES, "star_integrity", "product_key", sold, without_product),
     ]

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.models import forecast, late_shipments, product_lines
-from smeltery.models.matching import customer_match_model
+from smeltery.models.matching import MATCH_THRESHOLD, customer_match_model, describe_people, master_records, score_pairs
 from smeltery.models.recommendations import product_recommendations
 from smeltery.models.segments import customer_segments
 from smeltery.plans.layers import open_layers
+from smeltery.quality.identity import shared_number_links
 from smeltery.runtime import materialize
-from smeltery.sources.schemas import SALES
+from smeltery.sources.raw import read_raw
+from smeltery.sources.schemas import CUSTOMER_DELTA, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from tests import scoring
 from tests.support import bag, data_folder, fetch, write_raw
 
@@ -159,6 +161,17 @@ def test_people_who_registered_again_are_merged(spark, tmp_path):
     assert len(found & never_shown) >= 0.95 * len(never_shown)
 
 
+def test_links_that_were_held_out_are_found_again(spark):
+    folder = data_folder("sf0.1")
+    records, layers = read_raw(spark, folder, CUSTOMERS, CUSTOMER_DELTA), open_layers(spark, folder)
+    people = materialize(describe_people(records, layers.silver(DEMOGRAPHICS), layers.silver(LOCATIONS)))
+    links, is_held_out = materialize(shared_number_links(records).distinct()), F.xxhash64("node_a") % 2 == 0
+    matches = score_pairs(people, links.where(~is_held_out)).where(F.col("probability") >= MATCH_THRESHOLD)
+    master = dict(master_records(people, matches).select("customer_id", "master_id").collect())
+    found = [master[one] == master[other] for one, other in links.where(is_held_out).collect()]
+    assert sum(found) >= 0.8 * len(found) > 100
+
+
 def test_every_id_gets_one_master(spark, as_if_large, small_folder):
     masters = customer_match_model(spark, small_folder).collect()
     assert bag((row.customer_id,) for row in masters) == bag(fetch(small_folder, "stable_customer_keys", "customer_id"))
