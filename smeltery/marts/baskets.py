@@ -32,8 +32,8 @@ def associations(baskets: Baskets, min_baskets: int) -> DataFrame:
     )
     with_first = balanced_join(pairs, supports.toDF("product_a", "baskets_a"), ["product_a"])
     with_both = balanced_join(with_first, supports.toDF("product_b", "baskets_b"), ["product_b"], key_source=pairs)
-    confidence = F.col("together") / F.col("baskets_a")
-    return with_both.withColumns({"confidence": confidence, "lift": confidence * all_baskets / F.col("baskets_b")})
+    together, with_a, with_b = (F.col(name).cast("double") for name in ("together", "baskets_a", "baskets_b"))
+    return with_both.withColumns({"confidence": together / with_a, "lift": together * all_baskets / (with_a * with_b)})
 
 
 def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 5) -> DataFrame:

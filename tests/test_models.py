@@ -47,6 +47,14 @@ def test_the_forecast_beats_the_daily_mean(spark):
     assert error < baseline
 
 
+def test_one_freak_day_does_not_distort_the_forecast(spark):
+    day = F.date_add(F.lit(forecast.TRAINED_FROM), F.col("id").cast("int")).alias("order_date")
+    orders = F.when(F.col("id") == 900, 50_000).otherwise(20).alias("actual_orders")
+    days = spark.range(1461).select(F.lit("Road").alias("product_line"), day, orders)
+    forecasts = forecast.forecast_orders(days, forecast.FORECAST_FROM).collect()
+    assert [row.forecast_orders for row in forecasts] == pytest.approx([20] * 92, rel=0.02)
+
+
 def test_recommendations_beat_the_best_sellers(spark):
     folder = data_folder("sf0.01")
     hit_rate, baseline = scoring.hit_rates(as_pandas(product_recommendations(spark, folder)), folder)
