@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.keys import match_key
 from smeltery.operators.cleanse import drop_null_keys
-from smeltery.operators.joins import Lookup, lookup_join
+from smeltery.operators.joins import Lookup, lookup_join, unknown_keys
 from smeltery.operators.star import surrogate_key
 from smeltery.plans.cleansing import clean_products, clean_sales
 from smeltery.plans.dimensional import number_products, product_rows
@@ -29,7 +29,7 @@ def extend_key_map(key_map: Table, records: DataFrame, load: int) -> None:
     known = key_map.read() if key_map.exists() else None
     last_key = 0
     if known is not None:
-        ids = ids.join(known, "customer_id", "anti")
+        ids = unknown_keys(ids, known, "customer_id")
         last_key = known.agg(F.max("customer_key")).first()[0] or 0
     added = surrogate_key(ids, "customer_key", ["customer_id"], start=last_key + 1)
     rows = added.select("customer_id", "customer_key", F.lit(load).alias("first_load"))

@@ -14,7 +14,7 @@ from smeltery.functions.keys import comparable
 from smeltery.functions.measures import total
 from smeltery.operators.cleanse import labelled, union_all
 from smeltery.operators.history import newest_first
-from smeltery.operators.joins import Lookup, flag_unmatched
+from smeltery.operators.joins import Lookup, flag_unmatched, unknown_keys
 from smeltery.operators.ordered import number_within
 
 
@@ -133,7 +133,7 @@ def orphan_keys(child: DataFrame, parent: Lookup, exact: bool = False) -> DataFr
     """List the keys of the ``orphan_rows`` with their ``row_count``, shuffling only counts and never the rows."""
     known = parent.table.select(comparable(parent.table, parent.table_key, exact).alias(parent.key)).distinct()
     counts = _key_counts(child, [parent.key], "row_count", exact)
-    return counts.join(known, parent.key, "anti").where(_is_surely_absent(parent))
+    return unknown_keys(counts, known, parent.key).where(_is_surely_absent(parent))
 
 
 def orphan_normalized_keys(child: DataFrame, cleaned_key: Column, parent: Lookup, null_aware: bool = True) -> DataFrame:

@@ -136,6 +136,16 @@ def lookup_join(rows: DataFrame, lookup: Lookup, exact: bool = False) -> DataFra
     return enrich_master(rows, [lookup], exact)
 
 
+def unknown_keys(aggregated: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Keep the rows, one per ``key``, whose key is not among the distinct ``known`` ones.
+
+    Spark may move an anti join below the aggregation, where it would shuffle every row of a hot key to one
+    task. It leaves an outer join where it is.
+    """
+    marked = known.select(key, F.lit(True).alias("_known"))
+    return aggregated.join(marked, key, "left").where(F.isnull("_known")).drop("_known")
+
+
 def flag_unmatched(rows: DataFrame, flag: str, lookup: Lookup, exact: bool = False) -> DataFrame:
     """Add a column ``flag`` that is true where the row's key is null or not in the lookup.
 
@@ -147,7 +157,7 @@ def flag_unmatched(rows: DataFrame, flag: str, lookup: Lookup, exact: bool = Fal
     if is_small(known):
         listed, unmatched = known, F.isnull("_listed")
     else:
-        missing = materialize(keyed.select("_key").distinct().join(known, "_key", "anti"))
+        missing = materialize(unknown_keys(keyed.select("_key").distinct(), known, "_key"))
         # Knowing the keys to be distinct, Spark can drop the join from plans that do not use the flag.
         listed, unmatched = missing.distinct(), F.isnotnull("_listed") | F.isnull("_key")
     joined = balanced_join(keyed, listed.withColumn("_listed", F.lit(True)), ["_key"], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.keys import match_key
 from smeltery.functions.measures import total
 from smeltery.operators.cleanse import drop_null_keys, labelled, union_all
-from smeltery.operators.joins import enrich_master
+from smeltery.operators.joins import enrich_master, unknown_keys
 from smeltery.plans.dimensional import attribute_lookup
 from smeltery.plans.layers import open_layers
 from smeltery.quality.listings import join_fanout
@@ -48,7 +48,7 @@ def suggest_product_numbers(spark: SparkSession, folder: str) -> DataFrame:
     layers = open_layers(spark, folder)
     known = materialize(layers.silver(PRODUCTS).select(match_key("prd_key").alias("number")).distinct())
     sold = _sales_by_key(layers.silver(SALES), "sls_prd_key", "unknown_number")
-    unknown = materialize(sold.join(known, F.col("unknown_number") == F.col("number"), "anti"))
+    unknown = materialize(unknown_keys(sold, known.toDF("unknown_number"), "unknown_number"))
     trimmed = F.trim("unknown_number")
     guesses = {"trimmed": trimmed, "shortened": F.regexp_replace(trimmed, r"-[^-]*\z", "")}
     found = {guess: f"found_{guess}" for guess in guesses}

@@ -2,7 +2,9 @@
 
 import pytest
 
+from smeltery.operators.checks import orphan_keys
 from smeltery.plans.layers import open_layers
+from smeltery.quality.assertions import known_customers
 from smeltery.quality.listings import check_future_dates, orphan_sales_customers
 from smeltery.runtime import configured
 from smeltery.sources.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
@@ -30,8 +32,14 @@ def test_orphans_of_a_large_parent_are_found_without_shuffling_the_sales(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_orphans_are_counted_by_key_before_the_join(spark):
+    layers = open_layers(spark, data_folder("sf0.01"))
+    plan = plan_of(orphan_keys(layers.bronze(SALES), known_customers(layers)))
+    assert plan.index("Join") < plan.index("HashAggregate(keys=[sls_cust_id")
+
+
 def test_product_marts_do_not_shuffle_the_sales_by_customer(spark):
     with configured(spark, LARGE_CUSTOMERS):
         plan = plan_of(open_layers(spark, data_folder("sf0.1")).sales_with(product=["product_line"]))
-    assert plan.count("Join") == 2 and plan.count("BroadcastHashJoin") >= 1
-    assert "BroadcastHashJoin" in next(line for line in plan.splitlines() if "Join" in line)
+    customer_join, _ = (line for line in plan.splitlines() if "Join" in line)
+    assert "BroadcastHashJoin" in customer_join
