@@ -27,6 +27,8 @@ from smeltery.sources.schemas import MAX_TEXT_LENGTH
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE = ""
 
+PREFIX_SETTING = "spark.smeltery.namespacePrefix"
+
 Notes = Mapping[str, Any]
 
 
@@ -233,15 +235,16 @@ class Warehouse:
     """A folder of stored tables, with one subfolder and one catalog namespace per layer.
 
     Without a ``folder``, a new one is made under ``spark.checkpoint.dir``. A ``prefix`` such as ``"test_"``
-    goes in front of every namespace, so that several warehouses can share a metastore.
+    goes in front of every namespace, so that several warehouses can share a metastore. It defaults to the
+    session's ``spark.smeltery.namespacePrefix``.
     """
 
     LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, prefix: str = ""):
+    def __init__(self, spark: SparkSession, folder: str | None = None, prefix: str | None = None):
         self.spark = spark
         self.folder = files.qualified(spark, folder or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
-        self.prefix = prefix
+        self.prefix = spark.conf.get(PREFIX_SETTING, "") if prefix is None else prefix
         self._handles: dict[tuple[str, str], Table] = {}
 
     def table(self, layer: str, table: str) -> Table:

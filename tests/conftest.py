@@ -6,19 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from smeltery.runtime import HOT_ROWS_SETTING, configured
+from smeltery.runtime import configured
 from smeltery.sources.warehouse import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import data_folder, write_raw
-
-# With these settings a few dozen rows take the paths of a large cluster: nothing counts as small enough to
-# broadcast, a key with four rows is hot, and shuffles keep their partitions.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-    HOT_ROWS_SETTING: "3",
-}
+from tests.support import AS_IF_LARGE, data_folder, write_raw
 
 # Thousands of tiny jobs spend most of their time on planning and reporting. None of this changes a plan.
 QUIET_AND_QUICK = {
@@ -26,6 +17,7 @@ QUIET_AND_QUICK = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

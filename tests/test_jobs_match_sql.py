@@ -1,14 +1,17 @@
 """Every job with a fixed result returns exactly the columns, types and rows of its SQL statement."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from smeltery.jobs import all_jobs
+from smeltery.runtime import configured
+from smeltery.sources.warehouse import PREFIX_SETTING
 from smeltery.specs import sql_for, statements
-from tests.support import assert_matches_sql, data_folder, plan_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, plan_of
 
 STATED_JOBS = [name for name in all_jobs() if name in statements()]
 
@@ -16,40 +19,60 @@ STATED_JOBS = [name for name in all_jobs() if name in statements()]
 DOES_NOT_SCALE = re.compile(r"Cartesian|NestedLoopJoin|EvalPython|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """Record the plan of everything that a job writes along the way."""
-    plans, write = [], DataFrameWriter.parquet
+def assert_scales(rows):
+    assert not DOES_NOT_SCALE.search(plan_of(rows))
 
-    def recording_write(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    return plans
+def compare(spark, name, folder, settings):
+    session = spark.newSession()
+    with configured(session, settings):
+        result = all_jobs()[name](session, folder)
+        assert_scales(result)
+        assert_matches_sql(result, sql_for(name), folder)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_supplied_tables_and_the_plans_that_ran(spark, written_plans, name):
-    folder = data_folder("sf0.001")
-    result = all_jobs()[name](spark, folder)
-    assert not [plan for plan in (plan_of(result), *written_plans) if DOES_NOT_SCALE.search(plan)]
-    assert_matches_sql(result, sql_for(name), folder)
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Check the plan of everything that a job writes along the way, not only of its result."""
+    write = DataFrameWriter.parquet
 
+    def checked_write(writer, *args, **kwargs):
+        assert_scales(writer._df)
+        write(writer, *args, **kwargs)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_odd_rows_on_the_paths_for_large_tables(spark, as_if_large, odd_folder, name):
-    assert_matches_sql(all_jobs()[name](spark, odd_folder), sql_for(name), odd_folder)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, checked_writes, odd_folder, empty_folder):
+    """Start the selected comparisons, a few at a time, each in a session and namespaces of its own."""
+    inputs = {
+        "supplied": (data_folder("sf0.001"), {}),
+        "odd_as_if_large": (odd_folder, AS_IF_LARGE),
+        "empty": (empty_folder, {}),
+    }
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(4), {}
+    for number, case in enumerate(selected):
+        folder, settings = inputs[case["tables"]]
+        own_settings = settings | {PREFIX_SETTING: f"case{number}_"}
+        started[case["name"], case["tables"]] = pool.submit(compare, spark, case["name"], folder, own_settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(all_jobs()[name](spark, empty_folder), sql_for(name), empty_folder)
+@pytest.mark.parametrize("tables", ["supplied", "odd_as_if_large", "empty"])
+def test_a_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-def test_the_comparisons_notice_faults(spark, empty_folder):
+def test_the_comparisons_notice_faults(spark, checked_writes, empty_folder, tmp_path):
     numbers = "SELECT unnest([0, 1, 1])::BIGINT AS id"
     for wrong in (spark.range(2), spark.range(3), spark.sql("SELECT explode(array(0, 1, 1)) AS id")):
         with pytest.raises(AssertionError):
             assert_matches_sql(wrong, numbers, empty_folder)
-    assert DOES_NOT_SCALE.search(plan_of(spark.range(9, numPartitions=2).select(F.rank().over(Window.orderBy("id")))))
+    with pytest.raises(AssertionError):
+        spark.range(9, numPartitions=2).select(F.rank().over(Window.orderBy("id"))).write.parquet(f"{tmp_path}/ranks")
