@@ -16,8 +16,8 @@ def link_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
     return linked.select(F.col("_least").alias("node_a"), F.col(node).alias("node_b"))
 
 
-def connected_components(nodes: DataFrame, node: str, edges: DataFrame, root: str, size: str) -> DataFrame:
-    """Add to each node the least node of its component as ``root``, and the component's ``size``.
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Link every node of a component, as ``child``, straight to the least one, as ``parent``.
 
     ``edges`` has the columns ``node_a`` and ``node_b``. The number of passes grows with the logarithm of
     the longest chain, only linked nodes take part, and each pass is stored in the shared folder.
@@ -26,6 +26,12 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, root: st
     links = _stored_links(edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent")))
     while not _forms_stars(links):
         links = _stored_links(_small_star(materialize(_large_star(links))))
+    return links
+
+
+def connected_components(nodes: DataFrame, node: str, edges: DataFrame, root: str, size: str) -> DataFrame:
+    """Add to each node the least node of its component as ``root``, and the component's ``size``."""
+    links = component_stars(edges)
     rooted = nodes.join(links.withColumnRenamed("child", node), node, "left")
     rooted = rooted.withColumn(root, F.coalesce("parent", node)).drop("parent")
     sizes = links.groupBy(F.col("parent").alias(root)).agg((F.count("*") + 1).alias(size))
