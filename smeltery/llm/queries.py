@@ -5,17 +5,31 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``bench
 so that two runs can be compared cheaply.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.llm.bpe import decode_tokens, encode_texts
+from smeltery.llm.bpe_merges import Ranks, load_ranks
 from smeltery.llm.decontamination import benchmark_overlap
+from smeltery.llm.extraction import default_extractor, extract_main_text
+from smeltery.llm.neighbours import build_index, calibrate_ratio, search, usable_vectors
 from smeltery.llm.pii import BASE_KINDS, find_personal_data
+from smeltery.llm.pseudo_likelihood import score_texts, train_masked_model
 from smeltery.llm.sharding import write_shards
 from smeltery.llm.simhash import near_duplicate_groups
-from smeltery.llm.tasks import on_all_cores, utf8
+from smeltery.llm.tasks import on_all_cores, type_of, utf8
+from smeltery.llm.toxicity import TOXIC_FROM, ToxicityModel, score_toxicity, train_toxicity
+from smeltery.llm.warc import archived_pages, write_warc
+from smeltery.llm.warc_reader import read_warc
 from smeltery.runtime import scratch_path
 
 DEFAULT_SHARDS = 64
+# One document in so many is kept from the toxicity classifier's training, so that it can be judged on them.
+HELD_OUT_ONE_IN = 5
+# The vectors whose id is a multiple of this are the queries of the neighbour search.
+QUERY_ID_STEP = 20
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,6 +41,42 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    extracted = extract_main_text(on_all_cores(read_table(spark, folder, "pages")), default_extractor())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
+    """Train the classifier on the given documents, with those labels of a folder that are not held out."""
+    return train_toxicity(docs, read_table(docs.sparkSession, folder, "labels").where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, and mark those that were held out of training."""
+    model = toxicity_model(read_table(spark, folder, "documents"), folder)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = score_toxicity(_documents(spark, folder), model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def encode_and_decode(docs: DataFrame, ranks: Ranks, keep_tokens: bool) -> DataFrame:
+    """Encode documents and decode them again. Give the number of tokens and digests of the ids and decoded bytes."""
+    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    measures = {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
+    decoded = decode_tokens(encode_texts(docs, ranks).withColumns(measures), ranks, keep_tokens=keep_tokens)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Count each document's BPE tokens, with digests of its ids and of the bytes that they decode to."""
+    return encode_and_decode(_documents(spark, folder), load_ranks(rank_file), keep_tokens=False)
+
+
 def sharded_documents(
     spark: SparkSession, folder: str, target: str | None = None, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
@@ -45,6 +95,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
+def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a masked language model on all documents, and score each by its pseudo-likelihood."""
+    model = train_masked_model(read_table(spark, folder, "documents"))
+    scored = score_texts(_documents(spark, folder), model)
+    return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its SimHash fingerprint, in hexadecimal, and the least id of its group of near copies."""
     groups = near_duplicate_groups(_documents(spark, folder))
@@ -66,3 +123,17 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all embeddings, and find the twenty nearest to every twentieth."""
+    vectors = usable_vectors(read_table(spark, folder, "embeddings"))
+    index, queries = build_index(vectors), vectors.where(F.col("id") % QUERY_ID_STEP == 0)
+    return search(index, queries, calibrate_ratio(index, queries))
+
+
+def page_archive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives, and list the records that are read back from them."""
+    pages, path = read_table(spark, folder, "pages"), target or scratch_path(spark, "archives")
+    write_warc(pages, path, datetime.now(UTC))
+    return archived_pages(read_warc(spark, path), type_of(pages, "page_id"))
