@@ -13,7 +13,8 @@ from smeltery.llm.tasks import offsets_of
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# The split pattern that belongs to the public byte-level rank files.
+# The split pattern that belongs to the public byte-level rank files. What counts as a letter or digit follows the
+# Unicode version of the regex package, so other tokenizers may differ on characters that only the newest one has.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPLITTER = regex.compile(SPLIT_PATTERN)
@@ -38,7 +39,8 @@ def pre_tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]
     content, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
     is_cut = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero(content[:-1] == ord(" "))
-    is_cut[spaces[~_MAY_START_SPACE[content[spaces + 1]]]] = is_cut[text_starts] = True
+    is_cut[text_starts] = True
+    is_cut[spaces[~_MAY_START_SPACE[content[spaces + 1]] & ~is_cut[spaces + 1]]] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     pieces = pieces.dictionary_encode()

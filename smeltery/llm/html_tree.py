@@ -54,6 +54,8 @@ _ENDED_BY = {
 _NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop", "aria-label"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits. Eight significant ones are already beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -136,6 +138,10 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data) if self._open_counts["a"] else 0
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Skip ``<![`` up to the next ``>``, as browsers do. The base class raises on sections it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
         super().close()
         while self._open:
@@ -153,6 +159,6 @@ def parse_pages(pages: list[str]) -> list[Node]:
     nodes = []
     for html in pages:
         builder = _TreeBuilder(nodes)
-        builder.feed(html)
+        builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         builder.close()
     return nodes
