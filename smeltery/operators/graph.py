@@ -35,8 +35,8 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, root: st
     rooted = nodes.join(links.withColumnRenamed("child", node), node, "left")
     rooted = rooted.withColumn(root, F.coalesce("parent", node)).drop("parent")
     sizes = links.groupBy(F.col("parent").alias(root)).agg((F.count("*") + 1).alias(size))
-    sized = balanced_join(rooted, sizes, [root], "left", key_source=links.withColumnRenamed("parent", root))
-    return sized.fillna(1, size)
+    roots = links.withColumnRenamed("parent", root)
+    return balanced_join(rooted, sizes, [root], "left", key_source=roots, right_is_unique=True).fillna(1, size)
 
 
 def _stored_links(links: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def _least_parents(links: DataFrame, as_node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every child on to the least parent of its parent."""
-    moved = balanced_join(links, _least_parents(links, as_node="parent"), ["parent"], "left")
+    moved = balanced_join(links, _least_parents(links, as_node="parent"), ["parent"], "left", right_is_unique=True)
     return moved.select("child", F.coalesce("_least", "parent").alias("parent"))
 
 

@@ -1,27 +1,36 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
 
-from collections.abc import Sequence
+Adaptive execution can split a skewed partition of the left side, and of both sides of an inner join, without any look
+at the data beforehand. The joins here are shaped so that it may, and keys are salted only where it cannot.
+"""
+
+from collections.abc import Mapping, Sequence
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import comparable
 from smeltery.operators.cleanse import drop_null_keys
-from smeltery.runtime import hot_rows, is_small, materialize, side_by_side, spread_width
+from smeltery.runtime import hot_rows, is_small, literal_rows, materialize, side_by_side, spread_width
 
-# At most this many keys are salted. Any other holds under 1/500 of the rows and is left to adaptive execution.
-MAX_HOT_KEYS = 500
 # The sample is drawn so that a key on the verge of being hot appears in it about this often.
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
+SKEW_JOIN_SETTING = "spark.sql.adaptive.skewJoin.enabled"
+
 
 class Lookup(NamedTuple):
-    """A table to join: ``key`` of the main rows is matched with ``table_key``, which is then dropped."""
+    """A table to join: ``key`` of the main rows is matched with ``table_key``, which is then dropped.
+
+    ``is_unique`` says that no ``table_key`` repeats, which spares the search for hot ones.
+    """
 
     table: DataFrame
     key: str
     table_key: str
+    is_unique: bool = False
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -31,25 +40,36 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.select(*on).sample(fraction, seed=0).groupBy(*on).count().where(F.col("count") > threshold * fraction)
 
 
-def _hottest(rows: DataFrame, on: Sequence[str], key_hash: Column) -> dict[int, int]:
-    """Map the hashes of the hottest keys to their sampled counts. A small table has none."""
+def _splits_skew(spark: SparkSession) -> bool:
+    return all(spark.conf.get(name).lower() == "true" for name in ("spark.sql.adaptive.enabled", SKEW_JOIN_SETTING))
+
+
+def _pieces_by_key(rows: DataFrame, on: Sequence[str], key_hash: Column) -> dict[int, int]:
+    """Map the hash of every key that is too large for one task to the number of pieces it needs.
+
+    A piece has ``hot_rows`` rows, or an even share per task if that is more. No more keys than there are tasks can
+    exceed an even share, so that many are fetched, and all their pieces together are at most twice as many.
+    """
     if is_small(rows):
         return {}
-    return dict(hot_keys(rows, on).select(key_hash, "count").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    spark, tasks = rows.sparkSession, spread_width(rows.sparkSession)
+    counts = dict(hot_keys(rows, on).select(key_hash, "count").orderBy(F.desc("count")).limit(tasks).collect())
+    piece = max(min(hot_rows(spark), SAMPLED_ROWS_PER_HOT_KEY), sum(counts.values()) / tasks)
+    return {key: ceil(count / piece) for key, count in counts.items() if count > piece}
 
 
-def _salted(rows: DataFrame, key_hash: Column, scattered: list[int], repeated: list[int], width: int) -> DataFrame:
-    """Add ``_salt``: one of ``width`` values for scattered keys, all of them for repeated keys, else 0.
+def _salted(rows: DataFrame, key_hash: Column, scattered: Mapping[int, int], repeated: Mapping[int, int]) -> DataFrame:
+    """Add ``_salt``: one of its pieces for a scattered key, each of them for a repeated key, else 0.
 
     A scattered row's salt is its input partition, which is the same when a lost task runs again and
     tells identical rows apart.
     """
-    own_salt = F.when(key_hash.isin(scattered), F.spark_partition_id() % width).otherwise(0)
-    salted = rows.withColumn("_salt", own_salt if scattered else F.lit(0))
-    if not repeated:
-        return salted
-    salts = F.when(key_hash.isin(repeated), F.sequence(F.lit(0), F.lit(width - 1))).otherwise(F.array("_salt"))
-    return salted.withColumn("_salt", F.explode(salts))
+    plan = [(key, scattered.get(key, 1), repeated.get(key, 1)) for key in {*scattered, *repeated}]
+    pieces = F.broadcast(literal_rows(rows.sparkSession, plan, "_hash bigint, _pieces int, _repeats int"))
+    own = F.spark_partition_id() % F.coalesce("_pieces", F.lit(1))
+    copy = F.explode(F.sequence(F.lit(0), F.coalesce("_repeats", F.lit(1)) - 1))
+    planned = rows.join(pieces, key_hash == F.col("_hash"), "left").withColumn("_salt", copy)
+    return planned.select(*rows.columns, (F.col("_salt") + own).alias("_salt"), "_repeats")
 
 
 def balanced_join(
@@ -59,13 +79,16 @@ def balanced_join(
     how: str = "inner",
     condition: Column | None = None,
     key_source: DataFrame | None = None,
+    right_is_unique: bool = False,
 ) -> DataFrame:
     """Join on columns that both sides have; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
     A right side under the broadcast threshold is left to Spark, which broadcasts it. If instead the left side
     is that small, as a batch of a stream may be, the right side is first cut down to its keys without a shuffle.
-    Otherwise both sides are sampled for hot keys, null included. A hot key's rows are scattered over many tasks
-    on the side that has most of them, and repeated for each of those tasks on the other side.
+
+    Otherwise the sides that adaptive execution will not split are sampled for hot keys: the right side of a left
+    join, and the others only if it is switched off. A hot key's rows are scattered over several tasks on the side
+    that has most of them, and repeated for each of those tasks on the other side.
 
     ``condition`` is a further test on each pair of rows. ``key_source`` is a cheaper DataFrame to read in place
     of ``left``; it must have every key of ``left`` that can match.
@@ -80,26 +103,30 @@ def balanced_join(
 
     # Equal keys must hash alike even if one side has them as int and the other as bigint.
     common_types = left.select(*on).union(right.select(*on)).schema
-    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common_types])
-    may_repeat_left = how == "inner" or (how == "left" and condition is None)
-    left_hot, right_hot = side_by_side(
+    key_hash, right_hash = (
+        F.xxhash64(*[F.col(side + key.name).cast(key.dataType) for key in common_types]) for side in ("", "_right_")
+    )
+    by_hand = not _splits_skew(left.sparkSession)
+    samples_right = not right_is_unique and (how == "left" and condition is None or how == "inner" and by_hand)
+    left_pieces, right_pieces = side_by_side(
         left.sparkSession,
-        lambda: _hottest(left_keys, on, key_hash),
-        lambda: _hottest(right, on, key_hash) if may_repeat_left else {},
+        lambda: _pieces_by_key(left_keys, on, key_hash) if by_hand else {},
+        lambda: _pieces_by_key(right, on, key_hash) if samples_right else {},
     )
-    split_right = [key for key, count in right_hot.items() if count > left_hot.get(key, 0)]
-    split_left = [key for key in left_hot if key not in split_right]
+    split_right = {key: pieces for key, pieces in right_pieces.items() if pieces > left_pieces.get(key, 1)}
+    split_left = {key: pieces for key, pieces in left_pieces.items() if key not in split_right}
     if not split_left and not split_right:
-        return _join(left, right, on, how, condition)
+        # Spark splits a join only if no neighbouring step shares its shuffle. With the hash as a further key none does.
+        own_shuffle = key_hash == right_hash
+        return _join(left, right, on, how, own_shuffle if condition is None else own_shuffle & condition)
 
-    width = spread_width(left.sparkSession)
-    salted_left = _salted(left, key_hash, split_left, split_right, width)
-    salted_right = _salted(right, key_hash, split_right, split_left, width).withColumn("_matched", F.lit(True))
-    joined = _join(salted_left, salted_right, [*on, "_salt"], how, condition)
+    salted_left = _salted(left, key_hash, split_left, split_right)
+    salted_right = _salted(right, key_hash, split_right, split_left).drop("_repeats")
+    joined = _join(salted_left, salted_right.withColumn("_matched", F.lit(True)), [*on, "_salt"], how, condition)
     if how == "left" and split_right:
         # These keys were seen on the right, so a copy that found nothing is not an unmatched row.
-        joined = joined.where(F.col("_matched") | ~key_hash.isin(split_right))
-    return joined.drop("_salt", "_matched")
+        joined = joined.where(F.col("_matched") | (F.coalesce("_repeats", F.lit(1)) == 1))
+    return joined.drop("_salt", "_matched", "_repeats")
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condition: Column | None) -> DataFrame:
@@ -112,8 +139,22 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condit
 
 
 def computed_once(rows: DataFrame, *partners: DataFrame) -> DataFrame:
-    """Store costly rows if joining them to any of ``partners`` would sample them first."""
-    return rows if all(map(is_small, partners)) else materialize(rows)
+    """Store costly rows if joining them to any of ``partners`` would read their keys first."""
+    reads_keys = is_small(rows) or not _splits_skew(rows.sparkSession)
+    return materialize(rows) if reads_keys and not all(map(is_small, partners)) else rows
+
+
+def with_keys_of(rows: DataFrame, key: str, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """Keep (``semi``) or drop (``anti``) the rows whose ``key`` is in the only column of ``keys``.
+
+    Text ignores case and trailing spaces, and null is a key like any other.
+    """
+
+    def boxed(side: DataFrame, name: str) -> Column:
+        return F.struct(comparable(side, name).alias("value")).alias("_key")
+
+    wanted = keys.select(boxed(keys, keys.columns[0])).distinct()
+    return balanced_join(rows.select("*", boxed(rows, key)), wanted, ["_key"], how).drop("_key")
 
 
 def enrich_master(master: DataFrame, sources: Sequence[Lookup], exact: bool = False) -> DataFrame:
@@ -127,7 +168,9 @@ def enrich_master(master: DataFrame, sources: Sequence[Lookup], exact: bool = Fa
     enriched = keyed = master.withColumns(keys)
     for key, source in zip(keys, sources, strict=True):
         table = source.table.withColumn(key, comparable(source.table, source.table_key, exact))
-        enriched = balanced_join(enriched, table.drop(source.table_key), [key], "left", key_source=keyed)
+        enriched = balanced_join(
+            enriched, table.drop(source.table_key), [key], "left", key_source=keyed, right_is_unique=source.is_unique
+        )
     return enriched.drop(*keys)
 
 
@@ -160,5 +203,5 @@ def flag_unmatched(rows: DataFrame, flag: str, lookup: Lookup, exact: bool = Fal
         missing = materialize(unknown_keys(keyed.select("_key").distinct(), known, "_key"))
         # Knowing the keys to be distinct, Spark can drop the join from plans that do not use the flag.
         listed, unmatched = missing.distinct(), F.isnotnull("_listed") | F.isnull("_key")
-    joined = balanced_join(keyed, listed.withColumn("_listed", F.lit(True)), ["_key"], "left")
+    joined = balanced_join(keyed, listed.withColumn("_listed", F.lit(True)), ["_key"], "left", right_is_unique=True)
     return joined.withColumn(flag, unmatched).drop("_key", "_listed")

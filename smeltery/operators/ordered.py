@@ -141,9 +141,12 @@ def top_per_group(
 ) -> DataFrame:
     """Keep each group's first ``limit`` rows, with their place in the column ``name``.
 
-    Spark applies the limit inside every task before the shuffle, so a hot group sends only a few rows
-    per task.
+    Spark applies a small limit inside every task before the shuffle, so a hot group sends only a few rows
+    per task. Under a larger limit a hot group is numbered in slices.
     """
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        kept = number_within(rows, name, keys, order).where(F.col(name) <= limit)
+        return kept.withColumn(name, F.col(name).cast("int"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= limit)
 

@@ -3,18 +3,25 @@
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import Lookup, balanced_join, enrich_master, flag_unmatched
-from smeltery.runtime import is_small, literal_rows
-from tests.support import bag, plan_of
+from smeltery.operators import joins
+from smeltery.operators.joins import SKEW_JOIN_SETTING, Lookup, balanced_join, enrich_master, flag_unmatched
+from smeltery.runtime import configured, is_small, literal_rows
+from tests.support import bag, failing, plan_of
 
 
 def keyed(spark, keys, value, kind="int"):
     return literal_rows(spark, [(key, place) for place, key in enumerate(keys)], f"key {kind}, {value} int")
 
 
+@pytest.fixture
+def salted_by_hand(spark, as_if_large):
+    with configured(spark, {SKEW_JOIN_SETTING: "false"}):
+        yield
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("conditional", [False, True])
-def test_keys_that_are_hot_on_either_side_join_as_usual(spark, as_if_large, how, conditional):
+def test_keys_that_are_hot_on_either_side_join_as_usual(spark, salted_by_hand, how, conditional):
     left = keyed(spark, [1] * 20 + [2] * 2 + [3] * 9 + [4] * 8 + [None] * 7 + [5, 6], "a")
     right = keyed(spark, [1] * 2 + [2] * 20 + [3] * 9 + [None] * 7 + [7] * 8 + [5], "b", kind="bigint")
     condition = (F.col("a") + F.col("b")) % 3 == 0 if conditional else None
@@ -24,13 +31,30 @@ def test_keys_that_are_hot_on_either_side_join_as_usual(spark, as_if_large, how,
     assert bag(joined) == bag(plain if how in ("semi", "anti") else plain.select(left.key, "a", "b"))
 
 
-def test_a_hot_key_is_shared_between_tasks(spark, as_if_large):
+def test_a_hot_key_is_shared_between_tasks(spark, salted_by_hand):
     left = spark.range(900, numPartitions=30).select(F.floor(F.col("id") / 1000).alias("key"))
     joined = balanced_join(left, spark.range(50).toDF("key"), ["key"], "left")
     rows_per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert sum(rows_per_task.values()) == 900 and len(rows_per_task) > 1
 
 
+def test_any_number_of_hot_keys_is_split_in_proportion_to_their_size(spark, as_if_large):
+    right = spark.range(600 * 6 + 54, numPartitions=8).select(F.least(F.floor(F.col("id") / 6), F.lit(599)).alias("key"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert joins._pieces_by_key(right, ["key"], F.col("key")) == dict.fromkeys(range(599), 2) | {599: 20}
+        assert balanced_join(spark.range(601).toDF("key"), right, ["key"], "left").count() == right.count() + 1
+
+
+def test_adaptive_execution_splits_a_hot_key_unsampled_even_between_aggregates_on_it(spark, as_if_large):
+    left = spark.range(60_000, numPartitions=8).select((F.col("id") % 50 * (F.col("id") < 900).cast("int")).alias("key"), "id")
+    right = spark.range(500).groupBy((F.col("id") % 50).alias("key")).agg(F.count("*").alias("weight"))
+    eager = {f"spark.sql.adaptive.{name}InBytes": "2k" for name in ("skewJoin.skewedPartitionThreshold", "advisoryPartitionSize")}
+    with configured(spark, eager):
+        assert "_salt" not in plan_of(balanced_join(failing(left), right, ["key"], "left"))
+        totals = balanced_join(left, right, ["key"], "left").groupBy("key").agg(F.sum("id"), F.sum("weight"))
+        assert len(totals.collect()) == 50 and "skew=true" in plan_of(totals)
+
+
 def test_a_table_is_broadcast_only_while_it_is_small(spark, any_size):
     joined = balanced_join(spark.range(100), spark.range(10), ["id"], "left")
     may_broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"

@@ -56,6 +56,12 @@ def test_top_rows_are_cut_before_the_shuffle(rows):
     assert best.count() == 8
 
 
+def test_a_large_limit_still_splits_a_hot_group(spark, as_if_large):
+    best = top_per_group(spark.range(3000).withColumn("key", F.col("id") < 5), "rank", ["key"], ["id"], 1001)
+    assert "_slice" in plan_of(best) and best.dtypes[-1] == ("rank", "int")
+    assert bag(best) == bag([(n, True, n + 1) for n in range(5)] + [(n + 4, False, n) for n in range(1, 1002)])
+
+
 def test_counting_up_covers_each_number_once(spark, any_size):
     counted = count_up(literal_rows(spark, [(1,), (3,), (10,)], "last int"), "number", "last")
     assert bag(counted) == bag((last, number) for last in (1, 3, 10) for number in range(1, last + 1))
