@@ -12,13 +12,14 @@ from smeltery.runtime import materialize, side_by_side
 from smeltery.sources.schemas import SALES
 
 
-def order_baskets(sales: DataFrame) -> Baskets:
+def order_baskets(sales: DataFrame, min_baskets: int) -> Baskets:
     """Gather the distinct products of each order. Lines without an order or product number are left out."""
     lines = drop_null_keys(sales, ["sls_ord_num", "sls_prd_key"])
-    return Baskets(lines.select(match_key("sls_ord_num").alias("basket"), match_key("sls_prd_key").alias("item")))
+    pairs = lines.select(match_key("sls_ord_num").alias("basket"), match_key("sls_prd_key").alias("item"))
+    return Baskets(pairs, min_baskets)
 
 
-def associations(baskets: Baskets, min_baskets: int) -> DataFrame:
+def associations(baskets: Baskets) -> DataFrame:
     """Give every pair of products that enough baskets hold together, with its confidence and lift.
 
     ``confidence`` is the share of the first product's baskets that hold the second too, and ``lift`` compares that
@@ -26,7 +27,7 @@ def associations(baskets: Baskets, min_baskets: int) -> DataFrame:
     """
     pairs, supports, all_baskets = side_by_side(
         baskets.spark,
-        lambda: baskets.frequent_sets(min_baskets, 2)[2].toDF("product_a", "product_b", "together"),
+        lambda: baskets.frequent_sets(2)[2].toDF("product_a", "product_b", "together"),
         lambda: materialize(baskets.item_support()),
         baskets.count,
     )
@@ -38,14 +39,14 @@ def associations(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 5) -> DataFrame:
     """Find pairs of products that are ordered together, with confidence and lift."""
-    return associations(order_baskets(open_layers(spark, folder).bronze(SALES)), min_baskets)
+    return associations(order_baskets(open_layers(spark, folder).bronze(SALES), min_baskets))
 
 
 def frequent_baskets(spark: SparkSession, folder: str, min_baskets: int = 10, max_size: int = 4) -> DataFrame:
     """Find sets of three or more products that are often ordered together, as candidates for bundles."""
     if max_size < 3:
         raise ValueError("A bundle has at least three products; basket_pairs finds sets of two")
-    by_size = order_baskets(open_layers(spark, folder).bronze(SALES)).frequent_sets(min_baskets, max_size)
+    by_size = order_baskets(open_layers(spark, folder).bronze(SALES), min_baskets).frequent_sets(max_size)
     bundles = union_all((sets for size, sets in by_size.items() if size >= 3), fill_missing=True)
     products = [F.col(item).alias(f"product_{place}") for place, item in enumerate(members(max_size), start=1)]
     return bundles.select(*products, F.col("support").alias("baskets"))

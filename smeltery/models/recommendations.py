@@ -44,7 +44,7 @@ def _catalogue(owned: DataFrame) -> DataFrame:
 
 def _rules(purchases: DataFrame) -> DataFrame:
     """List each ``product`` with every ``item`` that it suggests, scored by the confidence of that rule."""
-    pairs = associations(order_baskets(purchases), MIN_SHARED_ORDERS).where(F.col("lift") >= MIN_LIFT)
+    pairs = associations(order_baskets(purchases, MIN_SHARED_ORDERS)).where(F.col("lift") >= MIN_LIFT)
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b")
     rules = pairs.select("together", both_ways.alias("product", "item", "baskets"))
     confidence = F.col("together") / F.col("baskets")

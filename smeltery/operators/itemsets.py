@@ -1,9 +1,11 @@
 """Exact frequent item sets, for baskets of any size.
 
-Sets grow one item at a time, and only where a frequent set occurs (Agrawal and Srikant, 1994). That is cheap in
-ordinary baskets, but listing even the pairs of a huge one would take quadratic work. A frequent set, however, must
-also occur outside the ``min_support - 1`` largest baskets of each of its items. So each item is set aside in those
-baskets (the prefix filter of Chaudhuri et al., 2006), candidates come from what remains, and their counts are
+Items that are too rare by themselves are dropped first. Sets then grow one item at a time, and only where a frequent
+set occurs (Agrawal and Srikant, 1994).
+
+That is cheap in ordinary baskets, but listing even the pairs of a huge one would take quadratic work. A frequent set,
+however, must also occur outside the ``min_support - 1`` largest baskets of each of its items. So each item is set aside
+in those baskets (the prefix filter of Chaudhuri et al., 2006), candidates come from what remains, and their counts are
 completed by looking into the few baskets that were set aside. Nothing is missed or estimated.
 """
 
@@ -29,38 +31,43 @@ def members(size: int) -> list[str]:
 
 
 class Baskets:
-    """The distinct items of every basket, stored once. ``lines`` has the non-null columns ``basket`` and ``item``."""
+    """Every basket with those of its distinct items that may be in ``min_support`` baskets, stored once.
+
+    ``lines`` has the non-null columns ``basket`` and ``item``.
+    """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, min_support: int):
         self.spark = lines.sparkSession
+        self._min_support = min_support
         # The items of a hot basket stay one to a row, so that no array outgrows a task.
         apart = F.when(F.col("is_hot"), F.col("item")).alias("apart")
-        pieces = materialize(
-            _with_hot_flag(lines).groupBy("basket", apart).agg(F.sort_array(F.collect_set("item")).alias("items"))
-        )
+        pruned = _with_hot_flag(_without_rare_items(lines, min_support), lines)
+        pieces = materialize(pruned.groupBy("basket", apart).agg(F.sort_array(F.collect_set("item")).alias("items")))
         is_ordinary = F.isnull("apart") & (F.size("items") <= BLOCK_ITEMS)
         large_pieces = pieces.where(~is_ordinary)
         sizes = large_pieces.groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
         entries = large_pieces.select("basket", F.explode("items").alias("item"))
+        self._large_baskets = large_pieces.select("basket").distinct()
         self._ordinary = pieces.where(is_ordinary).select("items")
         self._large = materialize(balanced_join(entries, materialize(sizes), ["basket"]))
 
     def count(self) -> int:
-        """Count the baskets."""
-        return self._ordinary.select().union(self._large.select("basket").distinct().select()).count()
+        """Count the baskets, those with only rare items included."""
+        return self._ordinary.select().union(self._large_baskets.select()).count()
 
     def item_support(self) -> DataFrame:
-        """Count the baskets that hold each ``item``, as ``support``."""
+        """Count the baskets that hold each ``item`` that was kept, as ``support``."""
         items = self._ordinary.select(F.explode("items").alias("item")).union(self._large.select("item"))
         return items.groupBy("item").agg(F.count("*").alias("support"))
 
-    def frequent_sets(self, min_support: int, max_size: int) -> dict[int, DataFrame]:
+    def frequent_sets(self, max_size: int) -> dict[int, DataFrame]:
         """Find, for each size from 2 up, the ``members`` and ``support`` of all sets in enough baskets."""
+        min_support = self._min_support
         set_aside = self._set_aside(min_support - 1)
         remaining = self._remaining(set_aside)
         blocks = _blocks_of(remaining)
-        # An occurrence in an ordinary basket carries that basket's ``items``; one in a large ``basket`` names it.
-        singles = [self._ordinary.withColumn("item", F.explode("items")), remaining]
+        # An occurrence in an ordinary basket carries the ``items`` after its last; one in a large ``basket`` names it.
+        singles = [_taking_next(self._ordinary.where(F.size("items") > 1), "item"), remaining]
         growing = union_all(singles, fill_missing=True).withColumnRenamed("item", *members(1))
         found = {}
         for size in range(2, max_size + 1):
@@ -105,11 +112,24 @@ class Baskets:
         )
 
 
-def _with_hot_flag(lines: DataFrame) -> DataFrame:
+def _without_rare_items(lines: DataFrame, min_support: int) -> DataFrame:
+    """Blank the items that have too few lines to be in enough baskets. Their lines stay, so that baskets still count."""
+    common = materialize(lines.groupBy("item").count().where(F.col("count") >= min_support))
+    counted = balanced_join(lines, common, ["item"], "left", right_is_unique=True)
+    return counted.select("basket", F.when(F.isnotnull("count"), F.col("item")).alias("item"))
+
+
+def _with_hot_flag(rows: DataFrame, lines: DataFrame) -> DataFrame:
     if is_small(lines):
-        return lines.withColumn("is_hot", F.lit(False))
+        return rows.withColumn("is_hot", F.lit(False))
     hot = materialize(hot_keys(lines, ["basket"]).select("basket", F.lit(True).alias("is_hot")))
-    return balanced_join(lines, hot, ["basket"], "left")
+    return balanced_join(rows, hot, ["basket"], "left", key_source=lines, right_is_unique=True)
+
+
+def _taking_next(occurrences: DataFrame, member: str) -> DataFrame:
+    """Take each of the ``items`` as a further member, and keep only the items after it."""
+    taken = occurrences.select("*", F.posexplode("items").alias("place", member))
+    return taken.withColumn("items", F.slice("items", F.col("place") + 2, BLOCK_ITEMS)).drop("place")
 
 
 def _blocks_of(remaining: DataFrame) -> DataFrame:
@@ -122,17 +142,15 @@ def _extended(occurrences: DataFrame, blocks: DataFrame, size: int) -> DataFrame
 
     In a large basket it visits one block after the other, and the blocks are shared out between tasks.
     """
-    in_ordinary = occurrences.where(F.isnotnull("items")).withColumn("partners", F.col("items"))
+    last, added = members(size)[-2:]
     each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     visits = occurrences.where(F.isnotnull("basket")).withColumn("block", each_block)
     spread = visits.repartition(spread_width(blocks.sparkSession), "basket", "block")
-    in_large = spread.join(blocks, ["basket", "block"]).drop("block")
-    last, added = members(size)[-2:]
-    grown = in_ordinary.unionByName(in_large).withColumn(added, F.explode("partners")).drop("partners")
-    return grown.where(F.col(added) > F.col(last))
+    in_large = spread.join(blocks, ["basket", "block"]).withColumn(added, F.explode("partners")).drop("block", "partners")
+    return _taking_next(occurrences, added).unionByName(in_large.where(F.col(added) > F.col(last)))
 
 
 def _worth_growing(occurrences: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
     """Keep the occurrences of frequent sets, unless their basket is known to hold no later item."""
-    may_grow = F.isnull("items") | (F.col(members(size)[-1]) < F.array_max("items"))
+    may_grow = F.isnull("items") | (F.size("items") > 0)
     return balanced_join(occurrences.where(may_grow), frequent, members(size), "semi")

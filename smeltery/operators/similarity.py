@@ -67,3 +67,30 @@ def _patterns(texts: DataFrame) -> DataFrame:
         .where(~replaces | (kept < F.length("_text")))
         .select("_spelling", "_replaces", F.xxhash64("_context", kept, before, after).alias("_pattern"))
     )
+
+
+def within_two_edits(rows: DataFrame, identifier: str, block: str, text: str) -> DataFrame:
+    """Find every pair ``id_a`` < ``id_b`` with the same ``block`` value whose ``text`` is at most two edits apart.
+
+    Such texts become equal when at most two characters are deleted from each. Only those that share a shortened form
+    are compared, so the work follows the number of similar pairs however large a block is. Nulls match nothing.
+    """
+    complete = rows.select(identifier, block, text).dropna().distinct()
+    records = materialize(complete.withColumn("_record", F.xxhash64(identifier, block, text)))
+    # Place 0 deletes nothing. The later place is deleted first, so that the earlier one does not move.
+    places = records.withColumn("_later", F.explode(F.sequence(F.lit(0), F.length(text))))
+    places = places.withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("_later") - 1, F.lit(0)))))
+    shortened = F.col(text)
+    for place in ("_later", "_earlier"):
+        shortened = F.concat(F.left(shortened, F.col(place) - 1), F.substr(shortened, F.col(place) + 1))
+    forms = materialize(places.select(F.xxhash64(block, shortened).alias("_form"), "_record"))
+
+    is_ordered = F.col("_record") < F.col("_other")
+    alike = balanced_join(forms, forms.toDF("_form", "_other"), ["_form"], condition=is_ordered).drop("_form")
+    pairs, sides = materialize(alike.distinct()), records.select("_record", F.struct(identifier, block, text))
+    both = balanced_join(pairs, sides.toDF("_record", "_a"), ["_record"])
+    both = balanced_join(both, sides.toDF("_other", "_b"), ["_other"], key_source=pairs)
+    a, b = F.col("_a"), F.col("_b")
+    ids = (a[identifier], b[identifier])
+    close = both.where((ids[0] != ids[1]) & (a[block] == b[block]) & (F.levenshtein(a[text], b[text]) <= 2))
+    return close.select(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b")).distinct()

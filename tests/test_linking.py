@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.graph import connected_components, link_by_shared_key
 from smeltery.operators.itemsets import BLOCK_ITEMS, Baskets
-from smeltery.operators.similarity import within_one_edit
+from smeltery.operators.similarity import within_one_edit, within_two_edits
 from smeltery.runtime import literal_rows
 from tests.support import bag
 
@@ -56,6 +56,14 @@ def test_near_matches_are_exactly_those_within_one_edit(spark, any_size):
     assert bag(found) == bag((*pair, distance) for pair, distance in expected.items())
 
 
+def test_wider_matches_are_exactly_those_within_two_edits(spark, any_size):
+    chance = random.Random(7)
+    records = [(number, number % 2, "".join(chance.choices("a𝒷c", k=chance.randint(0, 5)))) for number in range(50)]
+    close = [(a[0], b[0]) for a, b in combinations(records, 2) if a[1] == b[1] and edit_distance(a[2], b[2]) <= 2]
+    rows = literal_rows(spark, [*records, records[0], (98, None, "a"), (99, 1, None)], "id int, block int, name string")
+    assert bag(within_two_edits(rows, "id", "block", "name")) == bag(close)
+
+
 @pytest.mark.parametrize("min_support, max_size", [(1, 2), (4, 4)])
 def test_item_sets_are_exact_in_small_and_large_baskets(spark, any_size, min_support, max_size):
     chance = random.Random(5)
@@ -63,10 +71,11 @@ def test_item_sets_are_exact_in_small_and_large_baskets(spark, any_size, min_sup
     baskets += [chance.sample(range(90), BLOCK_ITEMS + extra) for extra in (0, 1, 1, 2, 3, 4, 5, 6)]
     lines = [(number, item) for number, items in enumerate(baskets) for item in items + items[:1]]
 
-    gathered = Baskets(literal_rows(spark, lines, "basket int, item int"))
+    gathered = Baskets(literal_rows(spark, lines, "basket int, item int"), min_support)
     assert gathered.count() == len(baskets)
-    assert dict(gathered.item_support().collect()) == Counter(item for items in baskets for item in items)
-    for size, found in gathered.frequent_sets(min_support, max_size).items():
+    common = {item for item, count in Counter(item for _, item in lines).items() if count >= min_support}
+    assert dict(gathered.item_support().collect()) == Counter(item for items in baskets for item in items if item in common)
+    for size, found in gathered.frequent_sets(max_size).items():
         counts = Counter(subset for items in baskets for subset in combinations(sorted(items), size))
         assert bag(found) == bag((*subset, count) for subset, count in counts.items() if count >= min_support)
 
@@ -74,4 +83,4 @@ def test_item_sets_are_exact_in_small_and_large_baskets(spark, any_size, min_sup
 def test_a_basket_of_the_whole_catalogue_is_never_expanded(spark):
     everything = spark.range(100_000).select(F.lit(-1).alias("basket"), F.col("id").alias("item"))
     ordinary = literal_rows(spark, product(range(2), (5, 6, 7)), "basket int, item bigint")
-    assert Baskets(everything.union(ordinary)).frequent_sets(3, 3)[3].collect() == [(5, 6, 7, 3)]
+    assert Baskets(everything.union(ordinary), 3).frequent_sets(3)[3].collect() == [(5, 6, 7, 3)]
