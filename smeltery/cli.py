@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.jobs import Job, all_jobs
+from smeltery.plans.gate import DeliveryHeld
 from smeltery.plans.layers import stored_layers
 from smeltery.plans.loads import LoadError
 from smeltery.plans.publishing import attach, unused_folders
@@ -20,18 +21,18 @@ log = logging.getLogger(__name__)
 OPTION_READERS = {
     int: {"type": int},
     float: {"type": float},
-    bool: {"action": "store_true"},
+    bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
 }
 
 OPTION_HELP = {
-    "target": "the warehouse to write to; by default the one that is read, or else a new one",
+    "target": "the warehouse to write to; by default the one that is read, or else a temporary one",
     "as_of": "the load time; by default now",
     "by_day": "partition the fact by order date",
     "resume": "continue the last load instead of starting a new one",
-    "strict": "exit with status 1 if the newest delivery failed",
+    "strict": "exit with status 1 if the newest delivery failed; on by default",
 }
 
 
@@ -62,7 +63,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         for setting in _settings(job):
             command.add_argument(
                 "--" + setting.name.replace("_", "-"),
-                default=now if setting.name == "as_of" else setting.default,
+                default={"as_of": now, "strict": True}.get(setting.name, setting.default),
                 help=OPTION_HELP.get(setting.name, "default: %(default)s"),
                 **OPTION_READERS.get(setting.annotation, {}),
             )
@@ -92,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = _result(spark, arguments)
-    except LoadError as error:
+    except (LoadError, DeliveryHeld) as error:
         log.error("%s", error)
         return 1
     if arguments.output:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.history import change_periods, join_as_of, latest_per_key
 from smeltery.plans.cleansing import CUSTOMER_ATTRIBUTES, standardize_customers
-from smeltery.plans.layers import open_layers
+from smeltery.plans.layers import customer_records, open_layers
 from smeltery.runtime import literal_rows, materialize
-from smeltery.sources.deliveries import FORMATS, data_lines
-from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import CUSTOMER_DELTA, CUSTOMERS, EXTRACT_LINES, PRODUCTS, SALES
+from smeltery.sources.delivered import open_deliveries
+from smeltery.sources.schemas import CUSTOMERS, PRODUCTS, SALES
 
 VERSION_COLUMNS = ("prd_start_dt", "prd_id", "prd_cost", "prd_line")
 
@@ -37,12 +36,11 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str], compared
 
 def delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Derive customer inserts, updates and deletes by comparing each full delivery with the one before."""
-    lines = read_raw(spark, folder, EXTRACT_LINES).where(F.col("source_name") == CUSTOMERS)
-    # One date per delivery is collected, however many lines the deliveries have.
-    days = sorted(row.delivery_date for row in lines.select("delivery_date").distinct().collect())
+    delivered = open_deliveries(spark, folder, [CUSTOMERS])
+    days = delivered.dates
     successions = literal_rows(spark, pairwise(days), "delivery_date date, next_delivery date")
 
-    records = drop_null_keys(FORMATS[CUSTOMERS].parse(data_lines(lines), keep=["delivery_date"]), ["cst_id"])
+    records = drop_null_keys(delivered.accepted_rows(CUSTOMERS), ["cst_id"])
     keys = ["delivery_date", "cst_id"]
     newest = latest_per_key(records, keys, "cst_create_date", CUSTOMER_ATTRIBUTES)
     snapshots = materialize(standardize_customers(newest))
@@ -55,7 +53,7 @@ def delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Turn superseded customer records into validity periods, one for each real change."""
     keys = ["cst_id", "cst_create_date"]
-    records = drop_null_keys(read_raw(spark, folder, CUSTOMERS, CUSTOMER_DELTA), keys)
+    records = drop_null_keys(customer_records(folder, open_layers(spark, folder)), keys)
     daily = standardize_customers(latest_per_key(records, keys, "cst_create_date", CUSTOMER_ATTRIBUTES))
     return change_periods(daily, "cst_id", "cst_create_date", CUSTOMER_ATTRIBUTES)
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.keys import match_key
+from smeltery.incremental.deltas import fingerprint, noting_merge
+from smeltery.incremental.star import LAST_KEY, last_key
 from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.joins import Lookup, lookup_join, unknown_keys
 from smeltery.operators.star import surrogate_key
 from smeltery.plans.cleansing import clean_products, clean_sales
 from smeltery.plans.dimensional import number_products, product_rows
-from smeltery.runtime import side_by_side
-from smeltery.sources.raw import read_raw
+from smeltery.runtime import frees_scratch, side_by_side
+from smeltery.sources.raw import has_raw, read_raw
 from smeltery.sources.schemas import CATEGORIES, CLEANED, CUSTOMER_DELTA, CUSTOMERS, PRODUCT_DELTA, PRODUCTS, SALES
 from smeltery.sources.warehouse import Table, Warehouse
 
@@ -23,26 +25,34 @@ def customer_key_map(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "customer_keys")
 
 
-def extend_key_map(key_map: Table, records: DataFrame, load: int) -> None:
-    """Give the ids that the map lacks the next free keys, in id order. Earlier loads are not rewritten."""
+def extend_key_map(key_map: Table, records: DataFrame) -> int:
+    """Give the ids that the map lacks the next free keys, in id order, and return the number of this load.
+
+    Loads are counted from 1. Records that were loaded before keep their number, and earlier loads are not rewritten.
+    """
+    load_id, earlier = fingerprint(records), key_map.notes().get("deltas", [])
+    if load_id in earlier:
+        return earlier.index(load_id) + 1
     ids = drop_null_keys(records, ["cst_id"]).select(F.col("cst_id").alias("customer_id")).distinct()
-    known = key_map.read() if key_map.exists() else None
-    last_key = 0
-    if known is not None:
-        ids = unknown_keys(ids, known, "customer_id")
-        last_key = known.agg(F.max("customer_key")).first()[0] or 0
-    added = surrogate_key(ids, "customer_key", ["customer_id"], start=last_key + 1)
+    load, issued = len(earlier) + 1, 0
+    if key_map.exists():
+        ids, issued = unknown_keys(ids, key_map.read(), "customer_id"), last_key(key_map, "customer_key")
+    added = surrogate_key(ids, "customer_key", ["customer_id"], start=issued + 1)
     rows = added.select("customer_id", "customer_key", F.lit(load).alias("first_load"))
-    if known is not None:
+    if key_map.exists():
         rows = rows.unionByName(key_map.read(partitions=[load]))
-    key_map.replace_partitions(rows, "first_load")
+    notes = {**noting_merge(key_map, load_id), LAST_KEY: issued + added.count()}
+    key_map.replace_partitions(rows, "first_load", notes=notes)
+    return load
 
 
+@frees_scratch
 def stable_customer_keys(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Number the extract's customers, then give the later ones the next free keys. No key ever changes."""
+    """Number the extract's customers, then give those of each later delta the next free keys. No key ever changes."""
     key_map = customer_key_map(Warehouse(spark, target))
-    for load, table in enumerate((CUSTOMERS, CUSTOMER_DELTA), start=1):
-        extend_key_map(key_map, read_raw(spark, folder, table), load)
+    for table in (CUSTOMERS, CUSTOMER_DELTA):
+        if has_raw(spark, folder, table):
+            extend_key_map(key_map, read_raw(spark, folder, table))
     return key_map.read()
 
 
@@ -63,17 +73,18 @@ def repair_waiting_sales(sales: Table, key_map: Table, load: int) -> None:
     sales.replace_partitions(_with_customer_keys(lines, key_map, load), SETTLED_IN, emptied=[None])
 
 
+@frees_scratch
 def late_customer_repair(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fill in the keys of stored sales whose customer came later, and list the lines that were waiting."""
     warehouse = Warehouse(spark, target)
     key_map, sales = customer_key_map(warehouse), warehouse.table("gold", "keyed_sales")
     if not sales.exists():
-        extend_key_map(key_map, read_raw(spark, folder, CUSTOMERS), load=1)
-        store_keyed_sales(sales, clean_sales(read_raw(spark, folder, SALES)), key_map, load=1)
-    extend_key_map(key_map, read_raw(spark, folder, CUSTOMER_DELTA), load=2)
-    repair_waiting_sales(sales, key_map, load=2)
+        load = extend_key_map(key_map, read_raw(spark, folder, CUSTOMERS))
+        store_keyed_sales(sales, clean_sales(read_raw(spark, folder, SALES)), key_map, load)
+    load = extend_key_map(key_map, read_raw(spark, folder, CUSTOMER_DELTA))
+    repair_waiting_sales(sales, key_map, load)
     shown = ("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "customer_key")
-    return sales.read(partitions=[None, 2]).select(*shown, F.isnotnull("customer_key").alias("resolved"))
+    return sales.read(partitions=[None, load]).select(*shown, F.isnotnull("customer_key").alias("resolved"))
 
 
 def product_key_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1 @@
-WITH merged AS (
-    SELECT *
-    FROM crm_sales_details AS base
-    ANTI JOIN crm_sales_delta AS delta ON upper(rtrim(base.sls_ord_num, ' ')) = upper(rtrim(delta.sls_ord_num, ' '))
-    UNION ALL
-    SELECT * FROM crm_sales_delta WHERE sls_ord_num IS NOT NULL
-)
-SELECT * FROM {{merged as crm_sales_details, fact_sales}}
+SELECT * FROM {{merged_raw_sales as crm_sales_details, fact_sales}}

@@ -1,7 +1,9 @@
 """Loading bronze: each delivery of files fully replaces the six raw tables."""
 
 import logging
-from collections.abc import Sequence
+import time
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -9,12 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.cleanse import labelled, union_all
+from smeltery.operators.cleanse import union_all
 from smeltery.operators.profile import column_profile
-from smeltery.plans.loads import LayerLoad, LoadReport, TableLoad, read_audit, timed
-from smeltery.runtime import literal_rows, side_by_side
-from smeltery.sources.delimited import ERROR_BUDGET, Inspection
-from smeltery.sources.deliveries import FORMATS, Delivery, find_deliveries
+from smeltery.plans.loads import LayerLoad, LoadReport, TableLoad, read_audit, record_loads, timed
+from smeltery.runtime import frees_scratch, literal_rows, side_by_side
+from smeltery.sources.delimited import ERROR_BUDGET
+from smeltery.sources.delivered import DeliveredFiles
+from smeltery.sources.deliveries import Delivery, find_deliveries
 from smeltery.sources.schemas import BRONZE, REJECTED_LINES
 from smeltery.sources.warehouse import Table, Version, Warehouse
 
@@ -26,76 +29,98 @@ def rejected_lines_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine", "bronze_lines")
 
 
+def stage_delivered(table: Table, delivered: DeliveredFiles, source: str, day: date) -> Version:
+    """Write the accepted rows that a delivery has for a source, noting which delivery that is."""
+    return table.stage(delivered.rows_of(source, day), notes={"delivery_date": day.isoformat()})
+
+
 class _DeliveryLoad:
-    """The load of one delivery. ``validate`` only reads; ``run`` then replaces the tables that passed."""
+    """The load of one delivery. Making it settles which tables pass; ``run`` then replaces them.
 
-    def __init__(self, warehouse: Warehouse, delivery: Delivery, max_errors: int):
-        self._warehouse = warehouse
-        self._spark = warehouse.spark
-        self._delivery = delivery
+    ``shared`` has inspected the delivery's files already. Without it, each table's files are inspected by themselves.
+    """
+
+    def __init__(self, warehouse: Warehouse, delivery: Delivery, shared: DeliveredFiles | None, max_errors: int):
+        self._day = delivery.delivery_date
         self._max_errors = max_errors
-        self._load = LayerLoad(warehouse, "bronze", BRONZE, delivery.delivery_date)
-        self._delivered = [name for name in BRONZE if delivery.has_files(self._spark, name)]
-        self._inspections: dict[str, Inspection] = {}
-
-    def validate(self) -> None:
-        with timed(self._load.report):
-            try:
-                self._inspect(self._delivered)
-            except (PySparkException, Py4JJavaError):
-                log.warning("A file of %s is unreadable; reading table by table", self._delivery.delivery_date)
+        self._load = LayerLoad(warehouse, "bronze", BRONZE, self._day)
+        self.report = self._load.report
+        self.files = {name: shared or DeliveredFiles(warehouse.spark, [delivery], [name]) for name in BRONZE}
+        with timed(self.report):
             self._load.validate(self._check)
 
-    def run(self) -> LoadReport:
-        with_rejects = [load.table_name for load in self._load.report.tables if load.rows_rejected]
-        return side_by_side(self._spark, lambda: self._load.run(self._stage), lambda: self._quarantine(with_rejects))[0]
+    def run(self, superseded: Collection[str] = ()) -> set[str]:
+        """Load the tables that passed and are not ``superseded``, and name those that now hold this delivery."""
+
+        def stage(table: Table, load: TableLoad) -> Version | None:
+            if load.table_name in superseded:
+                return None
+            load.rows_written = load.rows_read - load.rows_rejected
+            return stage_delivered(table, self.files[load.table_name], load.table_name, self._day)
 
-    def _inspect(self, tables: Sequence[str]) -> None:
-        if tables:
-            lines = union_all(self._delivery.lines(self._spark, name) for name in tables)
-            self._inspections |= dict.fromkeys(tables, Inspection(lines, FORMATS))
+        self._load.run(stage, unwritten="superseded")
+        return {load.table_name for load in self.report.tables if load.status == "loaded"}
 
     def _check(self, load: TableLoad) -> None:
         name = load.table_name
-        if name not in self._delivered:
-            raise FileNotFoundError(f"The delivery of {self._delivery.delivery_date} has no file for {name}")
-        if name not in self._inspections:
-            self._inspect([name])
-        tally = self._inspections[name].tally(name)
+        if not self.files[name].has(name, self._day):
+            raise FileNotFoundError(f"The delivery of {self._day} has no file for {name}")
+        tally = self.files[name].inspection.tally(name, self._day)
         load.rows_read, load.rows_rejected = tally.accepted + tally.rejected, tally.rejected
         tally.enforce(self._max_errors)
 
-    def _stage(self, table: Table, load: TableLoad) -> Version:
-        inspection = self._inspections[load.table_name]
-        load.rows_written = inspection.tally(load.table_name).accepted
-        held = {"delivery_date": self._delivery.delivery_date.isoformat()}
-        return table.stage(inspection.accepted_rows(load.table_name), notes=held)
 
-    def _quarantine(self, tables: Sequence[str]) -> None:
-        day = self._delivery.delivery_date
-        if tables:
-            found = union_all(map(Inspection.rejected_lines, {self._inspections[name] for name in tables}))
-            rejected = labelled(found.where(F.col("source_name").isin(tables)), delivery_date=day)
-        else:
-            rejected = literal_rows(self._spark, [], REJECTED_LINES)
-        rejected_lines_table(self._warehouse).replace_partitions(rejected, "delivery_date", emptied=[day])
+def _inspected_together(spark: SparkSession, deliveries: Sequence[Delivery]) -> DeliveredFiles | None:
+    """Validate all files in one pass. Give None if one is unreadable, since the pass does not tell whose it is."""
+    delivered = DeliveredFiles(spark, deliveries)
+    try:
+        return delivered if delivered.inspection else None
+    except (PySparkException, Py4JJavaError):
+        log.warning("A delivered file is unreadable; reading table by table")
+        return None
+
+
+def _rejected_lines(spark: SparkSession, loads: Sequence[_DeliveryLoad]) -> DataFrame:
+    """Give the rejected lines of the tables that were not skipped."""
+    wanted = defaultdict(list)
+    for load in loads:
+        for table in load.report.tables:
+            if table.rows_rejected:
+                wanted[load.files[table.table_name]].append(f"{load.report.delivery_date} {table.table_name}")
+    origin = F.concat_ws(" ", "delivery_date", "source_name")
+    found = [delivered.rejected_lines().where(origin.isin(origins)) for delivered, origins in wanted.items()]
+    return union_all(found) if found else literal_rows(spark, [], REJECTED_LINES)
 
 
 def load_deliveries(
-    warehouse: Warehouse, deliveries: Sequence[Delivery], max_errors: int = ERROR_BUDGET
+    warehouse: Warehouse, deliveries: Sequence[Delivery], max_errors: int = ERROR_BUDGET, every_load: bool = False
 ) -> list[LoadReport]:
-    """Replace the bronze tables with each delivery in turn, and return what happened to every table.
+    """Leave in each bronze table its newest delivery that loads, and return what happened to every table.
 
     A table fails if a delivery has no file for it, or if one of its files has more than ``max_errors`` rejected
-    lines. It then keeps its earlier rows, and so do that delivery's later tables; the next delivery still runs.
-    The rejected lines of loaded and failed tables are quarantined.
+    lines. That delivery's later tables are then skipped. All deliveries are validated, audited and have their rejected
+    lines quarantined, but an older one is written only where no newer one could be, unless ``every_load`` is wanted.
     """
+    spark, started = warehouse.spark, time.monotonic()
     if not deliveries:
         for name, schema in BRONZE.items():
-            warehouse.table("bronze", name).declare(schema)
-    loads = [_DeliveryLoad(warehouse, delivery, max_errors) for delivery in deliveries]
-    side_by_side(warehouse.spark, *[load.validate for load in loads])
-    return [load.run() for load in loads]
+            if not warehouse.table("bronze", name).exists():
+                warehouse.table("bronze", name).declare(schema)
+        return []
+    shared = _inspected_together(spark, deliveries)
+    inspection_ms = int((time.monotonic() - started) * 1000)
+    loads = [_DeliveryLoad(warehouse, delivery, shared, max_errors) for delivery in deliveries]
+    rejected, days = _rejected_lines(spark, loads), [delivery.delivery_date for delivery in deliveries]
+
+    def write() -> None:
+        settled: set[str] = set()
+        for load in loads if every_load else reversed(loads):
+            settled |= load.run(superseded=() if every_load else settled)
+            load.report.duration_ms += inspection_ms // len(loads)
+        record_loads(warehouse, [load.report for load in loads])
+
+    side_by_side(spark, write, lambda: rejected_lines_table(warehouse).replace_partitions(rejected, "delivery_date", days))
+    return [load.report for load in loads]
 
 
 def held_deliveries(warehouse: Warehouse) -> dict[str, date | None]:
@@ -121,10 +146,11 @@ def describe_bronze(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@frees_scratch
 def load_bronze(
     spark: SparkSession, folder: str, target: str | None = None, max_errors: int = ERROR_BUDGET, strict: bool = False
 ) -> DataFrame:
-    """Reload the six raw tables from every delivery, and describe what they hold afterwards.
+    """Reload each of the six raw tables from its newest sound delivery, and describe what they hold afterwards.
 
     Every failed load is logged and audited with its error. With ``strict``, a failure in the newest delivery is
     also raised as ``LoadError``, since bronze is then out of date.
@@ -136,11 +162,13 @@ def load_bronze(
     return describe_bronze(warehouse)
 
 
+@frees_scratch
 def load_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Reload the six raw tables from every delivery, and return the audit rows of those loads.
 
-    The stored rows also carry each delivery's total duration, as ``run_duration_ms``.
+    The stored rows also carry each delivery's total duration, as ``run_duration_ms``. It includes an equal share of
+    the pass that validates all deliveries.
     """
     warehouse = Warehouse(spark, target)
-    runs = [report.run_id for report in load_deliveries(warehouse, find_deliveries(spark, folder))]
+    runs = [report.run_id for report in load_deliveries(warehouse, find_deliveries(spark, folder), every_load=True)]
     return read_audit(warehouse).where(F.col("run_id").isin(runs)).drop("run_id", "run_started_utc", "run_duration_ms")

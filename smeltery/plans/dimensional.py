@@ -24,6 +24,10 @@ SALES_NAMES = {
     "sls_price": "price",
 }
 
+# The columns by which each dimension is numbered, ahead of its others.
+CUSTOMER_ORDER = ("customer_id",)
+PRODUCT_ORDER = ("start_date", "product_number")
+
 
 class Star(NamedTuple):
     """A fact and the two dimensions that its keys point to."""
@@ -77,27 +81,30 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def number_customers(rows: DataFrame) -> DataFrame:
     """Give ``customer_rows`` their surrogate key, in order of customer id."""
-    return surrogate_key(rows, "customer_key", ["customer_id"])
+    return surrogate_key(rows, "customer_key", CUSTOMER_ORDER)
 
 
 def number_products(rows: DataFrame) -> DataFrame:
     """Give ``product_rows`` their surrogate key, oldest first."""
-    return surrogate_key(rows, "product_key", ["start_date", "product_number"])
+    return surrogate_key(rows, "product_key", PRODUCT_ORDER)
 
 
-def fact_rows(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Turn cleaned sales lines into fact rows. The current product is used whatever the order date."""
+def fact_rows(
+    sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Turn cleaned sales lines into fact rows, plus ``keep``. The current product is used whatever the order date."""
     dimensions = [
         Dimension(dim_products, "sls_prd_key", "product_number", "product_key"),
         Dimension(dim_customers, "sls_cust_id", "customer_id", "customer_key"),
     ]
-    return resolve_surrogate_keys(sales, dimensions).withColumnsRenamed(SALES_NAMES).select(*FACT.names)
+    return resolve_surrogate_keys(sales, dimensions).withColumnsRenamed(SALES_NAMES).select(*FACT.names, *keep)
 
 
 def calendar_rows(sales: DataFrame) -> DataFrame:
     """Give every day of each month in which cleaned sales were ordered, shipped or due.
 
-    One unbroken range would run for millennia, because a few dates are as odd as 1899 or 9999.
+    One unbroken range would run for millennia, because a few dates are as odd as 1899 or 9999. A week is named
+    by ``iso_year`` and ``iso_week`` together, since the days around New Year can belong to the other year.
     """
     months = sales.select(F.explode(F.array(*map(month_of, SALES_DATES))).alias("first_day")).dropna().distinct()
     days = months.select(F.explode(F.sequence("first_day", F.last_day("first_day"))).alias("calendar_date"))
@@ -109,6 +116,7 @@ def calendar_rows(sales: DataFrame) -> DataFrame:
         F.quarter(day).alias("quarter"),
         F.month(day).alias("month"),
         F.dayofmonth(day).alias("day"),
+        F.extract(F.lit("YEAROFWEEK"), day).alias("iso_year"),
         F.weekofyear(day).alias("iso_week"),
         (F.weekday(day) + 1).alias("iso_weekday"),
         (F.weekday(day) >= 5).alias("is_weekend"),
@@ -128,5 +136,5 @@ def read_through(star: Star, customer: Sequence[str] = (), product: Sequence[str
         (star.dim_products, "product_key", product),
     ):
         if attributes := [name for name in wanted if name != key]:
-            lookups.append(attribute_lookup(dimension, key, key, attributes))
+            lookups.append(attribute_lookup(dimension, key, key, attributes)._replace(is_unique=True))
     return enrich_master(star.fact_sales, lookups)

@@ -1,93 +1,118 @@
-"""Building and publishing the gold star."""
+"""Building and publishing the gold star. It is built from the target's own silver tables wherever it has them."""
 
-from dataclasses import replace
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.dimensional import Star, calendar_rows, fact_rows, read_through
-from smeltery.plans.layers import DEFAULT_AS_OF, Layers, open_layers
-from smeltery.plans.publishing import gold_table, publish_gold_view
-from smeltery.runtime import side_by_side
+from smeltery.plans.layers import DEFAULT_AS_OF, Layers, held_layers
+from smeltery.plans.publishing import DIMENSIONS, commit_gold, gold_table, read_star
+from smeltery.runtime import frees_scratch, scratch_space, side_by_side
 from smeltery.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, SALES
 from smeltery.sources.warehouse import Version, Warehouse, clustered, full_refresh
 
+log = logging.getLogger(__name__)
+
 STAR_CUSTOMER_COLUMNS = ("customer_id", "gender", "birthdate", "country", "marital_status")
 STAR_PRODUCT_COLUMNS = ("product_number", "product_name", "category", "subcategory", "product_line", "cost")
 
-
-def _publish(warehouse: Warehouse, name: str, staged: Version) -> Version:
-    version = gold_table(warehouse, name).commit(staged)
-    publish_gold_view(warehouse, name, version.schema.names)
-    return version
-
-
-def publish_dimension(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Store and publish one dimension by itself, and return the stored rows.
-
-    Where a fact is published too, use ``publish_star``, which keeps the keys of all three views in step.
-    """
-    table = gold_table(warehouse, name)
-    return table.read(_publish(warehouse, name, table.stage(rows)))
+# The note of a fact that a stream appends to. Its rows are not in silver, so it cannot be rebuilt from there.
+STREAMED = "streamed"
 
 
-def publish_star(warehouse: Warehouse, layers: Layers, by_day: bool = False) -> Star:
-    """Rebuild both dimensions and the fact. Nothing is published until all three are written.
+def stage_star(warehouse: Warehouse, layers: Layers, by_day: bool = False) -> dict[str, Version]:
+    """Write both dimensions and the fact, out of readers' sight.
 
     ``by_day`` partitions the fact by order date. That costs a shuffle, and lets queries on a period skip the rest.
     """
-    customer_table, product_table, fact_table = (
-        gold_table(warehouse, name) for name in (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
-    )
+    customers, products, fact = (gold_table(warehouse, name) for name in (*DIMENSIONS, FACT_SALES))
     staged_customers, staged_products, sales = side_by_side(
         warehouse.spark,
-        lambda: customer_table.stage(layers.dim_customers),
-        lambda: product_table.stage(layers.dim_products),
+        lambda: customers.stage(layers.dim_customers),
+        lambda: products.stage(layers.dim_products),
         lambda: layers.silver(SALES),
     )
-    customers, products = customer_table.read(staged_customers), product_table.read(staged_products)
-    facts = fact_rows(sales, products, customers)
-    staged_fact = fact_table.stage(clustered(facts, "order_date"), "order_date") if by_day else fact_table.stage(facts)
-    built_from = {
-        DIM_CUSTOMERS: _publish(warehouse, DIM_CUSTOMERS, staged_customers).number,
-        DIM_PRODUCTS: _publish(warehouse, DIM_PRODUCTS, staged_products).number,
-    }
-    fact = _publish(warehouse, FACT_SALES, replace(staged_fact, notes=built_from))
-    return Star(customers, products, fact_table.read(fact))
+    facts = fact_rows(sales, products.read(staged_products), customers.read(staged_customers))
+    staged_fact = fact.stage(clustered(facts, "order_date"), "order_date") if by_day else fact.stage(facts)
+    return {DIM_CUSTOMERS: staged_customers, DIM_PRODUCTS: staged_products, FACT_SALES: staged_fact}
 
 
+def publish_star(warehouse: Warehouse, layers: Layers, by_day: bool = False) -> Star:
+    """Rebuild both dimensions and the fact, and publish all three or none."""
+    commit_gold(warehouse, stage_star(warehouse, layers, by_day))
+    return read_star(warehouse)
+
+
+def publish_dimension(warehouse: Warehouse, name: str, layers: Layers) -> DataFrame:
+    """Rebuild and publish one dimension, and return the stored rows.
+
+    Its keys are numbered afresh, so a published fact is rebuilt with it. Beside a streamed fact it is refused.
+    """
+    table, fact = gold_table(warehouse, name), gold_table(warehouse, FACT_SALES).version()
+    if fact is None:
+        rows = layers.dim_customers if name == DIM_CUSTOMERS else layers.dim_products
+        commit_gold(warehouse, {name: table.stage(rows)})
+    elif fact.notes.get(STREAMED):
+        raise ValueError(f"The streamed fact depends on the present keys of {name}")
+    else:
+        publish_star(warehouse, layers, by_day=fact.partition_by == "order_date")
+    return table.read()
+
+
+def rebuild_gold(warehouse: Warehouse, layers: Layers) -> None:
+    """Rebuild as much of the star as is published, so that it shows silver as it now is."""
+    published = [name for name in DIMENSIONS if gold_table(warehouse, name).exists()]
+    fact = gold_table(warehouse, FACT_SALES).version()
+    if fact and fact.notes.get(STREAMED):
+        log.warning("The star of %s is fed by a stream, and does not follow silver", warehouse.folder)
+    elif fact:
+        publish_star(warehouse, layers, by_day=fact.partition_by == "order_date")
+    else:
+        for name in published:
+            publish_dimension(warehouse, name, layers)
+
+
+@frees_scratch
 def dim_customers(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Publish the customer dimension, merged from the CRM and both ERP tables."""
-    layers = open_layers(spark, folder, as_of, up_to="silver")
-    return publish_dimension(Warehouse(spark, target), DIM_CUSTOMERS, layers.dim_customers)
+    """Publish the customer dimension, merged from the CRM and both ERP tables. A published fact follows its keys."""
+    warehouse = Warehouse(spark, target)
+    return publish_dimension(warehouse, DIM_CUSTOMERS, held_layers(warehouse, folder, as_of))
 
 
-def dim_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Publish the dimension of current products with their categories."""
-    layers = open_layers(spark, folder, up_to="silver")
-    return publish_dimension(Warehouse(spark, target), DIM_PRODUCTS, layers.dim_products)
+@frees_scratch
+def dim_products(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish the dimension of current products with their categories. A published fact follows its keys."""
+    warehouse = Warehouse(spark, target)
+    return publish_dimension(warehouse, DIM_PRODUCTS, held_layers(warehouse, folder, as_of))
 
 
+@frees_scratch
 def dim_dates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a calendar dimension that covers all three dates of the fact, for reports by week or quarter."""
-    sales = open_layers(spark, folder, up_to="silver").silver(SALES)
-    return full_refresh(calendar_rows(sales), Warehouse(spark, target).table("gold", "dim_dates"))
+    warehouse = Warehouse(spark, target)
+    sales = held_layers(warehouse, folder).silver(SALES)
+    return full_refresh(calendar_rows(sales), warehouse.table("gold", "dim_dates"))
 
 
+@frees_scratch
 def fact_sales(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF, by_day: bool = False
 ) -> DataFrame:
     """Publish the sales fact, together with the dimensions that its surrogate keys point to."""
-    layers = open_layers(spark, folder, as_of, up_to="silver")
-    return publish_star(Warehouse(spark, target), layers, by_day).fact_sales
+    warehouse = Warehouse(spark, target)
+    return publish_star(warehouse, held_layers(warehouse, folder, as_of), by_day).fact_sales
 
 
 def sales_star(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF, by_day: bool = False
 ) -> DataFrame:
     """Store the star and read it back: every sale with its customer and product attributes."""
-    layers = open_layers(spark, folder, as_of, up_to="silver")
-    star = publish_star(Warehouse(spark, target), layers, by_day)
+    warehouse = Warehouse(spark, target)
+    with scratch_space(spark):
+        star = publish_star(warehouse, held_layers(warehouse, folder, as_of), by_day)
     return read_through(star, STAR_CUSTOMER_COLUMNS, STAR_PRODUCT_COLUMNS)

@@ -4,13 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.operators.cleanse import labelled, union_all
-from smeltery.runtime import literal_rows, side_by_side
-from smeltery.sources import files
-from smeltery.sources.delimited import Inspection, csv_ingest
-from smeltery.sources.deliveries import FORMATS, Delivery, find_deliveries, rejected_lines, restore_landing
-from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import BRONZE, CUSTOMERS, DELIVERED, EXTRACT_LINES, PRODUCTS, SALES
+from smeltery.runtime import frees_scratch, literal_rows, side_by_side
+from smeltery.sources.delimited import csv_ingest
+from smeltery.sources.delivered import DeliveredFiles, open_deliveries
+from smeltery.sources.deliveries import Delivery, find_deliveries
+from smeltery.sources.schemas import BRONZE, CUSTOMERS, DELIVERED, PRODUCTS, SALES
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
 
@@ -22,38 +20,40 @@ def ingest_by_delivery(warehouse: Warehouse, deliveries: Sequence[Delivery], sou
     spark = warehouse.spark
     table = warehouse.table("bronze", f"{source}_by_delivery")
     quarantine = warehouse.table("quarantine", f"{source}_lines")
-    lines = {each.delivery_date: each.lines(spark, source) for each in deliveries if source in each.paths}
-    if lines:
-        inspection = Inspection(union_all(labelled(rows, delivery_date=day) for day, rows in lines.items()), FORMATS)
+    if days := [each.delivery_date for each in deliveries if source in each.paths]:
+        inspection = DeliveredFiles(spark, deliveries, [source]).inspection
         side_by_side(
             spark,
-            lambda: table.replace_partitions(inspection.accepted_rows(source), "delivery_date", emptied=lines),
-            lambda: quarantine.replace_partitions(inspection.rejected_lines(), "delivery_date", emptied=lines),
+            lambda: table.replace_partitions(inspection.accepted_rows(source), "delivery_date", emptied=days),
+            lambda: quarantine.replace_partitions(inspection.rejected_lines(), "delivery_date", emptied=days),
         )
     else:
         table.declare(DELIVERED[source], "delivery_date")
     return table.read()
 
 
+@frees_scratch
 def ingest_customer_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Read the delivered customer files into typed raw rows, keeping padding, quotes and case."""
     return ingest_by_delivery(Warehouse(spark, target), find_deliveries(spark, folder, CUSTOMERS), CUSTOMERS)
 
 
+@frees_scratch
 def ingest_sales_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Read the delivered sales files into a typed raw table that is kept by delivery."""
     return ingest_by_delivery(Warehouse(spark, target), find_deliveries(spark, folder, SALES), SALES)
 
 
 def read_product_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the archived product files of all deliveries into typed rows, without storing anything."""
-    landing = restore_landing(spark, folder, PRODUCTS)
-    if not files.holds_data(spark, landing):
-        return literal_rows(spark, [], BRONZE[PRODUCTS])
-    return csv_ingest(spark, landing, BRONZE[PRODUCTS], max_errors=None)
+    """Read the product files of all deliveries into typed rows, without storing anything."""
+    deliveries = find_deliveries(spark, folder, PRODUCTS)
+    if paths := [each.paths[PRODUCTS] for each in deliveries if each.has_files(spark, PRODUCTS)]:
+        return csv_ingest(spark, paths, BRONZE[PRODUCTS], max_errors=None)
+    return literal_rows(spark, [], BRONZE[PRODUCTS])
 
 
+@frees_scratch
 def ingest_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Validate every archived line against its declared schema, and quarantine those that cannot be loaded."""
-    rejected = rejected_lines(read_raw(spark, folder, EXTRACT_LINES))
-    return full_refresh(rejected, Warehouse(spark, target).table("quarantine", EXTRACT_LINES))
+    """Validate every delivered line against its declared schema, and quarantine those that cannot be loaded."""
+    rejected = open_deliveries(spark, folder).rejected_lines()
+    return full_refresh(rejected, Warehouse(spark, target).table("quarantine", "ingest_rejects"))

@@ -23,8 +23,18 @@ from smeltery.plans.dimensional import SALES_NAMES, Star, attribute_lookup
 from smeltery.plans.publishing import read_star
 from smeltery.runtime import is_small, materialize, side_by_side
 from smeltery.sources import files
-from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
+from smeltery.sources.raw import has_raw, read_raw
+from smeltery.sources.schemas import (
+    BRONZE,
+    CATEGORIES,
+    CUSTOMER_DELTA,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    SILVER,
+)
 from smeltery.sources.warehouse import Warehouse
 
 # The load time of a job that is given none. It is fixed so that reruns agree; schedulers pass their own.
@@ -202,3 +212,32 @@ def open_layers(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
         return StoredLayers(warehouse, as_of, star)
     use_silver = "silver" in present and up_to != "bronze"
     return Layers(spark, as_of, stored(warehouse, "bronze"), stored(warehouse, "silver") if use_silver else None)
+
+
+def held_layers(warehouse: Warehouse, folder: str, as_of: datetime = DEFAULT_AS_OF) -> Layers:
+    """Open the bronze and silver tables that a warehouse holds, and take from ``folder`` only those it lacks.
+
+    Whatever is built from these agrees with the warehouse's own silver, merged deltas included.
+    """
+    given = open_layers(warehouse.spark, folder, as_of, up_to="silver")
+
+    def holds(layer: str, table: str) -> bool:
+        return warehouse.table(layer, table).exists()
+
+    def bronze(table: str) -> DataFrame:
+        return stored(warehouse, "bronze")(table) if holds("bronze", table) else given.bronze(table)
+
+    def silver(table: str) -> DataFrame:
+        if holds("silver", table):
+            return stored(warehouse, "silver")(table)
+        return to_silver(table, bronze(table), as_of) if holds("bronze", table) else given.silver(table)
+
+    return Layers(warehouse.spark, as_of, bronze, silver)
+
+
+def customer_records(folder: str, layers: Layers) -> DataFrame:
+    """Give the raw customer records of an opened folder, with the later ones if it has any."""
+    records = layers.bronze(CUSTOMERS)
+    if has_raw(layers.spark, folder, CUSTOMER_DELTA):
+        return records.unionByName(read_raw(layers.spark, folder, CUSTOMER_DELTA))
+    return records

@@ -81,8 +81,9 @@ def preview_product_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_coded_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the raw product versions whose line is one of the known codes."""
-    return cleanse.filter_keys(open_layers(spark, folder).bronze(PRODUCTS), "prd_line", list(cleansing.PRODUCT_LINES))
+    """Show the raw product versions whose line is one of the known codes, in any case and padding."""
+    versions = open_layers(spark, folder).bronze(PRODUCTS).withColumn("code", F.trim("prd_line"))
+    return cleanse.filter_keys(versions, "code", list(cleansing.PRODUCT_LINES)).drop("code")
 
 
 def preview_costs(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Where the star is kept: stored gold tables, each behind a view that carries its public name.
 
 Surrogate keys are positions and shift when the data changes, so a fact is only meaningful together with the
-dimensions it was built from. Each stored fact therefore notes their versions.
+dimensions it was built from. They are therefore committed together, and each stored fact notes their versions and
+the state of silver that it shows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import replace
 
 from smeltery.plans.dimensional import Star
 from smeltery.sources.catalog import publish_sql_view
-from smeltery.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, FACT_SALES
-from smeltery.sources.warehouse import Table, Warehouse
+from smeltery.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT, FACT_SALES, SILVER
+from smeltery.sources.warehouse import Table, Version, Warehouse
 
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS)
 
@@ -19,10 +21,33 @@ def gold_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table("gold", f"stored_{name}")
 
 
-def publish_gold_view(warehouse: Warehouse, name: str, columns: Sequence[str]) -> None:
-    """Publish a stored gold table under its public name, replacing any earlier definition."""
-    table = gold_table(warehouse, name)
-    publish_sql_view(warehouse.spark, f"{table.namespace}.{name}", f"SELECT {', '.join(columns)} FROM {table.name}")
+def silver_state(warehouse: Warehouse, staged: Mapping[Table, Version] | None = None) -> dict[str, list[str]]:
+    """Identify the rows of each silver table, stored or ``staged``: by its full load, then the deltas merged since."""
+    tables = {name: warehouse.table("silver", name) for name in SILVER}
+    versions = {name: (staged or {}).get(table) or table.version() for name, table in tables.items()}
+    return {
+        name: [version.notes.get("loaded_as", version.content_id), *version.notes.get("deltas", [])]
+        for name, version in versions.items()
+        if version
+    }
+
+
+def commit_gold(
+    warehouse: Warehouse, staged: Mapping[str, Version], together_with: Mapping[Table, Version] | None = None
+) -> None:
+    """Publish staged gold tables, given by name, in one commit with each other and with any further tables."""
+    versions = {gold_table(warehouse, name): version for name, version in staged.items()}
+    if fact := staged.get(FACT_SALES):
+        renewed = {name: gold_table(warehouse, name).next_number() for name in DIMENSIONS if name in staged}
+        notes = fact.notes | renewed | {"silver": silver_state(warehouse, together_with)}
+        versions[gold_table(warehouse, FACT_SALES)] = replace(fact, notes=notes)
+    warehouse.commit_together({**(together_with or {}), **versions})
+    attach_star(warehouse)
+
+
+def published_star(warehouse: Warehouse) -> Star:
+    """Read the star through its three catalog names, as any SQL user does."""
+    return Star(*(warehouse.spark.table(f"{warehouse.prefix}gold.{name}") for name in (*DIMENSIONS, FACT_SALES)))
 
 
 def read_star(warehouse: Warehouse) -> Star | None:
@@ -39,17 +64,27 @@ def read_star(warehouse: Warehouse) -> Star | None:
     )
 
 
+def attach_star(warehouse: Warehouse) -> None:
+    """Give as much of the star as is stored its catalog names, replacing any earlier definitions."""
+    for name in (*DIMENSIONS, FACT_SALES):
+        table = gold_table(warehouse, name)
+        if version := table.version():
+            table.register(version)
+            columns = ", ".join(FACT.names if name == FACT_SALES else version.schema.names)
+            publish_sql_view(warehouse.spark, f"{table.namespace}.{name}", f"SELECT {columns} FROM {table.name}")
+
+
 def attach(warehouse: Warehouse) -> None:
     """Give all stored tables and gold views their catalog names, as a session without a metastore needs."""
     for table in warehouse.tables():
         table.register()
-    for name in (*DIMENSIONS, FACT_SALES):
-        if version := gold_table(warehouse, name).version():
-            publish_gold_view(warehouse, name, FACT.names if name == FACT_SALES else version.schema.names)
+    attach_star(warehouse)
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """List the folders that no current table needs, for deletion at a time when nothing reads or loads."""
     built_from = gold_table(warehouse, FACT_SALES).notes()
     pinned = {gold_table(warehouse, name): [number] for name, number in built_from.items() if name in DIMENSIONS}
-    return [folder for table in warehouse.tables() for folder in table.unused_folders(pinned.get(table, ()))]
+    tables = warehouse.tables()
+    needed = {write for table in tables for write in table.needed_writes(pinned.get(table, ()))}
+    return [folder for table in tables for folder in table.unused_folders() if folder.rpartition("/")[2] not in needed]

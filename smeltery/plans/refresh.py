@@ -14,7 +14,7 @@ from smeltery.plans.layers import DEFAULT_AS_OF, Layers, StoredLayers, stored
 from smeltery.plans.loads import LoadReport
 from smeltery.plans.silver import reload_silver
 from smeltery.quality.reports import store_report
-from smeltery.runtime import side_by_side
+from smeltery.runtime import scratch_space, side_by_side
 from smeltery.sources.deliveries import Delivery, find_deliveries
 from smeltery.sources.warehouse import Warehouse
 
@@ -62,7 +62,8 @@ def warehouse_refresh(
 
     With ``strict``, a failure in the newest delivery is raised as ``LoadError`` once all layers are built.
     """
-    outcome = refresh(Warehouse(spark, target), find_deliveries(spark, folder), as_of, by_day)
+    with scratch_space(spark):
+        outcome = refresh(Warehouse(spark, target), find_deliveries(spark, folder), as_of, by_day)
     if strict and outcome.bronze:
         outcome.bronze[-1].raise_if_failed()
     customer = ["customer_key", "customer_id", "gender", "birthdate", "country"]

@@ -1,20 +1,24 @@
-"""Checks on delivered files as a whole, which catch what validating single lines cannot."""
+"""Checks on delivered files as a whole, which catch what validating single lines cannot.
+
+They read a landing folder, an export folder or a line archive. Of an archive, the checks that precede a load read
+``inbox_lines``, the deliveries that nobody has vetted yet, if the folder has that table.
+"""
+
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.runtime import materialize
-from smeltery.sources.deliveries import FILE_IDENTITY, FORMATS, rejected_lines
+from smeltery.runtime import literal_rows, materialize
+from smeltery.sources.delivered import open_deliveries
+from smeltery.sources.deliveries import FORMATS
 from smeltery.sources.formats import ACCEPTED, verdict_by_source
-from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import BRONZE, EXTRACT_LINES
+from smeltery.sources.schemas import BRONZE, EXTRACT_LINES, INBOX_LINES
 
 # A full extract whose row count moves by more than this share between deliveries is probably cut short or doubled.
 VOLUME_TOLERANCE = 0.2
 
-
-def _known_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return read_raw(spark, folder, EXTRACT_LINES).where(F.col("source_name").isin(*BRONZE))
+INBOX_FIRST = (INBOX_LINES, EXTRACT_LINES)
 
 
 def _declared_header() -> Column:
@@ -23,41 +27,48 @@ def _declared_header() -> Column:
 
 
 def _plain_header(text: str) -> Column:
-    """Drop case, spaces and a byte order mark, none of which change what a header says."""
-    return F.lower(F.translate(text, " \ufeff", ""))
-
+    """Drop case, spaces, quotes and a byte order mark, none of which change what a header says."""
+    return F.lower(F.translate(text, ' "\ufeff', ""))
 
-def check_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare every file's header with the declared columns, since fields bind by position alone.
 
-    ``status`` is ``matches``, ``reordered``, ``different`` or ``missing``. Swapped text columns load without a
-    single rejected line, so only this check reveals them.
-    """
-    lines = _known_sources(spark, folder)
-    header = F.when(F.col("line_no") == 1, F.col("line_text")).alias("header")
-    per_file = lines.select(*FILE_IDENTITY, header).distinct().groupBy(*FILE_IDENTITY)
+def judge_headers(headers: DataFrame) -> DataFrame:
+    """Add the ``status`` of each ``header`` for its ``source_name``, and whether it is ``harmless``."""
     found, declared = F.split(_plain_header("header"), ","), F.split(_declared_header(), ",")
     status = (
-        F.when(F.isnull("header"), "missing")
+        F.when(F.isnull("header") | (_plain_header("header") == ""), "missing")
         .when(found == declared, "matches")
         .when(F.sort_array(found) == F.sort_array(declared), "reordered")
         .otherwise("different")
     )
-    return per_file.agg(F.max("header").alias("header")).withColumn("status", status)
+    return headers.withColumn("status", status).withColumn("harmless", F.col("status") == "matches")
+
+
+def check_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare every file's header with the declared columns, since fields bind by position alone.
+
+    ``status`` is ``matches``, ``reordered``, ``different`` or ``missing``, and only the first is ``harmless``. Swapped
+    text columns load without a single rejected line, so only this check reveals them.
+    """
+    return judge_headers(open_deliveries(spark, folder, archives=INBOX_FIRST).headers())
 
 
 def delivery_volumes(spark: SparkSession, folder: str, tolerance: float = VOLUME_TOLERANCE) -> DataFrame:
-    """Compare each source's loadable rows with its previous delivery, before a full reload replaces them."""
-    is_accepted = (F.col("line_no") != 1) & (verdict_by_source(FORMATS) == ACCEPTED)
-    by_delivery = Window.partitionBy("source_name").orderBy("delivery_date")
+    """Compare each source's loadable rows with its previous delivery, before a full reload replaces them.
+
+    Every delivery has a row for each of the six sources. One that is absent has zero counts and is ``suspicious``, and
+    the next delivery is compared with the last one that had it.
+    """
+    delivered, keys = open_deliveries(spark, folder, archives=INBOX_FIRST), ["delivery_date", "source_name"]
+    due = literal_rows(spark, product(delivered.dates, BRONZE), "delivery_date date, source_name string")
+    earlier = Window.partitionBy("source_name").orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, -1)
+    is_absent = F.col("files") == 0
     volumes = (
-        _known_sources(spark, folder)
-        .groupBy("delivery_date", "source_name")
-        .agg(F.count_distinct("file_no").alias("files"), F.count_if(is_accepted).alias("rows_accepted"))
-        .withColumn("rows_before", F.lag("rows_accepted").over(by_delivery))
+        due.join(delivered.volumes(), keys, "left")
+        .fillna(0, ["files", "rows_accepted"])
+        .withColumn("rows_before", F.last(F.when(~is_absent, F.col("rows_accepted")), ignorenulls=True).over(earlier))
     )
     change = F.col("rows_accepted") - F.col("rows_before")
-    suspicious = F.coalesce(F.abs(change) > F.col("rows_before") * tolerance, F.lit(False))
+    suspicious = is_absent | F.coalesce(F.abs(change) > F.col("rows_before") * tolerance, F.lit(False))
     return volumes.withColumns({"growth": F.try_divide(change, "rows_before"), "suspicious": suspicious})
 
 
@@ -67,7 +78,7 @@ def triage_rejects(spark: SparkSession, folder: str) -> DataFrame:
     ``remedy`` is ``drop_repeated_header``, ``replace_semicolons``, ``trim_trailing_comma`` or ``resend``. A line
     that can be mended comes with a ``mended_text`` that passes validation.
     """
-    rejected = materialize(rejected_lines(_known_sources(spark, folder))).withColumnRenamed("line_text", "original")
+    rejected = materialize(open_deliveries(spark, folder).rejected_lines()).withColumnRenamed("line_text", "original")
     has_commas = F.col("original").contains(",")
     attempt = F.when(has_commas, F.regexp_replace("original", r",\z", "")).otherwise(F.translate("original", ";", ","))
     retried = rejected.withColumn("line_text", attempt).withColumn("mended", verdict_by_source(FORMATS) == ACCEPTED)
@@ -78,4 +89,4 @@ def triage_rejects(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("replace_semicolons")
     )
     mended_text = F.when(F.col("mended"), F.col("line_text"))
-    return retried.select(*FILE_IDENTITY, "line_no", "reason", remedy.alias("remedy"), mended_text.alias("mended_text"))
+    return retried.select(*rejected.drop("original").columns, remedy.alias("remedy"), mended_text.alias("mended_text"))

@@ -8,6 +8,7 @@ from smeltery.operators.joins import flag_unmatched
 from smeltery.operators.sampling import sample_per_group
 from smeltery.plans.layers import Layers, open_layers
 from smeltery.quality.assertions import LATER_DATES, ORDER_DATE, known_customers, known_products
+from smeltery.runtime import frees_scratch
 from smeltery.sources.schemas import CLEANED, SALES, SALES_MEASURES
 from smeltery.sources.warehouse import Warehouse
 
@@ -31,10 +32,12 @@ def with_reasons(layers: Layers) -> DataFrame:
     return lines.select(*columns, reasons.alias("reasons"))
 
 
+@frees_scratch
 def sales_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace the tables of accepted and of quarantined sales lines in one pass, and return the quarantined ones."""
     warehouse = Warehouse(spark, target)
-    accepted, quarantine = warehouse.table("silver", "accepted_sales"), warehouse.table("quarantine", "sales")
+    accepted = warehouse.table("silver", "accepted_sales")
+    quarantine = warehouse.table("quarantine", "sales_quarantine")
     lines = with_reasons(open_layers(spark, folder))
     verdict = F.when(F.col("reasons") == "", "passed").otherwise("held")
     both = accepted.stage(lines.withColumn("verdict", verdict), partition_by="verdict")

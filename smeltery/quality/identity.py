@@ -10,9 +10,8 @@ from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.graph import connected_components, link_by_shared_key
 from smeltery.operators.joins import Lookup, lookup_join
 from smeltery.operators.similarity import within_one_edit
-from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
-from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import CUSTOMER_DELTA, CUSTOMERS, DEMOGRAPHICS
+from smeltery.plans.layers import DEFAULT_AS_OF, customer_records, open_layers
+from smeltery.sources.schemas import CUSTOMERS, DEMOGRAPHICS
 
 
 def shared_number_links(records: DataFrame) -> DataFrame:
@@ -33,6 +32,6 @@ def similar_customers(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group the ids that shared customer numbers connect, over any number of steps, under their least id."""
-    records = drop_null_keys(read_raw(spark, folder, CUSTOMERS, CUSTOMER_DELTA), ["cst_id"])
+    records = drop_null_keys(customer_records(folder, open_layers(spark, folder)), ["cst_id"])
     ids = records.select("cst_id").distinct()
     return connected_components(ids, "cst_id", shared_number_links(records), "master_id", "cluster_size")

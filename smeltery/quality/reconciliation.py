@@ -42,15 +42,19 @@ def reconcile_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile sales lines and amounts across the three layers by month, to show what repairs and joins did."""
+    """Reconcile sales lines and amounts across the three layers by month, to show what repairs and joins did.
+
+    Of a warehouse each layer is read as it is stored, so merged orders or a stale layer show as differences too.
+    """
     layers = open_layers(spark, folder)
     repaired = clean_sales(layers.bronze(SALES).withColumn("raw_amount", F.col("sls_sales")))
     source = repaired.groupBy(month_of("sls_order_dt").alias("order_month")).agg(
         F.count("*").alias("source_lines"),
         F.sum("raw_amount").alias("bronze_amount"),
-        F.sum("sls_sales").alias("silver_amount"),
         F.count_if(~F.equal_null("raw_amount", "sls_sales")).alias("repaired_lines"),
     )
+    by_month = layers.silver(SALES).groupBy(month_of("sls_order_dt").alias("order_month"))
+    silver = by_month.agg(F.sum("sls_sales").alias("silver_amount"))
     facts = layers.sales_with(customer=["customer_id"], product=["product_number"])
     unmatched = F.isnull("customer_id") | F.isnull("product_number")
     gold = facts.groupBy(month_of("order_date").alias("order_month")).agg(
@@ -58,8 +62,9 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("sales_amount").alias("gold_amount"),
         F.sum(F.when(unmatched, F.col("sales_amount"))).alias("unmatched_amount"),
     )
-    both = source.unionByName(gold, allowMissingColumns=True)
-    return both.groupBy("order_month").agg(*[total(name).alias(name) for name in both.columns[1:]])
+    figures = ["source_lines", "bronze_amount", "silver_amount", "repaired_lines", *gold.columns[1:]]
+    months = union_all([source, silver, gold], fill_missing=True).groupBy("order_month")
+    return months.agg(*[total(name).alias(name) for name in figures])
 
 
 def _impact(name: str) -> Column:

@@ -9,7 +9,7 @@ from smeltery.operators import checks
 from smeltery.operators.cleanse import labelled, union_all
 from smeltery.plans.layers import DEFAULT_AS_OF, Layers, open_layers
 from smeltery.quality.assertions import bronze_rules, gold_rules, silver_rules
-from smeltery.runtime import side_by_side
+from smeltery.runtime import frees_scratch, side_by_side
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
 RULES = {"bronze": bronze_rules, "silver": silver_rules, "gold": gold_rules}
@@ -21,6 +21,7 @@ def store_report(warehouse: Warehouse, layers: Layers, layer: str) -> DataFrame:
     return full_refresh(labelled(report, layer=layer), warehouse.table("audit", f"quality_{layer}"))
 
 
+@frees_scratch
 def quality_report_bronze(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -28,6 +29,7 @@ def quality_report_bronze(
     return store_report(Warehouse(spark, target), open_layers(spark, folder, as_of), "bronze")
 
 
+@frees_scratch
 def quality_report_silver(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -35,11 +37,13 @@ def quality_report_silver(
     return store_report(Warehouse(spark, target), open_layers(spark, folder, as_of), "silver")
 
 
+@frees_scratch
 def quality_report_gold(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Run the three assertions on the star."""
     return store_report(Warehouse(spark, target), open_layers(spark, folder), "gold")
 
 
+@frees_scratch
 def quality_report(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

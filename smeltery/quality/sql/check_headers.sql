@@ -1,15 +1,16 @@
 -- uses: declared_headers
 SELECT delivery_date, source_name, file_no, header,
     CASE
-        WHEN header IS NULL THEN 'missing'
+        WHEN coalesce(plain, '') = '' THEN 'missing'
         WHEN plain = declared THEN 'matches'
         WHEN list_sort(string_split(plain, ',')) = list_sort(string_split(declared, ',')) THEN 'reordered'
         ELSE 'different'
-    END AS status
+    END AS status,
+    status = 'matches' AS harmless
 FROM (
     SELECT delivery_date, source_name, file_no, max(line_text) FILTER (line_no = 1) AS header,
-        lower(replace(replace(header, ' ', ''), chr(65279), '')) AS plain
-    FROM extract_lines
+        lower(translate(header, ' "' || chr(65279), '')) AS plain
+    FROM inbox_lines
     GROUP BY delivery_date, source_name, file_no
 )
 JOIN declared_headers USING (source_name)

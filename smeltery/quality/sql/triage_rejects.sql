@@ -6,7 +6,7 @@ WITH attempts AS (
 )
 SELECT delivery_date, source_name, file_no, line_no, first_reason AS reason,
     CASE
-        WHEN lower(replace(replace(original, ' ', ''), chr(65279), '')) = declared THEN 'drop_repeated_header'
+        WHEN lower(translate(original, ' "' || chr(65279), '')) = declared THEN 'drop_repeated_header'
         WHEN mended.line_text IS NULL THEN 'resend'
         WHEN contains(original, ',') THEN 'trim_trailing_comma'
         ELSE 'replace_semicolons'

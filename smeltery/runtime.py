@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -62,6 +63,17 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scratch_space`` of its own. Its result must read stored tables only."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Any, **kwargs: Any) -> DataFrame:
+        with scratch_space(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 

@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 # The folder of each partition value.
 Partitions = Mapping[str | None, str]
 
+_RESERVED = "(a layer of a Smeltery warehouse)"
+
 
 def _literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -41,10 +43,18 @@ def _release(spark: SparkSession, name: str, kind: str | None) -> None:
         spark.sql(f"ALTER TABLE {name} RENAME TO {kept_as}")
 
 
-def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
-    """Create a namespace unless it exists."""
+def is_reserved(spark: SparkSession, namespace: str) -> bool:
+    """Tell whether a lasting warehouse has published tables in a namespace."""
+    return spark.catalog.databaseExists(namespace) and _RESERVED in spark.catalog.getDatabase(namespace).description
+
+
+def create_namespace(spark: SparkSession, namespace: str, folder: str, reserve: bool) -> None:
+    """Create a namespace unless it exists. ``reserve`` adds a remark to it that keeps scratch warehouses out."""
     if not spark.catalog.databaseExists(namespace):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
+    if reserve and not is_reserved(spark, namespace):
+        remark = f"{spark.catalog.getDatabase(namespace).description} {_RESERVED}".strip()
+        spark.sql(f"COMMENT ON NAMESPACE {namespace} IS {_literal(remark)}")
 
 
 def register_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:

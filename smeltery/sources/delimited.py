@@ -1,12 +1,13 @@
 """Reading delimited files strictly, so that every line is skipped, accepted or rejected with a reason.
 
 The first line of a file and blank lines are skipped. Files are read as text in parallel splits, however large
-they are. A file may also come as a folder of consecutive pieces, ``<file>/piece=0``, ``<file>/piece=1`` and so on,
-which share one header, one error budget and one line numbering.
+they are. A file may also come as a folder of pieces that share one header and one error budget. Each is named after
+its first line, as in ``<file>/first_line=1000001``, so its line numbers hold whenever it is read.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,20 +15,20 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from smeltery.operators.cleanse import labelled
-from smeltery.runtime import materialize
+from smeltery.runtime import is_small, materialize
 from smeltery.sources.formats import ACCEPTED, REJECT_REASONS, LineFormat, verdict_by_source
 
 # The number of rejected lines that one file may have before its load fails.
 ERROR_BUDGET = 10
 
-PIECE = "piece"
+PIECE = "first_line"
 
 
 class ErrorBudgetExceeded(ValueError):
     """A file has more rejected lines than a load tolerates."""
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """Read a file, or all files below a folder, as ``_path``, ``_offset`` and ``line_text``.
 
     Lines end in LF or CRLF. ``_offset`` is the byte at which the split that holds the line starts.
@@ -44,6 +45,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 class Tally:
     """What the files of one source hold."""
 
+    files: int = 0
     accepted: int = 0
     rejected: int = 0
     worst_file: str | None = None
@@ -62,7 +64,7 @@ class Inspection:
     """One validating pass over lines from ``read_lines``, each labelled with its ``source_name``.
 
     Each task sends on only its rejected lines and a count of the others. Further columns that the caller has
-    added, such as a delivery date, are carried into both the accepted and the rejected rows.
+    added, such as a delivery date, are tags: they divide the tallies, and are carried into all rows.
     """
 
     def __init__(self, lines: DataFrame, formats: Mapping[str, LineFormat]):
@@ -72,32 +74,38 @@ class Inspection:
         self._findings = materialize(self._find())
         self._tallies = self._count()
 
-    def tally(self, source: str) -> Tally:
-        """Return the line counts of one source."""
-        return self._tallies.get(source, Tally())
+    def tally(self, source: str, *tags: Any) -> Tally:
+        """Return the line counts of one source, under one value of each tag."""
+        return self._tallies.get((source, *tags), Tally())
 
-    def accepted_rows(self, source: str) -> DataFrame:
-        """Return the typed rows of one source.
+    def accepted_rows(self, source: str, lines: DataFrame | None = None) -> DataFrame:
+        """Return the typed rows of one source, or of those of its inspected files that ``lines`` reads.
 
-        A header normally fails conversion like any other bad line, so this needs no shuffle. Only if one
-        would pass as data, as in a file of text columns, are first lines picked out by position.
+        A verdict depends on the text alone, so while the rejected lines are few, they are simply left out and no line
+        is judged again. A header is normally among them. Only if one would pass as data, as in a file of text
+        columns, are the splits that start a file numbered to find it.
         """
-        lines = self._lines.where(F.col("source_name") == source)
-        if self.tally(source).header_passes_as_data:
-            lines = _located(_in_reading_order(lines)).where(~_is_first_line())
-        return self._formats[source].parse(lines, self._tags)
+        lines = (self._lines if lines is None else lines).where(F.col("source_name") == source)
+        layout, tags = self._formats[source], [tag for tag in self._tags if tag in lines.columns]
+        if any(tally.header_passes_as_data for (name, *_), tally in self._tallies.items() if name == source):
+            opening = _located(_in_reading_order(lines.where(_starts_file()))).where(F.col("_place") > 1)
+            lines = lines.where(~_starts_file()).unionByName(opening.select(*lines.columns))
+        if not is_small(self._findings):
+            return layout.parse(lines, tags)
+        rejected = self._findings.where(F.col("source_name") == source).select("line_text").dropna()
+        return layout.convert(lines.where(~is_blank()).join(F.broadcast(rejected), "line_text", "anti"), tags)
 
     def rejected_lines(self) -> DataFrame:
         """Return each rejected line with its source, file, line number and reason."""
-        earlier = Window.partitionBy("file").orderBy("_piece", "_offset").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy("_path").orderBy("_offset").rowsBetween(Window.unboundedPreceding, -1)
         splits = (
-            self._findings.groupBy("file", "_piece", "_offset")
+            self._findings.groupBy("_path", "_offset")
             .agg(F.sum("_lines").alias("_split_lines"))
-            .withColumn("_lines_before", F.zeroifnull(F.sum("_split_lines").over(earlier)))
+            .withColumn("_lines_before", _first_line_of_piece() - 1 + F.zeroifnull(F.sum("_split_lines").over(earlier)))
         )
         rejected = self._findings.where(F.col("verdict").isin(*REJECT_REASONS) & ~_is_first_line())
         line_no = (F.col("_lines_before") + F.col("_place")).alias("line_no")
-        return rejected.join(splits, ["file", "_piece", "_offset"]).select(
+        return rejected.join(splits, ["_path", "_offset"]).select(
             *self._tags, "source_name", "file", line_no, "line_text", F.col("verdict").alias("reason")
         )
 
@@ -116,50 +124,67 @@ class Inspection:
         ).agg(F.count("*").alias("_lines"), F.min("_place").alias("_place"))
         return _located(groups.drop("_rejected_at"))
 
-    def _count(self) -> dict[str, Tally]:
+    def _count(self) -> dict[tuple, Tally]:
         accepted, rejected = F.col("verdict") == ACCEPTED, F.col("verdict").isin(*REJECT_REASONS)
         data_lines = F.col("_lines") - _is_first_line().cast("int")
-        per_file = self._findings.groupBy("source_name", "file").agg(
+        known = self._findings.where(F.col("source_name").isin(*self._formats))
+        per_file = known.groupBy(F.struct("source_name", *self._tags).alias("source"), "file").agg(
             F.sum(F.when(accepted, data_lines).otherwise(0)).alias("good"),
             F.sum(F.when(rejected, data_lines).otherwise(0)).alias("bad"),
             F.bool_or(accepted & _is_first_line()).alias("header_passes"),
         )
-        per_source = (
-            per_file.where(F.col("source_name").isin(*self._formats))
-            .groupBy("source_name")
-            .agg(F.sum("good"), F.sum("bad"), F.max_by("file", "bad"), F.max("bad"), F.bool_or("header_passes"))
+        per_source = per_file.groupBy("source").agg(
+            F.count("*"), F.sum("good"), F.sum("bad"), F.max_by("file", "bad"), F.max("bad"), F.bool_or("header_passes")
         )
-        return {source: Tally(*counts) for source, *counts in per_source.collect()}
+        return {tuple(source): Tally(*counts) for source, *counts in per_source.collect()}
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Give each ``file`` that is not empty its ``header``, beside the columns that the caller has added."""
+    labels = [name for name in lines.columns if name not in ("_path", "_offset", "line_text")]
+    opening = _in_reading_order(lines.where(_starts_file())).groupBy(*labels, "_path")
+    return opening.agg(F.min_by("line_text", "_place").alias("header")).select(*labels, _file(), "header")
 
 
 def _in_reading_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_place", F.monotonically_increasing_id())
 
 
+def _file() -> Column:
+    return F.regexp_replace("_path", rf"/{PIECE}=\d+(/[^/]*)?$", "").alias("file")
+
+
+def _first_line_of_piece() -> Column:
+    number = F.substring_index(F.substring_index("_path", f"/{PIECE}=", -1), "/", 1)
+    return F.coalesce(F.when(F.col("_path").contains(f"/{PIECE}="), number.try_cast("bigint")), F.lit(1))
+
+
+def _starts_file() -> Column:
+    """Test whether a line's split is the first of its file, the only one that can hold a header."""
+    return (F.col("_offset") == 0) & (_first_line_of_piece() == 1)
+
+
 def _located(rows: DataFrame) -> DataFrame:
-    """Add ``file`` and ``_piece``, and make ``_place`` count from 1 in each split.
+    """Add ``file``, and make ``_place`` count from 1 in each split.
 
     The window is safe for any file, because a split is at most ``spark.sql.files.maxPartitionBytes`` long.
     """
     split_start = F.min("_place").over(Window.partitionBy("_path", "_offset"))
-    in_piece = rf"/{PIECE}=(\d+)(/[^/]*)?$"
-    return rows.withColumns(
-        {
-            "file": F.regexp_replace("_path", in_piece, ""),
-            "_piece": F.concat(F.lit("0"), F.regexp_extract("_path", in_piece, 1)).cast("bigint"),
-            "_place": F.col("_place") - split_start + 1,
-        }
-    )
+    return rows.withColumns({"file": _file(), "_place": F.col("_place") - split_start + 1})
 
 
 def _is_first_line() -> Column:
-    return (F.col("_place") == 1) & (F.col("_offset") == 0) & (F.col("_piece") == 0)
+    return (F.col("_place") == 1) & _starts_file()
 
 
 def csv_ingest(
-    spark: SparkSession, path: str, schema: StructType, separator: str = ",", max_errors: int | None = ERROR_BUDGET
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType,
+    separator: str = ",",
+    max_errors: int | None = ERROR_BUDGET,
 ) -> DataFrame:
-    """Read a delimited file, folder or glob into typed rows, leaving out the lines that do not fit.
+    """Read delimited files, folders or globs into typed rows, leaving out the lines that do not fit.
 
     Raises ``ErrorBudgetExceeded`` if a file has more than ``max_errors`` such lines.
     """

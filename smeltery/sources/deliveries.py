@@ -17,8 +17,8 @@ from smeltery.operators.cleanse import labelled
 from smeltery.runtime import scratch_path
 from smeltery.sources import files
 from smeltery.sources.delimited import PIECE, read_lines
-from smeltery.sources.formats import REJECT_REASONS, LineFormat, verdict_by_source
-from smeltery.sources.raw import read_raw
+from smeltery.sources.formats import LineFormat
+from smeltery.sources.raw import has_raw, read_raw
 from smeltery.sources.schemas import BRONZE, EXTRACT_LINES
 
 FORMATS = {table: LineFormat(schema) for table, schema in BRONZE.items()}
@@ -70,13 +70,17 @@ def exported_delivery(spark: SparkSession, folder: str, delivery_date: date) ->
     return Delivery(delivery_date, {table: path for table, path in paths.items() if table in BRONZE})
 
 
-def find_deliveries(spark: SparkSession, folder: str, table: str | None = None) -> list[Delivery]:
+def find_deliveries(
+    spark: SparkSession, folder: str, table: str | None = None, archive: str = EXTRACT_LINES
+) -> list[Delivery]:
     """List the deliveries in a folder of any of the three forms, oldest first.
 
     An export counts as delivered today. Of a line archive, only ``table`` is laid out if one is named.
     """
-    if files.exists(spark, f"{folder}/{EXTRACT_LINES}.parquet"):
-        return landed_deliveries(spark, restore_landing(spark, folder, table))
+    if has_raw(spark, folder, archive):
+        lines, landing = read_raw(spark, folder, archive), scratch_path(spark, "landing")
+        lay_out_files(lines if table is None else lines.where(F.col("source_name") == table), landing)
+        return landed_deliveries(spark, landing)
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
     export = exported_delivery(spark, folder, date.today())
@@ -94,17 +98,6 @@ def tag_by_path(lines: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(archived_lines: DataFrame) -> DataFrame:
-    """Leave out the header of every archived file."""
-    return archived_lines.where(F.col("line_no") != 1)
-
-
-def rejected_lines(archived_lines: DataFrame) -> DataFrame:
-    """Give the archived lines that do not fit their source's format, each with its ``reason``."""
-    judged = data_lines(archived_lines).withColumn("reason", verdict_by_source(FORMATS))
-    return judged.where(F.col("reason").isin(*REJECT_REASONS))
-
-
 def lay_out_files(
     archived_lines: DataFrame, landing: str, outer_folders: Sequence[str] = (), lines_per_piece: int = LINES_PER_PIECE
 ) -> None:
@@ -114,12 +107,11 @@ def lay_out_files(
     """
     folders = [*outer_folders, *FILE_IDENTITY, PIECE]
     line_no, text = F.col("line_no"), F.col("line_text")
-    placed = archived_lines.withColumns(
-        {PIECE: whole_quotient(F.greatest(line_no, F.lit(1)) - 1, F.lit(lines_per_piece)), "_is_data": line_no != 1}
-    )
+    pieces_before = whole_quotient(F.greatest(line_no, F.lit(1)) - 1, F.lit(lines_per_piece))
+    placed = archived_lines.withColumns({PIECE: pieces_before * lines_per_piece + 1, "_is_data": line_no != 1})
     place = F.row_number().over(Window.partitionBy(*folders).orderBy("_is_data", line_no))
     # A file whose header is missing from the archive gets a blank one, so that no data is skipped.
-    missing_header = F.when((place == 1) & (F.col(PIECE) == 0) & F.col("_is_data"), "\n")
+    missing_header = F.when((place == 1) & (F.col(PIECE) == 1) & F.col("_is_data"), "\n")
     # A text that ends in CR is given a CRLF break, so that reading it back does not lose that character.
     break_start = F.when(text.endswith("\r"), "\r")
     (
@@ -129,11 +121,3 @@ def lay_out_files(
         .write.partitionBy(*folders)
         .text(landing)
     )
-
-
-def restore_landing(spark: SparkSession, folder: str, table: str | None = None) -> str:
-    """Lay out the line archive in ``folder``, or one table's part of it, and return the landing folder."""
-    lines = read_raw(spark, folder, EXTRACT_LINES)
-    landing = scratch_path(spark, "landing")
-    lay_out_files(lines if table is None else lines.where(F.col("source_name") == table), landing)
-    return landing

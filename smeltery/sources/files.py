@@ -1,5 +1,6 @@
 """The few folder operations the warehouse needs, on any file system that Spark is configured for."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -95,19 +96,31 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
-class ScratchFolder:
-    """A new, uniquely named folder that is removed when the application ends, or earlier by ``remove``.
+class OwnFolder:
+    """A folder under a new, unique name. The library deletes nothing but these, and only in the run that made them."""
 
-    This is the only place where the library deletes anything.
-    """
-
-    def __init__(self, spark: SparkSession, parent: str):
-        self._system, self._own_folder = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._own_folder)
-        self._system.deleteOnExit(self._own_folder)
-        self.path = self._system.makeQualified(self._own_folder).toString()
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
 
     def remove(self) -> None:
         """Remove the folder now."""
-        self._system.delete(self._own_folder, True)
-        self._system.cancelDeleteOnExit(self._own_folder)
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
+class ScratchFolder(OwnFolder):
+    """An ``OwnFolder`` that is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, qualified(spark, parent), "scratch-")
+        system, location = _locate(spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+
+def is_scratch(path: str) -> bool:
+    """Tell whether a path names a ``ScratchFolder``."""
+    return bool(re.search(r"/scratch-[0-9a-f]{32}\Z", path))

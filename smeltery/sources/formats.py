@@ -49,6 +49,11 @@ ACCEPTED, BLANK = "accepted", "blank"
 REJECT_REASONS = ("field_count", "bad_value", "too_long")
 
 
+def is_blank() -> Column:
+    """Test whether ``line_text`` is empty or all spaces."""
+    return F.trim("line_text") == ""
+
+
 @dataclass(frozen=True)
 class LineFormat:
     """The layout of one kind of file. Its methods work on a column ``line_text``."""
@@ -69,7 +74,7 @@ class LineFormat:
         any_text = f"{self._text_character}*+"
         return (
             F.when(self._fits(), ACCEPTED)
-            .when(F.trim("line_text") == "", BLANK)
+            .when(is_blank(), BLANK)
             .when(~self._has_fields(any_text for _ in self.schema), "field_count")
             .when(~self._has_fields(self._patterns(any_text)), "bad_value")
             .otherwise("too_long")
@@ -77,13 +82,17 @@ class LineFormat:
 
     def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Turn the accepted lines into the ``keep`` columns followed by the declared ones."""
+        return self.convert(lines.where(self._fits()), keep)
+
+    def convert(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Do the same for lines that are all known to be accepted."""
         fields = F.split("line_text", re.escape(self.separator)).alias("_fields")
         texts = [F.get("_fields", place) for place in range(len(self.schema))]
         values = [
             F.when(text != "", text).try_cast(field.dataType).alias(field.name)
             for field, text in zip(self.schema, texts, strict=True)
         ]
-        return lines.where(self._fits()).select(*keep, fields).select(*keep, *values)
+        return lines.select(*keep, fields).select(*keep, *values)
 
     @property
     def _text_character(self) -> str:

@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.sources import files
 from smeltery.sources.schemas import RAW
 
 
+def has_raw(spark: SparkSession, folder: str, table: str) -> bool:
+    """Tell whether a folder has a raw table."""
+    return files.exists(spark, f"{folder}/{table}.parquet")
+
+
 def read_raw(spark: SparkSession, folder: str, table: str, *more_tables: str) -> DataFrame:
     """Read a raw table by its declared schema, together with any further tables of the same columns."""
     paths = [f"{folder}/{name}.parquet" for name in (table, *more_tables)]

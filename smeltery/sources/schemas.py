@@ -22,6 +22,8 @@ CUSTOMER_DELTA = "crm_cust_delta"
 PRODUCT_DELTA = "crm_prd_delta"
 SALES_DELTA = "crm_sales_delta"
 EXTRACT_LINES = "extract_lines"
+INBOX_LINES = "inbox_lines"
+ERASURE_REQUESTS = "erasure_requests"
 
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
@@ -131,10 +133,14 @@ FACT = columns(
 DELIVERED = {table: StructType([StructField("delivery_date", DATE), *schema]) for table, schema in BRONZE.items()}
 REJECTED_LINES = columns(delivery_date=DATE, source_name=TEXT, file=TEXT, line_no=BIGINT, line_text=TEXT, reason=TEXT)
 
+ARCHIVED_LINES = columns(delivery_date=DATE, source_name=TEXT, file_no=BIGINT, line_no=BIGINT, line_text=TEXT)
+
 # Everything a folder of raw Parquet tables may hold.
 RAW = BRONZE | {
     CUSTOMER_DELTA: BRONZE[CUSTOMERS],
     PRODUCT_DELTA: BRONZE[PRODUCTS],
     SALES_DELTA: BRONZE[SALES],
-    EXTRACT_LINES: columns(delivery_date=DATE, source_name=TEXT, file_no=BIGINT, line_no=BIGINT, line_text=TEXT),
+    EXTRACT_LINES: ARCHIVED_LINES,
+    INBOX_LINES: ARCHIVED_LINES,
+    ERASURE_REQUESTS: columns(request_id=BIGINT, cst_id=BIGINT, cst_key=TEXT, received_on=DATE),
 }

@@ -2,11 +2,12 @@
 
 Overwriting a Parquet folder in place destroys the old rows before the new ones exist. So Spark writes every
 load to a new folder (``stage``), and the table then switches to it by adding one small numbered pointer file
-(``commit``). Nothing is deleted, so a failed load or a running reader is never left without data. A table has
+(``commit``). Loads delete nothing, so a failed load or a running reader is never left without data. A table has
 one writer at a time.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
@@ -31,12 +32,16 @@ PREFIX_SETTING = "spark.smeltery.namespacePrefix"
 
 Notes = Mapping[str, Any]
 
+# The folders of the loads that this run has written, by name. No others may be discarded.
+_own_writes: dict[str, files.OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table: the folder of each partition, and notes on how that state came about.
 
     A staged version has no ``number`` yet, unless it builds on the current version and must directly follow it.
+    A version that is committed together with those of other tables counts only once their ``release`` is recorded.
     """
 
     schema_json: str
@@ -44,6 +49,12 @@ class Version:
     folders: dict[str, str]
     notes: dict[str, Any]
     number: int = 0
+    release: str | None = None
+
+    @property
+    def content_id(self) -> str:
+        """A name that changes whenever any of the rows are written anew."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, " ".join(sorted(self.folders.values()))).hex
 
     @cached_property
     def schema(self) -> StructType:
@@ -58,11 +69,6 @@ def _partition_names(values: Collection[Any]) -> set[str]:
     return {NULL_PARTITION if value is None else str(value) for value in values}
 
 
-def _new_write() -> str:
-    # The name=value form lets one scan combine partitions that come from different writes.
-    return f"write=w{uuid.uuid4().hex}"
-
-
 class Table:
     """A Parquet table in one layer of a warehouse."""
 
@@ -71,15 +77,25 @@ class Table:
         self.namespace = namespace
         self.name = f"{namespace}.{table}"
         self.checkpoint_folder = f"{layer_folder}/{table}/stream"
+        self.replay_folder = f"{layer_folder}/{table}/replayed"
         self._layer_folder = layer_folder
+        self._warehouse_folder = posixpath.dirname(layer_folder)
         self._data = f"{layer_folder}/{table}/data"
         self._pointers = f"{layer_folder}/{table}/versions"
         self._registered: Version | None = None
 
     def version(self, number: int | None = None) -> Version | None:
         """Return a committed version, by default the current one, or None if there is none."""
-        path = self._pointer(number) if number else files.last_match(self.spark, f"{self._pointers}/*.json")
-        return Version(**json.loads(files.read_text(self.spark, path))) if path else None
+        for candidate in [number] if number else range(self.next_number() - 1, 0, -1):
+            version = Version(**json.loads(files.read_text(self.spark, self._pointer(candidate))))
+            if version.release is None or files.exists(self.spark, f"{self._warehouse_folder}/{version.release}"):
+                return version
+        return None
+
+    def next_number(self) -> int:
+        """Return the number that the next commit will have."""
+        last = files.last_match(self.spark, f"{self._pointers}/*.json")
+        return int(posixpath.basename(last).removesuffix(".json")) + 1 if last else 1
 
     def current(self) -> Version:
         """Return the current version, which must exist."""
@@ -115,7 +131,7 @@ class Table:
 
     def stage(self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None) -> Version:
         """Write rows to a new folder. Readers do not see them before ``commit``."""
-        write = _new_write()
+        write = self._new_write()
         rows.write.parquet(f"{self._data}/{write}", partitionBy=partition_by)
         if partition_by is None:
             folders = {WHOLE_TABLE: write}
@@ -142,22 +158,23 @@ class Table:
         return replace(staged, folders=kept | staged.folders, number=current.number + 1)
 
     def stage_share(self, writer: "Table", staged: Version, value: str, schema: StructType) -> Version:
-        """Stage, as the whole table, one partition of an uncommitted write. One job can so fill several tables."""
-        write = _new_write()
-        if value in staged.folders:
-            files.move(self.spark, f"{writer._data}/{staged.folders[value]}", f"{self._data}/{write}")
-        else:
-            files.make_folder(self.spark, f"{self._data}/{write}")
-        return Version(schema.toNullable().json(), None, {WHOLE_TABLE: write}, staged.notes)
+        """Stage, as the whole table, one partition of an uncommitted write. Its files stay where they were written."""
+        folder = f"{writer._data}/{staged.folders.get(value) or writer._new_write()}"
+        files.make_folder(self.spark, folder)
+        folders = {WHOLE_TABLE: posixpath.relpath(folder, self._data)}
+        return Version(schema.toNullable().json(), None, folders, staged.notes)
 
-    def commit(self, staged: Version) -> Version:
-        """Make a staged version the current one, durably and under the table's catalog name."""
-        current = self.version()
-        version = replace(staged, number=current.number + 1 if current else 1)
-        if staged.number not in (0, version.number):
+    def commit(self, staged: Version, release: str | None = None) -> Version:
+        """Make a staged version the current one, durably and under the table's catalog name.
+
+        With a ``release`` this is only prepared, for ``Warehouse.commit_together`` to complete.
+        """
+        if staged.number and staged.number != self.current().number + 1:
             raise RuntimeError(f"{self.name} was changed by another writer while some of its partitions were staged")
+        version = replace(staged, number=self.next_number(), release=release)
         files.publish_text(self.spark, self._pointer(version.number), json.dumps(asdict(version)))
-        self.register(version)
+        if release is None:
+            self.register(version)
         return version
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None) -> Version:
@@ -175,7 +192,7 @@ class Table:
         if self.has_columns(schema):
             self.register()
             return
-        folders = {} if partition_by else {WHOLE_TABLE: _new_write()}
+        folders = {} if partition_by else {WHOLE_TABLE: self._new_write()}
         files.make_folder(self.spark, f"{self._data}/{folders.get(WHOLE_TABLE, '')}")
         self.commit(Version(schema.toNullable().json(), partition_by, folders, dict(notes or {})))
 
@@ -194,7 +211,8 @@ class Table:
         version, known = version or self.current(), self._registered
         if version == known:
             return
-        catalog.create_namespace(self.spark, self.namespace, self._layer_folder)
+        is_lasting = not files.is_scratch(self._warehouse_folder)
+        catalog.create_namespace(self.spark, self.namespace, self._layer_folder, reserve=is_lasting)
         column, paths = version.partition_by, self._paths(version)
         is_defined = known is not None and version.has_layout_of(known)
         if column is None and is_defined:
@@ -207,12 +225,22 @@ class Table:
             catalog.register_partitions(self.spark, self.name, version.schema, self._data, column, paths)
         self._registered = version
 
+    def needed_writes(self, keep: Collection[int] = ()) -> set[str]:
+        """Name the folders, at any depth, that the current and the ``keep`` versions read."""
+        needed = [version for version in map(self.version, (None, *keep)) if version]
+        return {part for version in needed for folder in version.folders.values() for part in folder.split("/")}
+
     def unused_folders(self, keep: Collection[int] = ()) -> list[str]:
         """List the folders of superseded and failed loads that neither the current nor a ``keep`` version needs."""
-        needed = [version for version in map(self.version, (None, *keep)) if version]
-        writes = {folder.partition("/")[0] for version in needed for folder in version.folders.values()}
+        writes = self.needed_writes(keep)
         return [f"{self._data}/{name}" for name in files.names_in(self.spark, self._data) if name not in writes]
 
+    def _new_write(self) -> str:
+        # The name=value form lets one scan combine partitions that come from different writes.
+        folder = files.OwnFolder(self.spark, self._data, "write=w")
+        _own_writes[folder.name] = folder
+        return folder.name
+
     def _scan(self, version: Version, partitions: Collection[str]) -> DataFrame:
         paths = [f"{self._data}/{folder}" for value, folder in version.folders.items() if value in partitions]
         if not paths:
@@ -234,17 +262,20 @@ class Table:
 class Warehouse:
     """A folder of stored tables, with one subfolder and one catalog namespace per layer.
 
-    Without a ``folder``, a new one is made under ``spark.checkpoint.dir``. A ``prefix`` such as ``"test_"``
-    goes in front of every namespace, so that several warehouses can share a metastore. It defaults to the
-    session's ``spark.smeltery.namespacePrefix``.
+    Without a ``folder``, a scratch one is made under ``spark.checkpoint.dir`` and lasts as long as the application.
+    A ``prefix`` such as ``"test_"`` goes in front of every namespace, so that several warehouses can share a
+    metastore. It defaults to the session's ``spark.smeltery.namespacePrefix``. Where a lasting warehouse holds those
+    names, a scratch one leaves them alone and adds ``scratch_`` to its prefix.
     """
 
     LAYERS = ("bronze", "silver", "gold", "quarantine", "audit")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, prefix: str | None = None):
         self.spark = spark
-        self.folder = files.qualified(spark, folder or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
+        self.folder = files.qualified(spark, folder or files.ScratchFolder(spark, shared_folder(spark)).path)
         self.prefix = spark.conf.get(PREFIX_SETTING, "") if prefix is None else prefix
+        if files.is_scratch(self.folder) and any(catalog.is_reserved(spark, self.prefix + name) for name in self.LAYERS):
+            self.prefix += "scratch_"
         self._handles: dict[tuple[str, str], Table] = {}
 
     def table(self, layer: str, table: str) -> Table:
@@ -261,6 +292,22 @@ class Warehouse:
         ]
         return [table for table in found if table.exists()]
 
+    def commit_together(self, staged: Mapping[Table, Version]) -> None:
+        """Commit versions of several tables, all or none: one small file, written last, makes them count."""
+        release = f"audit/_releases/{uuid.uuid4().hex}.txt"
+        versions = {table: table.commit(version, release) for table, version in staged.items()}
+        files.publish_text(self.spark, f"{self.folder}/{release}", "\n".join(table.name for table in staged))
+        for table, version in versions.items():
+            table.register(version)
+
+
+def discard_own(folders: Collection[str]) -> list[str]:
+    """Remove those of some unused folders that this run has written, and return the others."""
+    own = {folder: _own_writes.pop(posixpath.basename(folder), None) for folder in folders}
+    for write in filter(None, own.values()):
+        write.remove()
+    return [folder for folder, write in own.items() if write is None]
+
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Gather rows by a partition column before a write, so that each partition gets few, full files.

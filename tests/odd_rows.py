@@ -14,7 +14,9 @@ from smeltery.sources.schemas import (
     CUSTOMER_DELTA,
     CUSTOMERS,
     DEMOGRAPHICS,
+    ERASURE_REQUESTS,
     EXTRACT_LINES,
+    INBOX_LINES,
     LOCATIONS,
     PRODUCT_DELTA,
     PRODUCTS,
@@ -123,6 +125,11 @@ def _archive(chance: random.Random) -> list[Row]:
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[Row]]:
-    """Draw all raw tables, including a line archive of three deliveries."""
+    """Draw all raw tables, including line archives of a few deliveries."""
     chance = random.Random(seed)
-    return {table: _draw(table, chance) for table in RECIPES} | {EXTRACT_LINES: _archive(chance)}
+    tables = {table: _draw(table, chance) for table in RECIPES} | {EXTRACT_LINES: _archive(chance)}
+    headers = ["CNTRY,CID", '\ufeff"cid", "cntry"', "cid,country", " "]
+    inbox = tables[EXTRACT_LINES] + [(date(2025, 1, 31), LOCATIONS, file, 1, text) for file, text in enumerate(headers)]
+    asking = [7, 7, 12, 15, 18, 99, 2**40, 555, None, None, None]
+    requests = [(number, customer, chance.choice(NUMBERS), None) for number, customer in enumerate(asking)]
+    return tables | {INBOX_LINES: inbox, ERASURE_REQUESTS: [*requests, (50, None, "k99 ", None)]}

@@ -42,6 +42,8 @@ SOUND_LINES = {
 
 def data_folder(scale: str) -> str:
     """Return the folder of the supplied tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

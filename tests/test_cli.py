@@ -41,7 +41,7 @@ def test_exported_files_are_loaded_and_then_queried(spark, tmp_path, capsys):
 @pytest.mark.parametrize("job", ["load_bronze", "warehouse_refresh"])
 def test_a_failed_load_sets_the_exit_status(spark, tmp_path, job):
     deliver(tmp_path, date(2024, 10, 31), {SALES: SOUND_LINES[SALES]})
-    assert main([job, str(tmp_path), "--strict"]) == 1
+    assert main([job, str(tmp_path)]) == 1
 
 
 @pytest.mark.parametrize(
@@ -50,6 +50,7 @@ def test_a_failed_load_sets_the_exit_status(spark, tmp_path, job):
         (["load_silver", "in"], "as_of", NOW),
         (["load_silver", "in", "--as-of", "2025-06-01"], "as_of", datetime(2025, 6, 1)),
         (["load_silver", "in", "--resume"], "resume", True),
+        (["load_bronze", "in", "--no-strict"], "strict", False),
         (["top_products", "in", "--places", "3"], "places", 3),
         (["order_forecast", "in", "--forecast-to", "2025-03-31"], "forecast_to", date(2025, 3, 31)),
         (["preview_end_dates", "in", "--products", "A", "B"], "products", ["A", "B"]),

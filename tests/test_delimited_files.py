@@ -21,7 +21,7 @@ def test_padding_and_quotes_are_kept(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfID,NAME\r\n1, a \r\n\r\n2,"b\r\n3,\n4,NULL')
     rows = csv_ingest(spark, str(tmp_path), TYPED, max_errors=0)
     assert bag(rows) == bag([(1, " a "), (2, '"b'), (3, None), (4, "NULL")])
-    assert "Exchange" not in plan_of(rows)
+    assert "partitioning" not in plan_of(rows)
 
 
 def test_compressed_files_are_read(spark, tmp_path):

@@ -11,6 +11,7 @@ from smeltery.incremental.keyed import FEWEST_BUCKETS, KeyedTable
 from smeltery.plans.gold import fact_sales
 from smeltery.plans.ingest import ingest_sales_files
 from smeltery.plans.layers import DEFAULT_AS_OF
+from smeltery.plans.publishing import unused_folders
 from smeltery.plans.silver import load_silver
 from smeltery.quality.gate import sales_quarantine
 from smeltery.runtime import literal_rows
@@ -96,10 +97,17 @@ def test_delta_lines_without_an_order_are_quarantined(spark, warehouse, odd_fold
     assert warehouse.table("quarantine", SALES_DELTA).read().count() == unnumbered > 0
 
 
-def test_the_gate_loses_no_line(spark, warehouse, odd_folder):
+def test_every_further_delta_gets_the_next_load_number(spark, warehouse):
+    key_map = keys.customer_key_map(warehouse)
+    loads = [keys.extend_key_map(key_map, spark.range(*ids).toDF("cst_id")) for ids in [(5, 7), (6, 8), (1, 2), (6, 8)]]
+    assert loads == [1, 2, 3, 2] and bag(key_map.read()) == bag([(5, 1, 1), (6, 2, 1), (7, 3, 2), (1, 4, 3)])
+
+
+def test_the_gate_loses_no_line_and_moves_no_file(spark, warehouse, odd_folder):
     held = sales_quarantine(spark, odd_folder, warehouse.folder).drop("reasons")
     passed = spark.table("silver.accepted_sales")
-    assert not passed.isEmpty()
+    assert not passed.isEmpty() and unused_folders(warehouse) == []
+    assert all("/verdict=held/" in path for path in spark.table("quarantine.sales_quarantine").inputFiles())
     assert_matches_sql(passed.unionByName(held), sql_for("stream_silver_sales"), odd_folder)
 
 

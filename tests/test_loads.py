@@ -7,16 +7,23 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from smeltery.plans.bronze import load_audit, load_bronze, load_deliveries, not_superseded, rejected_lines_table
-from smeltery.plans.gold import publish_dimension, publish_star
+from smeltery.plans.bronze import (
+    held_deliveries,
+    load_audit,
+    load_bronze,
+    load_deliveries,
+    not_superseded,
+    rejected_lines_table,
+)
+from smeltery.plans.gold import publish_star
 from smeltery.plans.layers import DEFAULT_AS_OF, Layers, open_layers
 from smeltery.plans.loads import LoadError, read_audit
-from smeltery.plans.publishing import read_star, unused_folders
 from smeltery.plans.refresh import refresh
 from smeltery.plans.silver import reload_silver
+from smeltery.sources.delivered import DeliveredFiles
 from smeltery.sources.deliveries import find_deliveries
-from smeltery.sources.schemas import BRONZE, CATEGORIES, DIM_PRODUCTS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES, SILVER
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.schemas import BRONZE, CATEGORIES, CUSTOMERS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES, SILVER
+from smeltery.sources.warehouse import Table, Warehouse
 from smeltery.specs import sql_for
 from tests.support import SOUND_LINES, assert_matches_sql, bag, deliver, failing, plan_of
 
@@ -39,7 +46,7 @@ def test_a_file_over_budget_stops_its_delivery_and_keeps_the_old_rows(spark, war
 
     first, second = load_deliveries(warehouse, find_deliveries(spark, str(landing)))
 
-    assert statuses(first) == ["loaded"] * 6
+    assert statuses(first) == ["superseded"] * 2 + ["loaded"] * 4
     assert statuses(second) == ["loaded", "loaded", "failed", "skipped", "skipped", "skipped"]
     assert "11 rejected lines" in second.failure.error
     assert [spark.table(f"bronze.{table}").count() for table in BRONZE] == [2, 2, 1, 1, 1, 1]
@@ -132,8 +139,37 @@ def test_a_failed_fact_publishes_no_new_dimension(spark, warehouse, odd_folder):
     assert [table.current().number for table in warehouse.tables()] == [1, 1, 1]
 
 
-def test_a_stored_fact_is_read_with_the_dimensions_it_was_built_from(spark, warehouse, odd_folder):
-    star = publish_star(warehouse, open_layers(spark, odd_folder))
-    publish_dimension(warehouse, DIM_PRODUCTS, star.dim_products.withColumn("product_key", F.col("product_key") + 1))
-    assert bag(read_star(warehouse).dim_products) == bag(star.dim_products)
-    assert unused_folders(warehouse) == []
+def test_each_table_is_written_once_and_no_line_is_judged_again(spark, warehouse, tmp_path, monkeypatch):
+    for day in (FIRST, SECOND):
+        deliver(tmp_path / "landing", day, SOUND_LINES)
+    plans, stage = [], Table.stage
+
+    def watched(table, rows, *args, **kwargs):
+        plans.extend([plan_of(rows)] * (table.namespace == "bronze"))
+        return stage(table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "stage", watched)
+    load_deliveries(warehouse, find_deliveries(spark, str(tmp_path / "landing")))
+    assert len(plans) == 6 and not any("RLIKE" in plan for plan in plans)
+
+
+def test_a_failed_write_falls_back_on_the_delivery_before(spark, warehouse, tmp_path, monkeypatch):
+    for day in (FIRST, SECOND):
+        deliver(tmp_path / "landing", day, SOUND_LINES)
+    rows_of = DeliveredFiles.rows_of
+
+    def unwritable(delivered, *wanted):
+        return failing(rows_of(delivered, *wanted)) if wanted == (SALES, SECOND) else rows_of(delivered, *wanted)
+
+    monkeypatch.setattr(DeliveredFiles, "rows_of", unwritable)
+    load_deliveries(warehouse, find_deliveries(spark, str(tmp_path / "landing")))
+    assert list(held_deliveries(warehouse).values()) == [SECOND] * 2 + [FIRST] * 4
+
+
+def test_a_failed_load_keeps_the_rows_of_an_older_definition(spark, warehouse, tmp_path):
+    for name in (CUSTOMERS, PRODUCTS):
+        warehouse.table("bronze", name).replace(spark.range(7))
+    deliver(tmp_path / "landing", FIRST, SOUND_LINES | {PRODUCTS: ["broken"] * 11})
+    load_deliveries(warehouse, find_deliveries(spark, str(tmp_path / "landing")))
+    assert spark.table(f"bronze.{CUSTOMERS}").columns == BRONZE[CUSTOMERS].names
+    assert spark.table(f"bronze.{PRODUCTS}").count() == 7

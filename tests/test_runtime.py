@@ -4,6 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from smeltery.plans.bronze import load_bronze
+from smeltery.plans.gold import dim_products
 from smeltery.runtime import materialize, scratch_space, shared_folder, side_by_side
 from smeltery.sources import files
 
@@ -29,6 +31,13 @@ def test_a_scratch_space_frees_only_what_was_made_inside_it(spark):
     assert outside.count() == 1
 
 
+@pytest.mark.parametrize("job", [load_bronze, dim_products])
+def test_a_job_that_stores_its_result_leaves_no_scratch_data(spark, warehouse, odd_folder, job):
+    before = files.names_in(spark, shared_folder(spark))
+    assert job(spark, odd_folder, warehouse.folder).collect()
+    assert files.names_in(spark, shared_folder(spark)) == before
+
+
 def test_concurrent_actions_keep_their_order_and_errors(spark):
     assert side_by_side(spark, spark.range(1000).count, lambda: "quick") == [1000, "quick"]
     with pytest.raises(ZeroDivisionError):

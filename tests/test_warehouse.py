@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from smeltery.runtime import literal_rows
+from smeltery.sources import files
 from smeltery.sources.catalog import publish_sql_view, table_scan
 from smeltery.sources.schemas import BIGINT, INT, TEXT, columns
-from smeltery.sources.warehouse import Warehouse, full_refresh, typed_table
+from smeltery.sources.warehouse import Warehouse, discard_own, full_refresh, typed_table
 from tests.support import bag, failing
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -110,6 +111,38 @@ def test_superseded_and_abandoned_writes_are_listed_as_unused(spark, warehouse):
     assert unused(keep=[first.number]) == {*abandoned.folders.values()}
 
 
+def test_tables_that_are_committed_together_change_all_or_none(spark, warehouse, monkeypatch):
+    tables, publish = [warehouse.table("silver", name) for name in ("first", "second")], files.publish_text
+    tables[0].replace(spark.range(1))
+
+    def crashing(session, path, text):
+        if "_releases" in path:
+            raise ConnectionError("This crash is made up for the test")
+        publish(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "publish_text", crashing)
+        warehouse.commit_together({table: table.stage(spark.range(2)) for table in tables})
+    assert tables[0].read().count() == spark.table("silver.first").count() == 1 and not tables[1].exists()
+    warehouse.commit_together({table: table.stage(spark.range(3)) for table in tables})
+    assert [(table.read().count(), spark.table(table.name).count()) for table in tables] == [(3, 3)] * 2
+
+
+def test_a_scratch_warehouse_leaves_the_names_of_a_lasting_one_alone(spark, warehouse):
+    warehouse.table("gold", "numbers").replace(spark.range(5))
+    Warehouse(spark).table("gold", "numbers").replace(spark.range(2))
+    assert (spark.table("gold.numbers").count(), spark.table("scratch_gold.numbers").count()) == (5, 2)
+
+
+def test_only_folders_that_this_run_wrote_are_discarded(spark, warehouse, tmp_path):
+    table = warehouse.table("silver", "numbers")
+    for count in (1, 2):
+        table.replace(spark.range(count))
+    (tmp_path / "warehouse/silver/numbers/data/write=wearlier").mkdir()
+    assert discard_own(table.unused_folders()) == table.unused_folders() != []
+    assert table.read().count() == 2
+
+
 def test_reading_a_table_that_was_never_loaded_says_so(warehouse):
     with pytest.raises(LookupError, match="gold.absent has not been loaded"):
         warehouse.table("gold", "absent").read()
