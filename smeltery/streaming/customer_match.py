@@ -2,7 +2,7 @@
 
 A stream-to-stream join could not take back an unmatched row or a superseded record. So whatever is known about a
 customer number is stored together, and after each batch the rows of the numbers it concerns are combined again.
-All tables are keyed, so a batch opens only the buckets of its own ids and numbers.
+All tables are change logs, so a batch writes only the rows of its own ids and numbers.
 """
 
 from datetime import datetime
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.incremental.keyed import KeyedTable
 from smeltery.operators.cleanse import drop_null_keys, labelled, union_all
 from smeltery.operators.joins import balanced_join
 from smeltery.plans.cleansing import clean_table, newest_customer_records, standardize_customers
@@ -21,6 +20,7 @@ from smeltery.runtime import materialize, side_by_side
 from smeltery.sources.schemas import BRONZE, CUSTOMERS, DATE, DEMOGRAPHICS, GOLD_CUSTOMER, LOCATIONS, TEXT, amended
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming import sinks
+from smeltery.streaming.changelog import ChangeLog
 from smeltery.streaming.replay import replay_tables
 from smeltery.streaming.sinks import UNTIL_CAUGHT_UP, Trigger
 
@@ -43,26 +43,21 @@ class CustomerMatcher:
     def __init__(self, warehouse: Warehouse, as_of: datetime):
         self._spark = warehouse.spark
         self._as_of = as_of
-        self._newest = KeyedTable(warehouse.table("silver", "newest_crm_records"), "cst_id")
-        self._evidence = KeyedTable(warehouse.table("silver", "customer_evidence"), "number")
-        self.combined = KeyedTable(warehouse.table("gold", "current_customers"), "customer_number")
+        self._newest = ChangeLog(warehouse, "silver", "newest_crm_records", BRONZE[CUSTOMERS], "cst_id")
+        self._evidence = ChangeLog(warehouse, "silver", "customer_evidence", EVIDENCE, "number")
+        self.combined = ChangeLog(warehouse, "gold", "current_customers", GOLD_CUSTOMER, "customer_number")
 
     def start(
         self, customers: DataFrame, demographics: DataFrame, locations: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         """Read the three raw streams in one query, so that they share one checkpoint."""
-        self._newest.prepare(BRONZE[CUSTOMERS])
-        self._evidence.prepare(EVIDENCE)
-        self.combined.prepare(GOLD_CUSTOMER)
         sources = {CUSTOMERS: customers, DEMOGRAPHICS: demographics, LOCATIONS: locations}
         arrivals = union_all((labelled(rows, source_name=name) for name, rows in sources.items()), fill_missing=True)
-        return sinks.apply_batches(arrivals, self._newest.table, self._apply, trigger)
+        return sinks.apply_batches(arrivals, self.combined.table, self._apply, trigger)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Each table is committed before those it is derived from, so a repeated batch finds its inputs unchanged."""
         records = drop_null_keys(_from_source(batch, CUSTOMERS), ["cst_id"])
-        stored = self._newest.locate(records)
-        challenged = stored.rows()
+        challenged = self._newest.rows_before(batch_id, records.select("cst_id"))
         parts = {
             CHALLENGED: challenged,
             CUSTOMERS: newest_customer_records(challenged.unionByName(records)),
@@ -70,33 +65,27 @@ class CustomerMatcher:
         }
         tagged = union_all((labelled(rows, source_name=name) for name, rows in parts.items()), fill_missing=True)
         changes = materialize(tagged.withColumn("number", F.coalesce("cst_key", "cid")))
-        winners, _ = side_by_side(
-            self._spark,
-            lambda: stored.stage(_from_source(changes, CUSTOMERS), {sinks.BATCH: batch_id}),
-            lambda: self._recombine(changes, batch_id),
-        )
-        self._newest.table.commit(winners)
-
-    def _recombine(self, changes: DataFrame, batch_id: int) -> None:
-        if sinks.has_applied(self._evidence.table, batch_id):
-            return
-        known = self._evidence.locate(changes)
-        standing = balanced_join(known.rows(), _from_source(changes, CUSTOMERS).select("cst_id"), ["cst_id"], "anti")
-        evidence = materialize(standing.unionByName(changes.where(F.col("source_name") != CHALLENGED)))
+        is_challenged = F.col("source_name") == CHALLENGED
+        winners, given_up = _from_source(changes, CUSTOMERS), changes.where(is_challenged).select("number")
+
+        known = self._evidence.rows_before(batch_id, changes.select("number"))
+        standing = balanced_join(known, winners.select("cst_id"), ["cst_id"], "anti")
+        evidence = materialize(standing.unionByName(changes.where(~is_challenged)))
         crm = standardize_customers(_from_source(evidence, CUSTOMERS))
         erp = [_from_source(evidence, name) for name in ERP_SOURCES]
-        combined, updated = side_by_side(
+        side_by_side(
             self._spark,
-            lambda: self.combined.locate(changes, "number").stage(customer_rows(crm, *erp)),
-            lambda: known.stage(evidence, {sinks.BATCH: batch_id}),
+            lambda: self._newest.append(batch_id, winners),
+            lambda: self._evidence.append(batch_id, evidence, cleared=given_up),
+            lambda: self.combined.append(batch_id, customer_rows(crm, *erp), cleared=given_up),
         )
-        self.combined.table.commit(combined)
-        self._evidence.table.commit(updated)
 
 
-def stream_customer_match(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stream_customer_match(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Replay CRM customers, ERP demographics and ERP locations as streams, and return the combined rows."""
-    matcher = CustomerMatcher(Warehouse(spark), as_of)
     layers = open_layers(spark, folder, up_to="bronze")
-    replay_tables([layers.bronze(name) for name in (CUSTOMERS, *ERP_SOURCES)], matcher.start)
+    matcher = CustomerMatcher(Warehouse(spark, target), as_of)
+    replay_tables([layers.bronze(name) for name in (CUSTOMERS, *ERP_SOURCES)], matcher.combined.table, matcher.start)
     return matcher.combined.read()

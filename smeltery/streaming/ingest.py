@@ -73,8 +73,8 @@ def ingest_new_files(spark: SparkSession, folder: str, target: str | None = None
     return ingest.line_counts()
 
 
-def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Let the archived files land over time, ingest them as a stream, and count what was stored."""
-    ingest = FileIngest(Warehouse(spark))
-    replay_files(read_raw(spark, folder, EXTRACT_LINES), ingest.start)
+    ingest = FileIngest(Warehouse(spark, target))
+    replay_files(read_raw(spark, folder, EXTRACT_LINES), ingest.quarantine, ingest.start)
     return ingest.line_counts()

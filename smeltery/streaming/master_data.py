@@ -6,63 +6,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.incremental.keyed import KeyedTable
-from smeltery.incremental.merges import PRODUCT_HISTORY, add_product_versions, keyed_customers, product_history
+from smeltery.incremental.merges import PRODUCT_HISTORY, history_rows
 from smeltery.operators.cleanse import audit_stamp, drop_null_keys
 from smeltery.plans.cleansing import clean_customers
-from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
-from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import BRONZE, CLEANED, CUSTOMER_DELTA, CUSTOMERS, PRODUCTS, SILVER, amended
+from smeltery.plans.layers import DEFAULT_AS_OF, customer_records, open_layers
+from smeltery.sources.schemas import BRONZE, CLEANED, CUSTOMERS, PRODUCTS, SILVER, amended
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming import sinks
+from smeltery.streaming.changelog import ChangeLog
 from smeltery.streaming.replay import replay_tables
 from smeltery.streaming.sinks import UNTIL_CAUGHT_UP, Trigger
 
-# Ties between records are settled on raw values, so each stored customer keeps the raw record that won.
-STREAMED_CUSTOMERS = amended(SILVER[CUSTOMERS], raw=BRONZE[CUSTOMERS])
 
+def streamed_customers(warehouse: Warehouse) -> ChangeLog:
+    """Return ``silver.streamed_customers``. Ties are settled on raw values, so each keeps the raw record that won."""
+    schema = amended(SILVER[CUSTOMERS], raw=BRONZE[CUSTOMERS])
+    return ChangeLog(warehouse, "silver", "streamed_customers", schema, "cst_id")
 
-def keep_newest(customers: KeyedTable, raw_records: DataFrame, as_of: datetime) -> None:
-    """Let arriving records compete with the stored ones. Neither their order nor repeats matter."""
-    records = drop_null_keys(raw_records, ["cst_id"])
-    stored = customers.locate(records)
-    rivals = stored.rows().select("raw.*").unionByName(records)
-    stored.replace(audit_stamp(clean_customers(rivals.withColumn("raw", F.struct("*"))), as_of))
+
+def streamed_products(warehouse: Warehouse) -> ChangeLog:
+    """Return ``silver.streamed_products``, the versions of every product."""
+    return ChangeLog(warehouse, "silver", "streamed_products", PRODUCT_HISTORY, "raw_key")
 
 
 def start_customer_upsert(
-    raw_records: DataFrame, customers: KeyedTable, as_of: datetime, trigger: Trigger = UNTIL_CAUGHT_UP
+    raw_records: DataFrame, customers: ChangeLog, as_of: datetime, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the newest cleaned record of every customer."""
-    customers.prepare(STREAMED_CUSTOMERS)
-    return sinks.apply_batches(
-        raw_records, customers.table, lambda batch, batch_id: keep_newest(customers, batch, as_of), trigger
-    )
+    """Let arriving records compete with the stored ones. Neither their order nor repeats matter."""
+
+    def keep_newest(records: DataFrame, batch_id: int) -> None:
+        rivals = customers.rows_before(batch_id, records.select("cst_id")).select("raw.*").unionByName(records)
+        customers.append(batch_id, audit_stamp(clean_customers(rivals.withColumn("raw", F.struct("*"))), as_of))
+
+    return sinks.apply_batches(drop_null_keys(raw_records, ["cst_id"]), customers.table, keep_newest, trigger)
 
 
 def start_product_history(
-    raw_versions: DataFrame, history: KeyedTable, as_of: datetime, trigger: Trigger = UNTIL_CAUGHT_UP
+    raw_versions: DataFrame, history: ChangeLog, as_of: datetime, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Add each arriving version to its product's history and correct the periods around it."""
-    history.prepare(PRODUCT_HISTORY)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        add_product_versions(history, batch, as_of, {sinks.BATCH: batch_id})
+    def add(versions: DataFrame, batch_id: int) -> None:
+        earlier = history.rows_before(batch_id, versions.select("prd_key")).select("raw.*")
+        history.append(batch_id, history_rows(earlier.unionByName(versions), as_of))
 
     return sinks.apply_batches(raw_versions, history.table, add, trigger)
 
 
-def stream_customer_upsert(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stream_customer_upsert(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Replay all CRM records as a stream of upserts, and return the newest cleaned record of each customer."""
-    customers = keyed_customers(Warehouse(spark))
-    records = read_raw(spark, folder, CUSTOMERS, CUSTOMER_DELTA)
-    replay_tables([records], lambda stream: start_customer_upsert(stream, customers, as_of))
+    customers = streamed_customers(Warehouse(spark, target))
+    records = customer_records(folder, open_layers(spark, folder, up_to="bronze"))
+    replay_tables([records], customers.table, lambda stream: start_customer_upsert(stream, customers, as_of))
     return customers.read().select(*CLEANED[CUSTOMERS].names)
 
 
-def stream_product_history(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stream_product_history(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Replay the product versions out of order as a stream, and return the history it maintains."""
-    history = product_history(Warehouse(spark))
+    history = streamed_products(Warehouse(spark, target))
     versions = open_layers(spark, folder, up_to="bronze").bronze(PRODUCTS)
-    replay_tables([versions], lambda stream: start_product_history(stream, history, as_of))
+    replay_tables([versions], history.table, lambda stream: start_product_history(stream, history, as_of))
     return history.read().select(*CLEANED[PRODUCTS].names)

@@ -1,32 +1,47 @@
-"""Replaying stored data through a stream, to backfill a streamed table or to rehearse a deployment."""
+"""Replaying stored data through a stream, to backfill a streamed table or to rehearse a deployment.
 
+The replayed files are kept beside the stream's checkpoint. A later run with the same input therefore finishes an
+interrupted replay and repeats nothing, and one with other input carries the same stream on.
+"""
+
+import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from smeltery.runtime import scratch_path, side_by_side
+from smeltery.runtime import estimated_bytes, side_by_side
 from smeltery.sources import files
 from smeltery.sources.deliveries import FILE_IDENTITY, lay_out_files
+from smeltery.sources.warehouse import Table
 
 WAVES = 3
 
 
 class Feed:
-    """Files that wait in numbered waves, and land in an ``inbox`` one wave at a time."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        folder = scratch_path(spark, "feed")
-        self.waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
-        files.make_folder(spark, self.inbox)
+    """The files of some stored rows, which wait in numbered waves and land in an ``inbox`` one wave at a time."""
+
+    def __init__(self, rows: DataFrame, folder: str):
+        self.spark, self._folder = rows.sparkSession, folder
+        self._name = uuid.uuid5(uuid.NAMESPACE_URL, f"{sorted(rows.inputFiles())} {estimated_bytes(rows)}").hex
+        self._waiting, self.inbox = f"{folder}/waiting-{self._name}", f"{folder}/inbox"
+        files.make_folder(self.spark, self.inbox)
+
+    def prepare(self, write_waves: Callable[[str], None]) -> None:
+        """Have the waves written to a folder, unless an earlier run has done so."""
+        if not files.exists(self.spark, self._waiting):
+            draft = files.ScratchFolder(self.spark, self._folder)
+            write_waves(f"{draft.path}/waves")
+            files.move(self.spark, f"{draft.path}/waves", self._waiting)
+            draft.remove()
 
     def land(self, wave: int) -> None:
         """Move a wave's files into the inbox, all at once."""
-        if files.exists(self.spark, f"{self.waiting}/wave={wave}"):
-            files.move(self.spark, f"{self.waiting}/wave={wave}", f"{self.inbox}/wave-{wave}")
+        if files.exists(self.spark, f"{self._waiting}/wave={wave}"):
+            files.move(self.spark, f"{self._waiting}/wave={wave}", f"{self.inbox}/{self._name}-{wave}")
 
 
 def watch_parquet(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -51,23 +66,26 @@ def _run_waves(feeds: Sequence[Feed], start: Callable[[], StreamingQuery], waves
         catch_up(start)
 
 
-def replay_tables(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], waves: int = WAVES) -> None:
-    """Send all rows of the tables, in shuffled waves, to ``start``, which takes one stream per table."""
-    spark = tables[0].sparkSession
-    feeds = [Feed(spark) for _ in tables]
+def replay_tables(
+    sources: Sequence[DataFrame], table: Table, start: Callable[..., StreamingQuery], waves: int = WAVES
+) -> None:
+    """Send all rows of the sources, in shuffled waves, to ``start``, which takes one stream each and writes ``table``."""
+    feeds = [Feed(rows, f"{table.replay_folder}/{place}") for place, rows in enumerate(sources)]
 
-    def cut(place: int) -> Callable[[], None]:
-        waved = tables[place].withColumn("wave", F.floor(F.rand(seed=place) * waves))
-        return lambda: waved.write.parquet(feeds[place].waiting, partitionBy="wave")
+    def cut(place: int) -> None:
+        waved = sources[place].withColumn("wave", F.floor(F.rand(seed=place) * waves))
+        feeds[place].prepare(partial(waved.write.parquet, partitionBy="wave"))
 
-    side_by_side(spark, *map(cut, range(len(tables))))
-    streams = [watch_parquet(spark, feed.inbox, table.schema) for feed, table in zip(feeds, tables, strict=True)]
+    side_by_side(table.spark, *[partial(cut, place) for place in range(len(sources))])
+    streams = [watch_parquet(table.spark, feed.inbox, rows.schema) for feed, rows in zip(feeds, sources, strict=True)]
     _run_waves(feeds, lambda: start(*streams), waves)
 
 
-def replay_files(archived_lines: DataFrame, start: Callable[[str], StreamingQuery], waves: int = WAVES) -> None:
+def replay_files(
+    archived_lines: DataFrame, table: Table, start: Callable[[str], StreamingQuery], waves: int = WAVES
+) -> None:
     """Let all archived files land, in shuffled waves, in the landing folder that ``start`` is given."""
-    feed = Feed(archived_lines.sparkSession)
+    feed = Feed(archived_lines, table.replay_folder)
     waved = archived_lines.withColumn("wave", F.pmod(F.xxhash64(*FILE_IDENTITY), waves))
-    lay_out_files(waved, feed.waiting, outer_folders=["wave"])
+    feed.prepare(partial(lay_out_files, waved, outer_folders=["wave"]))
     _run_waves([feed], lambda: start(feed.inbox), waves)

@@ -12,21 +12,12 @@ from smeltery.functions.measures import total
 from smeltery.operators.checks import any_of
 from smeltery.plans.cleansing import clean_sales, to_silver
 from smeltery.plans.dimensional import fact_rows
-from smeltery.plans.gold import publish_dimension
+from smeltery.plans.gold import STREAMED, publish_dimension
 from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
-from smeltery.plans.publishing import DIMENSIONS, gold_table, publish_gold_view, read_star
+from smeltery.plans.publishing import DIMENSIONS, attach_star, gold_table, read_star
 from smeltery.quality.assertions import LATER_DATES, ORDER_DATE, UNPADDED_IN_BRONZE
-from smeltery.runtime import side_by_side
-from smeltery.sources.schemas import (
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    FACT,
-    FACT_SALES,
-    LOAD_TIME,
-    SALES,
-    SALES_DATES,
-    SALES_MEASURES,
-)
+from smeltery.runtime import frees_scratch, side_by_side
+from smeltery.sources.schemas import FACT, FACT_SALES, LOAD_TIME, SALES, SALES_DATES, SALES_MEASURES
 from smeltery.sources.warehouse import Table, Warehouse
 from smeltery.streaming import sinks
 from smeltery.streaming.replay import replay_tables
@@ -48,16 +39,16 @@ def start_distinct_sales(raw_lines: DataFrame, table: Table, trigger: Trigger =
     """
     sightings = raw_lines.withColumn("seen_at", F.current_timestamp()).groupBy(*raw_lines.columns)
     updated = sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    with sinks.state_on_disk(raw_lines.sparkSession):
-        return sinks.append_rows(updated.where("is_new").drop("is_new"), table, trigger, output_mode="update")
+    first_copies = sinks.with_settings(updated.where("is_new").drop("is_new"), sinks.STATE_ON_DISK)
+    return sinks.append_rows(first_copies, table, trigger, output_mode="update")
 
 
 def start_fact_sales(raw_lines: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append arriving lines to the fact, with the keys of the dimensions published when it was first started."""
     fact = gold_table(warehouse, FACT_SALES)
     built_from = {name: gold_table(warehouse, name).current().number for name in DIMENSIONS}
-    sinks.declare_batched(fact, FACT, built_from)
-    publish_gold_view(warehouse, FACT_SALES, FACT.names)
+    sinks.declare_batched(fact, FACT, built_from | {STREAMED: True})
+    attach_star(warehouse)
     star = read_star(warehouse)
 
     def append(lines: DataFrame, batch_id: int) -> None:
@@ -103,41 +94,46 @@ def _raw_sales(spark: SparkSession, folder: str) -> list[DataFrame]:
     return [open_layers(spark, folder, up_to="bronze").bronze(SALES)]
 
 
-def stream_silver_sales(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stream_silver_sales(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Replay the sales as a stream that cleans them into silver, and return the stored lines."""
-    table = Warehouse(spark).table("silver", SALES)
-    replay_tables(_raw_sales(spark, folder), lambda lines: start_silver_sales(lines, table, as_of))
+    table = Warehouse(spark, target).table("silver", SALES)
+    replay_tables(_raw_sales(spark, folder), table, lambda lines: start_silver_sales(lines, table, as_of))
     return table.read().drop(LOAD_TIME, sinks.BATCH)
 
 
-def stream_distinct_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_distinct_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replay the sales as a stream that drops lines sent again, and return the stored lines."""
-    table = Warehouse(spark).table("bronze", "distinct_sales")
-    replay_tables(_raw_sales(spark, folder), lambda lines: start_distinct_sales(lines, table))
+    table = Warehouse(spark, target).table("bronze", "distinct_sales")
+    replay_tables(_raw_sales(spark, folder), table, lambda lines: start_distinct_sales(lines, table))
     return table.read().drop(sinks.BATCH)
 
 
-def stream_fact_sales(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+@frees_scratch
+def stream_fact_sales(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Publish both dimensions, replay the sales as a stream into the fact, and return the stored fact."""
-    warehouse, layers = Warehouse(spark), open_layers(spark, folder, as_of)
-    side_by_side(
-        spark,
-        lambda: publish_dimension(warehouse, DIM_CUSTOMERS, layers.dim_customers),
-        lambda: publish_dimension(warehouse, DIM_PRODUCTS, layers.dim_products),
-    )
-    replay_tables([layers.bronze(SALES)], lambda lines: start_fact_sales(lines, warehouse))
+    warehouse, layers = Warehouse(spark, target), open_layers(spark, folder, as_of)
+    fact = gold_table(warehouse, FACT_SALES)
+    if not fact.exists():
+        side_by_side(spark, lambda: layers.dim_customers, lambda: layers.dim_products)
+        for name in DIMENSIONS:
+            publish_dimension(warehouse, name, layers)
+    replay_tables([layers.bronze(SALES)], fact, lambda lines: start_fact_sales(lines, warehouse))
     return read_star(warehouse).fact_sales
 
 
-def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replay the sales as a stream that keeps daily totals current, and return the stored totals."""
-    table = Warehouse(spark).table("gold", "daily_sales")
-    replay_tables(_raw_sales(spark, folder), lambda lines: sinks.keep_totals(daily_totals(lines), table))
+    table = Warehouse(spark, target).table("gold", "daily_sales")
+    replay_tables(_raw_sales(spark, folder), table, lambda lines: sinks.keep_totals(daily_totals(lines), table))
     return table.read()
 
 
-def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quality_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replay the sales as a stream that monitors the raw checks, and return the stored counts per month."""
-    table = Warehouse(spark).table("audit", "sales_faults_by_month")
-    replay_tables(_raw_sales(spark, folder), lambda lines: sinks.keep_totals(monthly_fault_counts(lines), table))
+    table = Warehouse(spark, target).table("audit", "sales_faults_by_month")
+    replay_tables(_raw_sales(spark, folder), table, lambda lines: sinks.keep_totals(monthly_fault_counts(lines), table))
     return table.read()

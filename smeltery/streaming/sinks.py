@@ -1,17 +1,16 @@
 """Ways to write a stream to a warehouse table exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
 from types import MappingProxyType
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from smeltery.runtime import configured, scratch_space
+from smeltery.runtime import scratch_space
 from smeltery.sources.schemas import BIGINT, amended
 from smeltery.sources.warehouse import Notes, Table
 
@@ -31,20 +30,22 @@ STATE_ON_DISK = {
 # Totals per day or month are a few thousand rows, which need no state store on every core of a cluster.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-# A stream copies the session's settings when it starts, so none may start while they are changed for another.
-_starting = threading.RLock()
 
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in this block keep their state in RocksDB, where it can outgrow memory."""
-    with _starting, configured(spark, STATE_ON_DISK):
-        yield
+def with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Move a stream into a session of its own with some settings changed, so that no other job sees them."""
+    spark, name = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    stream.createGlobalTempView(name)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
 
 
 def _start(writer: DataStreamWriter, table: Table, trigger: Trigger) -> StreamingQuery:
-    with _starting:
-        return writer.option("checkpointLocation", table.checkpoint_folder).trigger(**trigger).start()
+    return writer.option("checkpointLocation", table.checkpoint_folder).trigger(**trigger).start()
 
 
 def append_rows(
@@ -64,31 +65,21 @@ def keep_totals(totals: DataFrame, table: Table, trigger: Trigger = UNTIL_CAUGHT
     table.declare(totals.schema)
 
     def store(current_totals: DataFrame, batch_id: int) -> None:
-        table.replace(current_totals, notes={BATCH: batch_id})
-
-    with _starting, configured(table.spark, SMALL_STATE):
-        return _start(totals.writeStream.outputMode("complete").foreachBatch(store), table, trigger)
+        table.replace(current_totals)
 
-
-def has_applied(table: Table, batch_id: int) -> bool:
-    """Tell whether a table's last commit noted this batch, as after a stop between commit and checkpoint."""
-    return table.notes().get(BATCH) == batch_id
+    return _start(with_settings(totals, SMALL_STATE).writeStream.outputMode("complete").foreachBatch(store), table, trigger)
 
 
 def apply_batches(
     stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None], trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch of a stateless stream and its id, unless ``table`` has already applied it.
-
-    A change that is not safe to repeat must commit that id under ``BATCH`` together with its rows.
-    """
+    """Call ``apply`` with each batch of a stateless stream and its id. After a crash the last batch may come again."""
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if not has_applied(table, batch_id):
-            with scratch_space(table.spark):
-                apply(batch, batch_id)
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(table.spark):
+            apply(batch, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(apply_once), table, trigger)
+    return _start(stream.writeStream.foreachBatch(apply_and_tidy), table, trigger)
 
 
 def declare_batched(table: Table, schema: StructType, notes: Notes | None = None) -> None:

@@ -8,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 from smeltery.jobs import all_jobs
 from smeltery.plans.layers import DEFAULT_AS_OF
 from smeltery.plans.silver import silver_sales
+from smeltery.runtime import literal_rows
+from smeltery.sources.deliveries import lay_out_files
 from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import BRONZE, SALES
+from smeltery.sources.schemas import ARCHIVED_LINES, BRONZE, SALES
 from smeltery.sources.warehouse import Table
 from smeltery.specs import sql_for
-from smeltery.streaming import replay, sinks
-from smeltery.streaming.ingest import ingest_new_files
+from smeltery.streaming import changelog, replay, sinks
+from smeltery.streaming.ingest import FileIngest, ingest_new_files
 from smeltery.streaming.sales import start_distinct_sales, start_silver_sales
 from tests.support import SOUND_LINES, assert_matches_sql, bag, deliver
 
@@ -28,8 +30,8 @@ def crash_after_commits(monkeypatch, tables):
         if wave == 1:
             armed.update(tables)
 
-    def crashing_commit(table, staged):
-        version = commit(table, staged)
+    def crashing_commit(table, *staged):
+        version = commit(table, *staged)
         if table.name in armed:
             armed.remove(table.name)
             crashed.append(table.name)
@@ -57,21 +59,50 @@ def crash_after_commits(monkeypatch, tables):
         ("stream_fact_sales", ["gold.stored_fact_sales"]),
         ("stream_daily_sales", ["gold.daily_sales"]),
         ("stream_quality_counts", ["audit.sales_faults_by_month"]),
-        ("stream_customer_upsert", ["silver.crm_cust_info"]),
-        ("stream_product_history", ["silver.crm_prd_info"]),
-        ("stream_customer_match", ["gold.current_customers", "silver.customer_evidence", "silver.newest_crm_records"]),
+        ("stream_customer_upsert", ["silver.streamed_customers_changes"]),
+        ("stream_product_history", ["silver.streamed_products_changes"]),
+        ("stream_customer_match", ["gold.current_customers_changes", "silver.customer_evidence_changes"]),
         ("stream_file_ingest", ["quarantine.arrived_lines"]),
     ],
 )
-def test_a_repeated_batch_is_harmless(spark, monkeypatch, odd_folder, name, tables):
+def test_neither_a_repeated_batch_nor_a_second_run_repeats_input(spark, monkeypatch, warehouse, odd_folder, name, tables):
     crashed = crash_after_commits(monkeypatch, tables)
-    assert_matches_sql(all_jobs()[name](spark, odd_folder), sql_for(name), odd_folder)
-    assert crashed == tables
+    assert_matches_sql(all_jobs()[name](spark, odd_folder, warehouse.folder), sql_for(name), odd_folder)
+    assert sorted(crashed) == tables
+    monkeypatch.undo()
+    assert_matches_sql(all_jobs()[name](spark, odd_folder, warehouse.folder), sql_for(name), odd_folder)
+
+
+def test_a_batch_writes_only_its_own_keys_and_compaction_changes_no_row(spark, warehouse, monkeypatch):
+    def rows(*values):
+        return literal_rows(spark, values, "number string, value int")
+
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    log = changelog.ChangeLog(warehouse, "silver", "numbers", rows().schema, "number")
+    untouched = [(f"K{number}", 0) for number in range(2, 1000)]
+    log.append(0, rows(("K0", 0), ("K1", 0), (None, 0), *untouched))
+    before = log.table.current()
+    log.append(1, rows(("k1 ", 1), ("K1", 2)))
+    assert before.folders.items() < log.table.current().folders.items() and log.table.read(partitions=[1]).count() == 2
+    assert log.rows_before(1, rows(("k1", 9)).select("number")).collect() == [("K1", 0)]
+
+    log.append(2, rows((None, 3)), cleared=rows(("k0", 0)).select("number"))
+    for batch_id in (3, 4):
+        assert bag(spark.table("silver.numbers")) == bag([("k1 ", 1), ("K1", 2), (None, 3), *untouched])
+        log.append(batch_id, rows())
+    assert bag(log.read()) == bag(log.table.read().select("number", "value")) and log.table.read().count() == 1001
+
+
+def test_a_stream_leaves_the_settings_of_its_session_alone(spark):
+    before = spark.conf.getAll
+    stream = sinks.with_settings(spark.readStream.format("rate").load(), sinks.SMALL_STATE)
+    assert stream.isStreaming and stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert spark.conf.getAll == before
 
 
 def test_copies_are_dropped_after_any_number_of_restarts(spark, warehouse, odd_folder):
     table, lines = warehouse.table("bronze", "distinct_sales"), read_raw(spark, odd_folder, SALES)
-    replay.replay_tables([lines.union(lines)], lambda stream: start_distinct_sales(stream, table), waves=4)
+    replay.replay_tables([lines.union(lines)], table, lambda stream: start_distinct_sales(stream, table), waves=4)
     assert len(table.current().folders) == 4
     sinks.compact_batches(table)
     assert table.current().folders.keys() == {"0", "3"}
@@ -94,3 +125,12 @@ def test_each_landed_file_is_ingested_once(spark, warehouse, tmp_path):
     deliver(landing, second, {SALES: SOUND_LINES[SALES] * 2})
     counts = ingest_new_files(spark, str(landing), warehouse.folder)
     assert bag(counts) == bag([(first, SALES, 1, 1), (second, SALES, 2, 0)])
+
+
+def test_pieces_that_land_in_different_batches_keep_their_line_numbers(spark, warehouse, tmp_path):
+    lines = [(date(2024, 10, 31), SALES, 1, n, "broken" if n in (11, 15) else SOUND_LINES[SALES][0]) for n in range(1, 26)]
+    lay_out_files(literal_rows(spark, lines, ARCHIVED_LINES), str(tmp_path / "landing"), lines_per_piece=10)
+    ingest = FileIngest(warehouse)
+    replay.catch_up(lambda: ingest.start(str(tmp_path / "landing"), max_files_per_batch=1))
+    assert sorted(row.line_no for row in ingest.quarantine.read().collect()) == [11, 15]
+    assert len(ingest.tables[SALES].current().folders) == 3 and ingest.tables[SALES].read().count() == 22
