@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.codes import UNKNOWN
@@ -43,12 +43,6 @@ def _features(forecast_from: date) -> Column:
     )
 
 
-def _without_freak_days(days: DataFrame) -> DataFrame:
-    """Level off days far above a line's usual peak, such as a default date, which would distort the whole fit."""
-    usual_peak = F.percentile("actual_orders", 0.99).over(Window.partitionBy("product_line"))
-    return days.withColumn("actual_orders", F.least("actual_orders", 2 * usual_peak + 1))
-
-
 def forecast_orders(days: DataFrame, forecast_from: date) -> DataFrame:
     """Add ``forecast_orders`` to the days from ``forecast_from`` on, learning only from those before.
 
@@ -58,7 +52,7 @@ def forecast_orders(days: DataFrame, forecast_from: date) -> DataFrame:
     is_past = F.col("order_date") < forecast_from
     if days.isEmpty():
         return days.withColumn("forecast_orders", F.lit(0.0))
-    features, training = _features(forecast_from), materialize(_without_freak_days(days.where(is_past)))
+    features, training = _features(forecast_from), days.where(is_past)
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="actual_orders", predictionCol="forecast_orders", regParam=1e-3, tol=1e-3
     )

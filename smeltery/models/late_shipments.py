@@ -16,10 +16,6 @@ from smeltery.sources.schemas import SALES, SALES_DATES
 
 SCORED_FROM = date(2024, 1, 1)
 
-# Beyond these values, more promised days or more lines tell the model nothing new.
-LONGEST_PROMISE = 30
-MOST_LINES = 20
-
 # The weight of one made-up observation of each outcome per kind of order, which keeps the fit finite.
 SMOOTHING = 0.001
 
@@ -28,22 +24,22 @@ def orders_of(sales: DataFrame) -> DataFrame:
     """Reduce fully dated lines to orders, with their outcome and what is known when they are placed."""
     lines = drop_null_keys(sales, ["sls_ord_num", *SALES_DATES])
     order_date, due_date = F.min("sls_order_dt"), F.min("sls_due_dt")
-    promised_days = F.datediff(due_date, order_date)
     return lines.groupBy(match_key("sls_ord_num").alias("order_number")).agg(
         order_date.alias("order_date"),
         (F.max("sls_ship_dt") > due_date).alias("is_late"),
-        F.greatest(F.least(promised_days, F.lit(LONGEST_PROMISE)), F.lit(-1)).alias("promised_days"),
-        F.least(F.count("*"), F.lit(MOST_LINES)).alias("lines"),
+        F.datediff(due_date, order_date).alias("promised_days"),
+        F.count("*").alias("lines"),
         F.weekday(order_date).alias("weekday"),
         F.month(order_date).alias("month"),
     )
 
 
 def _features() -> Column:
-    promised_days = F.col("promised_days")
+    """Promised days and lines keep their true values, on a log scale so that odd dates and huge orders do not rule."""
+    days, lines = F.col("promised_days"), F.log("lines")
+    time_given, time_overdue = (F.log1p(F.greatest(span, F.lit(0))) for span in (days, -days))
     return feature_vector(
-        [F.log(promised_days + 2), F.col("lines"), F.log("lines")],
-        indicators(promised_days, [-1, LONGEST_PROMISE]),
+        [time_given, 1 / (1 + time_given), time_overdue, (days < 0).cast("int"), lines, lines * lines],
         indicators(F.col("weekday"), range(1, 7)),
         indicators(F.col("month"), range(2, 13)),
     )
@@ -52,8 +48,8 @@ def _features() -> Column:
 def late_probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
     """Add ``late_probability`` to ``scored`` orders, by a logistic regression on ``training`` orders.
 
-    Orders that look alike are counted first, so the iterations run over a few thousand weighted rows
-    however many orders there are. With nothing to learn from, the probability is one half.
+    Orders that look alike are counted first, so the iterations run over one weighted row for each kind
+    of order and outcome. With nothing to learn from, the probability is one half.
     """
     kinds = materialize(
         training.groupBy("promised_days", "lines", "weekday", "month")

@@ -19,17 +19,18 @@ from smeltery.functions.keys import match_key
 from smeltery.operators.cleanse import labelled, union_all
 from smeltery.operators.graph import connected_components, link_by_shared_key
 from smeltery.operators.joins import balanced_join
-from smeltery.operators.similarity import within_one_edit
-from smeltery.plans.cleansing import clean_customers, clean_demographics, clean_locations
-from smeltery.plans.dimensional import customer_rows
-from smeltery.plans.layers import DEFAULT_AS_OF
+from smeltery.operators.similarity import within_two_edits
+from smeltery.plans.cleansing import clean_customers
+from smeltery.plans.dimensional import match_customers
+from smeltery.plans.layers import DEFAULT_AS_OF, customer_records, open_layers
 from smeltery.quality.identity import shared_number_links
 from smeltery.runtime import materialize
-from smeltery.sources.raw import read_raw
-from smeltery.sources.schemas import CUSTOMER_DELTA, CUSTOMERS, DEMOGRAPHICS, LOCATIONS
+from smeltery.sources.schemas import DEMOGRAPHICS, LOCATIONS
 
 NAMES = ("first_name", "last_name")
-FIELDS = (*NAMES, "birthdate", "gender", "country")
+# The ERP can list a customer several times, so each of these fields is a list of all its values.
+LISTED = ("birthdate", "gender", "country")
+FIELDS = (*NAMES, *LISTED)
 
 # How two values of a field compare. A missing value is no evidence either way.
 MISSING, DIFFERENT, TWO_EDITS, ONE_EDIT, EQUAL = LEVELS = range(5)
@@ -85,47 +86,55 @@ def fit_match_model(
 
 
 def describe_people(records: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Give one row per id from raw CRM records and cleaned ERP tables, with null for whatever is unknown."""
+    """Give one row per id from raw CRM records and cleaned ERP tables. Unknown names are null, unknown lists empty."""
 
     def known(name: str) -> Column:
         return F.when(~F.col(name).isin(UNKNOWN, ""), F.col(name))
 
+    def listed(values: Column) -> Column:
+        return F.sort_array(F.coalesce(values, F.array()))
+
     erp_id = match_key("cid").alias("cid")
     real_birthdate = F.when(F.col("bdate") > PLACEHOLDER_BIRTHDATE, F.col("bdate"))
-    births = demographics.groupBy(erp_id).agg(F.max(real_birthdate).alias("bdate"), F.max(known("gen")).alias("gen"))
-    countries = locations.groupBy(erp_id).agg(F.max(known("cntry")).alias("cntry"))
-    people = customer_rows(clean_customers(records), births, countries)
-    texts = {name: known(name) for name in FIELDS if name != "birthdate"}
-    return people.withColumns(texts).select("customer_id", "create_date", *FIELDS)
+    births = demographics.groupBy(erp_id).agg(
+        F.collect_set(real_birthdate).alias("bdate"), F.collect_set(known("gen")).alias("gen")
+    )
+    countries = locations.groupBy(erp_id).agg(F.collect_set(known("cntry")).alias("cntry"))
+    genders = F.when(known("cst_gndr").isNull(), F.col("gen")).otherwise(F.array("cst_gndr"))
+    return match_customers(clean_customers(records), births, countries).select(
+        F.col("cst_id").alias("customer_id"),
+        F.col("cst_create_date").alias("create_date"),
+        known("cst_firstname").alias("first_name"),
+        known("cst_lastname").alias("last_name"),
+        listed(F.col("bdate")).alias("birthdate"),
+        listed(genders).alias("gender"),
+        listed(F.col("cntry")).alias("country"),
+    )
 
 
 def _candidate_pairs(people: DataFrame) -> DataFrame:
     """Pair the ids that are alike in one of three ways, without comparing all members of any group.
 
     * Identical records are each paired with the first of them, which alone takes part in the other two.
-    * Records with the same birth date and at most one typo in the name are paired.
+    * Records that share a birth date, and whose full names are at most two edits apart, are paired.
     * A record without a birth date is paired with its namesake in the same country, unless that name goes with
       several birth dates there and so identifies nobody.
     """
     copies = link_by_shared_key(people.select("customer_id", F.struct(*FIELDS).alias("all")), "customer_id", "all")
-    distinct = people.groupBy(*FIELDS).agg(F.min("customer_id").alias("customer_id"))
-    typos = within_one_edit(distinct, "customer_id", "birthdate", NAMES).drop("distance")
-
-    # Distinct undated records of one name and country differ in gender alone, so there are three at most.
-    undated = F.when(F.isnull("birthdate"), F.col("customer_id"))
-    namesakes = (
-        distinct.dropna(subset=NAMES)
-        .groupBy(*NAMES, "country")
-        .agg(
-            (F.min("birthdate") == F.max("birthdate")).alias("has_one_date"),
-            F.min(F.when(F.isnotnull("birthdate"), F.col("customer_id"))).alias("dated"),
-            F.collect_list(undated).alias("undated"),
-        )
+    named = materialize(people.dropna(subset=NAMES).groupBy(*FIELDS).agg(F.min("customer_id").alias("customer_id")))
+    dated = named.select("customer_id", F.explode("birthdate").alias("born"), F.concat_ws(" ", *NAMES).alias("name"))
+    typos = within_two_edits(dated, "customer_id", "born", "name")
+
+    placed = named.withColumn("country", F.explode_outer("country")).withColumn("namesake", F.struct(*NAMES, "country"))
+    has_date = F.size("birthdate") > 0
+    identified = (
+        placed.where(has_date)
+        .groupBy("namesake")
+        .agg((F.min("birthdate") == F.max("birthdate")).alias("has_one_date"), F.min("customer_id").alias("dated"))
         .where("has_one_date")
-        .select("dated", F.explode("undated").alias("other"))
-        .select(F.least("dated", "other"), F.greatest("dated", "other"))
     )
-    return typos.union(copies).union(namesakes)
+    namesakes = balanced_join(placed.where(~has_date), identified, ["namesake"])
+    return typos.union(copies).union(namesakes.select(F.least("dated", "customer_id"), F.greatest("dated", "customer_id")))
 
 
 def _stranger_pairs(people: DataFrame, population: int) -> DataFrame:
@@ -136,15 +145,15 @@ def _stranger_pairs(people: DataFrame, population: int) -> DataFrame:
 
 
 def _with_patterns(pairs: DataFrame, people: DataFrame) -> DataFrame:
-    """Add how the two records of each pair compare, field by field."""
+    """Add how the two records of each pair compare, field by field. Lists agree if they share any value."""
 
     def level(name: str) -> Column:
         one, other = F.col(f"a.{name}"), F.col(f"b.{name}")
-        compared = F.when(one.isNull() | other.isNull(), MISSING).when(one == other, EQUAL)
-        if name in NAMES:
-            edits = F.levenshtein(one, other, 2)
-            compared = compared.when(edits == -1, DIFFERENT).when(edits == 1, ONE_EDIT).when(edits == 2, TWO_EDITS)
-        return compared.otherwise(DIFFERENT)
+        if name in LISTED:
+            is_missing = (F.size(one) == 0) | (F.size(other) == 0)
+            return F.when(is_missing, MISSING).when(F.arrays_overlap(one, other), EQUAL).otherwise(DIFFERENT)
+        edits = F.levenshtein(one, other, 2)
+        return F.when(edits.isNull(), MISSING).when(edits == -1, DIFFERENT).otherwise(EQUAL - edits)
 
     records = people.select("customer_id", F.struct(*FIELDS))
     both = balanced_join(pairs, records.toDF("id_a", "a"), ["id_a"])
@@ -154,7 +163,8 @@ def _with_patterns(pairs: DataFrame, people: DataFrame) -> DataFrame:
 
 def score_pairs(people: DataFrame, known_links: DataFrame) -> DataFrame:
     """Learn a model from ``known_links``, and give ``id_a``, ``id_b`` and ``probability`` of each candidate."""
-    folded = people.withColumns({name: F.lower(name) for name in (*NAMES, "country")})
+    countries = F.sort_array(F.array_distinct(F.transform("country", lambda country: F.lower(country))))
+    folded = people.withColumns({**{name: F.lower(name) for name in NAMES}, "country": countries})
     known, population = known_links.toDF("id_a", "id_b"), people.count()
     kinds = {
         "known": known,
@@ -172,12 +182,19 @@ def score_pairs(people: DataFrame, known_links: DataFrame) -> DataFrame:
 
 
 def master_records(people: DataFrame, matches: DataFrame) -> DataFrame:
-    """Give each id its master: the least id among its matches, with the newest known value of each field."""
+    """Give each id its master: the least id among its matches, with the newest known value of each field.
+
+    A record with a single value for a field goes before one with several, of which the greatest would be shown.
+    """
     edges = matches.select(F.col("id_a").alias("node_a"), F.col("id_b").alias("node_b"))
     members = materialize(connected_components(people, "customer_id", edges, "master_id", "cluster_size"))
     recency = F.struct("create_date", "customer_id")
     masters = members.groupBy("master_id").agg(
-        *[F.max_by(name, F.when(F.isnotnull(name), recency)).alias(name) for name in FIELDS]
+        *[F.max_by(name, F.when(F.isnotnull(name), recency)).alias(name) for name in NAMES],
+        *[
+            F.max_by(F.array_max(name), F.when(F.size(name) > 0, F.struct(F.size(name) == 1, recency))).alias(name)
+            for name in LISTED
+        ],
     )
     best_match = (
         matches.select(F.explode(F.array("id_a", "id_b")).alias("customer_id"), "probability")
@@ -192,8 +209,8 @@ def customer_match_model(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
     """Learn which ids describe the same person, and return every id with its merged master record."""
-    records = read_raw(spark, folder, CUSTOMERS, CUSTOMER_DELTA)
-    demographics = clean_demographics(read_raw(spark, folder, DEMOGRAPHICS), as_of)
-    people = materialize(describe_people(records, demographics, clean_locations(read_raw(spark, folder, LOCATIONS))))
+    layers = open_layers(spark, folder, as_of)
+    records = customer_records(folder, layers)
+    people = materialize(describe_people(records, layers.silver(DEMOGRAPHICS), layers.silver(LOCATIONS)))
     scored = score_pairs(people, shared_number_links(records))
     return master_records(people, scored.where(F.col("probability") >= threshold))

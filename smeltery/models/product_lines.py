@@ -1,16 +1,17 @@
 """Suggesting a product line where the source has none."""
 
 from datetime import date
+from math import log
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.codes import UNKNOWN
 from smeltery.functions.keys import match_key
+from smeltery.functions.measures import total
+from smeltery.operators.joins import balanced_join
 from smeltery.plans.layers import open_layers
+from smeltery.runtime import materialize
 
 TESTED_FROM = date(2023, 1, 1)
 
@@ -18,20 +19,30 @@ TESTED_FROM = date(2023, 1, 1)
 def _terms() -> Column:
     """The words of a product's name, and one term for its category, which every product therefore has."""
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_append(words, F.concat_ws(":", F.lit("category"), match_key("category_id")))
+    return F.array_append(F.array_distinct(words), F.concat_ws(":", F.lit("category"), match_key("category_id")))
 
 
 def predict_lines(products: DataFrame, is_training: Column) -> DataFrame:
-    """Add ``predicted_line`` by naive Bayes, learned from the rows that ``is_training`` selects."""
-    described = products.withColumn("terms", _terms())
-    training = described.where(is_training)
-    if training.isEmpty():
+    """Add ``predicted_line`` by naive Bayes, learned from the rows that ``is_training`` selects.
+
+    The term counts stay in a table that is joined to the products' terms, so the vocabulary may be of any size.
+    """
+    sizes = dict(sorted(products.where(is_training).groupBy("product_line").count().collect()))
+    if not sizes:
         return products.withColumn("predicted_line", F.lit(None).cast("string"))
-    labels = StringIndexer(inputCol="product_line", outputCol="label").fit(training)
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
-    model = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(labels.transform(training))
-    predicted_line = F.get(F.lit(labels.labels), F.col("prediction").cast("int"))
-    return model.transform(described).select(*products.columns, predicted_line.alias("predicted_line"))
+    terms = products.withColumn("term", F.explode(_terms()))
+    uses = {line: f"uses_{place}" for place, line in enumerate(sizes)}
+    per_line = [F.count_if(F.col("product_line") == line).alias(name) for line, name in uses.items()]
+    counts = materialize(terms.where(is_training).groupBy("term").agg(*per_line))
+    smoothed = counts.agg(*[F.sum(F.col(name) + 1).alias(name) for name in uses.values()]).first()
+
+    def likelihood(line: str) -> Column:
+        evidence = total(F.log((F.col(uses[line]) + 1) / smoothed[uses[line]]))
+        return F.struct((evidence + log(sizes[line])).alias("score"), F.lit(line).alias("line"))
+
+    weighed = balanced_join(terms.select("product_key", "term"), counts, ["term"], "left", right_is_unique=True)
+    best = F.array_max(F.array(*map(likelihood, sizes)))["line"].alias("predicted_line")
+    return products.join(weighed.groupBy("product_key").agg(best), "product_key")
 
 
 def product_line_model(spark: SparkSession, folder: str, tested_from: date = TESTED_FROM) -> DataFrame:

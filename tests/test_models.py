@@ -13,7 +13,7 @@ from smeltery.models.recommendations import product_recommendations
 from smeltery.models.segments import customer_segments
 from smeltery.plans.layers import open_layers
 from smeltery.quality.identity import shared_number_links
-from smeltery.runtime import materialize
+from smeltery.runtime import literal_rows, materialize
 from smeltery.sources.raw import read_raw
 from smeltery.sources.schemas import CUSTOMER_DELTA, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from tests import scoring
@@ -47,12 +47,31 @@ def test_the_forecast_beats_the_daily_mean(spark):
     assert error < baseline
 
 
-def test_one_freak_day_does_not_distort_the_forecast(spark):
-    day = F.date_add(F.lit(forecast.TRAINED_FROM), F.col("id").cast("int")).alias("order_date")
-    orders = F.when(F.col("id") == 900, 50_000).otherwise(20).alias("actual_orders")
-    days = spark.range(1461).select(F.lit("Road").alias("product_line"), day, orders)
+def test_a_yearly_peak_is_forecast_in_full(spark):
+    day = F.date_add(F.lit(forecast.TRAINED_FROM), F.col("id").cast("int"))
+    orders = F.when((F.month(day) == 11) & F.dayofmonth(day).between(20, 23), 500).otherwise(20)
+    days = spark.range(1461).select(F.lit("Road"), day, orders).toDF("product_line", "order_date", "actual_orders")
     forecasts = forecast.forecast_orders(days, forecast.FORECAST_FROM).collect()
-    assert [row.forecast_orders for row in forecasts] == pytest.approx([20] * 92, rel=0.02)
+    assert sum(row.forecast_orders for row in forecasts) == pytest.approx(88 * 20 + 4 * 500, rel=0.03)
+
+
+def test_an_order_of_hundreds_of_lines_is_told_from_one_of_dozens(spark):
+    def lines(order, count, shipped):
+        return [(order, date(2023, 5, 1), date(2023, 5, shipped), date(2023, 5, 10))] * count
+
+    sales = [line for n in range(30) for line in lines(f"big{n}", 200, 12) + lines(f"small{n}", 25, 8)]
+    schema = "sls_ord_num string, sls_order_dt date, sls_ship_dt date, sls_due_dt date"
+    orders = materialize(late_shipments.orders_of(literal_rows(spark, sales, schema)))
+    risk = dict(late_shipments.late_probabilities(orders, orders).select("lines", "late_probability").collect())
+    assert risk[25] < 0.1 and risk[200] > 0.9
+
+
+def test_no_word_of_a_large_catalogue_is_forgotten(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda place: F.concat_ws("w", "id", place))
+    line = F.when(F.col("id") % 2 == 0, "Road").otherwise("Touring")
+    products = spark.range(3000).select("id", F.array_join(words, " "), F.lit("AA_BB"), line)
+    named = products.toDF("product_key", "product_name", "category_id", "product_line")
+    assert product_lines.predict_lines(named, F.lit(True)).where("predicted_line = product_line").count() == 3000
 
 
 def test_recommendations_beat_the_best_sellers(spark):
@@ -169,6 +188,19 @@ def test_people_who_registered_again_are_merged(spark, tmp_path):
     assert len(found & never_shown) >= 0.95 * len(never_shown)
 
 
+def test_a_second_erp_row_or_two_swapped_letters_do_not_keep_records_apart(spark, tmp_path):
+    tables, born = registrations(), date(1971, 3, 4)
+    for customer, last_name in enumerate(["Ravensmoor", "Ravensmoor", "Quastenberg", "Quastenbreg"], start=5000):
+        tables["crm_cust_info"].append((customer, f"Z{customer}", "Ilse", last_name, "S", "F", date(2020, 1, 1)))
+        tables["erp_cust_az12"].append((f"Z{customer}", born + timedelta(customer // 2 % 2), None))
+        tables["erp_loc_a101"].append((f"Z{customer}", "Chile"))
+    tables["erp_cust_az12"].append(("Z5001", date(1999, 9, 9), None))
+    tables["erp_loc_a101"].append(("Z5001", "US"))
+    masters = customer_match_model(spark, write_raw(tmp_path, **tables)).where("customer_id >= 5000").collect()
+    assert {row.customer_id: row.master_id for row in masters} == {5000: 5000, 5001: 5000, 5002: 5002, 5003: 5002}
+    assert {(row.birthdate, row.country) for row in masters if row.master_id == 5000} == {(born, "Chile")}
+
+
 def test_links_that_were_held_out_are_found_again(spark):
     folder = data_folder("sf0.1")
     records, layers = read_raw(spark, folder, CUSTOMERS, CUSTOMER_DELTA), open_layers(spark, folder)
