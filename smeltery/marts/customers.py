@@ -12,7 +12,7 @@ from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.quantiles import rank_scores
 from smeltery.operators.sketches import distinct_sketches, merged_distinct_count
 from smeltery.plans.layers import CUSTOMER, DEFAULT_AS_OF, open_layers
-from smeltery.runtime import materialize
+from smeltery.runtime import frees_scratch, materialize
 from smeltery.sources.schemas import SALES
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
@@ -35,6 +35,7 @@ def demographic_cube(spark: SparkSession, folder: str) -> DataFrame:
     return cube.select("totalled", *groups, "line_count", "buyers", "revenue")
 
 
+@frees_scratch
 def customer_report(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from smeltery.functions.measures import total
 from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.ordered import running_totals, top_per_group
 from smeltery.plans.layers import PRODUCT, open_layers
+from smeltery.runtime import frees_scratch
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
 # A product is in a class while the products before it hold less than this percentage of all revenue.
@@ -49,6 +50,7 @@ def top_products(spark: SparkSession, folder: str, places: int = 5) -> DataFrame
     return best.select(*groups, "place", *described, "revenue", "units")
 
 
+@frees_scratch
 def product_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a gold mart with the lifetime orders, buyers, revenue and first and last sale of every product."""
     lifetime = open_layers(spark, folder).totals_per(
