@@ -2,17 +2,28 @@
 
 BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (
-    SELECT is_item, id, regexp_extract_all(
+    SELECT row_number() OVER () AS text_no, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL
+        SELECT true, item_id, text FROM benchmark
+    )
 ),
 lengths AS (SELECT DISTINCT least(len(words), 13) AS n FROM texts WHERE is_item AND len(words) > 0),
+places AS (
+    SELECT *, list(word) OVER (PARTITION BY text_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (
+        SELECT text_no, is_item, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS start
+        FROM texts
+    )
+),
 stretches AS (
-    SELECT is_item, id, n, unnest(range(len(words) - n + 1)) AS start,
-        unnest([array_to_string(words[i + 1 : i + n], ' ') FOR i IN range(len(words) - n + 1)]) AS passage
-    FROM texts JOIN lengths ON NOT is_item OR n = least(len(words), 13)
+    SELECT is_item, id, n, start, ahead[1:n] AS passage
+    FROM places JOIN lengths ON n <= len(ahead)
+    WHERE NOT is_item OR n = least(n_words, 13)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item))) AS items

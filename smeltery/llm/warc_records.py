@@ -18,7 +18,7 @@ MAX_HEADER_BYTES = 1 << 20
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _BLANK_LINE = RECORD_END.encode()
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[\w.-]++:|[ \t])[^\r\n]*+\r\n)++\r\n")
-_FIELD = re.compile(r"^([\w.-]+):(.*(?:\n[ \t].*)*)", re.MULTILINE)
+_FIELD, _FOLD = re.compile(r"^([\w.-]+):(.*)", re.MULTILINE), re.compile(r"\r\n[ \t]+")
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r", re.IGNORECASE)
 
 
@@ -36,7 +36,8 @@ def open_archive(uri: str) -> pa.NativeFile:
 
 def fields_of(header: bytes) -> dict[str, str]:
     """Return the fields of a WARC or HTTP header by lower-case name. Of a repeated field the last value counts."""
-    return {name.lower(): " ".join(value.split()) for name, value in _FIELD.findall(header.decode(errors="replace"))}
+    unfolded = _FOLD.sub(" ", header.decode(errors="replace"))
+    return {name.lower(): value.strip(" \t\r") for name, value in _FIELD.findall(unfolded)}
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:

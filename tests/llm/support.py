@@ -51,7 +51,7 @@ def odd_documents() -> list[tuple]:
         (902, ""),
         (903, " \t\n\x0b\x0c\r "),
         (904, prose(1, 200_000)),
-        (905, "É É é ß 你好 😀   á \x00 <|endoftext|>"),
+        (905, "É É é ß 你好 😀 \u00a0 a\u0301 \x00 <|endoftext|>"),
         (906, "said twice"),
         (906, "said twice"),
         (907, "one id"),

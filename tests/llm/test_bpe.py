@@ -20,7 +20,7 @@ from tests.support import bag, data_folder, plan_of
 
 ranks = cache(load_ranks)
 
-AWKWARD = st.text(st.sampled_from(" \t\n\r\x0b\x1c\x85\xa0  ’　'slrevaé你1½.😀\x00"), max_size=30)
+AWKWARD = st.text(st.sampled_from(" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003’\u3000'slrevaé你1½.😀\x00"), max_size=30)
 
 
 @cache

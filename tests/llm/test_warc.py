@@ -67,7 +67,7 @@ def test_the_supplied_pages_match_the_statement(spark):
 
 def test_copies_and_odd_pages_match_the_statement(spark, any_size, tmp_path):
     texts = [LARGE] * 9 + [LARGE[1:] + "e"] * 2 + [None, "", "\r\n\r\n", "x" * 3_000_000] + [record(b"x").decode() * 30] * 2
-    urls = [None, "", "http://example.org/a b\r\nWARC-Type: forged", "http://example.org/é x"]
+    urls = [None, "", "http://example.org/a b\r\nWARC-Type: forged", "http://example.org/é\u00a0x"]
     folder = write_tables(tmp_path, pages=[(n - 3, urls[n % 4], text) for n, text in enumerate(texts)])
     assert bag(page_archive(spark, folder)) == bag(stated(PAGE_ARCHIVE_SQL, folder))
 
