@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.operators.cleanse import labelled
 from smeltery.runtime import is_small, materialize
-from smeltery.sources.formats import ACCEPTED, REJECT_REASONS, LineFormat, verdict_by_source
+from smeltery.sources.formats import ACCEPTED, REJECT_REASONS, LineFormat, is_blank, verdict_by_source
 
 # The number of rejected lines that one file may have before its load fails.
 ERROR_BUDGET = 10
