@@ -108,7 +108,8 @@ def _stage_without(table: Table, kept: DataFrame) -> Version:
     notes, rows = dict(version.notes), kept.select(*version.schema.names)
     if {"customer_id", "customer_key"} <= set(rows.columns):
         notes[LAST_KEY] = last_key(table, "customer_key")
-    return table.stage(clustered(rows, version.partition_by) if version.partition_by else rows, version.partition_by, notes)
+    column = version.partition_by
+    return table.stage(clustered(rows, column) if column else rows, column, notes)
 
 
 def _erase_rows(table: Table, subject: Column, subjects: DataFrame) -> tuple[Version, DataFrame]:
@@ -167,7 +168,8 @@ def erase(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         subjects = materialize(claims.select("subject").distinct())
         names = {table: _public_name(warehouse, table) for table in warehouse.tables()}
         clues = {table: _subject(layer, table.current().schema.names) for table, (layer, _) in names.items()}
-        steps = {table: partial(_erase_rows, table, clue, subjects) for table, clue in clues.items() if clue is not None}
+        personal = {table: clue for table, clue in clues.items() if clue is not None}
+        steps = {table: partial(_erase_rows, table, clue, subjects) for table, clue in personal.items()}
         if read_star(warehouse):
             steps[gold_table(warehouse, FACT_SALES)] = partial(_erase_facts, warehouse, layers.silver(SALES), subjects)
         outcomes = dict(zip(steps, side_by_side(spark, *steps.values()), strict=True))

@@ -48,6 +48,7 @@ def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
             F.sum(revenue).alias("revenue"),
         )
     )
-    both_years_sold = F.least(*[F.count(name).over(Window.partitionBy("order_year")) for name in (prior_revenue, revenue)])
+    whole_year = Window.partitionBy("order_year")
+    both_years_sold = F.least(F.count(prior_revenue).over(whole_year), F.count(revenue).over(whole_year))
     reported = bridges.withColumn("is_reported", both_years_sold > 0).where("is_reported").drop("is_reported")
     return reported.fillna(0, ["prior_revenue", "revenue"])

@@ -134,7 +134,8 @@ def _candidate_pairs(people: DataFrame) -> DataFrame:
         .where("has_one_date")
     )
     namesakes = balanced_join(placed.where(~has_date), identified, ["namesake"])
-    return typos.union(copies).union(namesakes.select(F.least("dated", "customer_id"), F.greatest("dated", "customer_id")))
+    ends = ("dated", "customer_id")
+    return typos.union(copies).union(namesakes.select(F.least(*ends), F.greatest(*ends)))
 
 
 def _stranger_pairs(people: DataFrame, population: int) -> DataFrame:

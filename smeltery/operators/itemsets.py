@@ -113,7 +113,7 @@ class Baskets:
 
 
 def _without_rare_items(lines: DataFrame, min_support: int) -> DataFrame:
-    """Blank the items that have too few lines to be in enough baskets. Their lines stay, so that baskets still count."""
+    """Blank the items that have too few lines to be in enough baskets. The lines stay, so their baskets count."""
     common = materialize(lines.groupBy("item").count().where(F.col("count") >= min_support))
     counted = balanced_join(lines, common, ["item"], "left", right_is_unique=True)
     return counted.select("basket", F.when(F.isnotnull("count"), F.col("item")).alias("item"))
@@ -146,7 +146,8 @@ def _extended(occurrences: DataFrame, blocks: DataFrame, size: int) -> DataFrame
     each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     visits = occurrences.where(F.isnotnull("basket")).withColumn("block", each_block)
     spread = visits.repartition(spread_width(blocks.sparkSession), "basket", "block")
-    in_large = spread.join(blocks, ["basket", "block"]).withColumn(added, F.explode("partners")).drop("block", "partners")
+    met = spread.join(blocks, ["basket", "block"])
+    in_large = met.withColumn(added, F.explode("partners")).drop("block", "partners")
     return _taking_next(occurrences, added).unionByName(in_large.where(F.col(added) > F.col(last)))
 
 

@@ -119,7 +119,8 @@ def load_deliveries(
             load.report.duration_ms += inspection_ms // len(loads)
         record_loads(warehouse, [load.report for load in loads])
 
-    side_by_side(spark, write, lambda: rejected_lines_table(warehouse).replace_partitions(rejected, "delivery_date", days))
+    quarantine = rejected_lines_table(warehouse)
+    side_by_side(spark, write, lambda: quarantine.replace_partitions(rejected, "delivery_date", emptied=days))
     return [load.report for load in loads]
 
 

@@ -3,7 +3,10 @@ WITH known AS (
     SELECT * FROM extract_lines SEMI JOIN source_layouts USING (source_name)
 ), counted AS (
     SELECT delivery_date, source_name, count(DISTINCT file_no) AS files, count(fields) - count(reason) AS rows_accepted
-    FROM (SELECT source_name, unnest((SELECT list(DISTINCT delivery_date) FROM known)) AS delivery_date FROM source_layouts)
+    FROM (
+        SELECT source_name, unnest((SELECT list(DISTINCT delivery_date) FROM known)) AS delivery_date
+        FROM source_layouts
+    )
     LEFT JOIN known USING (delivery_date, source_name)
     LEFT JOIN judged_lines USING (delivery_date, source_name, file_no, line_no)
     GROUP BY delivery_date, source_name

@@ -94,7 +94,8 @@ class LineArchive:
         """Count, as ``VOLUMES``, the files and accepted lines that each delivery has for each source."""
         is_accepted = (F.col("line_no") != 1) & (verdict_by_source(FORMATS) == ACCEPTED)
         per_source = self._lines.groupBy("delivery_date", "source_name")
-        return per_source.agg(F.count_distinct("file_no").alias("files"), F.count_if(is_accepted).alias("rows_accepted"))
+        files, rows = F.count_distinct("file_no"), F.count_if(is_accepted)
+        return per_source.agg(files.alias("files"), rows.alias("rows_accepted"))
 
     def rejected_lines(self) -> DataFrame:
         """Give the lines that cannot be loaded, each with its ``reason``."""

@@ -274,7 +274,8 @@ class Warehouse:
         self.spark = spark
         self.folder = files.qualified(spark, folder or files.ScratchFolder(spark, shared_folder(spark)).path)
         self.prefix = spark.conf.get(PREFIX_SETTING, "") if prefix is None else prefix
-        if files.is_scratch(self.folder) and any(catalog.is_reserved(spark, self.prefix + name) for name in self.LAYERS):
+        namespaces = [self.prefix + layer for layer in self.LAYERS]
+        if files.is_scratch(self.folder) and any(catalog.is_reserved(spark, name) for name in namespaces):
             self.prefix += "scratch_"
         self._handles: dict[tuple[str, str], Table] = {}
 

@@ -22,7 +22,7 @@ _IS_REMOVAL = "is_removal"
 
 
 class ChangeLog:
-    """The view ``name`` over the stored ``<name>_changes``. Text keys ignore case and trailing spaces; null is a key."""
+    """The view ``name`` over the table ``<name>_changes``. Keys ignore case and trailing spaces; null is a key."""
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType, key: str):
         self.table = warehouse.table(layer, f"{name}_changes")

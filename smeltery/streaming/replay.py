@@ -69,7 +69,7 @@ def _run_waves(feeds: Sequence[Feed], start: Callable[[], StreamingQuery], waves
 def replay_tables(
     sources: Sequence[DataFrame], table: Table, start: Callable[..., StreamingQuery], waves: int = WAVES
 ) -> None:
-    """Send all rows of the sources, in shuffled waves, to ``start``, which takes one stream each and writes ``table``."""
+    """Send the sources' rows, in shuffled waves, to ``start``, which takes one stream each and writes ``table``."""
     feeds = [Feed(rows, f"{table.replay_folder}/{place}") for place, rows in enumerate(sources)]
 
     def cut(place: int) -> None:

@@ -67,7 +67,8 @@ def keep_totals(totals: DataFrame, table: Table, trigger: Trigger = UNTIL_CAUGHT
     def store(current_totals: DataFrame, batch_id: int) -> None:
         table.replace(current_totals)
 
-    return _start(with_settings(totals, SMALL_STATE).writeStream.outputMode("complete").foreachBatch(store), table, trigger)
+    writer = with_settings(totals, SMALL_STATE).writeStream
+    return _start(writer.outputMode("complete").foreachBatch(store), table, trigger)
 
 
 def apply_batches(

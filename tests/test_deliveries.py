@@ -49,14 +49,16 @@ def test_the_headers_of_an_export_are_judged(spark, tmp_path):
     for name, text in exported.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text, encoding="utf-8", newline="")
-    judged = {row.file.rpartition("/")[2]: (row.status, row.harmless) for row in check_headers(spark, str(tmp_path)).collect()}
+    headers = check_headers(spark, str(tmp_path)).collect()
+    judged = {row.file.rpartition("/")[2]: (row.status, row.harmless) for row in headers}
     assert judged == {
         "LOC_A101.csv": ("reordered", False),
         "CUST_AZ12.csv": ("different", False),
         "PX_CAT_G1V2.csv": ("matches", True),
         "cust_info.csv": ("missing", False),
     }
-    assert bag(delivery_volumes(spark, str(tmp_path)).where("suspicious").select("source_name")) == bag([(PRODUCTS,), (SALES,)])
+    volumes = delivery_volumes(spark, str(tmp_path)).collect()
+    assert sorted(row.source_name for row in volumes if row.suspicious) == [PRODUCTS, SALES]
 
 
 def test_rejects_and_changes_are_found_in_a_landing_folder(spark, tmp_path):

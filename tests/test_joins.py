@@ -39,16 +39,18 @@ def test_a_hot_key_is_shared_between_tasks(spark, salted_by_hand):
 
 
 def test_any_number_of_hot_keys_is_split_in_proportion_to_their_size(spark, as_if_large):
-    right = spark.range(600 * 6 + 54, numPartitions=8).select(F.least(F.floor(F.col("id") / 6), F.lit(599)).alias("key"))
-    with configured(spark, {"spark.sql.shuffle.partitions": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+    right = spark.range(600 * 6 + 54, numPartitions=8).selectExpr("least(id DIV 6, 599) AS key")
+    many_tasks = {"spark.sql.shuffle.partitions": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with configured(spark, many_tasks):
         assert joins._pieces_by_key(right, ["key"], F.col("key")) == dict.fromkeys(range(599), 2) | {599: 20}
         assert balanced_join(spark.range(601).toDF("key"), right, ["key"], "left").count() == right.count() + 1
 
 
 def test_adaptive_execution_splits_a_hot_key_unsampled_even_between_aggregates_on_it(spark, as_if_large):
-    left = spark.range(60_000, numPartitions=8).select((F.col("id") % 50 * (F.col("id") < 900).cast("int")).alias("key"), "id")
+    left = spark.range(60_000, numPartitions=8).selectExpr("if(id < 900, id % 50, 0) AS key", "id")
     right = spark.range(500).groupBy((F.col("id") % 50).alias("key")).agg(F.count("*").alias("weight"))
-    eager = {f"spark.sql.adaptive.{name}InBytes": "2k" for name in ("skewJoin.skewedPartitionThreshold", "advisoryPartitionSize")}
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    eager = {f"spark.sql.adaptive.{size}": "2k" for size in sizes}
     with configured(spark, eager):
         assert "_salt" not in plan_of(balanced_join(failing(left), right, ["key"], "left"))
         totals = balanced_join(left, right, ["key"], "left").groupBy("key").agg(F.sum("id"), F.sum("weight"))

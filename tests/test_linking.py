@@ -74,7 +74,8 @@ def test_item_sets_are_exact_in_small_and_large_baskets(spark, any_size, min_sup
     gathered = Baskets(literal_rows(spark, lines, "basket int, item int"), min_support)
     assert gathered.count() == len(baskets)
     common = {item for item, count in Counter(item for _, item in lines).items() if count >= min_support}
-    assert dict(gathered.item_support().collect()) == Counter(item for items in baskets for item in items if item in common)
+    supports = Counter(item for items in baskets for item in items if item in common)
+    assert dict(gathered.item_support().collect()) == supports
     for size, found in gathered.frequent_sets(max_size).items():
         counts = Counter(subset for items in baskets for subset in combinations(sorted(items), size))
         assert bag(found) == bag((*subset, count) for subset, count in counts.items() if count >= min_support)

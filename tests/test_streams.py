@@ -65,7 +65,7 @@ def crash_after_commits(monkeypatch, tables):
         ("stream_file_ingest", ["quarantine.arrived_lines"]),
     ],
 )
-def test_neither_a_repeated_batch_nor_a_second_run_repeats_input(spark, monkeypatch, warehouse, odd_folder, name, tables):
+def test_no_crash_and_no_second_run_repeats_input(spark, monkeypatch, warehouse, odd_folder, name, tables):
     crashed = crash_after_commits(monkeypatch, tables)
     assert_matches_sql(all_jobs()[name](spark, odd_folder, warehouse.folder), sql_for(name), odd_folder)
     assert sorted(crashed) == tables
@@ -128,7 +128,8 @@ def test_each_landed_file_is_ingested_once(spark, warehouse, tmp_path):
 
 
 def test_pieces_that_land_in_different_batches_keep_their_line_numbers(spark, warehouse, tmp_path):
-    lines = [(date(2024, 10, 31), SALES, 1, n, "broken" if n in (11, 15) else SOUND_LINES[SALES][0]) for n in range(1, 26)]
+    texts = {number: "broken" if number in (11, 15) else SOUND_LINES[SALES][0] for number in range(1, 26)}
+    lines = [(date(2024, 10, 31), SALES, 1, *line) for line in texts.items()]
     lay_out_files(literal_rows(spark, lines, ARCHIVED_LINES), str(tmp_path / "landing"), lines_per_piece=10)
     ingest = FileIngest(warehouse)
     replay.catch_up(lambda: ingest.start(str(tmp_path / "landing"), max_files_per_batch=1))

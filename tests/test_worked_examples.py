@@ -26,7 +26,8 @@ def test_the_backlog_counts_an_order_once_while_any_line_is_open(spark, tmp_path
         sale("W3", "P1", 2, ordered=20240103, shipped=20240101),
     )
     days = order_backlog(spark, folder, first_day=date(2024, 1, 1), last_day=date(2024, 1, 4)).collect()
-    assert [row[2:] for row in sorted(days)] == [(1, 0, 2, 1, 15, 1), (1, 2, 1, 1, 5, 1), (0, 1, 0, 0, 0, 0), (1, 0, 1, 1, 10, 0)]
+    wanted = [(1, 0, 2, 1, 15, 1), (1, 2, 1, 1, 5, 1), (0, 1, 0, 0, 0, 0), (1, 0, 1, 1, 10, 0)]
+    assert [row[2:] for row in sorted(days)] == wanted
 
 
 def test_the_bridge_splits_a_change_and_skips_years_after_a_gap(spark, tmp_path):
@@ -53,7 +54,8 @@ def test_broken_keys_are_priced_and_mended(spark, tmp_path):
     lines = [sale("W1", "P1", 2, price=30), sale("W2", " p1", 2), sale("W3", "P2-OLD", 4), sale("W4", "X", 4)]
     folder = shop_with(tmp_path, *lines, erp_loc_a101=[("K-2", country) for country in ("DE", "US", "Chile")])
     assert fanout_impact(spark, folder).collect() == [("dim_customers", "2", 3, 2, 4, 80)]
-    assert bag(suggest_product_numbers(spark, folder)) == bag([(" P1", 1, 10, "P1"), ("P2-OLD", 1, 10, "P2"), ("X", 1, 10, None)])
+    suggestions = [(" P1", 1, 10, "P1"), ("P2-OLD", 1, 10, "P2"), ("X", 1, 10, None)]
+    assert bag(suggest_product_numbers(spark, folder)) == bag(suggestions)
 
 
 def test_the_product_report_includes_products_without_sales(spark, tmp_path):
@@ -64,4 +66,5 @@ def test_the_product_report_includes_products_without_sales(spark, tmp_path):
 
 def test_a_padded_line_code_is_a_known_one(spark, tmp_path):
     versions = [(number, None, None, None, code, None, None) for number, code in enumerate([" m", "R ", "X", None])]
-    assert {row.prd_line for row in preview_coded_products(spark, write_raw(tmp_path, crm_prd_info=versions)).collect()} == {" m", "R "}
+    coded = preview_coded_products(spark, write_raw(tmp_path, crm_prd_info=versions)).collect()
+    assert {row.prd_line for row in coded} == {" m", "R "}
