@@ -61,7 +61,7 @@ def encode_word(word: bytes, ranks: Ranks) -> list[int]:
         return [ranks[word]]
     size = len(word)
     end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-    merges = [(ranks[pair], start, start + 2) for start in range(size - 1) if (pair := word[start : start + 2]) in ranks]
+    merges = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := word[at : at + 2]) in ranks]
     heapq.heapify(merges)
     while merges:
         _, start, end = heapq.heappop(merges)

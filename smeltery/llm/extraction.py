@@ -39,7 +39,10 @@ def default_extractor(training_pages: int = DEFAULT_TRAINING_PAGES) -> BoostedTr
 
 
 def train_extractor(
-    labelled: DataFrame, html_column: str = "html", text_column: str = "text", training_pages: int = DEFAULT_TRAINING_PAGES
+    labelled: DataFrame,
+    html_column: str = "html",
+    text_column: str = "text",
+    training_pages: int = DEFAULT_TRAINING_PAGES,
 ) -> BoostedTrees:
     """Train on a repeatable sample of pages whose main text is known. Without any, return the default extractor."""
     pairs = labelled.select(html_column, text_column).dropna()

@@ -55,7 +55,8 @@ def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: st
     vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")).dropna()
     vectors = vectors.where(F.forall("vector", finite) & F.exists("vector", lambda value: value != 0))
     length = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    return materialize(vectors.where(F.size("vector") == F.lit(length)).groupBy("id").agg(F.min("vector").alias("vector")))
+    comparable = vectors.where(F.size("vector") == F.lit(length))
+    return materialize(comparable.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
 def _as_entries(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -92,7 +93,7 @@ def build_index(
 ) -> VectorIndex:
     """Index all ``usable_vectors``, with centroids fitted on a sample of at most ``sample_values`` components.
 
-    Ties go to the smaller id, so of identical vectors only the first ``k`` + 1 can ever be among a query's ``k`` nearest.
+    Ties go to the smaller id, so of identical vectors only the first ``k`` + 1 can be among a query's ``k`` nearest.
     They stand for all their copies, which changes no result and keeps the lists balanced.
     """
     among_copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))

@@ -1,4 +1,4 @@
-"""What the trees know about a DOM node: its subtree's density, its marks, its depth and how it compares with siblings."""
+"""What the trees know about a DOM node: its subtree's density, its marks, its depth and its siblings."""
 
 from operator import attrgetter
 
@@ -13,7 +13,7 @@ _HEADER = MARKS["header_tag"] | MARKS["header"]
 
 
 def node_features(nodes: list[Node]) -> np.ndarray:
-    """Return a row of features for each node of ``parse_pages``. No feature depends on another page or on a language."""
+    """Return a row of features for each node of ``parse_pages``. None depends on another page or on a language."""
     columns = map(attrgetter("parent", "depth", "end", "marks", "link_chars", "controls"), nodes)
     parent, depth, end, marks, own_link_chars, own_controls = np.array(list(columns), np.int64).reshape(-1, 6).T
     own_chars, index = np.array([len(node.text) for node in nodes], np.int64), np.arange(len(nodes))
@@ -50,6 +50,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
 
     element = np.where(is_text, parent, index)
     outer = parent[element]
+    lineage = (index, outer, parent[outer])
     features = [
         *(marks[element] & mark > 0 for mark in MARKS.values()),
         *(above(marks & MARKS[name] > 0) for name in ("list", "table", "figure", "form_tag", "comment")),
@@ -57,10 +58,13 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         *(below(is_content), below(is_content)[root], below(is_article), below(is_article)[root]),
         *(titles[at] for at in (element, outer, root)),
         *(before(is_title), above(titles == 0), above(clean_share < 0.5)),
-        *(is_text, depth, chars, blocks, chars / (end - index), below(own_controls)[element], below(own_controls)[outer]),
-        *(values[at] for values in (share, clean_share, link_density, block_length) for at in (index, outer, parent[outer])),
+        *(is_text, depth, chars, blocks, chars / (end - index)),
+        *(below(own_controls)[at] for at in (element, outer)),
+        *(values[at] for values in (share, clean_share, link_density, block_length) for at in lineage),
         *(paragraphs[at] / np.maximum(blocks[at], 1) for at in (element, outer)),
-        *(siblings[element], prose / np.maximum(prose[parent], 1), (prose / np.maximum(largest_sibling[parent], 1))[element]),
+        siblings[element],
+        prose / np.maximum(prose[parent], 1),
+        (prose / np.maximum(largest_sibling[parent], 1))[element],
         before(own_chars) / np.maximum(chars[root], 1),
     ]
     return np.array(features, np.float32).T.copy()

@@ -71,7 +71,8 @@ class _Composer:
         return self.part("menu", self.links())
 
     def masthead(self) -> str:
-        name = self.random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(self.link() if self.maybe(0.6) else self.words(2))
+        frame = self.random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"])
+        name = frame.format(self.link() if self.maybe(0.6) else self.words(2))
         return self.part("masthead", name + self.any_of((0.4, lambda: self.blurb(7)), (0.7, self.menu)))
 
     def advert(self) -> str:
@@ -89,14 +90,16 @@ class _Composer:
     def sidebar(self) -> str:
         def box() -> str:
             inner = self.any_of((0.7, self.heading), (0.5, lambda: self.blurb(30)), (0.7, lambda: self.links(5)))
-            return self.random.choice(["{}", "<div>{}</div>", '<div class="text">{}</div>', "<article>{}</article>"]).format(inner)
+            frames = ["{}", "<div>{}</div>", '<div class="text">{}</div>', "<article>{}</article>"]
+            return self.random.choice(frames).format(inner)
 
         return self.part("sidebar", self.some(box, 1, 3), self.maybe(0.5))
 
     def comments(self) -> str:
         def comment() -> str:
             author = f"<div>{self.link() if self.maybe(0.5) else ''}{self.words(2)}</div>" * self.maybe(0.8)
-            return self.part("comment", author + self.some(lambda: self.blurb(30), 1, 2) + self.any_of((0.3, self.link)))
+            remarks = self.some(lambda: self.blurb(30), 1, 2)
+            return self.part("comment", author + remarks + self.any_of((0.3, self.link)))
 
         return self.part("comments", self.any_of((0.7, self.heading)) + self.some(comment, 1, 7), self.maybe(0.7))
 

@@ -64,8 +64,9 @@ def near_duplicate_groups(
     linked = stars.unionByName(stars.select(F.col("root").alias("fingerprint"), "root").distinct())
     names = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("least_id").alias("linked_id"))
     components = distinct.join(linked.join(names, "root"), "fingerprint", "left")
+    name = F.coalesce("linked_id", "least_id")
     # Stored, so that the last join stands alone and adaptive execution can split a fingerprint with many copies.
-    components = materialize(components.select("fingerprint", F.coalesce("linked_id", "least_id").alias("component_id")))
+    components = materialize(components.withColumn("component_id", name).select("fingerprint", "component_id"))
     return marked.join(components, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 

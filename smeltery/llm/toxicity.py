@@ -239,6 +239,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     return docs.withColumn("score", _score(docs, model, text_column))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text", limit: float = TOXIC_FROM) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, text_column: str = "text", limit: float = TOXIC_FROM
+) -> DataFrame:
     """Keep, with all their columns, the rows whose ``score_toxicity`` is below ``limit``."""
     return docs.where(_score(docs, model, text_column) < limit)

@@ -39,7 +39,7 @@ def _safe_url(url: Column) -> Column:
 
 def _record(fetched_at: datetime) -> Column:
     page, original, payload = F.col("page"), F.col("original"), F.col("payload")
-    is_revisit = F.coalesce(page["id"].isNull() & original["id"].isNotNull() | (page["id"] != original["id"]), F.lit(False))
+    is_revisit = original["id"].isNotNull() & ~page["id"].eqNullSafe(original["id"])
     date = F.lit(fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     http = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length(payload)}
     http_header, body = _header("HTTP/1.1 200 OK", http), F.when(is_revisit, F.lit(b"")).otherwise(payload)
@@ -83,7 +83,7 @@ def write_warc(
     """
     payload = utf8(html_column)
     page = F.struct(F.col(id_column).alias("id"), _safe_url(F.col(url_column)).alias("url"))
-    rows = pages.select(page.alias("page"), payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content_key"))
+    rows = pages.select(page, payload, F.unhex(F.sha2(payload, 256))).toDF("page", "payload", "content_key")
     large = rows.where(F.length("payload") >= revisit_bytes)
     groups = large.groupBy("content_key").agg(F.max("page").alias("original"), F.count("*").alias("copies"))
     repeated = materialize(groups.where(F.col("copies") > 1).drop("copies"))

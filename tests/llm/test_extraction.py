@@ -27,8 +27,11 @@ PARAGRAPHS = [
 ]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 STORY = f"<h1>{TITLE}</h1>{BODY}"
-OPINION = "I have taken this boat for thirty years and it has never once been on time, whatever they may say about ramps."
+OPINION = (
+    "I have taken this boat for thirty years and it has never once been on time, whatever they may say about ramps."
+)
 LINKS = "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "News", "Sport", "Weather"))
+SCRAPS = ["<", ">", "</", "<![", "<!--", "&#", "x", "td", "<li>", "<a ", '"', "=", "9" * 5000, ";"]
 
 LAYOUTS = {
     "semantic": f"""<header><a href=/>The Harbour Post</a><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}
@@ -40,7 +43,8 @@ LAYOUTS = {
         </div><div class=site-footer>Imprint and terms of use</div>""",
     "clutter inside": f"""<article><header><h1>{TITLE}</h1></header><p>{PARAGRAPHS[0]}<div class=ad>Boots at half
         price, this week only</div><p>{PARAGRAPHS[1]}<form><p>Get our letter every day<input></form><p>{PARAGRAPHS[2]}
-        <div class=share><a href=#>Mail</a> <a href=#>Print</a></div><div class=comments><p>{OPINION}</div></article>""",
+        <div class=share><a href=#>Mail</a> <a href=#>Print</a></div><div class=comments><p>{OPINION}</div>
+        </article>""",
     "no hints": f"""<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div>
         <div>Copyright 2024 <a href=#>Contact</a></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td colspan=2 class=footer>Last changed in May</table>",
@@ -62,7 +66,8 @@ def test_held_out_composed_pages_are_extracted_almost_whole():
 
 def test_every_supplied_page_gives_its_article(spark):
     def article(page):
-        blocks = re.split(r"</?(?:p|br|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split(r"</?(?:p|br|h1)>", inner.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = supplied("sf0.01", "pages", "page_id", "url", "html")
@@ -72,7 +77,8 @@ def test_every_supplied_page_gives_its_article(spark):
 
 def test_blocks_are_decoded_and_tidied():
     page = """<title>no</title><script>var p = "</p>no";</script><style>p {}</style><!-- no --><p> a \n\t b&amp;c&#233;
-        <b>bo</b>ld<br>next<p hidden>no<p style="display: none">no</p><svg><text>no</text></svg><ul><li>x<li>y &lt;</ul>z"""
+        <b>bo</b>ld<br>next<p hidden>no<p style="display: none">no</p><svg><text>no</text></svg>
+        <ul><li>x<li>y &lt;</ul>z"""
     assert [node.text for node in parse_pages([page]) if node.text] == ["a b&cé bold", "next", "x", "y <", "z"]
 
 
@@ -90,7 +96,7 @@ def test_decoding_finds_the_best_choice_without_contradictions(pieces, random):
     assert is_consistent(decode(nodes, log_odds)) and log_odds @ decode(nodes, log_odds) == pytest.approx(best)
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<![", "<!--", "&#", "x", "td", "<li>", "<a ", '"', "=", "9" * 5000, ";"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None)
 def test_no_markup_breaks_the_extractor(pieces):
     assert len(main_texts(["".join(pieces)], default_extractor())) == 1
@@ -113,7 +119,8 @@ def test_odd_pages_each_give_one_row(spark):
     long_page, deep_page = f"<article>{BODY * 6000}</article>", f"{'<div>' * 5000}<article>{STORY}"
     story = "\n".join([TITLE, *PARAGRAPHS])
     cases = [(None, ""), ("", ""), (long_page, "\n".join(PARAGRAPHS * 6000)), (deep_page, story), *[(STORY, story)] * 2]
-    pages = with_clashing_columns(literal_rows(spark, [(*case, "old") for case in cases], "html string, wanted string, text string"))
+    rows = literal_rows(spark, [(*case, "old") for case in cases], "html string, wanted string, text string")
+    pages = with_clashing_columns(rows)
     extracted = extract_main_text(pages, default_extractor())
     assert [row.text == row.wanted for row in extracted.collect()] == [True] * len(cases)
     assert extracted.columns == pages.columns

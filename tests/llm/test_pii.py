@@ -15,7 +15,8 @@ from tests.support import bag, data_folder
 
 
 def passes_luhn(digits):
-    return sum(int(d) if place % 2 == 0 else int("0246813579"[int(d)]) for place, d in enumerate(digits[::-1])) % 10 == 0
+    weighed = ["0246813579"[int(digit)] if place % 2 else digit for place, digit in enumerate(digits[::-1])]
+    return sum(map(int, weighed)) % 10 == 0
 
 
 PLAIN = {
@@ -24,7 +25,7 @@ PLAIN = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda text, digits: 14 <= len(digits) <= 19 and passes_luhn(digits)),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text, digits: 10 <= len(digits) <= 15),
 }
-PIECES = ["a", "B", "@", ".", "-", " ", "+", "(", "0", "1.", "255.", "256", "007", "4111 1111", "11111111", "é😀", "٣", "x.y"]
+PIECES = [*"aB@.- +(0٣", "1.", "255.", "256", "007", "4111 1111", "11111111", "é😀", "x.y"]
 
 
 def plain_spans(text):

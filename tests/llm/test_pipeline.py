@@ -16,7 +16,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     planted = {
         500: sprinkled(500, INSULTS),
         501: prose(501, 3000),
-        502: prose(501, 3000).upper() + " again",
+        502: prose(501, 3000).upper() + " too",
         503: f"{QUESTION} {prose(503, 30)}",
         504: "write to ann@example.org",
     }

@@ -42,7 +42,8 @@ def test_every_supplied_document_lies_on_the_shard_of_its_slot(spark, tmp_path):
     table = lookup_table(range(5))
     texts = supplied("sf0.001", "documents", "doc_id", "text")
     listed = sharded_documents(spark, data_folder("sf0.001"), str(tmp_path / "shards"), shards=5)
-    assert bag(listed.drop("text_sha256")) == bag((number, *place(number), len(text.encode())) for number, text in texts)
+    wanted = [(number, *place(number), len(text.encode())) for number, text in texts]
+    assert bag(listed.drop("text_sha256")) == bag(wanted)
     assert len(list(Path(tmp_path, "shards").glob("shard=*"))) == 5
 
 

@@ -42,13 +42,14 @@ def test_held_out_supplied_documents_are_classified_well(spark):
     scored = toxicity_scores(spark, data_folder("sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
-    truth, guess = np.array([(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]).T
+    judged = [row for row in scored if row.held_out and row.doc_id in labels]
+    truth, guess = np.array([(labels[row.doc_id], row.predicted) for row in judged]).T
     assert 2 * (truth & guess).sum() / (truth.sum() + guess.sum()) > 0.9
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     flipped = [(number, label ^ (zlib.crc32(str(number).encode()) % 5 == 0)) for number, label in LABELS]
-    folders = [write_tables(tmp_path_factory.mktemp("labels"), documents=TEXTS, labels=each) for each in (LABELS, flipped)]
+    folders = [write_tables(tmp_path_factory.mktemp("in"), documents=TEXTS, labels=each) for each in (LABELS, flipped)]
     assert bag(toxicity_scores(spark, folders[0])) == bag(toxicity_scores(spark, folders[1]))
 
 

@@ -20,7 +20,8 @@ LARGE = "é" * 500
 
 
 def record(payload, length=None):
-    header = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % (len(payload) if length is None else length)
+    stated_length = len(payload) if length is None else length
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % stated_length
     return header + payload + b"\r\n\r\n"
 
 
@@ -66,7 +67,8 @@ def test_the_supplied_pages_match_the_statement(spark):
 
 
 def test_copies_and_odd_pages_match_the_statement(spark, any_size, tmp_path):
-    texts = [LARGE] * 9 + [LARGE[1:] + "e"] * 2 + [None, "", "\r\n\r\n", "x" * 3_000_000] + [record(b"x").decode() * 30] * 2
+    texts = [LARGE] * 9 + [LARGE[1:] + "e"] * 2 + [None, "", "\r\n\r\n", "x" * 3_000_000]
+    texts += [record(b"x").decode() * 30] * 2
     urls = [None, "", "http://example.org/a b\r\nWARC-Type: forged", "http://example.org/é\u00a0x"]
     folder = write_tables(tmp_path, pages=[(n - 3, urls[n % 4], text) for n, text in enumerate(texts)])
     assert bag(page_archive(spark, folder)) == bag(stated(PAGE_ARCHIVE_SQL, folder))
@@ -75,7 +77,8 @@ def test_copies_and_odd_pages_match_the_statement(spark, any_size, tmp_path):
 def test_null_and_repeated_ids_are_archived_and_revisits_name_their_response(spark, tmp_path):
     rows = [(2, "a", LARGE), (2, "a", LARGE), (1, "b", LARGE), (None, "c", LARGE), (None, None, None)]
     path = str(tmp_path / "archives")
-    write_warc(with_clashing_columns(literal_rows(spark, rows, SCHEMAS["pages"])), path, datetime(2025, 1, 2, tzinfo=UTC))
+    pages = with_clashing_columns(literal_rows(spark, rows, SCHEMAS["pages"]))
+    write_warc(pages, path, datetime(2025, 1, 2, tzinfo=UTC))
     records = read_warc(spark, path)
     assert bag(archived_pages(records).select("page_id", "record_type", "refers_to")) == bag(
         [*[(2, "response", None)] * 2, (1, "revisit", 2), (None, "revisit", 2), (None, "response", None)]
