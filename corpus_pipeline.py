@@ -55,7 +55,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens. Of the other columns only ``doc_id`` is kept, even if it is null or repeats.
     """
-    return encode_and_decode(docs, load_ranks(), keep_tokens=True)
+    return encode_and_decode(docs, load_ranks())
 
 
 STAGES = [

@@ -21,12 +21,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType
 from xxhash import xxh3_64_intdigest
 
 from smeltery.llm.bpe_merges import Ranks, encode_word, pre_tokens
 from smeltery.llm.packing import pack_numbers, pack_words, unpack_numbers, unpack_words
-from smeltery.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, offsets_of, texts_of, type_of
+from smeltery.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, offsets_of, ship_library, texts_of, type_of
 from smeltery.runtime import materialize, spread_width
 
 # A block is closed once it holds this much text. That bounds the memory of the tasks that explode and reassemble it.
@@ -126,39 +126,26 @@ def encode_texts(
     return blocks.applyInArrow(_reassemble, f"id {id_type}, token_ids array<int>").withColumnRenamed("id", id_column)
 
 
-def _whole_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of tokens anew, so that no row's tokens are divided between two batches."""
-    unfinished = []
-    for batch in batches:
-        if len(heads := np.flatnonzero(batch["row"].is_valid())):
-            yield pa.concat_batches([*unfinished, batch.slice(0, heads[-1])])
-            unfinished, batch = [], batch.slice(heads[-1])
-        unfinished.append(batch)
-    if unfinished:
-        yield pa.concat_batches(unfinished)
+def _join_bytes(token_bytes: pa.RecordBatch, lists: pa.Array) -> pa.Array:
+    """Explode lists of ids, join them to the token-byte table, and put each list's bytes together in order."""
+    tokens, starts = lists.flatten(), offsets_of(pc.list_value_length(lists).to_numpy())
+    pieces = token_bytes["bytes"].take(pc.index_in(tokens, token_bytes["token"]))
+    return pc.binary_join(pa.ListArray.from_arrays(starts, pieces), b"")
 
 
-def _concatenate(batches: Batches) -> Iterator[tuple]:
-    for batch in _whole_rows(batches):
-        heads = np.flatnonzero(batch["row"].is_valid())
-        pieces = pa.ListArray.from_arrays(np.append(heads, len(batch)), batch["bytes"])
-        yield batch["row"].take(heads), pc.binary_join(pieces, b"")
-
-
-def decode_tokens(rows: DataFrame, ranks: Ranks, tokens_column: str = "token_ids", keep_tokens: bool = True) -> DataFrame:
+def decode_tokens(rows: DataFrame, ranks: Ranks, tokens_column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that a list of token ids stands for. A column of that name is replaced.
 
-    The ids are exploded and joined to the token-byte table. That has one row per vocabulary entry and is broadcast,
-    so the tokens stay in their task and in order, and nothing is shuffled. Every row gives one row. A null or empty
-    list decodes to no bytes, a null id is skipped, and a list with an unknown id decodes to null.
+    The token-byte table has one row per vocabulary entry, so it is broadcast and every task joins its own tokens to it,
+    column-wise. Nothing is shuffled, and every row gives one row. A null or empty list decodes to no bytes, and a list
+    with a null or unknown id decodes to null.
     """
-    vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
-    token_bytes = F.broadcast(rows.sparkSession.createDataFrame(vocabulary))
-    kept = rows.drop("decoded", *([] if keep_tokens else [tokens_column])).columns
-    # Zipping pads with nulls, so only a row's first token carries its columns and thereby marks where it starts.
-    ids = F.coalesce(tokens_column, F.array())
-    tokens = rows.select(F.inline(F.arrays_zip(F.array(F.struct(*kept)), ids)).alias("row", "token"))
-    piece = F.when(F.col("token").isNull(), F.lit(b"")).otherwise(F.col("bytes"))
-    pieces = tokens.join(token_bytes, "token", "left").select("row", piece.alias("bytes"))
-    schema = StructType([pieces.schema["row"], StructField("decoded", BinaryType())])
-    return map_batches(pieces, _concatenate, schema).select("row.*", "decoded")
+    table = pa.record_batch({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
+    token_bytes = rows.sparkSession.sparkContext.broadcast(table)
+
+    def decode(lists: pa.Array) -> pa.Array:
+        pieces = chunks([pa.record_batch({"tokens": lists})], "tokens", length=pc.list_value_length)
+        return pa.concat_arrays([_join_bytes(token_bytes.value, piece["tokens"]) for piece in pieces])
+
+    ship_library(rows.sparkSession)
+    return rows.withColumn("decoded", F.arrow_udf(decode, BinaryType())(F.coalesce(tokens_column, F.array())))

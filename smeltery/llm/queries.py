@@ -64,17 +64,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
-def encode_and_decode(docs: DataFrame, ranks: Ranks, keep_tokens: bool) -> DataFrame:
-    """Encode documents and decode them again. Give the number of tokens and digests of the ids and decoded bytes."""
+def encode_and_decode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """Encode documents and decode them again. Give the ids, their number, and digests of them and of the bytes."""
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     measures = {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
-    decoded = decode_tokens(encode_texts(docs, ranks).withColumns(measures), ranks, keep_tokens=keep_tokens)
+    decoded = decode_tokens(encode_texts(docs, ranks).withColumns(measures), ranks)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Count each document's BPE tokens, with digests of its ids and of the bytes that they decode to."""
-    return encode_and_decode(_documents(spark, folder), load_ranks(rank_file), keep_tokens=False)
+    return encode_and_decode(_documents(spark, folder), load_ranks(rank_file)).drop("token_ids")
 
 
 def sharded_documents(

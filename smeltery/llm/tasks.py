@@ -64,10 +64,12 @@ def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
-def chunks(batches: Batches, column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into pieces whose ``column`` exceeds ``limit`` bytes by one value at most."""
+def chunks(
+    batches: Batches, column: str = "text", limit: int = CHUNK_BYTES, length: Callable = pc.binary_length
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, into pieces whose ``column`` exceeds ``limit`` in length by one value at most."""
     for batch in batches:
-        piece = offsets_of(pc.binary_length(batch[column]).to_numpy() + 1)[:-1] // limit
+        piece = offsets_of(length(batch[column]).to_numpy() + 1)[:-1] // limit
         for first, count in zip(*np.unique(piece, return_index=True, return_counts=True)[1:], strict=True):
             yield batch.slice(first, count)
 

@@ -74,12 +74,12 @@ def test_odd_rows_make_the_round_trip_however_they_are_cut_into_blocks(spark, as
 
 
 def test_decoding_joins_without_a_shuffle_and_across_batches(spark):
-    cases = [([64] * 10, b"a" * 10), (None, b""), ([], b""), ([64, None, 65], b"ab"), ([64, 999_999], None), ([65], b"b")]
+    cases = [([64] * 10, b"a" * 10), (None, b""), ([], b""), ([64, None], None), ([64, 999_999], None), ([65], b"b")]
     rows = with_clashing_columns(literal_rows(spark, cases, "token_ids array<int>, wanted binary").coalesce(1))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         decoded = decode_tokens(rows, ranks())
         assert [row.decoded for row in decoded.collect()] == [wanted for _, wanted in cases]
-    assert "BroadcastHashJoin" in plan_of(decoded) and "hashpartitioning" not in plan_of(decoded)
+    assert "Exchange" not in plan_of(decoded)
 
 
 def test_the_digests_of_the_supplied_documents(spark):
