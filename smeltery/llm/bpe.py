@@ -3,7 +3,7 @@
 1. Texts are exploded into pre-tokens with positions. Within a block of documents each distinct word gets a slot, and
    a position records only its slot, so a word that fills a third of the corpus travels once per block.
 2. The words are shuffled to buckets by their hash, where each distinct word of the corpus is encoded exactly once.
-3. The ids are joined back to their blocks, and every text is reassembled by position.
+3. The ids are joined back to their blocks, whose positions have not moved, and every text is reassembled by position.
 
 The positions of a chunk, and the words that a block sends to one bucket, travel packed in one row. As a row each they
 would take many times the size of the corpus.
@@ -26,8 +26,18 @@ from xxhash import xxh3_64_intdigest
 
 from smeltery.llm.bpe_merges import Ranks, encode_word, pre_tokens
 from smeltery.llm.packing import pack_numbers, pack_words, unpack_numbers, unpack_words
-from smeltery.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, offsets_of, ship_library, texts_of, type_of
-from smeltery.runtime import materialize, spread_width
+from smeltery.llm.tasks import (
+    CHUNK_BYTES,
+    Batches,
+    chunks,
+    map_batches,
+    materialize_bucketed,
+    offsets_of,
+    ship_library,
+    texts_of,
+    type_of,
+)
+from smeltery.runtime import spread_width
 
 # A block is closed once it holds this much text. That bounds the memory of the tasks that explode and reassemble it.
 DEFAULT_BLOCK_BYTES = 64 << 20
@@ -114,7 +124,7 @@ def encode_texts(
     id_type, tasks = type_of(texts, "id"), spread_width(spark)
     schema = f"block long, ids array<{id_type}>, counts binary, positions binary, bucket int, slots binary, words binary"
     # Stored, because positions and words must come from the same cut into blocks even if a task is run again.
-    exploded = materialize(map_batches(texts, partial(_explode, tasks, block_bytes), schema))
+    exploded = materialize_bucketed(map_batches(texts, partial(_explode, tasks, block_bytes), schema), "block", tasks)
 
     parcels = exploded.where(F.col("bucket").isNotNull()).select("bucket", "block", "slots", "words")
     by_bucket = parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")

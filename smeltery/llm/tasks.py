@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from smeltery.runtime import estimated_bytes, shared_folder
+from smeltery.runtime import estimated_bytes, scratch_path, shared_folder
 from smeltery.sources import files
 
 # Vectorised steps work on about this much text at a time, which bounds their memory and suits the CPU's caches.
@@ -54,6 +55,20 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if CHUNK_BYTES < size < 4 * CHUNK_BYTES * cores else rows
 
 
+def materialize_bucketed(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Write rows to scratch space in buckets of a column and read them back, so that no later step on it moves them.
+
+    Only a catalog table can say how its files are bucketed. This one is external, and gives up its name at once.
+    """
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    rows.write.bucketBy(min(buckets, most), column).saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Reduce documents to ``id`` and UTF-8 ``text``, so that no other column can clash with a working one."""
     return docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))

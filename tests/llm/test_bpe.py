@@ -73,6 +73,10 @@ def test_odd_rows_make_the_round_trip_however_they_are_cut_into_blocks(spark, as
     assert bag(found) == bag((number, tuple(library().encode_ordinary(text)), text.encode()) for number, text in texts)
 
 
+def test_words_and_their_ids_are_shuffled_but_positions_are_not(spark):
+    assert plan_of(encode_texts(documents(spark, [(1, "some words")]), ranks())).count("Exchange") == 2
+
+
 def test_decoding_joins_without_a_shuffle_and_across_batches(spark):
     cases = [([64] * 10, b"a" * 10), (None, b""), ([], b""), ([64, None], None), ([64, 999_999], None), ([65], b"b")]
     rows = with_clashing_columns(literal_rows(spark, cases, "token_ids array<int>, wanted binary").coalesce(1))
