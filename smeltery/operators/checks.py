@@ -1,6 +1,6 @@
 """Data-quality checks. Each returns the offending rows, so an empty result means that the check passed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -165,18 +165,26 @@ class Rule(NamedTuple):
 
 
 def quality_report(rules: Sequence[Rule]) -> DataFrame:
-    """Count the violations of every rule. Rules on the same DataFrame share a single scan."""
-    by_rows: dict[int, list[Rule]] = {}
-    for rule in rules:
-        by_rows.setdefault(id(rule.rows), []).append(rule)
-    counts = [shared[0].rows.agg(F.array(*map(_finding, shared)).alias("findings")) for shared in by_rows.values()]
-    return union_all(counts).select(F.inline("findings")).withColumn("passed", F.col("violations") == 0)
+    """Count the violations of every rule. Rules on the same DataFrame share a scan, and all share one aggregation."""
+    by_rows: dict[int, dict[str, Rule]] = {}
+    named = {f"_rule_{place}": rule for place, rule in enumerate(rules)}
+    for name, rule in named.items():
+        by_rows.setdefault(id(rule.rows), {})[name] = rule
+    offending = union_all(map(_offending_rows, by_rows.values()), fill_missing=True)
+    findings = offending.agg(F.array(*[_finding(name, rule) for name, rule in named.items()]).alias("findings"))
+    return findings.select(F.inline("findings")).withColumn("passed", F.col("violations") == 0)
 
 
-def _finding(rule: Rule) -> Column:
+def _offending_rows(rules: Mapping[str, Rule]) -> DataFrame:
+    """Give the rows that break any of some rules on one DataFrame, with a column of violations for each rule."""
+    counts = {name: F.lit(1 if rule.violations is None else rule.violations) for name, rule in rules.items()}
+    rows = next(iter(rules.values())).rows.select([count.cast("bigint").alias(name) for name, count in counts.items()])
+    return rows.where(any_of([F.col(name) > 0 for name in rules]))
+
+
+def _finding(column: str, rule: Rule) -> Column:
     names = [F.lit(getattr(rule, name)).alias(name) for name in ("table_name", "rule", "column_name")]
-    violations = F.count("*") if rule.violations is None else total(rule.violations.cast("bigint"))
-    return F.struct(*names, violations.alias("violations"))
+    return F.struct(*names, total(column).alias("violations"))
 
 
 def in_layers(**listings: DataFrame) -> DataFrame:
