@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.tasks import Batches, map_batches, offsets_of
+from smeltery.operators.joins import balanced_join
 from smeltery.runtime import literal_rows, materialize
 
 BITS = 64
@@ -102,7 +103,7 @@ def _descend(pairs: DataFrame, fingerprints: DataFrame, depth: int, budget: int)
 def _below(pairs: DataFrame, fingerprints: DataFrame, depth: int) -> DataFrame:
     """Keep the fingerprints below any node of the pairs, each with its ``node``."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return fingerprints.select(_node_at(depth), "fingerprint").join(nodes, "node", "left_semi")
+    return balanced_join(fingerprints.select(_node_at(depth), "fingerprint"), nodes, ["node"], "semi")
 
 
 def _with_subtrees(pairs: DataFrame, fingerprints: DataFrame, depth: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.centroids import LEAST_DISTANCE, CentroidGraph
-from smeltery.llm.tasks import Batches, map_batches
+from smeltery.llm.tasks import Batches, map_batches, sample_by_id
 from smeltery.llm.vector_tiles import DEFAULT_TILE_ROWS, as_matrix, search_lists
 from smeltery.runtime import materialize
 
@@ -69,10 +69,6 @@ def _as_queries(vectors: np.ndarray) -> np.ndarray:
     return np.pad(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), ((0, 0), (0, 1))).astype(np.float32)
 
 
-def _sample(vectors: DataFrame, most: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id"), "id").limit(most)
-
-
 def _with_lists(vectors: DataFrame, lists_of: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
     def place(batches: Batches) -> Iterator[tuple]:
         return ((batch["id"], batch["vector"], lists_of(as_matrix(batch["vector"]))) for batch in batches if len(batch))
@@ -102,9 +98,8 @@ def build_index(
     count, length, longest = entries.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
     points = np.zeros((1, 1))
     if count:
-        most = max(sample_values // length, 1)
-        thinned = entries.where(F.pmod(F.hash("id"), F.lit(max(count // (2 * most), 1))) == 0)
-        points = _as_entries(as_matrix(_sample(thinned.union(entries.limit(1)), most).toArrow()["vector"]), longest)
+        sample = sample_by_id(entries, max(sample_values // length, 1), count)
+        points = _as_entries(as_matrix(sample.toArrow()["vector"]), longest)
     n_lists = max(min(ceil(count / list_size), len(points) // 8), 1)
     graph = vectors.sparkSession.sparkContext.broadcast(CentroidGraph.fit(points, n_lists))
 
@@ -127,7 +122,7 @@ def calibrate_ratio(
     sample_queries: int = DEFAULT_CALIBRATION_QUERIES,
 ) -> float:
     """Return the least distance ratio at which a sample of the queries reaches ``recall`` against brute force."""
-    sample = materialize(_sample(queries, sample_queries))
+    sample = materialize(sample_by_id(queries, sample_queries, queries.count()))
     truth = exact_neighbours(index.entries, sample, index.k).select("query_id", F.col("vec_id").alias("id"))
     wanted = index.entries.join(F.broadcast(materialize(truth)), "id").select("query_id", "lists").collect()
     if not wanted:

@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 from smeltery.llm.hamming_trie import BITS, DEFAULT_SUBTREE_SIZE, link_close_fingerprints
 from smeltery.llm.tasks import map_texts
 from smeltery.operators.graph import component_stars
+from smeltery.operators.joins import balanced_join
 from smeltery.runtime import materialize
 
 SHINGLE_WORDS = 3
@@ -63,7 +64,7 @@ def near_duplicate_groups(
     stars = component_stars(edges).select(F.col("child").alias("fingerprint"), F.col("parent").alias("root"))
     linked = stars.unionByName(stars.select(F.col("root").alias("fingerprint"), "root").distinct())
     names = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("least_id").alias("linked_id"))
-    components = distinct.join(linked.join(names, "root"), "fingerprint", "left")
+    components = distinct.join(balanced_join(linked, names, ["root"]), "fingerprint", "left")
     name = F.coalesce("linked_id", "least_id")
     # Stored, so that the last join stands alone and adaptive execution can split a fingerprint with many copies.
     components = materialize(components.withColumn("component_id", name).select("fingerprint", "component_id"))

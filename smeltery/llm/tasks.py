@@ -69,6 +69,15 @@ def materialize_bucketed(rows: DataFrame, column: str, buckets: int) -> DataFram
         spark.sql(f"DROP TABLE {name}")
 
 
+def sample_by_id(rows: DataFrame, most: int, population: int) -> DataFrame:
+    """Return the ``most`` of ``population`` rows whose ``id`` hashes lowest, which is a repeatable sample.
+
+    A limit gathers the leaders of every partition in one task, so rows that cannot be among them are left out first.
+    """
+    share, draw = min((2 * most + 100) / max(population, 1), 1), F.xxhash64("id")
+    return rows.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw, "id").limit(most)
+
+
 def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Reduce documents to ``id`` and UTF-8 ``text``, so that no other column can clash with a working one."""
     return docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))

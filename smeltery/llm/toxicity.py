@@ -19,8 +19,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.tasks import map_texts, offsets_of, texts_of
+from smeltery.llm.tasks import map_texts, offsets_of, sample_by_id, texts_of
 from smeltery.llm.tokens import Tokens, byte_kinds, mix
+from smeltery.runtime import materialize
 
 # The bound on training: so many toxic rows and twice as many ordinary ones, each of at most so many bytes.
 DEFAULT_SAMPLE_ROWS = 2_000
@@ -210,11 +211,11 @@ def train_toxicity(
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).select(F.col(id_column).alias("id"), F.col("toxic").cast("int"))
     marks = marks.groupBy("id").agg(F.max("toxic").alias("toxic"))
-    marks = marks.join(docs.select(F.col(id_column).alias("id")), "id", "left_semi")
+    marks = materialize(marks.join(docs.select(F.col(id_column).alias("id")), "id", "left_semi"))
     class_sizes = dict(marks.groupBy("toxic").count().collect())
 
     def draw(label: int, most: int) -> DataFrame:
-        return marks.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(most)
+        return sample_by_id(marks.where(F.col("toxic") == label), most, class_sizes.get(label, 0))
 
     drawn = draw(1, sample_rows).unionByName(draw(0, 2 * sample_rows))
     sample = texts_of(docs, id_column, text_column).join(F.broadcast(drawn), "id")
