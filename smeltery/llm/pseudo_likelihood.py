@@ -30,9 +30,9 @@ DEFAULT_VOCABULARY_SIZE = 1 << 18
 _TOKEN_BYTES = byte_kinds(rb"[a-z0-9\x80-\xff]", rb"\S")
 # The network reads frequent tokens as themselves and the others by their last two bytes. Symbol 0 is a text's edge.
 _OWN_SYMBOLS, _ENDINGS = 1024, 1024
+_NETWORK = WindowNetwork(n_symbols=1 + _OWN_SYMBOLS + _ENDINGS, group_size=8)
 # Likewise the most frequent tokens are classes of their own, the others share one by ending, and one is for spelling.
-_OWN_CLASSES, _SPELLED = 32, 63
-_NETWORK = WindowNetwork(n_symbols=1 + _OWN_SYMBOLS + _ENDINGS, n_classes=_SPELLED + 1)
+_OWN_CLASSES, _SPELLED = 32, _NETWORK.n_classes - 1
 _RUN_LENGTH, _RUNS_PER_BATCH = 64, 32
 
 # An epoch deals the texts into 32 lots. Each phase trains on some of them at one rate and ends with an average. The

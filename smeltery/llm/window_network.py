@@ -1,12 +1,15 @@
 """A small network that predicts the class of a hidden token from the tokens on both sides of it.
 
-The neighbours' embeddings are concatenated and pass one tanh layer and a softmax. All weights lie in one flat array,
-so that tasks can train copies and have them averaged.
+The neighbours' embeddings are concatenated and pass one rectified layer. The softmax has two levels (Goodman, 2001): a
+group of classes is chosen, and then a class within it. All weights lie in one flat array, so that tasks can train
+copies and have them averaged.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,28 +17,45 @@ import numpy as np
 NO_TARGET = -1
 
 
+class _Pass(NamedTuple):
+    """A forward pass over the targets at ``places``. The last two arrays are indexed by level, choice and target."""
+
+    places: np.ndarray
+    groups: list[slice]
+    context: np.ndarray
+    hidden: np.ndarray
+    chances: np.ndarray
+    is_right: np.ndarray
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The shape of the network.
+    """The shape of the network, which has ``group_size`` groups of that many classes.
 
     Its methods take runs of consecutive positions: ``targets`` has a row for each run, and ``symbols`` the same rows
     with ``radius`` more positions at both ends.
     """
 
     n_symbols: int
-    n_classes: int
+    group_size: int
     radius: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
 
+    @property
+    def n_classes(self) -> int:
+        return self.group_size**2
+
     @property
     def _shifts(self) -> list[int]:
         return [shift for shift in range(2 * self.radius + 1) if shift != self.radius]
 
     @property
-    def _shapes(self) -> list[tuple[int, int]]:
-        hidden, classes, context = self.hidden_size, self.n_classes, 2 * self.radius * self.embedding_size
-        return [(self.embedding_size, self.n_symbols), (hidden, context), (hidden, 1), (classes, hidden), (classes, 1)]
+    def _shapes(self) -> list[tuple[int, ...]]:
+        """The embeddings, the hidden layer, and the output layers: one to choose a group and one within each."""
+        hidden, context = self.hidden_size, 2 * self.radius * self.embedding_size
+        outputs = 1 + self.group_size, self.group_size
+        return [(self.n_symbols, self.embedding_size), (context, hidden), (hidden,), (*outputs, hidden), (*outputs, 1)]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         parts = np.split(weights, np.cumsum([prod(shape) for shape in self._shapes[:-1]]))
@@ -44,42 +64,60 @@ class WindowNetwork:
     def initial_weights(self, class_counts: np.ndarray, seed: int = 0) -> np.ndarray:
         """Return random weights under which every class is about as likely as it is frequent."""
         weights = np.random.default_rng(seed).normal(0, 0.1, sum(map(prod, self._shapes))).astype(np.float32)
-        self._layers(weights)[-1][:, 0] = np.log((class_counts + 1) / (class_counts + 1).sum())
+        shares = (class_counts + 1).reshape(self.group_size, -1) / (class_counts + 1).sum()
+        self._layers(weights)[-1][:, :, 0] = np.log(np.vstack([shares.sum(axis=1), shares]))
         return weights
 
-    def _forward(self, weights: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the contexts, the hidden layer and the class probabilities, each with a column per position."""
-        embeddings, first, first_bias, second, second_bias = self._layers(weights)
-        embedded, length = embeddings.take(symbols, axis=1), symbols.shape[1] - 2 * self.radius
-        context = np.concatenate([embedded[:, :, shift : shift + length] for shift in self._shifts])
-        context = context.reshape(len(context), -1)
-        hidden = np.tanh(first @ context + first_bias)
-        chances = second @ hidden
-        chances += second_bias
-        chances -= chances.max(axis=0)
-        np.exp(chances, out=chances)
-        chances *= 1 / chances.sum(axis=0)
-        return context, hidden, chances
+    def _forward(self, layers: list[np.ndarray], symbols: np.ndarray, targets: np.ndarray) -> _Pass:
+        """Take the targets group by group, so that each meets only the two output layers that concern it."""
+        embeddings, first, first_bias, outputs, output_bias = layers
+        places = np.argsort(targets, axis=None, kind="stable")[np.count_nonzero(targets == NO_TARGET) :]
+        answers = np.stack(np.divmod(targets.take(places), self.group_size))
+        groups = list(starmap(slice, pairwise(np.searchsorted(answers[0], np.arange(self.group_size + 1)).tolist())))
+
+        window_starts = places + places // targets.shape[1] * 2 * self.radius
+        context = embeddings.take(symbols.take(window_starts[:, None] + self._shifts), axis=0).reshape(-1, len(first))
+        hidden = context @ first
+        hidden += first_bias
+        np.maximum(hidden, 0, out=hidden)
+
+        chances = np.empty((2, self.group_size, len(places)), hidden.dtype)
+        chances[0] = outputs[0] @ hidden.T + output_bias[0]
+        for layer, members in enumerate(groups, 1):
+            chances[1, :, members] = outputs[layer] @ hidden[members].T + output_bias[layer]
+        np.exp(chances - chances.max(axis=1, keepdims=True), out=chances)
+        chances /= chances.sum(axis=1, keepdims=True)
+        return _Pass(places, groups, context, hidden, chances, np.arange(self.group_size)[:, None] == answers[:, None])
 
     def log_probabilities(self, weights: np.ndarray, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Return the log-probability of each target given its neighbours, and zero where there is no target."""
-        chances = self._forward(weights, symbols)[-1][targets.ravel(), np.arange(targets.size)]
-        return np.log(np.maximum(chances, np.finfo(np.float32).tiny)).reshape(targets.shape) * (targets != NO_TARGET)
+        done, result = self._forward(self._layers(weights), symbols, targets), np.zeros(targets.size)
+        chances = (done.chances * done.is_right).sum(axis=1).prod(axis=0)
+        result[done.places] = np.log(np.maximum(chances, np.finfo(np.float32).tiny))
+        return result.reshape(targets.shape)
 
     def gradient(self, weights: np.ndarray, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Return the gradient of the summed negative ``log_probabilities``."""
-        _, first, _, second, _ = self._layers(weights)
-        context, hidden, error = self._forward(weights, symbols)
-        error[targets.ravel(), np.arange(targets.size)] -= 1
-        error[:, np.flatnonzero(targets == NO_TARGET)] = 0
-        hidden_error = (second.T @ error) * (1 - hidden * hidden)
-        context_error = (first.T @ hidden_error).reshape(-1, self.embedding_size, *targets.shape)
+        layers, gradient = self._layers(weights), np.empty_like(weights)
+        (_, first, _, outputs, _), done = layers, self._forward(layers, symbols, targets)
+        to_embeddings, to_first, to_first_bias, to_outputs, to_output_bias = self._layers(gradient)
+
+        errors, hidden_error = done.chances - done.is_right, np.zeros_like(done.hidden)
+        for layer, members in enumerate([slice(None), *done.groups]):
+            error = errors[min(layer, 1), :, members]
+            to_outputs[layer], to_output_bias[layer, :, 0] = error @ done.hidden[members], error.sum(axis=1)
+            hidden_error[members] += error.T @ outputs[layer]
+        hidden_error *= done.hidden > 0
+        to_first[:], to_first_bias[:] = done.context.T @ hidden_error, hidden_error.sum(axis=0)
+
+        in_text_order = np.zeros((targets.size, self.hidden_size), weights.dtype)
+        in_text_order[done.places] = hidden_error
+        context_error = (first @ in_text_order.T).reshape(-1, self.embedding_size, *targets.shape)
         by_position = np.zeros((self.embedding_size, *symbols.shape), weights.dtype)
         for shift, part in zip(self._shifts, context_error, strict=True):
             by_position[:, :, shift : shift + targets.shape[1]] += part
-        by_symbol = [np.bincount(symbols.ravel(), row.ravel(), self.n_symbols) for row in by_position]
-        layers = [*by_symbol, hidden_error @ context.T, hidden_error.sum(axis=1), error @ hidden.T, error.sum(axis=1)]
-        return np.concatenate([layer.ravel() for layer in layers], dtype=weights.dtype)
+        to_embeddings.T[:] = [np.bincount(symbols.ravel(), row.ravel(), self.n_symbols) for row in by_position]
+        return gradient
 
     def train(self, weights: np.ndarray, batches: Iterable[tuple], rate: float) -> tuple[np.ndarray, int]:
         """Take an RMSProp step for each batch of (symbols, targets). Return the weights and the targets seen."""

@@ -15,7 +15,7 @@ from smeltery.llm.window_network import NO_TARGET, WindowNetwork
 from tests.llm.support import documents, odd_documents, supplied
 from tests.support import data_folder
 
-NETWORK = WindowNetwork(n_symbols=6, n_classes=5, embedding_size=3, hidden_size=4)
+NETWORK = WindowNetwork(n_symbols=6, group_size=3, embedding_size=3, hidden_size=4)
 GRAMMAR = ["the a", "red old shy tall", "fox hen cook king", "sees likes fears", "me us them", ". !"]
 
 
@@ -39,8 +39,8 @@ def test_tokens_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_the_gradient_agrees_with_finite_differences():
-    draw, weights = np.random.default_rng(0), NETWORK.initial_weights(np.arange(5)).astype(np.float64) * 5
-    batch = draw.integers(0, 6, (3, 11)), draw.integers(NO_TARGET, 5, (3, 7))
+    draw, weights = np.random.default_rng(0), NETWORK.initial_weights(np.arange(9)).astype(np.float64) * 5
+    batch = draw.integers(0, 6, (3, 11)), draw.integers(NO_TARGET, 9, (3, 7))
 
     def loss(changed):
         return -NETWORK.log_probabilities(changed, *batch).sum()
@@ -50,7 +50,7 @@ def test_the_gradient_agrees_with_finite_differences():
 
 
 def test_a_token_is_predicted_from_both_sides_but_not_from_itself():
-    weights, windows = NETWORK.initial_weights(np.arange(5)), np.vstack([np.zeros(5, int), np.eye(5, dtype=int)])
+    weights, windows = NETWORK.initial_weights(np.arange(9)), np.vstack([np.zeros(5, int), np.eye(5, dtype=int)])
     unchanged, *changed = NETWORK.log_probabilities(weights, windows, np.ones((6, 1), int))[:, 0]
     assert [abs(value - unchanged) > 1e-6 for value in changed] == [True, True, False, True, True]
 
