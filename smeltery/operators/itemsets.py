@@ -40,7 +40,7 @@ class Baskets:
         self.spark = lines.sparkSession
         self._min_support = min_support
         # The items of a hot basket stay one to a row, so that no array outgrows a task.
-        apart = F.when(F.col("is_hot"), F.col("item")).alias("apart")
+        apart = F.when(F.col("is_hot"), F.struct("item")).alias("apart")
         pruned = _with_hot_flag(_without_rare_items(lines, min_support), lines)
         pieces = materialize(pruned.groupBy("basket", apart).agg(F.sort_array(F.collect_set("item")).alias("items")))
         is_ordinary = F.isnull("apart") & (F.size("items") <= BLOCK_ITEMS)

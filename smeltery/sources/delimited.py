@@ -78,6 +78,10 @@ class Inspection:
         """Return the line counts of one source, under one value of each tag."""
         return self._tallies.get((source, *tags), Tally())
 
+    def tallies(self, source: str) -> list[Tally]:
+        """Return the line counts of one source under all values of the tags."""
+        return [tally for (name, *_), tally in self._tallies.items() if name == source]
+
     def accepted_rows(self, source: str, lines: DataFrame | None = None) -> DataFrame:
         """Return the typed rows of one source, or of those of its inspected files that ``lines`` reads.
 
@@ -87,7 +91,7 @@ class Inspection:
         """
         lines = (self._lines if lines is None else lines).where(F.col("source_name") == source)
         layout, tags = self._formats[source], [tag for tag in self._tags if tag in lines.columns]
-        if any(tally.header_passes_as_data for (name, *_), tally in self._tallies.items() if name == source):
+        if any(tally.header_passes_as_data for tally in self.tallies(source)):
             opening = _located(_in_reading_order(lines.where(_starts_file()))).where(F.col("_place") > 1)
             lines = lines.where(~_starts_file()).unionByName(opening.select(*lines.columns))
         if not is_small(self._findings):

@@ -57,9 +57,9 @@ class FileIngest:
             writes = [
                 partial(sinks.append_batch, table, inspection.accepted_rows(source), batch_id)
                 for source, table in self.tables.items()
-                if inspection.tally(source).accepted
+                if any(tally.accepted for tally in inspection.tallies(source))
             ]
-            if any(inspection.tally(source).rejected for source in self.tables):
+            if any(tally.rejected for source in self.tables for tally in inspection.tallies(source)):
                 writes.append(partial(sinks.append_batch, self.quarantine, inspection.rejected_lines(), batch_id))
             side_by_side(self._spark, *writes)
         finally:
