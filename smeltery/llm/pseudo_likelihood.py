@@ -119,8 +119,9 @@ class MaskedModel:
     def scores(self, texts: list[bytes]) -> list[tuple[int, float]]:
         """Return each text's number of tokens, and the sum of their conditional log-probabilities."""
         stream = _Stream(texts, self.vocabulary)
-        by_run = [_NETWORK.log_probabilities(self.weights, *batch) for batch in stream.batches(np.arange(stream.n_runs))]
-        by_token = np.concatenate(by_run).take(stream.places) + self.vocabulary.within_class(stream.tokens, stream.ranks)
+        batches = stream.batches(np.arange(stream.n_runs))
+        by_place = np.concatenate([_NETWORK.log_probabilities(self.weights, *batch) for batch in batches])
+        by_token = by_place.take(stream.places) + self.vocabulary.within_class(stream.tokens, stream.ranks)
         totals = np.bincount(stream.text_of, by_token, len(texts))
         return list(zip(np.diff(stream.tokens.bounds).tolist(), totals.tolist(), strict=True))
 
@@ -135,11 +136,19 @@ def _count(batches: Batches) -> Iterator[tuple]:
         yield np.ones(256, bool), np.arange(256), byte_counts
 
 
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """A limit gathers the leaders of every partition in one task, so counts of too low a magnitude go first."""
+    magnitude = F.floor(F.log2("uses"))
+    tokens_at = dict(counts.groupBy(magnitude).count().collect())
+    enough = [low for low in tokens_at if sum(count for level, count in tokens_at.items() if level >= low) >= size]
+    return counts.where(magnitude >= max(enough, default=0)).orderBy(F.desc("uses"), "key").limit(size)
+
+
 def _vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     """Count all tokens. Those seen once stay out, so that the network learns how often to expect a new one."""
     counted = map_batches(texts, _count, "is_byte boolean, key long, uses long")
     counts = materialize(counted.groupBy("is_byte", "key").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1))
-    frequent = counts.where(~F.col("is_byte")).orderBy(F.desc("uses"), "key").limit(size).toArrow()
+    frequent = _most_frequent(counts.where(~F.col("is_byte")), size).toArrow()
     seen_bytes = counts.where("is_byte").toArrow()
     byte_counts = np.bincount(seen_bytes["key"].to_numpy(), seen_bytes["uses"].to_numpy(), 256)
     return Vocabulary(frequent["key"].to_numpy(), frequent["uses"].to_numpy(), byte_counts)
@@ -164,10 +173,12 @@ def train_masked_model(
     """
     texts = docs.select(utf8(text_column).alias("text"))
     vocabulary = _vocabulary(texts, vocabulary_size)
-    shared, weights = docs.sparkSession.sparkContext.broadcast(vocabulary), _NETWORK.initial_weights(vocabulary.class_counts)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    weights = _NETWORK.initial_weights(vocabulary.class_counts)
     for lots, rate in _PHASES * epochs:
         chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(_LOTS)).between(lots[0], lots[-1]))
-        copies = map_batches(chosen, partial(_train_copy, shared, weights, rate), "place long, weight double, seen long")
+        train = partial(_train_copy, shared, weights, rate)
+        copies = map_batches(chosen, train, "place long, weight double, seen long")
         mean = copies.groupBy("place").agg(F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).toArrow()
         if len(mean):
             weights = mean.sort_by("place")[1].to_numpy().astype(np.float32)
@@ -183,4 +194,6 @@ def score_texts(docs: DataFrame, model: MaskedModel, text_column: str = "text")
     shared, kind = docs.sparkSession.sparkContext.broadcast(model), "struct<tokens: long, total: double>"
     score = map_texts(docs.sparkSession, text_column, lambda texts: shared.value.scores(texts), kind)
     perplexity = F.exp(F.try_divide(-score["total"], score["tokens"]))
-    return docs.withColumns({"n_tokens": score["tokens"], "log_likelihood": score["total"], "pseudo_perplexity": perplexity})
+    return docs.withColumns(
+        {"n_tokens": score["tokens"], "log_likelihood": score["total"], "pseudo_perplexity": perplexity}
+    )

@@ -34,7 +34,8 @@ def test_tokens_have_equal_hashes_exactly_if_they_are_equal(texts):
     tokens = Tokens.of([text.encode() for text in texts], byte_kinds(rb"[a-z0-9\x80-\xff]", rb"\S"))
     wanted = [re.findall(r"\w+|[.,]+", text.lower()) for text in texts]
     spelled, hashes = tokens.spell(slice(None)), tokens.hashes().tolist()
-    assert [word.decode() for word in spelled] == sum(wanted, []) and list(np.diff(tokens.bounds)) == list(map(len, wanted))
+    assert [word.decode() for word in spelled] == sum(wanted, [])
+    assert list(np.diff(tokens.bounds)) == list(map(len, wanted))
     assert len(set(spelled)) == len(set(hashes)) == len(set(zip(spelled, hashes, strict=True)))
 
 
@@ -85,4 +86,5 @@ def test_odd_rows_are_scored_whole(spark, training_rows):
 def test_every_supplied_document_is_scored(spark):
     scored = likelihood_scores(spark, data_folder("sf0.001")).collect()
     texts = supplied("sf0.001", "documents", "doc_id", "text")
-    assert {row.doc_id: row.n_tokens for row in scored} == {n: len(re.findall(r"\w+|[^\w\s]+", text)) for n, text in texts}
+    lengths = {number: len(re.findall(r"\w+|[^\w\s]+", text)) for number, text in texts}
+    assert {row.doc_id: row.n_tokens for row in scored} == lengths
