@@ -8,7 +8,7 @@ from smeltery.operators.cleanse import drop_null_keys, union_all
 from smeltery.operators.itemsets import Baskets, members
 from smeltery.operators.joins import balanced_join
 from smeltery.plans.layers import open_layers
-from smeltery.runtime import materialize, side_by_side
+from smeltery.runtime import keeps_only_result, materialize, side_by_side
 from smeltery.sources.schemas import SALES
 
 
@@ -42,6 +42,7 @@ def basket_pairs(spark: SparkSession, folder: str, min_baskets: int = 5) -> Data
     return associations(order_baskets(open_layers(spark, folder).bronze(SALES), min_baskets))
 
 
+@keeps_only_result
 def frequent_baskets(spark: SparkSession, folder: str, min_baskets: int = 10, max_size: int = 4) -> DataFrame:
     """Find sets of three or more products that are often ordered together, as candidates for bundles."""
     if max_size < 3:

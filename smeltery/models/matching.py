@@ -24,7 +24,7 @@ from smeltery.plans.cleansing import clean_customers
 from smeltery.plans.dimensional import match_customers
 from smeltery.plans.layers import DEFAULT_AS_OF, customer_records, open_layers
 from smeltery.quality.identity import shared_number_links
-from smeltery.runtime import materialize
+from smeltery.runtime import keeps_only_result, materialize
 from smeltery.sources.schemas import DEMOGRAPHICS, LOCATIONS
 
 NAMES = ("first_name", "last_name")
@@ -206,6 +206,7 @@ def master_records(people: DataFrame, matches: DataFrame) -> DataFrame:
     return balanced_join(ids.join(best_match, "customer_id", "left"), masters, ["master_id"], key_source=ids)
 
 
+@keeps_only_result
 def customer_match_model(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:

@@ -74,13 +74,25 @@ def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to scratch space and read them back.
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialise the result of a job with many intermediate steps, and free the scratch data of those."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Any, **kwargs: Any) -> DataFrame:
+        path = scratch_path(spark, "rows")
+        with scratch_space(spark):
+            return materialize(job(spark, *args, **kwargs), path)
+
+    return run
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to scratch space, or to a given new ``path``, and read them back.
 
     The copy is computed once, survives the loss of any executor and has a known size, from which
     Spark chooses join strategies.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    path = path or scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -6,7 +6,7 @@ import pytest
 
 from smeltery.plans.bronze import load_bronze
 from smeltery.plans.gold import dim_products
-from smeltery.runtime import materialize, scratch_space, shared_folder, side_by_side
+from smeltery.runtime import keeps_only_result, materialize, scratch_space, shared_folder, side_by_side
 from smeltery.sources import files
 
 
@@ -38,6 +38,12 @@ def test_a_job_that_stores_its_result_leaves_no_scratch_data(spark, warehouse, o
     assert files.names_in(spark, shared_folder(spark)) == before
 
 
+def test_a_job_with_many_steps_leaves_only_its_result(spark):
+    before = set(files.names_in(spark, shared_folder(spark)))
+    result = keeps_only_result(lambda session: materialize(materialize(session.range(3))))(spark)
+    assert result.count() == 3 and len(set(files.names_in(spark, shared_folder(spark))) - before) == 1
+
+
 def test_concurrent_actions_keep_their_order_and_errors(spark):
     assert side_by_side(spark, spark.range(1000).count, lambda: "quick") == [1000, "quick"]
     with pytest.raises(ZeroDivisionError):
