@@ -18,7 +18,8 @@ from smeltery.llm.queries import encode_and_decode, read_table, toxicity_model
 from smeltery.llm.simhash import drop_near_duplicates
 from smeltery.llm.tasks import on_all_cores
 from smeltery.llm.toxicity import drop_toxic
-from smeltery.runtime import materialize
+from smeltery.runtime import materialize, scratch_space, shared_folder
+from smeltery.sources.files import ScratchFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +69,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to a folder's ``documents``. Each result is written to the shared folder and read again.
+
+    A stage's working data and its input are freed once its result is written, so two copies exist at most.
+    """
+    docs, written = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        read, written = written, ScratchFolder(spark, shared_folder(spark))
+        with scratch_space(spark):
+            docs = materialize(stage(spark, docs, sf_dir), f"{written.path}/{name}")
+        if read:
+            read.remove()
     return docs
 
 
