@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from xxhash import xxh3_64_intdigest
@@ -91,6 +91,19 @@ def _encode_parcels(ranks: Broadcast, batches: Batches) -> Iterator[tuple]:
             yield [parcel["block"]], [parcel["slots"]], [pack_numbers(lengths)], [pack_numbers(tokens)]
 
 
+def _token_bytes(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    """Broadcast the token-byte table, which has one row per vocabulary entry."""
+    tokens, spellings = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
+    return spark.sparkContext.broadcast(pa.record_batch({"token": tokens, "bytes": spellings}))
+
+
+def _join_bytes(token_bytes: pa.RecordBatch, lists: pa.Array) -> pa.Array:
+    """Explode lists of ids, join them to the token-byte table, and put each list's bytes together in order."""
+    tokens, starts = lists.flatten(), offsets_of(pc.list_value_length(lists).to_numpy())
+    pieces = token_bytes["bytes"].take(pc.index_in(tokens, token_bytes["token"]))
+    return pc.binary_join(pa.ListArray.from_arrays(starts, pieces), b"")
+
+
 def _reassemble(layout: pa.Table, answers: pa.Table) -> pa.Table:
     """Look up the ids of the slot at every position of a block, and cut them into texts."""
 
@@ -114,15 +127,19 @@ def encode_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = DEFAULT_BLOCK_BYTES,
+    decode: bool = False,
 ) -> DataFrame:
     """Return each row's id and the ``token_ids`` of its whole text. No token is special.
 
     Null and empty texts have no tokens. Ids are only carried along, so they may be null or repeat, and every row
     gives one row. Other columns are ignored.
+
+    ``decode`` adds what ``decode_tokens`` would, in the tasks that hold the ids already.
     """
     spark, texts = docs.sparkSession, texts_of(docs, id_column, text_column)
     id_type, tasks = type_of(texts, "id"), spread_width(spark)
-    schema = f"block long, ids array<{id_type}>, counts binary, positions binary, bucket int, slots binary, words binary"
+    layout_fields = f"ids array<{id_type}>, counts binary, positions binary"
+    schema = f"block long, {layout_fields}, bucket int, slots binary, words binary"
     # Stored, because positions and words must come from the same cut into blocks even if a task is run again.
     exploded = materialize_bucketed(map_batches(texts, partial(_explode, tasks, block_bytes), schema), "block", tasks)
 
@@ -131,16 +148,19 @@ def encode_texts(
     encode = partial(_encode_parcels, spark.sparkContext.broadcast(ranks))
     answers = map_batches(by_bucket, encode, "block long, slots binary, lengths binary, tokens binary")
 
-    layout = exploded.where(F.col("bucket").isNull()).select("block", "ids", "counts", "positions")
-    blocks = layout.groupBy("block").cogroup(answers.groupBy("block"))
-    return blocks.applyInArrow(_reassemble, f"id {id_type}, token_ids array<int>").withColumnRenamed("id", id_column)
+    token_bytes = _token_bytes(spark, ranks)
 
+    def finish(layout: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _reassemble(layout, answers)
+        if not decode:
+            return block
+        decoded = [_join_bytes(token_bytes.value, lists) for lists in block["token_ids"].chunks]
+        return block.append_column("decoded", pa.chunked_array(decoded))
 
-def _join_bytes(token_bytes: pa.RecordBatch, lists: pa.Array) -> pa.Array:
-    """Explode lists of ids, join them to the token-byte table, and put each list's bytes together in order."""
-    tokens, starts = lists.flatten(), offsets_of(pc.list_value_length(lists).to_numpy())
-    pieces = token_bytes["bytes"].take(pc.index_in(tokens, token_bytes["token"]))
-    return pc.binary_join(pa.ListArray.from_arrays(starts, pieces), b"")
+    layout = exploded.where(F.col("bucket").isNull()).select("block", "ids", "counts", "positions")
+    blocks = layout.groupBy("block").cogroup(answers.groupBy("block"))
+    result = f"id {id_type}, token_ids array<int>" + (", decoded binary" if decode else "")
+    return blocks.applyInArrow(finish, result).withColumnRenamed("id", id_column)
 
 
 def decode_tokens(rows: DataFrame, ranks: Ranks, tokens_column: str = "token_ids") -> DataFrame:
@@ -150,8 +170,7 @@ def decode_tokens(rows: DataFrame, ranks: Ranks, tokens_column: str = "token_ids
     column-wise. Nothing is shuffled, and every row gives one row. A null or empty list decodes to no bytes, and a list
     with a null or unknown id decodes to null.
     """
-    table = pa.record_batch({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
-    token_bytes = rows.sparkSession.sparkContext.broadcast(table)
+    token_bytes = _token_bytes(rows.sparkSession, ranks)
 
     def decode(lists: pa.Array) -> pa.Array:
         pieces = chunks([pa.record_batch({"tokens": lists})], "tokens", length=pc.list_value_length)

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.bpe import decode_tokens, encode_texts
+from smeltery.llm.bpe import encode_texts
 from smeltery.llm.bpe_merges import Ranks, load_ranks
 from smeltery.llm.decontamination import benchmark_overlap
 from smeltery.llm.extraction import default_extractor, extract_main_text
@@ -68,7 +68,7 @@ def encode_and_decode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """Encode documents and decode them again. Give the ids, their number, and digests of them and of the bytes."""
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     measures = {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
-    decoded = decode_tokens(encode_texts(docs, ranks).withColumns(measures), ranks)
+    decoded = encode_texts(docs, ranks, decode=True).withColumns(measures)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
