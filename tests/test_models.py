@@ -12,6 +12,7 @@ from smeltery.models.matching import MATCH_THRESHOLD, customer_match_model, desc
 from smeltery.models.recommendations import product_recommendations
 from smeltery.models.segments import customer_segments
 from smeltery.plans.layers import open_layers
+from smeltery.plans.silver import load_silver
 from smeltery.quality.identity import shared_number_links
 from smeltery.runtime import literal_rows, materialize
 from smeltery.sources.raw import read_raw
@@ -133,6 +134,11 @@ def test_a_single_example_is_enough_to_run(spark, tmp_path, job):
     assert not as_pandas(job(spark, folder)).dropna().empty
 
 
+def test_a_model_runs_in_the_session_that_loaded_its_warehouse(spark, warehouse, odd_folder):
+    load_silver(spark, odd_folder, warehouse.folder)
+    assert late_shipments.late_shipment_model(spark, warehouse.folder, scored_from=date(2021, 1, 1)).collect()
+
+
 def test_held_out_outcomes_do_not_influence_predictions(spark):
     layers = open_layers(spark, data_folder("sf0.001"))
 
