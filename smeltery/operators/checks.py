@@ -170,16 +170,15 @@ def quality_report(rules: Sequence[Rule]) -> DataFrame:
     named = {f"_rule_{place}": rule for place, rule in enumerate(rules)}
     for name, rule in named.items():
         by_rows.setdefault(id(rule.rows), {})[name] = rule
-    offending = union_all(map(_offending_rows, by_rows.values()), fill_missing=True)
-    findings = offending.agg(F.array(*[_finding(name, rule) for name, rule in named.items()]).alias("findings"))
+    violations = union_all(map(_violations, by_rows.values()), fill_missing=True)
+    findings = violations.agg(F.array(*[_finding(name, rule) for name, rule in named.items()]).alias("findings"))
     return findings.select(F.inline("findings")).withColumn("passed", F.col("violations") == 0)
 
 
-def _offending_rows(rules: Mapping[str, Rule]) -> DataFrame:
-    """Give the rows that break any of some rules on one DataFrame, with a column of violations for each rule."""
+def _violations(rules: Mapping[str, Rule]) -> DataFrame:
+    """Give the rows that some rules share one column of violations for each rule."""
     counts = {name: F.lit(1 if rule.violations is None else rule.violations) for name, rule in rules.items()}
-    rows = next(iter(rules.values())).rows.select([count.cast("bigint").alias(name) for name, count in counts.items()])
-    return rows.where(any_of([F.col(name) > 0 for name in rules]))
+    return next(iter(rules.values())).rows.select([count.cast("bigint").alias(name) for name, count in counts.items()])
 
 
 def _finding(column: str, rule: Rule) -> Column:
