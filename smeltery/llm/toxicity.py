@@ -34,8 +34,9 @@ TOXIC_FROM = 0.5
 _FRAGMENT = 6
 # Below 64 bytes zstandard stores unmatched bytes as they are, so lengths differ by dictionary matches alone.
 _WINDOW = 48
-# A frame around each window. Its run makes zstandard code the block at all, and its tail lets a match end the window.
-_LEAD, _TAIL = b"\1" * 24, b"\2" * 8
+# A frame around each window. Its two unlike runs make zstandard code the block at all, and with the same tables
+# whatever else matches. Its tail lets a match end the window.
+_LEAD, _TAIL = b"\1" * 24 + b"\2\3" * 6, b"\4\5\6"
 # So many consecutive windows make a passage, in which flags weigh more than if they are scattered.
 _PASSAGE = 16
 
