@@ -1,8 +1,8 @@
 """Classifying toxic text by compression distance.
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every short window of a document is
-compressed with both, and is flagged if the toxic dictionary saves at least a calibrated number of bytes more. A
-logistic curve turns the flagged windows and the document's length into a probability.
+compressed with both, and is flagged if the toxic dictionary saves at least a calibrated number of bytes more. The flags
+are weighed against how often each class has them, and a logistic curve turns that evidence into a probability.
 
 The general-purpose trainer of zstandard fills a dictionary with what is frequent, which is the same for both classes.
 The dictionaries here hold what is frequent in one class and rare in the other.
@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
-from math import log
+from math import asinh, comb, log
 
 import numpy as np
 import zstandard
@@ -37,8 +37,6 @@ _WINDOW = 48
 # A frame around each window. Its two unlike runs make zstandard code the block at all, and with the same tables
 # whatever else matches. Its tail lets a match end the window.
 _LEAD, _TAIL = b"\1" * 24 + b"\2\3" * 6, b"\4\5\6"
-# So many consecutive windows make a passage, in which flags weigh more than if they are scattered.
-_PASSAGE = 16
 
 # A fragment is typical of a class if it is so many times more frequent there, with this much evidence in nats.
 _MIN_LIFT, _MIN_EVIDENCE = 12, 11
@@ -144,15 +142,39 @@ def window_savings(texts: list[bytes], toxic: bytes, ordinary: bytes) -> list[np
     return np.split(savings, offsets_of([len(own_starts) for own_starts in starts])[1:])[:-1]
 
 
-def _evidence(savings: list[np.ndarray], threshold: int) -> np.ndarray:
-    """Describe each text by its flagged windows. Texts without any are all alike, whatever their length."""
-    rows = np.zeros((len(savings), 5))
-    rows[:, 0] = 1
-    for row, saved in zip(rows, savings, strict=True):
-        if len(flagged := np.flatnonzero(saved >= threshold)):
-            in_one_passage = (np.searchsorted(flagged, flagged + _PASSAGE) - np.arange(len(flagged))).max()
-            row[1:] = 1, log(len(flagged)), log(in_one_passage), log(len(saved))
-    return rows
+@dataclass(frozen=True)
+class FlagRule:
+    """The saving in bytes that flags a window, and the share of ordinary and of toxic windows that reach it."""
+
+    threshold: int
+    ordinary_rate: float
+    toxic_rate: float
+
+    @classmethod
+    def measured(cls, threshold: int, savings: list[np.ndarray], labels: np.ndarray) -> "FlagRule":
+        """Count the flagged windows of each class. The rates are smoothed, so that neither is 0 or 1."""
+        counts = np.array([(np.count_nonzero(saved >= threshold), len(saved)) for saved in savings]).reshape(-1, 2)
+        totals = (counts[labels == label].sum(axis=0) for label in (0, 1))
+        return cls(threshold, *((flagged + 1) / (windows + 2) for flagged, windows in totals))
+
+    def _log_ratio(self, flags: np.ndarray) -> float:
+        """Tell how much likelier the flags are if the whole text, or any one stretch of it, is toxic.
+
+        The ratio is averaged over all stretches, so the stray flags of a long ordinary text do not add up.
+        """
+        flagged, plain = self.toxic_rate / self.ordinary_rate, (1 - self.toxic_rate) / (1 - self.ordinary_rate)
+        running = np.concatenate([[0], np.cumsum(np.where(flags, log(flagged), log(plain)))])
+        all_stretches = np.logaddexp.reduce(running[1:] + np.logaddexp.accumulate(-running[:-1]))
+        return np.logaddexp(running[-1], all_stretches - log(comb(len(running), 2)))
+
+    def evidence(self, savings: list[np.ndarray]) -> np.ndarray:
+        """Describe each text by its flagged windows. Texts without any are all alike, whatever their length."""
+        rows = np.zeros((len(savings), 4))
+        rows[:, 0] = 1
+        for row, saved in zip(rows, savings, strict=True):
+            if n_flagged := np.count_nonzero(flags := saved >= self.threshold):
+                row[1:] = 1, 1 / n_flagged, asinh(self._log_ratio(flags))
+        return rows
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -161,7 +183,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """Fit a logistic curve by Newton's method and return its loss too. Without data it says "not toxic"."""
-    prior, pull = np.array([-3.0, 0, 0, 0, 0]), 0.1
+    prior, pull = np.array([-3.0, 0, 0, 0]), 0.1
     coefficients = np.zeros(len(prior))
     for _ in range(25):
         chance = _sigmoid(evidence @ coefficients)
@@ -173,11 +195,11 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries, the saving in bytes that flags a window, and the curve from flags to a probability."""
+    """Both dictionaries, the rule that flags a window, and the curve from flags to a probability."""
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
-    threshold: int
+    rule: FlagRule
     coefficients: np.ndarray
 
     @classmethod
@@ -186,14 +208,15 @@ class ToxicityModel:
         dictionaries = train_dictionaries(compress(texts, labels == 1), compress(texts, labels == 0))
         batches = (texts[first : first + 256] for first in range(0, len(texts), 256))
         savings = [saved for batch in batches for saved in window_savings(batch, *dictionaries)]
-        curves = {least: _fit_curve(_evidence(savings, least), labels, weights) for least in range(1, _FRAGMENT)}
-        threshold = min(curves, key=lambda least: curves[least][0])
-        return cls(*dictionaries, threshold, curves[threshold][1])
+        rules = [FlagRule.measured(threshold, savings, labels) for threshold in range(1, _FRAGMENT)]
+        curves = {rule: _fit_curve(rule.evidence(savings), labels, weights) for rule in rules}
+        best = min(rules, key=lambda rule: curves[rule][0])
+        return cls(*dictionaries, best, curves[best][1])
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Return the probability that each text is toxic."""
         savings = window_savings(texts, self.toxic_dictionary, self.ordinary_dictionary)
-        return _sigmoid(_evidence(savings, self.threshold) @ self.coefficients)
+        return _sigmoid(self.rule.evidence(savings) @ self.coefficients)
 
 
 def train_toxicity(

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from smeltery.llm.queries import toxicity_scores
-from smeltery.llm.toxicity import drop_toxic, score_toxicity, train_toxicity, window_savings
+from smeltery.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity, window_savings
 from smeltery.runtime import literal_rows
 from tests.llm.support import documents, odd_documents, prose, supplied, write_tables
 from tests.support import bag, data_folder
@@ -58,7 +58,7 @@ def test_an_insult_is_flagged_wherever_the_windows_are_cut(model, filler, misses
     """Between runs of one letter, a match can cost the run after it as many bytes as it saves."""
     texts = [f"{filler[:before]} snarf {filler[:70]}".encode() for before in range(1, 100)]
     savings = window_savings(texts, model.toxic_dictionary, model.ordinary_dictionary)
-    assert sum(saved.max() < max(model.threshold, 3) for saved in savings) <= misses
+    assert sum(saved.max() < max(model.rule.threshold, 3) for saved in savings) <= misses
 
 
 def test_new_texts_are_judged_in_any_case_and_look_alikes_are_spared(model):
@@ -73,6 +73,18 @@ def test_the_end_of_a_very_long_text_is_read(model):
     assert clean < 0.5 < spoiled
 
 
+def test_stray_flags_do_not_add_up_in_a_very_long_ordinary_text():
+    def ordinary(seed):
+        return f"{prose(seed, 120)} {INSULTS[seed % 3] * (seed % 8 == 0)}".encode()
+
+    texts = [sprinkled(seed, INSULTS).encode() for seed in range(100)] + list(map(ordinary, range(100, 500)))
+    model = ToxicityModel.fit(texts, np.repeat([1, 0], [100, 400]), np.ones(500))
+    book, rant = b"\n".join(map(ordinary, range(1000, 4000))), b"\n".join(texts[:10])
+    assert max(window_savings([book], model.toxic_dictionary, model.ordinary_dictionary)[0]) >= model.rule.threshold
+    clean, spoiled = model.scores([book, book + b"\n" + rant])
+    assert clean < 0.1 and spoiled > 0.9
+
+
 def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
     copies = [(1000 + number, f"{sprinkled(5, INSULTS)} a lighthouse keeper {number}") for number in range(200)]
     model = trained(spark, TEXTS + copies, LABELS + [(number, 1) for number, _ in copies])
