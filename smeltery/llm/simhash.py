@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from smeltery.llm.hamming_trie import BITS, DEFAULT_SUBTREE_SIZE, link_close_fingerprints
-from smeltery.llm.tasks import map_texts
+from smeltery.llm.tasks import map_texts, utf8
 from smeltery.operators.graph import component_stars
 from smeltery.operators.joins import balanced_join
 from smeltery.runtime import materialize
@@ -78,10 +78,21 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Keep, with all its columns, the document that names each of the ``near_duplicate_groups``.
+    """Keep, with all its columns, exactly one row of each of the ``near_duplicate_groups``.
 
-    Of rows with the same id and text one stays. A row without an id names no group, so it goes.
+    That is the row with the least id. A null id ranks last, so its row stays only if the group has no other. Between
+    different texts of one id their digests decide, and of rows with the same id and text any one stays.
+
+    Only the rows that go are listed, so the texts are not shuffled while that list is small enough to broadcast.
     """
-    groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, max_distance)
-    keepers = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    return docs.join(keepers, id_column, "left_semi").dropDuplicates([id_column, text_column]).select(*docs.columns)
+    own_id, digest = docs[id_column], F.unhex(F.sha2(utf8(docs[text_column]), 256))
+    name = F.struct(own_id.isNull().alias("ranks_last"), own_id.alias("id"), digest.alias("digest"))
+    named = docs.select(name.alias("name"), docs[text_column].alias("text"))
+    groups = near_duplicate_groups(named, "name", "text", shingle_words, max_distance)
+    verdicts = groups.groupBy("name", (F.col("name") == F.col("component_id")).alias("stays")).count()
+    surplus = materialize(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
+    kept, repeated = docs.join(surplus, name == surplus["name"], "left_anti"), surplus.where("stays")
+    if repeated.isEmpty():
+        return kept
+    copies = docs.join(repeated, name == repeated["name"], "left_semi").select(name.alias("name"), F.struct("*"))
+    return kept.union(copies.toDF("name", "row").dropDuplicates(["name"]).select("row.*"))

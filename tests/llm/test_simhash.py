@@ -10,9 +10,9 @@ from xxhash import xxh64_intdigest
 from smeltery.llm.hamming_trie import close_leaves, link_close_fingerprints
 from smeltery.llm.queries import near_duplicates
 from smeltery.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from smeltery.runtime import literal_rows
+from smeltery.runtime import literal_rows, materialize
 from tests.llm.support import documents, odd_documents, prose, supplied
-from tests.support import bag, data_folder
+from tests.support import bag, data_folder, plan_of
 
 
 def plain_fingerprint(text):
@@ -77,7 +77,14 @@ def test_odd_rows_and_a_crowd_of_near_copies_are_grouped_as_by_brute_force(spark
     assert bag((number, value % 2**64, least) for number, value, least in found) == bag(plain_groups(rows))
 
 
-def test_one_row_of_each_group_stays(spark):
-    kept = [(1, "Same  words\nhere"), (3, prose(3, 50)), (4, None)]
-    docs = documents(spark, [*kept, kept[1], (2, "same words here"), (5, ""), (None, "without an id")])
-    assert bag(drop_near_duplicates(docs)) == bag(documents(spark, kept))
+def test_one_row_of_each_group_stays(spark, any_size):
+    kept = [(1, "Same  words\nhere"), (3, prose(3, 50)), (4, None), (None, "without an id"), (None, "nor has this one")]
+    copies = [kept[1], kept[3], (2, "same words here"), (3, "same words here"), (None, "same words here"), (5, "")]
+    assert bag(drop_near_duplicates(documents(spark, kept + copies))) == bag(documents(spark, kept))
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    docs = materialize(documents(spark, [(number, prose(number % 18, 30)) for number in range(20)]))
+    kept = drop_near_duplicates(docs)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(18))
