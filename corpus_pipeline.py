@@ -31,7 +31,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group, once. Rows without an id go.
+    """Keep the document with the least id of each SimHash group, once. A null id ranks last.
 
     Null and empty texts form one group, like any other copies.
     """
