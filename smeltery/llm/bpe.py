@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, partial
 from itertools import chain, count, groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -37,11 +38,22 @@ from smeltery.llm.tasks import (
     texts_of,
     type_of,
 )
-from smeltery.runtime import spread_width
+from smeltery.runtime import estimated_bytes, spread_width
 
 # A block is closed once it holds this much text. That bounds the memory of the tasks that explode and reassemble it.
 DEFAULT_BLOCK_BYTES = 64 << 20
 
+# So many buckets leave each about a million of twenty billion distinct words, and keep a block's parcels few.
+_AMPLE_BUCKETS = 1 << 14
+
+
+def word_buckets(corpus_bytes: int, block_bytes: int, tasks: int) -> int:
+    """Return the number of buckets: about one per block until they are ample, and equally many for each task.
+
+    A task remembers the words of one bucket at a time, so its memory does not depend on how few tasks there are.
+    """
+    return tasks * ceil(min(corpus_bytes // block_bytes + 1, _AMPLE_BUCKETS) / tasks)
+
 
 def _pack_positions(slots: np.ndarray, known_slots: int) -> bytes:
     """Pack the slot of each position. Slots are given out in order, so a word's first use needs no number."""
@@ -140,8 +152,9 @@ def encode_texts(
     id_type, tasks = type_of(texts, "id"), spread_width(spark)
     layout_fields = f"ids array<{id_type}>, counts binary, positions binary"
     schema = f"block long, {layout_fields}, bucket int, slots binary, words binary"
+    explode = partial(_explode, word_buckets(estimated_bytes(docs), block_bytes, tasks), block_bytes)
     # Stored, because positions and words must come from the same cut into blocks even if a task is run again.
-    exploded = materialize_bucketed(map_batches(texts, partial(_explode, tasks, block_bytes), schema), "block", tasks)
+    exploded = materialize_bucketed(map_batches(texts, explode, schema), "block", tasks)
 
     parcels = exploded.where(F.col("bucket").isNotNull()).select("bucket", "block", "slots", "words")
     by_bucket = parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")

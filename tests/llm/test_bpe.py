@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from smeltery.llm.bpe import decode_tokens, encode_texts
+from smeltery.llm.bpe import decode_tokens, encode_texts, word_buckets
 from smeltery.llm.bpe_merges import SPLIT_PATTERN, encode_word, load_ranks, pre_tokens
 from smeltery.llm.packing import pack_numbers, pack_words, unpack_numbers, unpack_words
 from smeltery.llm.queries import token_digests
@@ -73,6 +73,11 @@ def test_odd_rows_make_the_round_trip_however_they_are_cut_into_blocks(spark, as
     assert bag(found) == bag((number, tuple(library().encode_ordinary(text)), text.encode()) for number, text in texts)
 
 
+def test_buckets_grow_with_the_corpus_and_are_dealt_evenly_to_the_tasks():
+    sizes = [0, 1 << 30, 1 << 38, 1 << 47, 1 << 200]
+    assert [word_buckets(size, 1 << 26, tasks=200) for size in sizes] == [200, 200, 4200, 16_400, 16_400]
+
+
 def test_words_and_their_ids_are_shuffled_but_positions_are_not(spark):
     assert plan_of(encode_texts(documents(spark, [(1, "some words")]), ranks())).count("Exchange") == 2
 
