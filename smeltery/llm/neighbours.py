@@ -112,7 +112,7 @@ def build_index(
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tile_rows: int = DEFAULT_TILE_ROWS) -> DataFrame:
     """Compare the given queries with all vectors, block by block. The result is that of ``search`` at full recall."""
     probes, postings = (side.select(F.lit(0).alias("list"), "id", "vector") for side in (queries, vectors))
-    return search_lists(probes, postings, k, 1, tile_rows)
+    return search_lists(probes, postings, k, tile_rows)
 
 
 def calibrate_ratio(
@@ -156,7 +156,7 @@ def search(index: VectorIndex, queries: DataFrame, ratio: float, tile_rows: int
     whenever there are that many. Without queries or entries the result is empty.
     """
     probes = _by_list(_with_lists(queries, partial(_routes, index.graph, ratio)))
-    found = materialize(search_lists(probes, _by_list(index.entries), index.k, _REPLICAS, tile_rows))
+    found = materialize(search_lists(probes, _by_list(index.entries), index.k, tile_rows))
     served = found.where(F.col("rank") == index.k).select("query_id")
     short = materialize(queries.join(served.toDF("id"), "id", "left_anti"))
     if short.isEmpty():

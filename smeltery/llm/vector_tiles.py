@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.tasks import offsets_of, ship_library
@@ -38,11 +38,21 @@ def _best_in_tile(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": query_ids, "hits": pa.ListArray.from_arrays(starts, hits)})
 
 
-def search_lists(probes: DataFrame, postings: DataFrame, k: int, replicas: int, tile_rows: int) -> DataFrame:
+def _leaders(hits: DataFrame, k: int) -> DataFrame:
+    """Rank each query's ``k`` best hits. The replicas of an entry tie, so they share a rank and count once.
+
+    Spark applies the limit in every task before the shuffle, and never holds all the hits of a query in memory.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("loss", "id")).alias("rank")
+    ranked = hits.select("query_id", rank, F.col("id").alias("vec_id"), (0 - F.col("loss")).alias("score"))
+    return ranked.where(F.col("rank") <= k).distinct()
+
+
+def search_lists(probes: DataFrame, postings: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """Return each query's ``k`` best entries in the lists that it probes: query_id, rank, vec_id and score.
 
-    Both inputs have the columns ``list``, ``id`` and ``vector``, and an entry is in at most ``replicas`` lists. A long
-    list is cut into pages and its queries into blocks, and each block meets each page, so no list makes a large task.
+    Both inputs have the columns ``list``, ``id`` and ``vector``, and an entry may be in several lists. A long list is
+    cut into pages and its queries into blocks, and each block meets each page, so no list makes a large task.
     """
 
     def pieces(rows: DataFrame, name: str) -> DataFrame:
@@ -51,19 +61,16 @@ def search_lists(probes: DataFrame, postings: DataFrame, k: int, replicas: int,
     # One row per list, and the index bounds the number of lists.
     grid = F.broadcast(materialize(pieces(probes, "block").join(pieces(postings, "page"), "list")))
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         cut = rows.join(grid, "list").withColumn(own, F.pmod(F.hash("id"), F.col(own)))
         copied = cut.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.select(F.struct("list", "block", "page").alias("tile"), "id", "vector").groupBy("tile")
+        # Named anew, so that Spark can tell the two sides apart when both come from one table.
+        return copied.select(F.struct("list", "block", "page"), "id", "vector").toDF("tile", "id", "vector")
 
     def compare(queries: pa.Table, entries: pa.Table) -> pa.Table:
         return _best_in_tile(queries, entries, k) if len(queries) and len(entries) else pa.table({})
 
     ship_library(probes.sparkSession)
-    tiles = tiled(probes, "block", "page").cogroup(tiled(postings, "page", "block"))
+    tiles = tiled(probes, "block", "page").groupBy("tile").cogroup(tiled(postings, "page", "block").groupBy("tile"))
     found = tiles.applyInArrow(compare, "query_id long, hits array<struct<loss: double, id: long>>")
-    leaders = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k * replicas)
-    merged = found.groupBy("query_id").agg(F.slice(F.array_distinct(leaders), 1, k).alias("hits"))
-    ranked = merged.select("query_id", F.posexplode("hits").alias("place", "hit"))
-    rank, score = (F.col("place") + 1).alias("rank"), (0 - F.col("hit.loss")).alias("score")
-    return ranked.select("query_id", rank, F.col("hit.id").alias("vec_id"), score)
+    return _leaders(found.select("query_id", F.inline("hits")), k)
