@@ -16,7 +16,8 @@ from smeltery.llm.boosting import BoostedTrees
 from smeltery.llm.html_tree import Node, parse_pages
 from smeltery.llm.node_features import node_features
 from smeltery.llm.page_layouts import composed_page
-from smeltery.llm.tasks import map_texts
+from smeltery.llm.tasks import map_texts, sample_by_id
+from smeltery.runtime import materialize
 
 # The bound on training: so many labelled pages.
 DEFAULT_TRAINING_PAGES = 1_200
@@ -44,9 +45,15 @@ def train_extractor(
     text_column: str = "text",
     training_pages: int = DEFAULT_TRAINING_PAGES,
 ) -> BoostedTrees:
-    """Train on a repeatable sample of pages whose main text is known. Without any, return the default extractor."""
-    pairs = labelled.select(html_column, text_column).dropna()
-    examples = pairs.orderBy(F.xxhash64(html_column, text_column)).limit(training_pages).collect()
+    """Train on a repeatable sample of pages whose main text is known. Without any, return the default extractor.
+
+    Rows with a null in either column are ignored. Copies count once, so that no crowd of them can fill the sample.
+    """
+    pairs = labelled.select(html_column, text_column).toDF("html", "text").dropna()
+    pairs = pairs.withColumn("id", F.xxhash64("html", "text"))
+    ids = materialize(pairs.select("id").distinct())
+    drawn = pairs.join(F.broadcast(sample_by_id(ids, training_pages, ids.count())), "id").dropDuplicates(["id"])
+    examples = sorted(drawn.select("html", "text").collect())
     return fit_extractor(examples) if examples else default_extractor()
 
 

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from smeltery.llm.boosting import BoostedTrees
 from smeltery.llm.extraction import decode, default_extractor, extract_main_text, main_texts, train_extractor
 from smeltery.llm.html_tree import parse_pages
+from smeltery.llm.node_features import node_features
 from smeltery.llm.page_layouts import composed_page
 from smeltery.llm.queries import page_texts
 from smeltery.runtime import literal_rows
@@ -115,6 +116,15 @@ def test_labelled_pages_teach_another_notion_of_main_text(spark):
     assert train_extractor(labelled.limit(0)) is default_extractor()
 
 
+def test_a_crowd_of_copies_does_not_fill_the_training_sample(spark):
+    def log_odds(examples):
+        model = train_extractor(literal_rows(spark, examples, "html string, text string"), training_pages=12)
+        return model.log_odds(node_features(parse_pages([STORY]))).tolist()
+
+    pages = [composed_page(seed) for seed in range(20)]
+    assert log_odds(pages + pages[:10] * 30) == log_odds(pages)
+
+
 def test_odd_pages_each_give_one_row(spark):
     long_page, deep_page = f"<article>{BODY * 6000}</article>", f"{'<div>' * 5000}<article>{STORY}"
     story = "\n".join([TITLE, *PARAGRAPHS])
