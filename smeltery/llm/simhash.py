@@ -83,16 +83,21 @@ def drop_near_duplicates(
     That is the row with the least id. A null id ranks last, so its row stays only if the group has no other. Between
     different texts of one id their digests decide, and of rows with the same id and text any one stays.
 
-    Only the rows that go are listed, so the texts are not shuffled while that list is small enough to broadcast.
+    Only the ids that lose a row are listed. The texts are shuffled once, or not at all if that list can be broadcast.
     """
     own_id, digest = docs[id_column], F.unhex(F.sha2(utf8(docs[text_column]), 256))
     name = F.struct(own_id.isNull().alias("ranks_last"), own_id.alias("id"), digest.alias("digest"))
     named = docs.select(name.alias("name"), docs[text_column].alias("text"))
     groups = near_duplicate_groups(named, "name", "text", shingle_words, max_distance)
-    verdicts = groups.groupBy("name", (F.col("name") == F.col("component_id")).alias("stays")).count()
-    surplus = materialize(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
-    kept, repeated = docs.join(surplus, name == surplus["name"], "left_anti"), surplus.where("stays")
-    if repeated.isEmpty():
-        return kept
-    copies = docs.join(repeated, name == repeated["name"], "left_semi").select(name.alias("name"), F.struct("*"))
-    return kept.union(copies.toDF("name", "row").dropDuplicates(["name"]).select("row.*"))
+    verdicts = groups.select("name", "name.id", (F.col("name") == F.col("component_id")).alias("stays"))
+    by_id = verdicts.groupBy("id").agg(F.count_if("stays").alias("staying"), F.count("*").alias("rows"))
+    thinned = materialize(by_id.where((F.col("staying") == 0) | (F.col("rows") > 1)).drop("rows"))
+    untouched, shared = docs.join(thinned, own_id.eqNullSafe(thinned["id"]), "left_anti"), thinned.where("staying > 0")
+    if shared.isEmpty():
+        return untouched
+
+    # An id with several rows does not tell which of them stay, so those are fetched by their digest as well.
+    winners = verdicts.where("stays").join(shared, F.col("name.id").eqNullSafe(shared["id"]), "left_semi")
+    winners = materialize(winners.select("name").distinct())
+    fetched = docs.join(winners, name == winners["name"], "left_semi").select(name, F.struct("*")).toDF("name", "row")
+    return untouched.union(fetched.dropDuplicates(["name"]).select("row.*"))
