@@ -1,16 +1,21 @@
 """Exact inner-product search of queries against the lists they probe, in tiles of bounded size."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.tasks import offsets_of, ship_library
+from smeltery.llm.tasks import Batches, map_batches, offsets_of, ship_library
 from smeltery.runtime import materialize
 
 # One task step compares about so many queries with about so many vectors.
 DEFAULT_TILE_ROWS = 2048
 
+_HITS = "query_id long, hits array<struct<loss: double, id: long>>"
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Turn at least one vector, all of one length, into rows of doubles."""
@@ -38,14 +43,26 @@ def _best_in_tile(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": query_ids, "hits": pa.ListArray.from_arrays(starts, hits)})
 
 
-def _leaders(hits: DataFrame, k: int) -> DataFrame:
-    """Rank each query's ``k`` best hits. The replicas of an entry tie, so they share a rank and count once.
+def _by_query(query: np.ndarray, loss: np.ndarray, entry: np.ndarray) -> tuple:
+    query_ids, counts = np.unique(query, return_counts=True)
+    hits = pa.StructArray.from_arrays([loss, entry], ["loss", "id"])
+    return query_ids, pa.ListArray.from_arrays(offsets_of(counts), hits)
 
-    Spark applies the limit in every task before the shuffle, and never holds all the hits of a query in memory.
-    """
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("loss", "id")).alias("rank")
-    ranked = hits.select("query_id", rank, F.col("id").alias("vec_id"), (0 - F.col("loss")).alias("score"))
-    return ranked.where(F.col("rank") <= k).distinct()
+
+def _merge_hits(k: int, batches: Batches) -> Iterator[tuple]:
+    """Reduce rows that arrive by query to each query's ``k`` best entries. Only ``k`` hits outlast their batch."""
+    held = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+    for batch in batches:
+        arrived = np.repeat(batch["query_id"], batch["hits"].value_lengths()), *batch["hits"].flatten().flatten()
+        query, loss, entry = columns = [np.concatenate(parts) for parts in zip(held, arrived, strict=True)]
+        order = np.lexsort((entry, loss, query))
+        replicas = 1 + np.flatnonzero((np.diff(query[order]) == 0) & (np.diff(entry[order]) == 0))
+        order = np.delete(order, replicas)
+        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        may_go_on = np.isin(query[best], query[-1:])
+        yield _by_query(*(column[best[~may_go_on]] for column in columns))
+        held = [column[best[may_go_on]] for column in columns]
+    yield _by_query(*held)
 
 
 def search_lists(probes: DataFrame, postings: DataFrame, k: int, tile_rows: int) -> DataFrame:
@@ -70,7 +87,12 @@ def search_lists(probes: DataFrame, postings: DataFrame, k: int, tile_rows: int)
     def compare(queries: pa.Table, entries: pa.Table) -> pa.Table:
         return _best_in_tile(queries, entries, k) if len(queries) and len(entries) else pa.table({})
 
+    def merged(hits: DataFrame) -> DataFrame:
+        return map_batches(hits.sortWithinPartitions("query_id"), partial(_merge_hits, k), _HITS)
+
     ship_library(probes.sparkSession)
     tiles = tiled(probes, "block", "page").groupBy("tile").cogroup(tiled(postings, "page", "block").groupBy("tile"))
-    found = tiles.applyInArrow(compare, "query_id long, hits array<struct<loss: double, id: long>>")
-    return _leaders(found.select("query_id", F.inline("hits")), k)
+    found = merged(merged(tiles.applyInArrow(compare, _HITS)).repartition("query_id"))
+    ranked = found.select("query_id", F.posexplode("hits").alias("place", "hit"))
+    rank, score = (F.col("place") + 1).alias("rank"), (0 - F.col("hit.loss")).alias("score")
+    return ranked.select("query_id", rank, F.col("hit.id").alias("vec_id"), score)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.centroids import CentroidGraph
 from smeltery.llm.neighbours import build_index, calibrate_ratio, exact_neighbours, search, usable_vectors
 from smeltery.llm.queries import nearest_neighbours
-from smeltery.runtime import literal_rows
+from smeltery.runtime import configured, literal_rows
 from tests.llm.support import supplied, with_clashing_columns, write_tables
 from tests.support import data_folder, plan_of
 
@@ -70,12 +70,13 @@ def test_small_tiles_and_a_crowd_of_copies_give_exact_ties(spark, as_if_large):
     assert sorted(map(tuple, found.collect())) == brute_force(rows)
 
 
-def test_the_hits_of_many_tiles_are_cut_before_they_are_shuffled(spark):
+def test_the_hits_of_many_tiles_are_merged_across_batches_without_being_collected(spark):
     rows = list(enumerate(clustered(400).tolist()))
     vectors = stored(spark, rows)
-    found = exact_neighbours(vectors, vectors.where(F.col("id") % 20 == 0), 20, tile_rows=10)
-    assert "WindowGroupLimit" in plan_of(found) and "collect_list" not in plan_of(found)
-    assert sorted(map(tuple, found.collect())) == brute_force(rows)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = exact_neighbours(vectors, vectors.where(F.col("id") % 20 == 0), 20, tile_rows=10)
+        assert "collect_list" not in plan_of(found)
+        assert sorted(map(tuple, found.collect())) == brute_force(rows)
 
 
 def test_unusable_vectors_take_no_part_and_all_others_are_returned(spark, tmp_path):
