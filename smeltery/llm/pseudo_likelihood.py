@@ -1,29 +1,34 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a model learned from the corpus itself.
 
 Every token is hidden in turn and predicted from its neighbours on both sides. The softmax is factored: the network
-predicts the token's class, and exact corpus counts give the token within its class. A token outside the vocabulary
-is spelled out byte by byte, so none goes unscored.
+predicts the token's class, and exact corpus counts give the token within its class. A token that the corpus does not
+repeat has no count and is spelled out byte by byte, so none goes unscored.
+
+The table of counts grows with the corpus. Its head is broadcast. Its tail stays in Spark, where each text is joined to
+the counts that it needs, for training and for scoring alike.
 
 Training reads every document. Each task trains a copy of the network on its own rows, and the copies are averaged.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, map_texts, utf8
+from smeltery.llm.tasks import CHUNK_BYTES, Batches, chunks, map_batches, on_all_cores, ship_library, utf8
 from smeltery.llm.tokens import Tokens, byte_kinds
 from smeltery.llm.window_network import NO_TARGET, WindowNetwork
-from smeltery.runtime import materialize
+from smeltery.runtime import literal_rows, materialize
 
-# The bound on what is broadcast: so many of the most frequent tokens keep their own count.
+# The bound on what is broadcast: the counts of so many of the most frequent tokens. The others are joined.
 DEFAULT_VOCABULARY_SIZE = 1 << 18
 
 # A token is a run of letters and digits, or a run of other visible characters.
@@ -39,6 +44,9 @@ _RUN_LENGTH, _RUNS_PER_BATCH = 64, 32
 # first phases are short, so that the copies agree on what the hidden units mean before they go far on their own.
 _LOTS, _PHASES = 32, ((range(0, 1), 0.01), (range(1, 8), 0.005), (range(8, 32), 0.002))
 
+_COUNT = pa.struct({"key": pa.int64(), "uses": pa.int64()})
+_SCORE = pa.struct({"tokens": pa.int64(), "total": pa.float64()})
+
 
 def _keys(tokens: Tokens) -> np.ndarray:
     """Identify each token by a hash whose lowest bits stand for its ending."""
@@ -47,13 +55,18 @@ def _keys(tokens: Tokens) -> np.ndarray:
     return tokens.hashes().view(np.int64) & -_ENDINGS | (before_last * 37 + content[tokens.ends - 1]) & _ENDINGS - 1
 
 
+def _shared_classes(keys: np.ndarray) -> np.ndarray:
+    return _OWN_CLASSES + keys % _ENDINGS % (_SPELLED - _OWN_CLASSES)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The keys and counts of the most frequent tokens, by falling count, and the counts of all bytes."""
+    """The head's keys and counts, by falling count, the counts of all bytes, and the tail's total in each class."""
 
     keys: np.ndarray
     counts: np.ndarray
     byte_counts: np.ndarray
+    tail_totals: np.ndarray
 
     @cached_property
     def index(self) -> pd.Index:
@@ -63,34 +76,46 @@ class Vocabulary:
     @cached_property
     def classes(self) -> np.ndarray:
         """The class of each rank."""
-        ranks, shared = np.arange(len(self.keys)), _OWN_CLASSES + self.keys % _ENDINGS % (_SPELLED - _OWN_CLASSES)
-        return np.append(np.where(ranks < _OWN_CLASSES, ranks, shared), _SPELLED).astype(np.int8)
+        ranks = np.arange(len(self.keys))
+        return np.append(np.where(ranks < _OWN_CLASSES, ranks, _shared_classes(self.keys)), _SPELLED).astype(np.int8)
 
     @cached_property
     def class_counts(self) -> np.ndarray:
-        """How often the vocabulary's tokens of each class occur."""
-        return np.bincount(self.classes[:-1], self.counts, _NETWORK.n_classes)
+        """How often the counted tokens of each class occur, in head and tail together."""
+        return np.bincount(self.classes[:-1], self.counts, _NETWORK.n_classes) + self.tail_totals
 
     @cached_property
     def _log_shares(self) -> np.ndarray:
         return np.append(np.log(self.counts / self.class_counts[self.classes[:-1]]), 0)
 
-    def within_class(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
+    def within_class(self, stream: "_Stream") -> np.ndarray:
         """Return the log-probability of each token given its class. A spelled token ends with a space."""
-        per_byte = np.log((self.byte_counts + 1) / (self.byte_counts + 1).sum())
-        result, unknown = self._log_shares[ranks], np.flatnonzero(ranks < 0)
+        tokens, per_byte = stream.tokens, np.log((self.byte_counts + 1) / (self.byte_counts + 1).sum())
+        result, unknown = self._log_shares[stream.ranks], np.flatnonzero(stream.classes == _SPELLED)
+        result[stream.in_tail] = np.log(stream.tail_uses / self.class_counts[stream.classes[stream.in_tail]])
         spelled = np.frombuffer(b" ".join([*tokens.spell(unknown), b""]), np.uint8)
         owners = np.repeat(unknown, tokens.ends[unknown] - tokens.starts[unknown] + 1)
         return result + np.bincount(owners, per_byte[spelled], len(result))
 
 
 class _Stream:
-    """The tokens of some texts in one row, with edges between the texts, cut into runs for the network."""
+    """The tokens of some texts in one row, with edges between the texts, cut into runs for the network.
+
+    ``tail`` holds the counts that these texts need beyond the head, in any order and any number of times.
+    """
 
-    def __init__(self, texts: list[bytes], vocabulary: Vocabulary):
+    def __init__(self, texts: list[bytes], vocabulary: Vocabulary, tail: pa.StructArray):
         self.tokens, radius = Tokens.of(texts, _TOKEN_BYTES), _NETWORK.radius
         keys = _keys(self.tokens)
         self.ranks = vocabulary.index.get_indexer(keys)
+        beyond_head = np.flatnonzero(self.ranks < 0)
+        tail_keys, entries = np.unique(tail.field("key").to_numpy(), return_index=True)
+        found = pd.Index(tail_keys).get_indexer(keys[beyond_head])
+        self.in_tail = beyond_head[found >= 0]
+        self.tail_uses = tail.field("uses").to_numpy()[entries[found[found >= 0]]]
+        self.classes = vocabulary.classes[self.ranks]
+        self.classes[self.in_tail] = _shared_classes(keys[self.in_tail])
+
         self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.tokens.bounds))
         self.places = np.arange(len(keys)) + radius * self.text_of
         self.n_runs = (len(keys) + radius * len(texts)) // _RUN_LENGTH + 1
@@ -99,7 +124,7 @@ class _Stream:
         frequent = (self.ranks >= 0) & (self.ranks < _OWN_SYMBOLS)
         symbols[radius:][self.places] = 1 + np.where(frequent, self.ranks, _OWN_SYMBOLS + (keys & _ENDINGS - 1))
         targets = np.full(self.n_runs * _RUN_LENGTH, NO_TARGET, np.int8)
-        targets[self.places] = vocabulary.classes[self.ranks]
+        targets[self.places] = self.classes
         self._symbols = sliding_window_view(symbols, _RUN_LENGTH + 2 * radius)[::_RUN_LENGTH]
         self._targets = targets.reshape(-1, _RUN_LENGTH)
 
@@ -109,21 +134,39 @@ class _Stream:
             yield self._symbols[runs], self._targets[runs]
 
 
+def _scores(
+    vocabulary: Vocabulary, weights: np.ndarray, texts: list[bytes], tail: pa.StructArray
+) -> list[tuple[int, float]]:
+    stream = _Stream(texts, vocabulary, tail)
+    batches = stream.batches(np.arange(stream.n_runs))
+    by_place = np.concatenate([_NETWORK.log_probabilities(weights, *batch) for batch in batches])
+    by_token = by_place.take(stream.places) + vocabulary.within_class(stream)
+    totals = np.bincount(stream.text_of, by_token, len(texts))
+    return list(zip(np.diff(stream.tokens.bounds).tolist(), totals.tolist(), strict=True))
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the trained weights of the window network."""
+    """A vocabulary, the trained weights of the window network, and the ``key`` and ``uses`` of the tail, if any.
+
+    The tail lies in scratch space, and lasts as long as that does.
+    """
 
     vocabulary: Vocabulary
     weights: np.ndarray
+    tail: DataFrame | None
 
     def scores(self, texts: list[bytes]) -> list[tuple[int, float]]:
-        """Return each text's number of tokens, and the sum of their conditional log-probabilities."""
-        stream = _Stream(texts, self.vocabulary)
-        batches = stream.batches(np.arange(stream.n_runs))
-        by_place = np.concatenate([_NETWORK.log_probabilities(self.weights, *batch) for batch in batches])
-        by_token = by_place.take(stream.places) + self.vocabulary.within_class(stream.tokens, stream.ranks)
-        totals = np.bincount(stream.text_of, by_token, len(texts))
-        return list(zip(np.diff(stream.tokens.bounds).tolist(), totals.tolist(), strict=True))
+        """Return each text's number of tokens, and the sum of their conditional log-probabilities.
+
+        Reading the tail takes a Spark job, so this is not for use inside a task.
+        """
+        found = []
+        if self.tail is not None:
+            keys = np.setdiff1d(_keys(Tokens.of(texts, _TOKEN_BYTES)), self.vocabulary.keys)
+            wanted = literal_rows(self.tail.sparkSession, zip(keys.tolist()), "key long")
+            found = self.tail.join(wanted, "key", "left_semi").toArrow().to_pylist()
+        return _scores(self.vocabulary, self.weights, texts, pa.array(found, _COUNT))
 
 
 def _count(batches: Batches) -> Iterator[tuple]:
@@ -144,56 +187,125 @@ def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
     return counts.where(magnitude >= max(enough, default=0)).orderBy(F.desc("uses"), "key").limit(size)
 
 
-def _vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """Count all tokens. Those seen once stay out, so that the network learns how often to expect a new one."""
+def _vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, DataFrame | None]:
+    """Count all tokens, and split them into a head of ``size`` and a tail, if any are left.
+
+    Those seen once stay out, so that the network learns how often to expect a new one.
+    """
     counted = map_batches(texts, _count, "is_byte boolean, key long, uses long")
     counts = materialize(counted.groupBy("is_byte", "key").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1))
-    frequent = _most_frequent(counts.where(~F.col("is_byte")), size).toArrow()
+    tail = counts.where(~F.col("is_byte")).select("key", "uses")
+    keys, uses = (column.to_numpy() for column in _most_frequent(tail, size).toArrow().columns)
+    if len(keys):
+        least, last = int(uses[-1]), int(keys[-1])
+        tail = tail.where((F.col("uses") < least) | (F.col("uses") == least) & (F.col("key") > last))
+    by_ending = tail.groupBy(F.pmod("key", F.lit(_ENDINGS))).agg(F.sum("uses")).toArrow()
+    tail_totals = np.bincount(_shared_classes(by_ending[0].to_numpy()), by_ending[1].to_numpy(), _NETWORK.n_classes)
     seen_bytes = counts.where("is_byte").toArrow()
     byte_counts = np.bincount(seen_bytes["key"].to_numpy(), seen_bytes["uses"].to_numpy(), 256)
-    return Vocabulary(frequent["key"].to_numpy(), frequent["uses"].to_numpy(), byte_counts)
+    return Vocabulary(keys, uses, byte_counts, tail_totals), tail if len(by_ending) else None
+
+
+def _keys_beyond_head(vocabulary: Broadcast, batches: Batches) -> Iterator[tuple]:
+    for chunk in chunks(batches):
+        tokens = Tokens.of(chunk["text"].to_pylist(), _TOKEN_BYTES)
+        keys = _keys(tokens)
+        beyond_head = np.flatnonzero(vocabulary.value.index.get_indexer(keys) < 0)
+        digests = chunk["digest"].to_numpy()[np.searchsorted(tokens.bounds, beyond_head, "right") - 1]
+        pairs = pd.DataFrame({"digest": digests, "key": keys[beyond_head]}).drop_duplicates()
+        yield pairs["digest"].to_numpy(), pairs["key"].to_numpy()
+
+
+def _tail_by_text(texts: DataFrame, vocabulary: Broadcast, tail: DataFrame | None) -> DataFrame | None:
+    """List under each text's digest the counts that it needs of the tail. Texts with one digest just share a list."""
+    if tail is None:
+        return None
+    digested = texts.withColumn("digest", F.xxhash64("text"))
+    wanted = map_batches(digested, partial(_keys_beyond_head, vocabulary), "digest long, key long")
+    found = wanted.join(tail, "key").groupBy("digest")
+    return materialize(found.agg(F.collect_set(F.struct("key", "uses")).alias("tail")))
+
+
+def _with_tail(rows: DataFrame, text: Column, by_text: DataFrame | None, name: str) -> DataFrame:
+    """Add each text's list of counts, or null. The lists grow with the corpus, so they are never broadcast."""
+    if by_text is None:
+        return rows.withColumn(name, F.lit(None).cast("array<struct<key: long, uses: long>>"))
+    digest = f"{name}_digest"
+    lists = by_text.toDF(digest, name).hint("merge")
+    return rows.join(lists, F.xxhash64(text) == F.col(digest), "left").drop(digest)
 
 
 def _train_copy(vocabulary: Broadcast, start: np.ndarray, rate: float, batches: Batches) -> Iterator[tuple]:
-    random = np.random.default_rng(0)
-    streams = (_Stream(chunk["text"].to_pylist(), vocabulary.value) for chunk in chunks(batches))
+    random, head = np.random.default_rng(0), vocabulary.value
+    streams = (_Stream(chunk["text"].to_pylist(), head, chunk["tail"].flatten()) for chunk in chunks(batches))
     shuffled = (batch for stream in streams for batch in stream.batches(random.permutation(stream.n_runs)))
     weights, seen = _NETWORK.train(start, shuffled, rate)
     if seen:
         yield np.arange(len(weights)), weights, np.full(len(weights), seen)
 
 
-def train_masked_model(
-    docs: DataFrame, text_column: str = "text", epochs: int = 1, vocabulary_size: int = DEFAULT_VOCABULARY_SIZE
-) -> MaskedModel:
-    """Count every token of the corpus, and train the network on each of them once per epoch.
-
-    Repeated rows count as often as they occur. Without any text the model spells every token with uniform bytes. The
-    weights depend a little on how the rows are spread over tasks.
-    """
+def _train(docs: DataFrame, text_column: str, epochs: int, size: int) -> tuple[MaskedModel, DataFrame | None]:
     texts = docs.select(utf8(text_column).alias("text"))
-    vocabulary = _vocabulary(texts, vocabulary_size)
+    vocabulary, tail = _vocabulary(texts, size)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    by_text = _tail_by_text(texts, shared, tail)
     weights = _NETWORK.initial_weights(vocabulary.class_counts)
     for lots, rate in _PHASES * epochs:
         chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(_LOTS)).between(lots[0], lots[-1]))
+        lists = None if by_text is None else by_text.where(F.pmod("digest", F.lit(_LOTS)).between(lots[0], lots[-1]))
         train = partial(_train_copy, shared, weights, rate)
+        chosen = _with_tail(chosen, F.col("text"), lists, "tail")
         copies = map_batches(chosen, train, "place long, weight double, seen long")
         mean = copies.groupBy("place").agg(F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).toArrow()
         if len(mean):
             weights = mean.sort_by("place")[1].to_numpy().astype(np.float32)
-    return MaskedModel(vocabulary, weights)
+    return MaskedModel(vocabulary, weights, tail), by_text
+
+
+def train_masked_model(
+    docs: DataFrame, text_column: str = "text", epochs: int = 1, vocabulary_size: int = DEFAULT_VOCABULARY_SIZE
+) -> MaskedModel:
+    """Count every token of the corpus, and train the network on each of them once per epoch.
+
+    Every repeated token keeps its count: ``vocabulary_size`` of them are broadcast, and the others are joined.
+    Repeated rows count as often as they occur. Without any text the model spells every token with uniform bytes. The
+    weights depend a little on how the rows are spread over tasks.
+    """
+    return _train(docs, text_column, epochs, vocabulary_size)[0]
+
+
+def _with_scores(
+    docs: DataFrame, text_column: str, vocabulary: Broadcast, weights: np.ndarray, by_text: DataFrame | None
+) -> DataFrame:
+    def by_chunk(texts: pa.Array, tails: pa.Array) -> pa.Array:
+        pieces = chunks([pa.record_batch({"text": texts, "tail": tails})])
+        inputs = ((piece["text"].to_pylist(), piece["tail"].flatten()) for piece in pieces)
+        return pa.array([score for each in inputs for score in _scores(vocabulary.value, weights, *each)], _SCORE)
+
+    ship_library(docs.sparkSession)
+    text, tail = utf8(text_column), f"tail_{uuid.uuid4().hex}"
+    score = F.arrow_udf(by_chunk, "struct<tokens: long, total: double>")(text, F.col(tail))
+    perplexity = F.exp(F.try_divide(-score["total"], score["tokens"]))
+    results = {"n_tokens": score["tokens"], "log_likelihood": score["total"], "pseudo_perplexity": perplexity}
+    return _with_tail(docs, text, by_text, tail).withColumns(results).drop(tail)
 
 
 def score_texts(docs: DataFrame, model: MaskedModel, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens``, their summed ``log_likelihood`` and the ``pseudo_perplexity``, replacing columns so named.
 
     Every token of every text is scored, and every row gives one row. A null or empty text has no tokens, a
-    log-likelihood of zero and a null perplexity. Nothing is shuffled.
+    log-likelihood of zero and a null perplexity. Nothing is shuffled unless the model has a tail. The texts are then
+    read at once to look up their counts, and must be the same when they are read again and shuffled to meet them.
     """
-    shared, kind = docs.sparkSession.sparkContext.broadcast(model), "struct<tokens: long, total: double>"
-    score = map_texts(docs.sparkSession, text_column, lambda texts: shared.value.scores(texts), kind)
-    perplexity = F.exp(F.try_divide(-score["total"], score["tokens"]))
-    return docs.withColumns(
-        {"n_tokens": score["tokens"], "log_likelihood": score["total"], "pseudo_perplexity": perplexity}
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
+    by_text = _tail_by_text(docs.select(utf8(text_column).alias("text")), shared, model.tail)
+    return _with_scores(docs, text_column, shared, model.weights, by_text)
+
+
+def train_and_score(
+    docs: DataFrame, text_column: str = "text", epochs: int = 1, vocabulary_size: int = DEFAULT_VOCABULARY_SIZE
+) -> DataFrame:
+    """Do ``train_masked_model`` and ``score_texts`` on the same documents, looking up their counts only once."""
+    model, by_text = _train(docs, text_column, epochs, vocabulary_size)
+    shared = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
+    return _with_scores(on_all_cores(docs), text_column, shared, model.weights, by_text)

@@ -16,7 +16,7 @@ from smeltery.llm.decontamination import benchmark_overlap
 from smeltery.llm.extraction import default_extractor, extract_main_text
 from smeltery.llm.neighbours import build_index, calibrate_ratio, search, usable_vectors
 from smeltery.llm.pii import BASE_KINDS, find_personal_data
-from smeltery.llm.pseudo_likelihood import score_texts, train_masked_model
+from smeltery.llm.pseudo_likelihood import train_and_score
 from smeltery.llm.sharding import write_shards
 from smeltery.llm.simhash import near_duplicate_groups
 from smeltery.llm.tasks import on_all_cores, type_of, utf8
@@ -97,8 +97,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train a masked language model on all documents, and score each by its pseudo-likelihood."""
-    model = train_masked_model(read_table(spark, folder, "documents"))
-    scored = score_texts(_documents(spark, folder), model)
+    scored = train_and_score(read_table(spark, folder, "documents"))
     return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
 
 

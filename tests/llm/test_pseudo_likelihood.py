@@ -2,21 +2,23 @@
 
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from smeltery.llm.pseudo_likelihood import score_texts, train_masked_model
+from smeltery.llm.pseudo_likelihood import score_texts, train_and_score, train_masked_model
 from smeltery.llm.queries import likelihood_scores
 from smeltery.llm.tokens import Tokens, byte_kinds
 from smeltery.llm.window_network import NO_TARGET, WindowNetwork
-from tests.llm.support import documents, odd_documents, supplied
+from tests.llm.support import documents, odd_documents, prose, supplied
 from tests.support import data_folder
 
 NETWORK = WindowNetwork(n_symbols=6, group_size=3, embedding_size=3, hidden_size=4)
 GRAMMAR = ["the a", "red old shy tall", "fox hen cook king", "sees likes fears", "me us them", ". !"]
+WORDY = [(seed, prose(seed, 2000, vocabulary=3000)) for seed in range(100)]
 
 
 def sentences(seed, count=20):
@@ -69,6 +71,24 @@ def test_every_token_of_the_corpus_is_counted(model):
     assert model.vocabulary.counts.sum() == 600 * 200 * len(GRAMMAR)
 
 
+def test_counts_beyond_the_broadcast_head_score_as_if_they_were_in_it(spark, any_size):
+    docs, rows = documents(spark, WORDY), WORDY[:3] * 2 + odd_documents()
+    whole, split = train_masked_model(docs), train_masked_model(docs, vocabulary_size=1100)
+    assert len(split.vocabulary.keys) == 1100 and split.vocabulary.class_counts.sum() == 100 * 2000
+    scored = score_texts(documents(spark, rows), split)
+    assert scored.columns == score_texts(documents(spark, rows), whole).columns
+    found = scored.collect()
+    texts = [(row.text or "").encode() for row in found]
+    wanted = replace(whole, weights=split.weights).scores(texts)
+    assert len(found) == len(rows) and np.allclose([(row.n_tokens, row.log_likelihood) for row in found], wanted)
+    assert np.allclose(split.scores(texts), wanted)
+
+
+def test_tokens_beyond_the_broadcast_head_are_learned_by_their_class(spark):
+    scored = train_and_score(documents(spark, WORDY), vocabulary_size=100).collect()
+    assert [row.pseudo_perplexity for row in scored] == pytest.approx([3000] * len(WORDY), rel=0.05)
+
+
 def test_a_score_does_not_depend_on_the_texts_around_it(model):
     texts = [sentences(1).encode(), b"", b"fox", sentences(2).encode()]
     assert np.allclose(model.scores(texts), [model.scores([text])[0] for text in texts], rtol=1e-5)
