@@ -47,9 +47,12 @@ _WORD_BYTES = byte_kinds(rb"[^ ]")
 
 
 def _normalised(text: bytes) -> bytes:
-    """Lower-case, keep each line once and give each word spaces of its own. Two-byte letters shrink to one byte."""
-    lines = dict.fromkeys(text.decode().lower().encode().splitlines())
-    return b" " + b"  ".join(b" ".join(lines).translate(_LETTERS, _UTF8_LEAD_BYTES).split()) + b"  "
+    """Lower-case and give each word spaces of its own. Two-byte letters shrink to one byte."""
+    return b" " + b"  ".join(text.decode().lower().encode().translate(_LETTERS, _UTF8_LEAD_BYTES).split()) + b"  "
+
+
+def _distinct_lines(text: bytes) -> bytes:
+    return b"\n".join(dict.fromkeys(text.decode().lower().encode().splitlines()))
 
 
 def _fragments(word: bytes) -> list[bytes]:
@@ -58,10 +61,10 @@ def _fragments(word: bytes) -> list[bytes]:
 
 
 def _word_uses(texts: Iterable[bytes]) -> Counter:
-    """Count each word once per context, and skip texts that are mostly old, so that copies add no evidence."""
+    """Count each word once per context, and skip repeated lines and mostly old texts, so copies add no evidence."""
     uses, seen = Counter(), np.zeros(1 << 25, bool)
     for text in texts:
-        words = Tokens.of([_normalised(text)], _WORD_BYTES)
+        words = Tokens.of([_normalised(_distinct_lines(text))], _WORD_BYTES)
         hashes = np.pad(words.hashes(), 1)
         contexts = mix(mix(mix(hashes[:-2]) + hashes[1:-1]) + hashes[2:]) % np.uint64(len(seen))
         new = ~seen[contexts]
@@ -258,8 +261,8 @@ def _score(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``score``, the probability that the text is toxic. A column of that name is replaced.
 
-    The score depends on the text alone, all of which is read. A null or empty text scores like any other without a
-    flagged window. Every row gives one row, and nothing is shuffled.
+    The score depends on the text alone, all of which is read, a repeated line as often as it occurs. A null or empty
+    text scores like any other without a flagged window. Every row gives one row, and nothing is shuffled.
     """
     return docs.withColumn("score", _score(docs, model, text_column))
 

@@ -73,6 +73,15 @@ def test_the_end_of_a_very_long_text_is_read(model):
     assert clean < 0.5 < spoiled
 
 
+def test_every_repeat_of_a_line_is_read(model):
+    lines = [prose(7, 2000), *["what a snarf you are"] * 50]
+    once, repeated, in_one_line = "\n".join(lines[:2]).encode(), "\n".join(lines).encode(), " ".join(lines).encode()
+    savings = window_savings([repeated, in_one_line], model.toxic_dictionary, model.ordinary_dictionary)
+    assert np.array_equal(*savings)
+    stray, abusive = model.scores([once, repeated])
+    assert abusive > max(stray, 0.9)
+
+
 def test_stray_flags_do_not_add_up_in_a_very_long_ordinary_text():
     def ordinary(seed):
         return f"{prose(seed, 120)} {INSULTS[seed % 3] * (seed % 8 == 0)}".encode()
