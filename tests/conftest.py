@@ -4,12 +4,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from smeltery.runtime import configured
 from smeltery.sources.warehouse import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import AS_IF_LARGE, data_folder, write_raw
+from tests.support import AS_IF_LARGE, Write, data_folder, plan_of, write_raw
 
 # Thousands of tiny jobs spend most of their time on planning and reporting. None of this changes a plan.
 QUIET_AND_QUICK = {
@@ -52,6 +52,26 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def over_threshold(spark: SparkSession) -> Iterator[None]:
+    """Run a test as if every table were too large for Spark to broadcast it unasked."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> list[Write]:
+    """Record every Parquet write that a test causes."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str, **options: str | None) -> None:
+        seen.append(Write(path, plan_of(writer._df), writer._spark.conf.getAll))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return seen
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -40,6 +40,22 @@ SOUND_LINES = {
 }
 
 
+class Write(NamedTuple):
+    """Where rows were written, their physical plan, and the session's settings at that time."""
+
+    path: str
+    plan: str
+    settings: Mapping[str, str]
+
+    def sorts_by_partition(self) -> bool:
+        """Tell whether Spark would sort each task's rows before writing them to several partitions."""
+        return int(self.settings.get("spark.sql.maxConcurrentOutputFileWriters", 0)) < 2
+
+    def split_bytes(self) -> int:
+        """Return the most input that one task could be given."""
+        return int(self.settings.get("spark.sql.files.maxPartitionBytes", 128 * 2**20))
+
+
 def data_folder(scale: str) -> str:
     """Return the folder of the supplied tables at one scale, such as ``sf0.01``."""
     if "TEST_DATA_DIR" not in os.environ:
