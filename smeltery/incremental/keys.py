@@ -14,7 +14,7 @@ from smeltery.plans.dimensional import number_products, product_rows
 from smeltery.runtime import frees_scratch, side_by_side
 from smeltery.sources.raw import has_raw, read_raw
 from smeltery.sources.schemas import CATEGORIES, CLEANED, CUSTOMER_DELTA, CUSTOMERS, PRODUCT_DELTA, PRODUCTS, SALES
-from smeltery.sources.warehouse import Table, Warehouse
+from smeltery.sources.warehouse import Table, Warehouse, unsorted_writes
 
 # Keyed sales are partitioned by the load that settled their customer key; waiting lines have null.
 SETTLED_IN = "settled_in_load"
@@ -57,20 +57,22 @@ def stable_customer_keys(spark: SparkSession, folder: str, target: str | None =
 
 
 def _with_customer_keys(lines: DataFrame, key_map: Table, load: int) -> DataFrame:
-    keyed = lookup_join(lines, Lookup(key_map.read().drop("first_load"), "sls_cust_id", "customer_id"))
+    keyed = lookup_join(lines, Lookup(key_map.read().drop("first_load"), "sls_cust_id", "customer_id", is_stored=True))
     settled = F.isnotnull("customer_key") | F.isnull("sls_cust_id")
     return keyed.withColumn(SETTLED_IN, F.when(settled, load))
 
 
 def store_keyed_sales(sales: Table, cleaned_lines: DataFrame, key_map: Table, load: int) -> None:
     """Store sales with their customer keys. Lines of unknown customers wait in a partition of their own."""
-    sales.replace(_with_customer_keys(cleaned_lines, key_map, load), SETTLED_IN)
+    with unsorted_writes(sales.spark):
+        sales.replace(_with_customer_keys(cleaned_lines, key_map, load), SETTLED_IN)
 
 
 def repair_waiting_sales(sales: Table, key_map: Table, load: int) -> None:
     """Give waiting lines the keys that the map has gained. Lines settled earlier are not even read."""
     lines = sales.read(partitions=[None, load]).select(*CLEANED[SALES].names)
-    sales.replace_partitions(_with_customer_keys(lines, key_map, load), SETTLED_IN, emptied=[None])
+    with unsorted_writes(sales.spark):
+        sales.replace_partitions(_with_customer_keys(lines, key_map, load), SETTLED_IN, emptied=[None])
 
 
 @frees_scratch

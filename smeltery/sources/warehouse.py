@@ -10,6 +10,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Collection, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Any
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.cleanse import conform
-from smeltery.runtime import estimated_bytes, literal_rows, shared_folder
+from smeltery.runtime import configured, estimated_bytes, literal_rows, shared_folder
 from smeltery.sources import catalog, files
 from smeltery.sources.schemas import MAX_TEXT_LENGTH
 
@@ -30,6 +31,9 @@ WHOLE_TABLE = ""
 
 PREFIX_SETTING = "spark.smeltery.namespacePrefix"
 
+# The number of files that one task of an unsorted write may keep open.
+OPEN_FILES = 8
+
 Notes = Mapping[str, Any]
 
 # The folders of the loads that this run has written, by name. No others may be discarded.
@@ -323,6 +327,11 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", F.col(column))
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let writes to a few partitions keep a file open for each, so that no task holds all its rows to sort them."""
+    return configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)})
+
+
 def partition_values(rows: DataFrame, column: str) -> list[str | None]:
     """Collect the distinct values of a partition column: one short text per table partition."""
     return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
