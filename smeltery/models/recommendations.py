@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from smeltery.functions.keys import match_key
 from smeltery.marts.baskets import associations, order_baskets
 from smeltery.operators.cleanse import drop_null_keys
-from smeltery.operators.joins import balanced_join, computed_once
+from smeltery.operators.joins import balanced_join, computed_once, measured_join
 from smeltery.operators.ordered import count_up, number_rows, top_per_group
 from smeltery.plans.layers import open_layers
-from smeltery.runtime import materialize, side_by_side
+from smeltery.runtime import (
+    broadcast_room,
+    bytes_in_memory,
+    hot_rows,
+    materialize,
+    side_by_side,
+    small_tasks,
+    spread_width,
+)
 from smeltery.sources.schemas import SALES
 
 TRAINED_BEFORE = date(2024, 7, 1)
@@ -30,12 +38,22 @@ MIN_LIFT = 2
 POINTS = 1_000_000
 # A veto outweighs all votes together, which removes owned products without one more join.
 VETO = -(2**62)
+# A vote is one number: the product's rank, followed by this many bits of score. A score of 0 stands for a veto.
+SCORE_BITS = POINTS.bit_length()
+
+# The votes expected of one owned product, and those that one task adds up. Both only decide how work is shared.
+VOTES_PER_PRODUCT = 10
+VOTES_PER_TASK = 2_000_000
 
 
 def _score(share: Column) -> Column:
     return F.ceil(share * POINTS).alias("score")
 
 
+def _vote(score: Column) -> Column:
+    return (F.shiftleft(F.col("rank").cast("bigint"), SCORE_BITS) + score).alias("vote")
+
+
 def _catalogue(owned: DataFrame) -> DataFrame:
     """Number the products from the most bought down; that ``rank`` serves as their id from here on."""
     buyers = owned.groupBy("item").agg(F.count("*").alias("buyers"))
@@ -51,34 +69,76 @@ def _rules(purchases: DataFrame) -> DataFrame:
     return materialize(rules.where(confidence >= MIN_CONFIDENCE).select("product", "item", _score(confidence)))
 
 
-def _popular(owned_ranks: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
-    """Offer each customer so many best sellers that ``count`` remain whatever they already have."""
-    among_best = F.count_if(F.col("rank") <= 2 * count)
-    in_the_way = F.when(among_best <= count, among_best).otherwise(F.count("*"))
-    reach = materialize(owned_ranks.groupBy("customer_id").agg((in_the_way + count).alias("reach")))
-    shares = catalogue.select("rank", _score(F.try_divide("buyers", F.lit(reach.count()))))
-    return balanced_join(count_up(reach, "rank", "reach").drop("reach"), shares, ["rank"])
+def _buyers(owned: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+    """Count what each customer ``owns``, and the best sellers to ``reach`` for so that ``count`` new ones remain."""
+    best = F.broadcast(catalogue.where(F.col("rank") <= 2 * count).select("item", "rank"))
+    in_the_way = F.when(F.count("rank") <= count, F.count("rank")).otherwise(F.count("*"))
+    per_customer = owned.join(best, "item", "left").groupBy("customer_id")
+    return materialize(per_customer.agg(F.count("*").alias("owns"), (in_the_way + count).alias("reach")))
+
+
+def _popular(buyers: DataFrame, shares: DataFrame) -> DataFrame:
+    """Give each customer the ``votes`` for the best sellers within their reach."""
+    offered = balanced_join(count_up(buyers.select("customer_id", "reach"), "rank", "reach"), shares, ["rank"])
+    return offered.select("customer_id", F.array(_vote(F.col("score"))).alias("votes"))
+
+
+def _ballots(rules: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Give each ``item`` the ``votes`` that owning it casts: for all that it suggests, and a veto of itself."""
+    suggested = balanced_join(rules, catalogue, ["item"]).select(F.col("product").alias("item"), _vote(F.col("score")))
+    votes = suggested.unionByName(catalogue.select("item", _vote(F.lit(0))))
+    return materialize(votes.groupBy("item").agg(F.collect_list("vote").alias("votes")))
+
+
+def _gathered(owned: DataFrame, ballots: DataFrame, popular: DataFrame, tasks: int) -> DataFrame:
+    """Bring all ``votes`` of each customer to one task. Ballots that can be broadcast are looked up only there."""
+    if bytes_in_memory(ballots) >= broadcast_room(owned.sparkSession):
+        related = balanced_join(owned, ballots, ["item"]).drop("item")
+        return related.unionByName(popular).repartition(tasks, "customer_id")
+    moved = owned.unionByName(popular, allowMissingColumns=True).repartition(tasks, "customer_id")
+    joined = moved.join(F.broadcast(ballots.withColumnRenamed("votes", "ballot")), "item", "left")
+    return joined.select("customer_id", F.coalesce("ballot", "votes").alias("votes"))
+
+
+def _elected(cast: DataFrame, count: int) -> DataFrame:
+    """Add up the ``votes`` of each customer, and keep the ``count`` products with the highest scores."""
+    votes = cast.select("customer_id", F.explode("votes").alias("vote"))
+    rank, points = F.shiftright("vote", SCORE_BITS).alias("rank"), F.col("vote") % 2**SCORE_BITS
+    score = F.sum(F.when(points == 0, VETO).otherwise(points)).alias("score")
+    scores = votes.groupBy("customer_id", rank).agg(score).where(F.col("score") > 0)
+    return top_per_group(scores, "place", ["customer_id"], [F.desc("score"), "rank"], count).drop("score")
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
-    """Give every customer in some cleaned sales lines their ``count`` best new products, or all there are."""
+    """Give every customer in some cleaned sales lines their ``count`` best new products, or all there are.
+
+    Votes far outnumber purchases, so they stay one list per purchase until they reach their customer's task, which adds
+    them up and ranks them. Only the votes of customers with too many for one task are shuffled one by one.
+    """
+    spark = purchases.sparkSession
     bought = purchases.select(F.col("sls_cust_id").alias("customer_id"), match_key("sls_prd_key").alias("item"))
 
     def holdings() -> tuple[DataFrame, DataFrame, DataFrame]:
         owned = materialize(bought.distinct())
         catalogue = _catalogue(owned)
-        owned_ranks = balanced_join(owned, catalogue.select("item", "rank"), ["item"]).drop("item")
-        vetoes = owned_ranks.withColumn("score", F.lit(VETO))
-        return owned, catalogue, _popular(owned_ranks, catalogue, count).unionByName(vetoes)
-
-    (owned, catalogue, general_votes), rules = side_by_side(purchases.sparkSession, holdings, lambda: _rules(purchases))
-    suggestions = materialize(balanced_join(rules, catalogue, ["item"]).select("product", "rank", "score"))
-    related = balanced_join(owned.withColumnRenamed("item", "product"), suggestions, ["product"]).drop("product")
-    votes = related.unionByName(general_votes)
-    scores = votes.groupBy("customer_id", "rank").agg(F.sum("score").alias("score")).where(F.col("score") > 0)
-    best = top_per_group(scores, "place", ["customer_id"], [F.desc("score"), "rank"], count)
+        return owned, catalogue, _buyers(owned, catalogue, count)
+
+    with small_tasks(spark):
+        (owned, catalogue, buyers), rules = side_by_side(spark, holdings, lambda: _rules(purchases))
+        ballots = _ballots(rules, catalogue)
+    is_heavy = F.col("owns") * VOTES_PER_PRODUCT > hot_rows(spark)
+    heavy = materialize(buyers.where(is_heavy).select("customer_id"))
+    customers, reach, held = buyers.agg(F.count("*"), F.max("reach"), F.sum("owns")).fillna(0).first()
+    share = _score(F.try_divide("buyers", F.lit(customers)))
+    shares = materialize(catalogue.where(F.col("rank") <= reach).select("rank", share))
+
+    light_owned, heavy_owned = (balanced_join(owned, heavy, ["customer_id"], how) for how in ("anti", "semi"))
+    tasks = max(spread_width(spark), held * VOTES_PER_PRODUCT // VOTES_PER_TASK)
+    gathered = _gathered(light_owned, ballots, _popular(buyers.where(~is_heavy), shares), tasks)
+    spread = balanced_join(heavy_owned, ballots, ["item"]).drop("item").union(_popular(buyers.where(is_heavy), shares))
+    best = _elected(gathered, count).unionByName(_elected(spread, count))
     names = catalogue.select("rank", F.col("item").alias("product_number"))
-    return balanced_join(computed_once(best, names), names, ["rank"]).select("customer_id", "place", "product_number")
+    return measured_join(computed_once(best, names), names, ["rank"]).select("customer_id", "place", "product_number")
 
 
 def product_recommendations(
