@@ -2,12 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import balanced_join
 from smeltery.runtime import materialize
 
+# Texts that share a third are compared directly, unless more than this many have that third.
+CROWDED_THIRD = 128
+
+# Some third is whole with at most ``part`` edits before it and the rest of two after it, which limits its move.
+_MOVED_THIRDS = [
+    (shorter_by, part, moved_by)
+    for shorter_by in range(3)
+    for part in range(3)
+    for moved_by in range(-part, part + 1)
+    if abs(shorter_by - moved_by) <= 2 - part
+]
+
 
 def within_one_edit(rows: DataFrame, identifier: str, block: str, texts: Sequence[str]) -> DataFrame:
     """Find every pair of ids with the same ``block`` value whose ``texts`` are at most one edit apart in all.
@@ -72,10 +84,42 @@ def _patterns(texts: DataFrame) -> DataFrame:
 def within_two_edits(rows: DataFrame, identifier: str, block: str, text: str) -> DataFrame:
     """Find every pair ``id_a`` < ``id_b`` with the same ``block`` value whose ``text`` is at most two edits apart.
 
-    Such texts become equal when at most two characters are deleted from each. Only those that share a shortened form
-    are compared, so the work follows the number of similar pairs however large a block is. Nulls match nothing.
+    Two edits leave one third of the shorter text whole, and move it by two places at most (Li et al., 2011). So each
+    text is compared with the few that have such a third of it. Texts with a third that very many share are paired by
+    their shortened forms, so that no block, however large, takes quadratic work. Nulls match nothing.
+    """
+    complete = materialize(rows.select(identifier, block, text).dropna().distinct())
+
+    def thirds(cuts: Sequence[tuple[int, int, int]]) -> DataFrame:
+        return complete.withColumn("_third", F.explode(F.array(*[_third(block, text, *cut) for cut in cuts])))
+
+    owned, sought = thirds([(0, part, 0) for part in range(3)]), thirds(_MOVED_THIRDS)
+    crowded = materialize(owned.groupBy("_third").count().where(F.col("count") > CROWDED_THIRD).select("_third"))
+    few_owned, few_sought = (balanced_join(side, crowded, ["_third"], "anti") for side in (owned, sought))
+    ids = (F.col(identifier), F.col("_id"))
+    is_close = (ids[0] != ids[1]) & (F.col(block) == F.col("_block")) & (F.levenshtein(text, "_text") <= 2)
+    close = balanced_join(few_sought, few_owned.toDF("_id", "_block", "_text", "_third"), ["_third"], "inner", is_close)
+    pairs = close.select(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b"))
+    if not crowded.isEmpty():
+        # A text's own thirds are among those that it seeks, so this finds both ends of each remaining pair.
+        in_crowds = balanced_join(sought, crowded, ["_third"], "semi").drop("_third").distinct()
+        pairs = pairs.union(_paired_by_shortening(in_crowds, identifier, block, text))
+    return pairs.distinct()
+
+
+def _third(block: str, text: str, shorter_by: int, part: int, moved_by: int) -> Column:
+    """Hash the piece of a text that would be a given third of a text ``shorter_by`` characters, had that moved."""
+    length = F.length(text) - shorter_by
+    start, end = ((length * bound / 3).cast("int") for bound in (part, part + 1))
+    return F.xxhash64(block, length, F.lit(part), F.substr(text, start + moved_by + 1, end - start))
+
+
+def _paired_by_shortening(complete: DataFrame, identifier: str, block: str, text: str) -> DataFrame:
+    """Give the pairs of ``within_two_edits`` among distinct rows without nulls, possibly more than once.
+
+    Such texts become equal when at most two characters are deleted from each. A text has many shortened forms, but only
+    texts that share one are compared, so the work follows the number of similar pairs.
     """
-    complete = rows.select(identifier, block, text).dropna().distinct()
     records = materialize(complete.withColumn("_record", F.xxhash64(identifier, block, text)))
     # Place 0 deletes nothing. The later place is deleted first, so that the earlier one does not move.
     places = records.withColumn("_later", F.explode(F.sequence(F.lit(0), F.length(text))))
@@ -93,4 +137,4 @@ def within_two_edits(rows: DataFrame, identifier: str, block: str, text: str) ->
     a, b = F.col("_a"), F.col("_b")
     ids = (a[identifier], b[identifier])
     close = both.where((ids[0] != ids[1]) & (a[block] == b[block]) & (F.levenshtein(a[text], b[text]) <= 2))
-    return close.select(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b")).distinct()
+    return close.select(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b"))
