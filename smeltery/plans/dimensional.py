@@ -136,5 +136,5 @@ def read_through(star: Star, customer: Sequence[str] = (), product: Sequence[str
         (star.dim_products, "product_key", product),
     ):
         if attributes := [name for name in wanted if name != key]:
-            lookups.append(attribute_lookup(dimension, key, key, attributes)._replace(is_unique=True))
+            lookups.append(attribute_lookup(dimension, key, key, attributes)._replace(is_unique=True, is_stored=True))
     return enrich_master(star.fact_sales, lookups)
