@@ -8,7 +8,7 @@ from smeltery.functions.measures import total
 from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.ordered import running_totals, top_per_group
 from smeltery.plans.layers import PRODUCT, open_layers
-from smeltery.runtime import frees_scratch
+from smeltery.runtime import frees_scratch, small_tasks
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
 # A product is in a class while the products before it hold less than this percentage of all revenue.
@@ -53,19 +53,21 @@ def top_products(spark: SparkSession, folder: str, places: int = 5) -> DataFrame
 @frees_scratch
 def product_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a gold mart with the lifetime orders, buyers, revenue and first and last sale of every product."""
-    lifetime = open_layers(spark, folder).totals_per(
-        PRODUCT,
-        ["product_key", "product_number", "product_name", "category"],
-        [
-            F.count_distinct(match_key("order_number")).alias("order_count"),
-            F.count_distinct("customer_id").alias("buyers"),
-            *_units_and_revenue(),
-            F.min("order_date").alias("first_sale"),
-            F.max("order_date").alias("last_sale"),
-        ],
-        from_other_side=["customer_id"],
-        whole_dimension=True,
-    )
+    # The distinct counts hold nearly two entries for each line of a task.
+    with small_tasks(spark):
+        lifetime = open_layers(spark, folder).totals_per(
+            PRODUCT,
+            ["product_key", "product_number", "product_name", "category"],
+            [
+                F.count_distinct(match_key("order_number")).alias("order_count"),
+                F.count_distinct("customer_id").alias("buyers"),
+                *_units_and_revenue(),
+                F.min("order_date").alias("first_sale"),
+                F.max("order_date").alias("last_sale"),
+            ],
+            from_other_side=["customer_id"],
+            whole_dimension=True,
+        )
     counted = lifetime.fillna(0, ["order_count", "buyers", "units", "revenue"])
     report = counted.withColumn("average_price", F.try_divide("revenue", "units"))
     return full_refresh(report, Warehouse(spark, target).table("gold", "product_report"))
