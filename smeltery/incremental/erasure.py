@@ -18,7 +18,7 @@ from smeltery.incremental.deltas import fingerprint, has_merged, noting_merge
 from smeltery.incremental.periods import MONTH
 from smeltery.incremental.star import LAST_KEY, last_key, update_gold
 from smeltery.operators.cleanse import labelled, union_all
-from smeltery.operators.joins import balanced_join
+from smeltery.operators.joins import balanced_join, measured_join
 from smeltery.plans.cleansing import ERP_CUSTOMER_PREFIX
 from smeltery.plans.dimensional import fact_rows
 from smeltery.plans.gold import STREAMED, fact_sales
@@ -115,7 +115,7 @@ def _stage_without(table: Table, kept: DataFrame) -> Version:
 def _erase_rows(table: Table, subject: Column, subjects: DataFrame) -> tuple[Version, DataFrame]:
     """Stage a table without the rows of the subjects, and give those rows."""
     rows = table.read().withColumn("subject", subject)
-    kept, erased = (balanced_join(rows, subjects, ["subject"], how) for how in ("anti", "semi"))
+    kept, erased = (measured_join(rows, subjects, ["subject"], how) for how in ("anti", "semi"))
     return _stage_without(table, kept), erased
 
 
@@ -125,10 +125,10 @@ def _erase_facts(warehouse: Warehouse, sales: DataFrame, subjects: DataFrame) ->
     A sale whose customer has no record left no key in the fact. Such rows are taken out by value, one for one.
     """
     table, star = gold_table(warehouse, FACT_SALES), read_star(warehouse)
-    lines = balanced_join(sales.withColumn("subject", _by_id(F.col("sls_cust_id"))), subjects, ["subject"], "semi")
+    lines = measured_join(sales.withColumn("subject", _by_id(F.col("sls_cust_id"))), subjects, ["subject"], "semi")
     erased = materialize(fact_rows(lines, star.dim_products, star.dim_customers, keep=["subject"]))
     has_key, facts = F.isnotnull("customer_key"), star.fact_sales
-    keyed = balanced_join(facts.where(has_key), erased.select("customer_key").distinct(), ["customer_key"], "anti")
+    keyed = measured_join(facts.where(has_key), erased.select("customer_key").distinct(), ["customer_key"], "anti")
     keyless = facts.where(~has_key).exceptAll(erased.where(~has_key).select(*FACT.names))
     return _stage_without(table, keyed.union(keyless).withColumn(MONTH, month_of("order_date"))), erased
 
