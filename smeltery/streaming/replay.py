@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from smeltery.runtime import estimated_bytes, side_by_side
 from smeltery.sources import files
 from smeltery.sources.deliveries import FILE_IDENTITY, lay_out_files
-from smeltery.sources.warehouse import Table
+from smeltery.sources.warehouse import Table, stored_codec, unsorted_writes
 
 WAVES = 3
 
@@ -74,9 +74,10 @@ def replay_tables(
 
     def cut(place: int) -> None:
         waved = sources[place].withColumn("wave", F.floor(F.rand(seed=place) * waves))
-        feeds[place].prepare(partial(waved.write.parquet, partitionBy="wave"))
+        feeds[place].prepare(partial(waved.write.parquet, partitionBy="wave", compression=stored_codec(table.spark)))
 
-    side_by_side(table.spark, *[partial(cut, place) for place in range(len(sources))])
+    with unsorted_writes(table.spark):
+        side_by_side(table.spark, *[partial(cut, place) for place in range(len(sources))])
     streams = [watch_parquet(table.spark, feed.inbox, rows.schema) for feed, rows in zip(feeds, sources, strict=True)]
     _run_waves(feeds, lambda: start(*streams), waves)
 
