@@ -10,7 +10,7 @@ from smeltery.plans.layers import Layers, open_layers
 from smeltery.quality.assertions import LATER_DATES, ORDER_DATE, known_customers, known_products
 from smeltery.runtime import frees_scratch
 from smeltery.sources.schemas import CLEANED, SALES, SALES_MEASURES
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.warehouse import Warehouse, unsorted_writes
 
 SAMPLE_SIZE = 50
 
@@ -40,7 +40,8 @@ def sales_quarantine(spark: SparkSession, folder: str, target: str | None = None
     quarantine = warehouse.table("quarantine", "sales_quarantine")
     lines = with_reasons(open_layers(spark, folder))
     verdict = F.when(F.col("reasons") == "", "passed").otherwise("held")
-    both = accepted.stage(lines.withColumn("verdict", verdict), partition_by="verdict")
+    with unsorted_writes(spark):
+        both = accepted.stage(lines.withColumn("verdict", verdict), partition_by="verdict")
     accepted.commit(accepted.stage_share(accepted, both, "passed", CLEANED[SALES]))
     return quarantine.read(quarantine.commit(quarantine.stage_share(accepted, both, "held", lines.schema)))
 
