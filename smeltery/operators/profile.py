@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType
 from smeltery.functions.keys import comparable, key_shape
 from smeltery.functions.measures import total
 from smeltery.operators.cleanse import labelled, union_all
-from smeltery.runtime import literal_rows
+from smeltery.runtime import literal_rows, materialize, small_tasks
 
 
 def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,7 +53,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Profile every column of several tables: rows, nulls, exact distinct count, range and longest text.
 
     All cells flow through one aggregation. Each sits in a slot of its own type, so that minimum and
-    maximum follow the column's own order before they are written as text.
+    maximum follow the column's own order before they are written as text. A task holds every distinct
+    cell that it reads, so the aggregation is run at once, in small tasks.
     """
     kinds = dict.fromkeys([StringType(), *(field.dataType for rows in tables.values() for field in rows.schema)])
     slots = {kind: f"_slot_{place}" for place, kind in enumerate(kinds)}
@@ -83,6 +84,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.length(slots[StringType()])).alias("max_length"),
         )
     )
+    with small_tasks(profiles.sparkSession):
+        profiles = materialize(profiles)
     every_column = literal_rows(
         profiles.sparkSession,
         [(number, *identity) for identity, number in numbers.items()],
