@@ -9,6 +9,7 @@ from smeltery.operators.checks import in_layers
 from smeltery.operators.cleanse import labelled, union_all
 from smeltery.operators.profile import per_table
 from smeltery.plans.layers import open_layers
+from smeltery.runtime import materialize, small_tasks
 from smeltery.sources.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 CODED_IN_SILVER = {
@@ -46,7 +47,9 @@ def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every raw column: nulls, exact distinct values, range and longest text."""
     layers = open_layers(spark, folder)
-    return profile.column_profile({table: layers.bronze(table) for table in BRONZE})
+    # A task holds every distinct cell that it reads.
+    with small_tasks(spark):
+        return materialize(profile.column_profile({table: layers.bronze(table) for table in BRONZE}))
 
 
 def key_shapes(spark: SparkSession, folder: str) -> DataFrame:

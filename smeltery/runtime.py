@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 from typing import Any
@@ -34,6 +34,8 @@ ROW_OVERHEAD_BYTES = 32
 SMALL_TASK_BYTES = 16 * 2**20
 
 _checkpoint_setup = threading.Lock()
+_tuning = threading.Lock()
+_tuned_blocks: dict[tuple, tuple[int, ExitStack]] = {}
 _open_scratch_space: ContextVar[files.ScratchFolder | None] = ContextVar("scratch_space", default=None)
 
 
@@ -177,6 +179,26 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``configured``, for blocks that overlap in several threads: the last one to end restores the settings."""
+    key = (spark, *settings)
+    with _tuning:
+        blocks, undo = _tuned_blocks.get(key, (0, ExitStack()))
+        if not blocks:
+            undo.enter_context(configured(spark, settings))
+        _tuned_blocks[key] = blocks + 1, undo
+    try:
+        yield
+    finally:
+        with _tuning:
+            blocks, undo = _tuned_blocks.pop(key)
+            if blocks > 1:
+                _tuned_blocks[key] = blocks - 1, undo
+            else:
+                undo.close()
+
+
 @contextmanager
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Cut the scans and shuffles that run inside the block into small tasks, so that more input means more of them.
@@ -185,7 +207,7 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
     """
     defaults = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
     sizes = {name: min(_size_setting(spark, name, default), SMALL_TASK_BYTES) for name, default in defaults.items()}
-    with configured(spark, {name: str(size) for name, size in sizes.items()}):
+    with tuned(spark, {name: str(size) for name, size in sizes.items()}):
         yield
 
 

@@ -2,14 +2,24 @@
 
 import pytest
 
-from smeltery.operators.profile import column_profile
-from smeltery.runtime import configured, literal_rows
-from tests.support import bag
+from smeltery.quality.profiles import column_profile
+from smeltery.runtime import configured, small_tasks
+from tests.support import bag, write_raw
 
 
 @pytest.mark.parametrize("split, expected", [("1g", 16 * 2**20), ("1m", 2**20)])
-def test_cells_are_grouped_in_small_tasks_or_the_smaller_ones_of_the_session(spark, writes, split, expected):
+def test_cells_are_grouped_in_small_tasks_or_the_smaller_ones_of_the_session(spark, tmp_path, writes, split, expected):
+    folder = write_raw(tmp_path, crm_sales_details=[(*[None] * 8, price) for price in (9, 10, 10, None)])
     with configured(spark, {"spark.sql.files.maxPartitionBytes": split}):
-        profile = column_profile({"sales": literal_rows(spark, [(9,), (10,), (10,), (None,)], "amount int")})
-    assert bag(profile) == bag([("sales", "amount", 4, 1, 2, "9", "10", None)])
+        profile = column_profile(spark, folder).where("column_name = 'sls_price'")
+    assert bag(profile) == bag([("crm_sales_details", "sls_price", 4, 1, 2, "9", "10", None)])
     assert [write.split_bytes() for write in writes if "HashAggregate" in write.plan] == [expected]
+
+
+def test_overlapping_blocks_leave_the_session_as_it_was(spark):
+    before, first, second = spark.conf.getAll, small_tasks(spark), small_tasks(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(16 * 2**20)
+    assert spark.conf.getAll == before
