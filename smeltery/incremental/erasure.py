@@ -43,7 +43,7 @@ from smeltery.sources.schemas import (
     LOCATIONS,
     SALES,
 )
-from smeltery.sources.warehouse import Table, Version, Warehouse, clustered, discard_own
+from smeltery.sources.warehouse import SET_ASIDE, Table, Version, Warehouse, clustered, discard_own
 
 log = logging.getLogger(__name__)
 
@@ -102,35 +102,51 @@ def _claims(requests: DataFrame, layers: Layers) -> DataFrame:
     return numbers.union(ids.select("request_id", _by_id(F.col("cst_id")))).dropna().distinct()
 
 
-def _stage_without(table: Table, kept: DataFrame) -> Version:
-    """Stage what is left of a table, in its present layout."""
+def _stage_without(table: Table, rows: DataFrame, leaving: Column) -> tuple[Version, DataFrame]:
+    """Stage a table's rows in its present layout, without those that are ``leaving``, and give those.
+
+    One pass yields both, unless the table has partitions of its own.
+    """
     version = table.current()
-    notes, rows = dict(version.notes), kept.select(*version.schema.names)
-    if {"customer_id", "customer_key"} <= set(rows.columns):
+    notes, names, column = dict(version.notes), version.schema.names, version.partition_by
+    if {"customer_id", "customer_key"} <= set(names):
         notes[LAST_KEY] = last_key(table, "customer_key")
-    column = version.partition_by
-    return table.stage(clustered(rows, column) if column else rows, column, notes)
+    if column is None:
+        return table.stage_except(rows.select(*names, leaving.alias(SET_ASIDE)), notes)
+    kept, others = (rows.where(test).select(*names) for test in (~leaving, leaving))
+    return table.stage(clustered(kept, column), column, notes), others
+
+
+def _claimed(rows: DataFrame, subject: Column, subjects: DataFrame) -> DataFrame:
+    """Add each row's ``subject``, and in ``claimed`` whether that is one of the subjects."""
+    listed = subjects.withColumn("claimed", F.lit(True))
+    joined = measured_join(rows.withColumn("subject", subject), listed, ["subject"], "left", right_is_unique=True)
+    return joined.withColumn("claimed", F.isnotnull("claimed"))
 
 
 def _erase_rows(table: Table, subject: Column, subjects: DataFrame) -> tuple[Version, DataFrame]:
     """Stage a table without the rows of the subjects, and give those rows."""
-    rows = table.read().withColumn("subject", subject)
-    kept, erased = (measured_join(rows, subjects, ["subject"], how) for how in ("anti", "semi"))
-    return _stage_without(table, kept), erased
+    staged, erased = _stage_without(table, _claimed(table.read(), subject, subjects), F.col("claimed"))
+    return staged, erased.withColumn("subject", subject)
 
 
-def _erase_facts(warehouse: Warehouse, sales: DataFrame, subjects: DataFrame) -> tuple[Version, DataFrame]:
-    """Stage the fact without the rows that the subjects' sales give, and give those rows.
+def _erase_facts(warehouse: Warehouse, lines: DataFrame, customers: DataFrame) -> tuple[Version, DataFrame]:
+    """Stage the fact without the rows that the erased sales lines and customers give, and give those rows.
 
     A sale whose customer has no record left no key in the fact. Such rows are taken out by value, one for one.
     """
     table, star = gold_table(warehouse, FACT_SALES), read_star(warehouse)
-    lines = measured_join(sales.withColumn("subject", _by_id(F.col("sls_cust_id"))), subjects, ["subject"], "semi")
-    erased = materialize(fact_rows(lines, star.dim_products, star.dim_customers, keep=["subject"]))
-    has_key, facts = F.isnotnull("customer_key"), star.fact_sales
-    keyed = measured_join(facts.where(has_key), erased.select("customer_key").distinct(), ["customer_key"], "anti")
-    keyless = facts.where(~has_key).exceptAll(erased.where(~has_key).select(*FACT.names))
-    return _stage_without(table, keyed.union(keyless).withColumn(MONTH, month_of("order_date"))), erased
+    erased = materialize(fact_rows(lines, star.dim_products, customers, keep=["subject"]))
+    has_no_key = F.isnull("customer_key")
+    by_value = erased.where(has_no_key).select(*FACT.names)
+    facts = measured_join(star.fact_sales, erased.select("customer_key").distinct(), ["customer_key"], "anti")
+    if table.current().partition_by is None:
+        staged, keyless = _stage_without(table, facts, has_no_key)
+        table.add_to(staged, keyless.exceptAll(by_value))
+    else:
+        kept = facts.where(~has_no_key).union(star.fact_sales.where(has_no_key).exceptAll(by_value))
+        staged, _ = _stage_without(table, kept.withColumn(MONTH, month_of("order_date")), leaving=F.lit(False))
+    return staged, erased
 
 
 def _public_name(warehouse: Warehouse, table: Table) -> tuple[str, str]:
@@ -138,6 +154,22 @@ def _public_name(warehouse: Warehouse, table: Table) -> tuple[str, str]:
     return namespace.removeprefix(warehouse.prefix), name.removeprefix("stored_")
 
 
+def _erase_tables(warehouse: Warehouse, layers: Layers, subjects: DataFrame) -> dict[Table, tuple[Version, DataFrame]]:
+    """Stage every table that is about customers without the rows of the subjects, and give those rows."""
+    layer_of = {table: _public_name(warehouse, table)[0] for table in warehouse.tables()}
+    clues = {table: _subject(layer, table.current().schema.names) for table, layer in layer_of.items()}
+    steps = {table: partial(_erase_rows, table, clue, subjects) for table, clue in clues.items() if clue is not None}
+    outcomes = dict(zip(steps, side_by_side(warehouse.spark, *steps.values()), strict=True))
+    if read_star(warehouse):
+        if (sales := warehouse.table("silver", SALES)) in outcomes:
+            _, lines = outcomes[sales]
+        else:
+            lines = _claimed(layers.silver(SALES), _by_id(F.col("sls_cust_id")), subjects).where("claimed")
+        _, customers = outcomes[gold_table(warehouse, DIM_CUSTOMERS)]
+        outcomes[gold_table(warehouse, FACT_SALES)] = _erase_facts(warehouse, lines, customers)
+    return outcomes
+
+
 def _report(requests: DataFrame, claims: DataFrame, outcomes: dict[tuple, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Count what each request matched, given the kept and the erased rows of each layer and table."""
     place = ["layer", "table_name"]
@@ -166,18 +198,19 @@ def erase(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         update_gold(warehouse, layers)
         claims = materialize(_claims(requests, layers))
         subjects = materialize(claims.select("subject").distinct())
-        names = {table: _public_name(warehouse, table) for table in warehouse.tables()}
-        clues = {table: _subject(layer, table.current().schema.names) for table, (layer, _) in names.items()}
-        personal = {table: clue for table, clue in clues.items() if clue is not None}
-        steps = {table: partial(_erase_rows, table, clue, subjects) for table, clue in personal.items()}
-        if read_star(warehouse):
-            steps[gold_table(warehouse, FACT_SALES)] = partial(_erase_facts, warehouse, layers.silver(SALES), subjects)
-        outcomes = dict(zip(steps, side_by_side(spark, *steps.values()), strict=True))
-
-        rows = {names[table]: (table.read(version), erased) for table, (version, erased) in outcomes.items()}
-        report = labelled(_report(requests, claims, rows), erasure_id=erasure_id)
-        staged = {table: version for table, (version, _) in outcomes.items()}
-        staged[audit] = audit.stage_partitions(report, "erasure_id", notes=noting_merge(audit, erasure_id))
+        try:
+            outcomes = _erase_tables(warehouse, layers, subjects)
+            rows = {
+                _public_name(warehouse, table): (table.read(version), erased)
+                for table, (version, erased) in outcomes.items()
+            }
+            report = labelled(_report(requests, claims, rows), erasure_id=erasure_id)
+            staged = {table: version for table, (version, _) in outcomes.items()}
+            staged[audit] = audit.stage_partitions(report, "erasure_id", notes=noting_merge(audit, erasure_id))
+        finally:
+            # This precedes the commit, so that no folder in use ever holds an erased row.
+            for table in warehouse.tables():
+                table.discard_set_aside()
         gold = {name: gold_table(warehouse, name) for name in (DIM_CUSTOMERS, FACT_SALES)}
         commit_gold(warehouse, {name: staged.pop(table) for name, table in gold.items() if table in staged}, staged)
     streamed = [folder for table in warehouse.tables() for folder in (table.checkpoint_folder, table.replay_folder)]

@@ -110,6 +110,12 @@ class OwnFolder:
         system.delete(location, True)
         system.cancelDeleteOnExit(location)
 
+    def remove_subfolder(self, name: str) -> None:
+        """Remove one of the folders directly inside this one, if it is there."""
+        if name in names_in(self._spark, self.path):
+            system, location = _locate(self._spark, f"{self.path}/{name}")
+            system.delete(location, True)
+
 
 class ScratchFolder(OwnFolder):
     """An ``OwnFolder`` that is removed when the application ends, at the latest."""

@@ -28,6 +28,8 @@ from smeltery.sources.schemas import MAX_TEXT_LENGTH
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE = ""
+# The column that tells ``Table.stage_except`` which rows to leave out.
+SET_ASIDE = "set_aside"
 
 PREFIX_SETTING = "spark.smeltery.namespacePrefix"
 
@@ -177,6 +179,27 @@ class Table:
         folders = {WHOLE_TABLE: posixpath.relpath(folder, self._data)}
         return Version(schema.toNullable().json(), None, folders, staged.notes)
 
+    def stage_except(self, rows: DataFrame, notes: Notes | None = None) -> tuple[Version, DataFrame]:
+        """Stage the rows whose ``SET_ASIDE`` is false as the whole table, and give the others from the same pass.
+
+        Those are no part of the table, but their files lie beside it until ``discard_set_aside``.
+        """
+        with unsorted_writes(self.spark):
+            both = self.stage(rows, SET_ASIDE, notes)
+        schema = rows.drop(SET_ASIDE).schema
+        staged, others = (self.stage_share(self, both, value, schema) for value in ("false", "true"))
+        return staged, self.read(others)
+
+    def add_to(self, staged: Version, rows: DataFrame) -> None:
+        """Add rows to an unpartitioned version that is staged and not yet committed."""
+        rows.write.mode("append").parquet(self._paths(staged)[WHOLE_TABLE], compression=stored_codec(self.spark))
+
+    def discard_set_aside(self) -> None:
+        """Remove the rows that ``stage_except`` has set aside in this run."""
+        for name in files.names_in(self.spark, self._data):
+            if write := _own_writes.get(name):
+                write.remove_subfolder(f"{SET_ASIDE}=true")
+
     def commit(self, staged: Version, release: str | None = None) -> Version:
         """Make a staged version the current one, durably and under the table's catalog name.
 

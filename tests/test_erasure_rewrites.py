@@ -1,8 +1,29 @@
-"""Erasing many customers does not shuffle the rows that stay."""
+"""Erasing many customers reads each table once, and does not shuffle the rows that stay."""
 
-from smeltery.incremental.erasure import _erase_rows, _subject
-from smeltery.runtime import literal_rows
-from tests.support import bag
+import pytest
+
+from smeltery.incremental import erasure
+from smeltery.incremental.erasure import _erase_rows, _store_all, _subject, erase_customer
+from smeltery.plans.gold import fact_sales
+from smeltery.plans.ingest import ingest_rejects
+from smeltery.plans.layers import DEFAULT_AS_OF
+from smeltery.plans.publishing import gold_table, published_star
+from smeltery.quality.gate import sales_quarantine
+from smeltery.runtime import configured, literal_rows
+from smeltery.sources.raw import read_raw
+from smeltery.sources.schemas import BRONZE, ERASURE_REQUESTS, FACT_SALES, LOCATIONS, SALES
+from smeltery.sources.warehouse import WHOLE_TABLE
+from smeltery.specs import sql_for
+from tests.shop import SHOP, sale
+from tests.support import assert_matches_sql, bag, failing, write_raw
+
+# Made up for the tests. Buyers 1 and 3 have no record, so their lines and the one without a buyer are alike in the
+# fact. Customer 2 has two locations and so two dimension rows, and asks twice.
+TABLES = SHOP | {
+    SALES: [sale("W1", "P1", 2), sale("W2", None, 4), *(sale("W3", "P1", who) for who in (1, 1, 3, None))],
+    LOCATIONS: [("K-2", "Peru"), ("k-2 ", "Chile"), (None, "Peru")],
+    ERASURE_REQUESTS: [(10, 2, None, None), (11, 2, "", None), (12, 1, None, None), (13, None, None, None)],
+}
 
 
 def test_kept_rows_are_written_where_they_are_read(spark, warehouse, over_threshold, writes):
@@ -12,3 +33,41 @@ def test_kept_rows_are_written_where_they_are_read(spark, warehouse, over_thresh
     staged, erased = _erase_rows(table, _subject("silver", ["sls_cust_id"]), subjects)
     assert "Exchange hashpartitioning" not in writes[-1].plan
     assert bag(table.read(staged)) == {(2,): 2, (None,): 1} and bag(erased) == {(1, "id 1"): 1}
+
+
+def test_a_table_is_read_once_for_its_kept_and_its_erased_rows(spark, warehouse, tmp_path, writes):
+    folder = write_raw(tmp_path / "raw", **TABLES)
+    _store_all(warehouse, folder, DEFAULT_AS_OF)
+    tables = [warehouse.table(layer, name) for layer in ("bronze", "silver") for name in (SALES, LOCATIONS)]
+    loads = [table.current().folders[WHOLE_TABLE] for table in (*tables, gold_table(warehouse, FACT_SALES))]
+    writes.clear()
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        report = erase_customer(spark, folder, warehouse.folder)
+    assert [sum(write.plan.count(load) for write in writes) for load in loads] == [1] * 5
+    assert_matches_sql(report, sql_for("erase_customer"), folder)
+    assert bag(published_star(warehouse).fact_sales.select("order_number")) == {("W2",): 1, ("W3",): 2}
+
+
+def test_partitioned_tables_keep_their_layout_and_silver_need_not_be_stored(spark, warehouse, tmp_path):
+    folder = write_raw(tmp_path / "raw", **TABLES)
+    for name in BRONZE:
+        warehouse.table("bronze", name).replace(read_raw(spark, folder, name), {SALES: "sls_price"}.get(name))
+    for job in (ingest_rejects, sales_quarantine):
+        job(spark, folder, warehouse.folder)
+    fact_sales(spark, folder, warehouse.folder, by_day=True)
+    without_silver = f"SELECT * FROM ({sql_for('erase_customer')}) WHERE layer IS DISTINCT FROM 'silver'"
+    assert_matches_sql(erase_customer(spark, folder, warehouse.folder), without_silver, folder)
+    assert bag(published_star(warehouse).fact_sales.select("order_number")) == {("W2",): 1, ("W3",): 2}
+    tables = warehouse.table("bronze", SALES), gold_table(warehouse, FACT_SALES)
+    assert [table.current().partition_by for table in tables] == ["sls_price", "order_date"]
+
+
+def test_a_failed_erasure_leaves_no_second_copy_of_the_rows_to_erase(spark, warehouse, tmp_path, monkeypatch):
+    folder, report = write_raw(tmp_path / "raw", **TABLES), erasure._report
+    for name in BRONZE:
+        warehouse.table("bronze", name).replace(read_raw(spark, folder, name))
+    monkeypatch.setattr(erasure, "_report", lambda *inputs: failing(report(*inputs)))
+    with pytest.raises(Exception, match="fails for the test"):
+        erasure.erase(warehouse, read_raw(spark, folder, ERASURE_REQUESTS))
+    on_disk = spark.read.parquet(f"{warehouse.folder}/bronze/{SALES}/data", recursiveFileLookup=True)
+    assert bag(on_disk.select("sls_cust_id").where("sls_cust_id IN (1, 2)")) == {(1,): 2, (2,): 1}
