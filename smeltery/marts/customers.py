customer_report: count distinct orders and products apart

Symptom: The tasks that total a customer's sales held far more than they read, so they are the first to spill as sales grow.
Evidence: Two distinct counts in one aggregate tripled every line, in the task that also sorts them for the product join. 5.2 million lines became 10.4 million hash entries, up to 302 MB in a task.
Fix: Orders and dates do not depend on products, so they are totalled from a narrow scan of their own and only the other figures pass the join. Both totals run in small tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 754 -> 723 s, shuffle 3.15 -> 3.35 GB, spill 1.22 -> 0.00 GB, read 0.85 -> 0.98 GB, longest task 28 -> 3 s, peak JVM execution memory of a task 978 -> 201 MB; at 6 GB of input CPU 3574 -> 2857 s, shuffle 35.75 -> 24.69 GB, spill 1.66 -> 0.12 GB, read 5.12 -> 5.85 GB, longest task 65 -> 17 s, peak JVM execution memory of a task 1817 -> 1712 MB; with hot keys, at 1 GB of input CPU 848 -> 728 s, shuffle 2.94 -> 3.12 GB, spill 1.11 -> 0.00 GB, read 0.83 -> 0.97 GB, longest task 31 -> 3 s, peak JVM execution memory of a task 945 -> 185 MB.

@@ -12,7 +12,7 @@ from smeltery.operators.cleanse import drop_null_keys
 from smeltery.operators.quantiles import rank_scores
 from smeltery.operators.sketches import distinct_sketches, merged_distinct_count
 from smeltery.plans.layers import CUSTOMER, DEFAULT_AS_OF, open_layers
-from smeltery.runtime import frees_scratch, materialize
+from smeltery.runtime import frees_scratch, materialize, small_tasks
 from smeltery.sources.schemas import SALES
 from smeltery.sources.warehouse import Warehouse, full_refresh
 
@@ -40,21 +40,26 @@ def customer_report(
     spark: SparkSession, folder: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store a gold mart with the lifetime orders, revenue and first and last purchase of every customer."""
-    lifetime = open_layers(spark, folder, as_of).totals_per(
-        CUSTOMER,
-        ["customer_key", "customer_id", "country"],
-        [
-            F.count_distinct(match_key("order_number")).alias("order_count"),
-            F.count_distinct("product_key").alias("products"),
-            F.sum("quantity").alias("units"),
-            F.sum("sales_amount").alias("revenue"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-        ],
-        from_other_side=["product_key"],
-        whole_dimension=True,
-    )
-    counted = lifetime.fillna(0, ["order_count", "products", "units", "revenue"])
+    described, counts = ["customer_key", "customer_id", "country"], ["order_count", "products", "units", "revenue"]
+    # Two distinct counts in one aggregate would triple the lines. Apart, each holds at most one entry per line.
+    with small_tasks(spark):
+        lifetime = open_layers(spark, folder, as_of).totals_per(
+            CUSTOMER,
+            described,
+            [
+                F.count_distinct("product_key").alias("products"),
+                F.sum("quantity").alias("units"),
+                F.sum("sales_amount").alias("revenue"),
+            ],
+            from_other_side=["product_key"],
+            whole_dimension=True,
+            unjoined=[
+                F.count_distinct(match_key("order_number")).alias("order_count"),
+                F.min("order_date").alias("first_order"),
+                F.max("order_date").alias("last_order"),
+            ],
+        )
+    counted = lifetime.select(*described, *counts, "first_order", "last_order").fillna(0, counts)
     report = counted.withColumn("average_order", F.try_divide("revenue", "order_count"))
     return full_refresh(report, Warehouse(spark, target).table("gold", "customer_report"))
 

@@ -11,10 +11,11 @@ from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.functions.keys import comparable
 from smeltery.operators.checks import join_fanout
-from smeltery.operators.cleanse import drop_null_keys
+from smeltery.operators.cleanse import drop_null_keys, union_all
 from smeltery.operators.joins import Lookup, balanced_join, enrich_master
 from smeltery.operators.ordered import count_up
 from smeltery.plans import dimensional
@@ -126,6 +127,7 @@ class Layers:
         by: Sequence[Column] = (),
         from_other_side: Sequence[str] = (),
         whole_dimension: bool = False,
+        unjoined: Sequence[Column] = (),
     ) -> DataFrame:
         """Aggregate the fact per row of one dimension, and per ``by``, and put that row's ``attributes`` in front.
 
@@ -133,12 +135,22 @@ class Layers:
         columns, ``measures`` may use the other dimension's columns named in ``from_other_side``. Sales that reach
         no dimension row are kept, with null attributes. With ``whole_dimension``, the dimension rows without
         sales are kept instead, with null measures.
+
+        ``unjoined`` are further measures of the sales columns that repeating a line does not change, such as distinct
+        counts and extremes. They are totalled on their own, so their columns stay out of the other side's join.
         """
 
+        def totalled(sales: DataFrame, figures: Sequence[Column]) -> DataFrame:
+            return sales.groupBy(comparable(sales, self._link(side)[0]).alias("_link"), *by).agg(*figures)
+
         def totals() -> DataFrame:
             sales = self._sales_joined_to({PRODUCT if side == CUSTOMER else CUSTOMER: from_other_side})
-            link = comparable(sales, self._link(side)[0]).alias("_link")
-            return materialize(sales.groupBy(link, *by).agg(*measures))
+            rows = totalled(sales, measures)
+            if unjoined:
+                both = union_all([totalled(self._sales_joined_to({}), unjoined), rows], fill_missing=True)
+                keys, names = both.columns[: 1 + len(by)], both.columns[1 + len(by) :]
+                rows = both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in names])
+            return materialize(rows)
 
         def dimension() -> DataFrame:
             key = self._link(side)[1]
