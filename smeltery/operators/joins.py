layer_reconciliation: count dimension matches without moving the sales

Symptom: Cost jumped once the dimensions outgrew the broadcast threshold: ten times the sales gave 257 MB of shuffle instead of 2.3 MB.
Evidence: All 5.2 million lines were shuffled and sorted twice, by customer and by product, and repeated for every repeated key, only to be counted by month.
Fix: Each line is weighted by its number of matches. Of a large dimension only the unknown and repeated keys are joined, found by shuffling distinct keys; if they outgrow the broadcast limit the join shuffles as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 442 -> 398 s, shuffle 1.46 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.09 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 622 -> 587 MB; at 6 GB of input CPU 1857 -> 1418 s, shuffle 15.53 -> 3.68 GB, spill 0.11 -> 0.00 GB, read 5.92 -> 7.43 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 416 -> 392 s, shuffle 1.38 -> 0.43 GB, spill 0.10 -> 0.00 GB, read 0.97 -> 1.08 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 622 -> 587 MB.

@@ -5,6 +5,7 @@ at the data beforehand. The joins here are shaped so that it may, and keys are s
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -227,6 +228,33 @@ def lookup_join(rows: DataFrame, lookup: Lookup, exact: bool = False) -> DataFra
     return enrich_master(rows, [lookup], exact)
 
 
+def count_matches(master: DataFrame, sources: Mapping[str, Lookup]) -> DataFrame:
+    """Add, under each source's name, how many of its rows ``enrich_master`` would find. No master row is repeated.
+
+    Most keys have one row in a source. Of a large source only those with none or several are therefore joined, and
+    only distinct keys are shuffled to find them. While they fit in memory, the master rows need not move.
+    """
+    keys = {name: f"_key_{name}" for name in sources}
+    keyed = master.withColumns({keys[name]: comparable(master, source.key) for name, source in sources.items()})
+    # What a key counts if it is not among those joined. A small source is joined whole.
+    unlisted = {name: 0 if is_small(source.table) else 1 for name, source in sources.items()}
+
+    def listed(name: str, source: Lookup) -> Lookup:
+        key = keys[name]
+        rows = source.table.select(comparable(source.table, source.table_key).alias(key), F.lit(1).alias(name))
+        if unlisted[name]:
+            rows = rows.union(keyed.select(key, F.lit(0)))
+        counts = rows.groupBy(key).agg(F.sum(name).alias(name)).where(F.col(name) != unlisted[name])
+        return Lookup(materialize(counts), key, key, is_unique=True, is_stored=True)
+
+    def matches(name: str) -> Column:
+        return F.when(F.isnull(keys[name]), 0).otherwise(F.coalesce(name, F.lit(unlisted[name])))
+
+    lookups = side_by_side(master.sparkSession, *[partial(listed, *source) for source in sources.items()])
+    joined = enrich_master(keyed, lookups, exact=True)
+    return joined.withColumns({name: matches(name) for name in sources}).drop(*keys.values())
+
+
 def unknown_keys(aggregated: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """Keep the rows, one per ``key``, whose key is not among the distinct ``known`` ones.
 

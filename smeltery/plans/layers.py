@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.keys import comparable
 from smeltery.operators.checks import join_fanout
 from smeltery.operators.cleanse import drop_null_keys, union_all
-from smeltery.operators.joins import Lookup, balanced_join, enrich_master
+from smeltery.operators.joins import Lookup, balanced_join, count_matches, enrich_master
 from smeltery.operators.ordered import count_up
 from smeltery.plans import dimensional
 from smeltery.plans.cleansing import to_silver
@@ -51,6 +51,11 @@ class Side(NamedTuple):
     business_key: str
     surrogate_key: str
 
+    @property
+    def matches(self) -> str:
+        """The name of the column that counts the dimension rows of a sales line."""
+        return f"{self.business_key}_matches"
+
 
 CUSTOMER = Side("sls_cust_id", "customer_id", "customer_key")
 PRODUCT = Side("sls_prd_key", "product_number", "product_key")
@@ -111,13 +116,19 @@ class Layers:
             self._stored_columns[wanted] = materialize(rows.select(*wanted))
         return self._stored_columns[wanted]
 
-    def sales_with(self, customer: Sequence[str] | None = (), product: Sequence[str] | None = ()) -> DataFrame:
+    def sales_with(
+        self, customer: Sequence[str] | None = (), product: Sequence[str] | None = (), counted: Sequence[Side] = ()
+    ) -> DataFrame:
         """Give one row per fact row: its order number, dates and measures, and chosen dimension columns.
 
         None leaves a dimension out altogether, for a job to which the repeats that it causes make no difference.
+        A ``counted`` side repeats no row either, and adds only its ``matches``: 0 where the fact lacks its key, and
+        otherwise how many times it would give the row.
         """
-        wanted = {side: names for side, names in ((CUSTOMER, customer), (PRODUCT, product)) if names is not None}
-        return self._sales_joined_to(wanted).select(*SALES_NAMES.values(), *chain(*wanted.values()))
+        chosen = {CUSTOMER: customer, PRODUCT: product}
+        wanted = {side: names for side, names in chosen.items() if names is not None and side not in counted}
+        sales = self._with_matches(self._sales_joined_to(wanted), counted)
+        return sales.select(*SALES_NAMES.values(), *chain(*wanted.values()), *(side.matches for side in counted))
 
     def totals_per(
         self,
@@ -182,6 +193,10 @@ class Layers:
         sales, *lookups = side_by_side(self.spark, partial(self.silver, SALES), *preparations)
         return enrich_master(sales, lookups).withColumnsRenamed(SALES_NAMES)
 
+    def _with_matches(self, sales: DataFrame, sides: Sequence[Side]) -> DataFrame:
+        lookups = side_by_side(self.spark, *[partial(self._lookup, side, [side.business_key]) for side in sides])
+        return count_matches(sales, {side.matches: lookup for side, lookup in zip(sides, lookups, strict=True)})
+
 
 class StoredLayers(Layers):
     """The three layers of a warehouse whose star has been published."""
@@ -199,6 +214,9 @@ class StoredLayers(Layers):
     def _sales_joined_to(self, wanted: dict[Side, Sequence[str]]) -> DataFrame:
         return dimensional.read_through(self.star, wanted.get(CUSTOMER, ()), wanted.get(PRODUCT, ()))
 
+    def _with_matches(self, sales: DataFrame, sides: Sequence[Side]) -> DataFrame:
+        return sales.withColumns({side.matches: F.isnotnull(side.surrogate_key).cast("bigint") for side in sides})
+
 
 def stored(warehouse: Warehouse, layer: str) -> TableReader:
     """Return a reader of stored bronze or silver tables, without any bookkeeping columns they may have."""

@@ -12,7 +12,7 @@ from smeltery.operators.checks import reconcile_sources
 from smeltery.operators.cleanse import labelled, union_all
 from smeltery.operators.joins import Lookup, lookup_join
 from smeltery.plans.cleansing import COUNTRY_SPELLINGS, clean_sales, clean_table
-from smeltery.plans.layers import DEFAULT_AS_OF, open_layers
+from smeltery.plans.layers import CUSTOMER, DEFAULT_AS_OF, PRODUCT, open_layers
 from smeltery.sources.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_DATES, SALES_MEASURES
 
 # The columns whose values the silver rules may change.
@@ -55,12 +55,13 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
     by_month = layers.silver(SALES).groupBy(month_of("sls_order_dt").alias("order_month"))
     silver = by_month.agg(F.sum("sls_sales").alias("silver_amount"))
-    facts = layers.sales_with(customer=["customer_id"], product=["product_number"])
-    unmatched = F.isnull("customer_id") | F.isnull("product_number")
-    gold = facts.groupBy(month_of("order_date").alias("order_month")).agg(
-        F.count("*").alias("gold_lines"),
-        F.sum("sales_amount").alias("gold_amount"),
-        F.sum(F.when(unmatched, F.col("sales_amount"))).alias("unmatched_amount"),
+    lines = layers.sales_with(counted=[CUSTOMER, PRODUCT])
+    copies = F.greatest(CUSTOMER.matches, F.lit(1)) * F.greatest(PRODUCT.matches, F.lit(1))
+    amount, unmatched = copies * F.col("sales_amount"), F.least(CUSTOMER.matches, PRODUCT.matches) == 0
+    gold = lines.groupBy(month_of("order_date").alias("order_month")).agg(
+        F.sum(copies).alias("gold_lines"),
+        F.sum(amount).alias("gold_amount"),
+        F.sum(F.when(unmatched, amount)).alias("unmatched_amount"),
     )
     figures = ["source_lines", "bronze_amount", "silver_amount", "repaired_lines", *gold.columns[1:]]
     months = union_all([source, silver, gold], fill_missing=True).groupBy("order_month")
